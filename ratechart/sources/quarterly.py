@@ -1,0 +1,124 @@
+"""Parquet tables partitioned by calendar quarter, for results that are kept up to date.
+
+New rows mostly concern recent dates. A batch is therefore first posted to a `Ledger`, which only
+grows, and then only the quarters that it touched are derived afresh in a `QuarterlyTable`. Nothing
+reads what it overwrites, so a batch that was stopped at any point can simply be applied again.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from ratechart.functions import ColumnOrName, as_column
+from ratechart.sources.folders import matching_paths
+from ratechart.sources.tables import empty_table, replace_table
+
+UNDATED = 0
+
+
+def quarter_of(moment: ColumnOrName = "snapshot_date") -> Column:
+    """The quarter of a date or timestamp as a number: 20203 for the third of 2020."""
+    day = as_column(moment).cast("date")
+    return F.coalesce(F.year(day) * 10 + F.quarter(day), F.lit(UNDATED))
+
+
+def within_quarters(quarters: Collection[int], day: str = "snapshot_date") -> Column:
+    """Whether a date is in one of these quarters, with a plain range that a scan can skip by."""
+
+    def first_day(quarter: int) -> Column:
+        year, number = divmod(quarter, 10)
+        return F.make_date(F.lit(year), F.lit(3 * number - 2), F.lit(1))
+
+    start, end = first_day(min(quarters)), F.add_months(first_day(max(quarters)), 3)
+    return (F.col(day) >= start) & (F.col(day) < end) & quarter_of(day).isin(*quarters)
+
+
+@dataclass(frozen=True, eq=False)
+class _QuarterFolders:
+    """A table with a folder quarter=<number> for each quarter.
+
+    Attributes:
+        schema: The columns of its rows, which do not include the quarter.
+        quarter: The expression that files a row.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: StructType
+    quarter: Column
+
+    def quarters(self) -> set[int]:
+        """The quarters that have a folder."""
+        return set(self._paths_by_quarter())
+
+    def read(self, quarters: Collection[int] | None = None) -> DataFrame:
+        """The rows of the whole table, or of some quarters; the others' files are not listed."""
+        stored = self.quarters()
+        wanted = stored if quarters is None else stored.intersection(quarters)
+        if not wanted:
+            return empty_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*map(self._folder, sorted(wanted)))
+
+    def clear(self) -> None:
+        """Replace the table with one that has no rows."""
+        if self.quarters():
+            writer = self._writer(empty_table(self.spark, self.schema), overwrite="static")
+            writer.partitionBy("quarter").parquet(self.path)
+
+    def _folder(self, quarter: int) -> str:
+        return f"{self.path}/quarter={quarter}"
+
+    def _paths_by_quarter(self, pattern: str = "") -> dict[int, set[str]]:
+        """The paths that match a pattern within each quarter's folder."""
+        found: dict[int, set[str]] = {}
+        for path in matching_paths(self.spark, f"{self.path}/quarter=*{pattern}"):
+            quarter = path.rpartition("/quarter=")[2].partition("/")[0]
+            found.setdefault(int(quarter), set()).add(path)
+        return found
+
+    def _writer(self, rows: DataFrame, overwrite: str = "dynamic") -> DataFrameWriter:
+        """A writer that replaces the folders for which it has rows, or, if "static", all."""
+        # Rebalancing gives a small quarter one file, and still splits a large one over many tasks.
+        filed = rows.withColumn("quarter", self.quarter).hint("rebalance", "quarter")
+        return filed.write.mode("overwrite").option("partitionOverwriteMode", overwrite)
+
+
+class Ledger(_QuarterFolders):
+    """What every batch has contributed so far."""
+
+    def post(self, entries: DataFrame, batch: int | str) -> set[int]:
+        """Record a batch, in place of any earlier attempt at it; return the quarters it touches.
+
+        Args:
+            batch: A number or a plain word. Use it again only for the same rows, or for more.
+        """
+        labelled = entries.withColumn("batch", F.lit(batch_label(batch)))
+        self._writer(labelled).partitionBy("quarter", "batch").parquet(self.path)
+        return set(self._paths_by_quarter(f"/batch={batch}"))
+
+
+class QuarterlyTable(_QuarterFolders):
+    """An ordinary partitioned table, whose quarters can be replaced one by one."""
+
+    def replace(self, rows: DataFrame, quarters: Collection[int] = ()) -> None:
+        """Replace the quarters that the rows fall in, and empty any other of `quarters`."""
+        before = self._paths_by_quarter("/part-*")
+        self._writer(rows).partitionBy("quarter").parquet(self.path)
+        after = self._paths_by_quarter("/part-*") if before else {}
+        for quarter in before.keys() & quarters:
+            if after[quarter] == before[quarter]:
+                replace_table(empty_table(self.spark, self.schema), self._folder(quarter))
+
+
+def batch_label(batch: int | str) -> str:
+    """The name of a batch, checked to be safe as part of a path."""
+    label = str(batch)
+    if not (label.isascii() and label.replace("-", "").replace("_", "").isalnum()):
+        raise ValueError(f"a batch is named with letters, digits, '-' and '_', not {label!r}")
+    return label

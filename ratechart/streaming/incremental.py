@@ -1,0 +1,73 @@
+"""What the streaming jobs share: a table derived batch by batch, and the loop that feeds it."""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+
+from ratechart.sources.quarterly import Ledger, QuarterlyTable, quarter_of
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class IncrementalTable:
+    """A stored table that always equals `derive` over the summaries of all batches so far.
+
+    Args:
+        source: The stream, or any DataFrame with its columns.
+        summarise: Reduces one batch to the entries that are kept of it.
+        derive: Makes the table's rows for some quarters from all entries of those quarters.
+        entry_quarter: Files an entry under the quarter whose rows it affects.
+        row_quarter: Files a row of the table. Both default to the quarter of snapshot_date.
+    """
+
+    def __init__(
+        self,
+        source: DataFrame,
+        path: str,
+        summarise: Transform,
+        derive: Transform,
+        entry_quarter: Column | None = None,
+        row_quarter: Column | None = None,
+    ) -> None:
+        spark = source.sparkSession
+        self._summarise, self._derive = summarise, derive
+        self._ledger = Ledger(
+            spark,
+            f"{path}_ledger",
+            summarise(source).schema,
+            quarter_of() if entry_quarter is None else entry_quarter,
+        )
+        self._table = QuarterlyTable(
+            spark,
+            path,
+            derive(self._ledger.read(())).schema,
+            quarter_of() if row_quarter is None else row_quarter,
+        )
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Take in a batch. Applying it again, whether or not it had finished, changes nothing."""
+        if quarters := self._ledger.post(self._summarise(batch), batch_id):
+            self._table.replace(self._derive(self._ledger.read(quarters)), quarters)
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        return self._table.read()
+
+
+def catch_up(stream: DataFrame, path: str, apply: Callable[[DataFrame, int], None]) -> None:
+    """Hand `apply` every batch that the table at this path has not taken in yet, then stop.
+
+    After a failure Spark repeats the unfinished batch, with the same rows and the same number.
+    """
+    query = (
+        stream.writeStream.foreachBatch(apply)
+        .option("checkpointLocation", f"{path}_progress")
+        .trigger(availableNow=True)
+        .start()
+    )
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
