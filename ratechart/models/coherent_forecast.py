@@ -1,10 +1,11 @@
 """Forecasts of both figures at all four levels, reconciled so that the levels add up.
 
-Every unit, board and region, and the reported national series, is first forecast on its own by a
-robust straight line. These base forecasts are then moved as little as possible, measured by their
-own uncertainty, until each parent is the sum of its children. That is the weighted least-squares
-reconciliation of Hyndman, Lee and Wang (2016). On a tree it needs no matrix: one pass up combines
-each parent with the sum of its children, and one pass down shares out the difference.
+Every unit, board and region, and the reported national series, is first forecast on its own: the
+denominator by a robust straight line, and the numerator as that times the forecast rate. These base
+forecasts are then moved as little as possible, measured by their own uncertainty, until each parent
+is the sum of its children. That is the weighted least-squares reconciliation of Hyndman, Lee and
+Wang (2016). On a tree it needs no matrix: one pass up combines each parent with the sum of its
+children, and one pass down shares out the difference.
 """
 
 from __future__ import annotations
@@ -13,25 +14,31 @@ from collections.abc import Sequence
 from datetime import date
 from statistics import median
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratechart.columns import FIGURES
 from ratechart.functions.dates import months_since
+from ratechart.models.forecast import project_rates, shared_changes
 from ratechart.operators.feeds import all_present, stack
 from ratechart.operators.joins import join_nulls_equal
 from ratechart.operators.rates import Level, figures_as_doubles, roll_up, usable, with_rate
 from ratechart.operators.restatement import count_copies, restate
-from ratechart.operators.trends import month_ends
+from ratechart.operators.series import in_date_order
+from ratechart.operators.trends import month_ends, months_earlier
 from ratechart.sources.tables import materialize
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
 # A node at depth d is named by the first d of these; the nation has depth 0.
 PATH = ("top_code", "mid_code", "leaf_code")
+_NODE = ("level", *PATH)
 
-_SLOPE_MONTHS = 24
-_LEVEL_MONTHS = 6
-_LEAST_RELATIVE_ERROR = 1e-4
+_HISTORY_MONTHS = 24
+_OPEN_MONTHS = 6
+
+# The bounds of a base forecast's error, as a share of it. Reconciling moves a forecast by at most
+# half its error per level above it, so the upper bound keeps every figure from turning negative.
+_RELATIVE_ERRORS = (1e-4, 0.5)
 
 
 def coherent_forecast(
@@ -51,7 +58,7 @@ def coherent_forecast(
     """
     labels = [spec.total_level, spec.region_level, spec.board_level, spec.unit_level]
     history = materialize(_history(reports, lookup, spec, labels))
-    origin = trained_until or _last_full_month(history)
+    origin = trained_until or _last_full_month(history) or spec.cutover
     base = materialize(_base_forecasts(history, origin, months))
 
     reconciled = reconcile(base, labels)
@@ -87,8 +94,8 @@ def reconcile(base: DataFrame, labels: Sequence[str]) -> DataFrame:
         sums = children.agg(F.sum(estimate).alias("child_sum"), F.sum(doubt).alias("child_doubt"))
         # A parent's history lacks the units that missed a month, and the national one is reported
         # apart. Its squared distance from its children counts as bias, and adds to its variance.
-        gap = F.coalesce(F.col("base") - child_sum, F.lit(0.0))
-        trust = F.coalesce(child_doubt / (child_doubt + F.col("variance") + gap * gap), F.lit(0.0))
+        gap = F.zeroifnull(F.col("base") - child_sum)
+        trust = F.zeroifnull(F.try_divide(child_doubt, child_doubt + F.col("variance") + gap**2))
         parents = join_nulls_equal(sums, tiers[depth], family(depth), "left").withColumns(
             {
                 "level": F.lit(labels[depth]),
@@ -100,7 +107,7 @@ def reconcile(base: DataFrame, labels: Sequence[str]) -> DataFrame:
 
     settled = [combined[0].withColumn("value", estimate)]
     for depth, children in enumerate(combined[1:]):
-        pull = ((F.col("value") - child_sum) / child_doubt).alias("pull")
+        pull = F.zeroifnull(F.try_divide(F.col("value") - child_sum, child_doubt)).alias("pull")
         pulled = join_nulls_equal(children, settled[-1].select(*family(depth), pull), family(depth))
         settled.append(pulled.withColumn("value", estimate + doubt * F.col("pull")))
     return stack(*(tier.select(*base.columns, "value") for tier in settled))
@@ -117,38 +124,56 @@ def _history(
     return figures_as_doubles(roll_up(restated, levels))
 
 
-def _last_full_month(history: DataFrame) -> date:
+def _last_full_month(history: DataFrame) -> date | None:
     """The latest well-reported date, which a stray row dated far ahead cannot move."""
     # One count per month end.
     counts = dict(history.groupBy("snapshot_date").count().collect())
     usual = median(counts.values()) if counts else 0
-    return max((day for day, count in counts.items() if 2 * count >= usual), default=date.min)
+    return max((day for day, count in counts.items() if 2 * count >= usual), default=None)
 
 
 def _base_forecasts(history: DataFrame, origin: date, months: int) -> DataFrame:
-    """Extend each series by its median monthly change, from the median of its recent values."""
-    series = ["level", *PATH, "figure"]
-    whole = Window.partitionBy(*series)
-    order = whole.orderBy("month")
-    month, value, slope = F.col("month"), F.col("value"), F.col("slope")
-    change = (value - F.lag(value).over(order)) / (month - F.lag(month).over(order))
-    lines = (
-        history.withColumn("month", months_since("snapshot_date", origin))
-        .where((F.col("snapshot_date") <= F.lit(origin)) & (month > -_SLOPE_MONTHS))
-        .unpivot(["level", *PATH, "month"], list(FIGURES), "figure", "value")
-        .withColumn("change", change)
-        .withColumn("slope", F.coalesce(F.median("change").over(whole), F.lit(0.0)))
-        .groupBy(*series, "slope")
+    """Each node's own forecast of each figure as base, with its variance."""
+    recent = with_rate(history).withColumn("month", months_since("snapshot_date", origin))
+    recent = recent.where(
+        (F.col("snapshot_date") <= F.lit(origin)) & (F.col("month") > -_HISTORY_MONTHS)
+    )
+    rates = project_rates(recent, _NODE, shared_changes(recent, _NODE), months)
+
+    ahead, zero = F.col("ahead"), F.lit(0.0)
+    size = F.greatest(F.col("start") + F.col("slope") * ahead, zero)
+    size_error = F.try_divide("size_noise", size)
+    rate_error = F.try_divide("noise", F.abs("forecast"))
+
+    def figure(name: str, base: Column, relative_error: Column) -> Column:
+        least, most = map(F.lit, _RELATIVE_ERRORS)
+        error = base * F.least(F.greatest(relative_error * F.sqrt(ahead), least), most)
+        return F.struct(F.lit(name).alias("figure"), base.alias("base"), (error**2).alias("variance"))
+
+    figures = F.array(
+        figure("denominator", size, size_error),
+        figure("numerator", size * F.greatest("forecast", zero), F.hypot(size_error, rate_error)),
+    )
+    return join_nulls_equal(rates, _size_lines(recent), _NODE).select(*_NODE, ahead, F.inline(figures))
+
+
+def _size_lines(recent: DataFrame) -> DataFrame:
+    """A straight line through each open node's denominators, made of medians."""
+    order = in_date_order(*_NODE)
+    whole = Window.partitionBy(*_NODE)
+    month, size, slope = F.col("month"), F.col("denominator"), F.col("slope")
+    changes = {
+        "on_month": (size - F.lag(size).over(order)) / (month - F.lag(month).over(order)),
+        "on_year": (size - months_earlier("denominator", _NODE, 12)) / 12,
+    }
+    slopes = (F.median(name).over(whole) for name in ("on_year", "on_month"))
+    return (
+        recent.withColumns(changes)
+        .withColumn("slope", F.coalesce(*slopes, F.lit(0.0)))
+        .groupBy(*_NODE, "slope")
         .agg(
-            F.median(F.when(month > -_LEVEL_MONTHS, value - slope * month)).alias("start"),
-            F.median(F.abs(F.col("change") - slope)).alias("noise"),
+            F.median(F.when(month > -_OPEN_MONTHS, size - slope * month)).alias("start"),
+            F.median(F.abs(F.col("on_month") - slope)).alias("size_noise"),
         )
         .where(all_present("start"))
     )
-    noise = F.greatest("noise", (F.abs("start") + 1) * _LEAST_RELATIVE_ERROR)
-    return lines.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months)))).select(
-        *series,
-        "ahead",
-        F.greatest(F.col("start") + slope * F.col("ahead"), F.lit(0.0)).alias("base"),
-        (noise * noise * F.col("ahead")).alias("variance"),
-    )

@@ -1,27 +1,37 @@
-"""Forecasting rates from the movement that all units share, and each unit's own offset from it.
+"""Forecasting rates from the movement that all series share, and each one's own offset from it.
 
-The shared movement is the median rate of each month, carried forward by last year's changes. A
-unit's offset is a median too, so that one keying error moves no forecast. The intervals assume no
-distribution: the same method is first run on the last months of the training data, and its errors
-there, in units of each series' own noise, set their width.
+The shared movement chains the median change of each month, and is carried forward by last year's
+changes. An offset is the mean of a series' last few, weighted towards the newest and cleared of
+keying errors. The intervals assume no distribution: the same method is first run on the last
+months of the training data, and its errors there, in units of each series' noise, set their width.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from datetime import date
-from statistics import NormalDist
+from itertools import accumulate
+from statistics import NormalDist, fmean
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratechart.functions.dates import is_month_end, months_since
 from ratechart.operators.ordering import percentiles
+from ratechart.operators.series import in_date_order
 from ratechart.sources.tables import materialize
 
 _OFFSET_POINTS = 5
+_OFFSET_DECAY = 0.5
 _NOISE_POINTS = 24
 _LEAST_NOISE = 1e-4
+
+# A point this many units of noise from the median of its neighbours is taken for an error.
+_OUTLIER_NOISE = 4
+
+# The share of last year's trend that is expected to go on. Its seasonal pattern repeats in full.
+_TREND_KEPT = 0.5
+
 _LEAST_TRIAL_POINTS = 6
 
 
@@ -37,30 +47,21 @@ def forecast_rates(
 
     The result has forecast, forecast_low and forecast_high, and actual_rate where that is known.
     """
-    points = materialize(
-        points.select(
-            *series,
-            "snapshot_date",
-            "rate",
-            months_since("snapshot_date", trained_until).alias("month"),
-        )
-    )
-    history = points.where(F.col("snapshot_date") <= F.lit(trained_until))
-    actuals = points.where(is_month_end("snapshot_date")).select(
-        *series, "month", F.col("rate").alias("actual_rate"), "snapshot_date"
-    )
-    # One number per calendar month.
-    shared = dict(percentiles(history, ["month"], "rate", {"median": 0.5}).collect())
-
-    trial = _project(history, series, shared, -months, months, _LEAST_TRIAL_POINTS).join(
-        actuals.where(F.col("snapshot_date") <= F.lit(trained_until)), [*series, "month"]
-    )
+    month = months_since("snapshot_date", trained_until).alias("month")
+    points = materialize(points.select(*series, "snapshot_date", "rate", month))
+    is_known = F.col("snapshot_date") <= F.lit(trained_until)
+    history = points.where(is_known)
+    actuals = points.where(is_month_end("snapshot_date")).withColumnRenamed("rate", "actual_rate")
+    changes = shared_changes(history, series)
+
+    trial = project_rates(history, series, changes, months, -months, _LEAST_TRIAL_POINTS)
+    trial = trial.join(actuals.where(is_known), [*series, "month"])
     low, high = _interval_widths(trial, months, coverage)
 
     forecast, noise = F.col("forecast"), F.col("noise")
     return (
-        _project(history, series, shared, 0, months, min_points)
-        .join(actuals.where(F.col("month") > 0), [*series, "month"], "left")
+        project_rates(history, series, changes, months, min_points=min_points)
+        .join(actuals.where(~is_known), [*series, "month"], "left")
         .select(
             *series,
             F.last_day(F.add_months(F.lit(trained_until), "month")).alias("snapshot_date"),
@@ -72,66 +73,94 @@ def forecast_rates(
     )
 
 
-def _project(
+def shared_changes(history: DataFrame, series: Sequence[str]) -> dict[int, float]:
+    """The median change in rate into each month from the one before: one number per month.
+
+    Args:
+        history: Points with a column month, which counts calendar months.
+    """
+    order = in_date_order(*series)
+    follows_on = F.col("month") - F.lag("month").over(order) == 1
+    change = F.when(follows_on, F.col("rate") - F.lag("rate").over(order))
+    changes = history.select("month", change.alias("change"))
+    return dict(percentiles(changes, ["month"], "change", {"median": 0.5}).collect())
+
+
+def project_rates(
     history: DataFrame,
     series: Sequence[str],
-    shared: Mapping[int, float],
-    origin: int,
+    changes: Mapping[int, float],
     months: int,
-    min_points: int,
+    origin: int = 0,
+    min_points: int = 1,
 ) -> DataFrame:
-    """The forecast and noise of each series, for each month ahead of the origin month."""
-    shared_rate = F.map_from_arrays(
-        F.lit(list(shared)).cast("array<int>"), F.lit(list(shared.values())).cast("array<double>")
-    )[F.col("month")]
+    """Each series' forecast and noise, for each month that lies 1 to `months` ahead of the origin.
+
+    Args:
+        history: Points with a column month. Those after the origin month are not used.
+        changes: The result of `shared_changes`.
+    """
     newest_first = Window.partitionBy(*series).orderBy(F.desc("snapshot_date"))
-    offset, age = F.col("offset"), F.col("age")
-    usual_step = F.median(F.when(age <= _NOISE_POINTS, F.col("step")))
+    whole = Window.partitionBy(*series)
+    offset, age, noise = F.col("offset"), F.col("age"), F.col("noise")
+    is_recent = age <= _OFFSET_POINTS
+    usual_step = F.median(F.when(age <= _NOISE_POINTS, F.col("step"))).over(whole)
+    is_sound = F.abs(offset - F.col("middle")) <= _OUTLIER_NOISE * noise
+    weight = F.when(is_sound, F.pow(F.lit(_OFFSET_DECAY), age))
     fitted = (
         history.where(F.col("month") <= origin)
-        .withColumn("offset", F.col("rate") - shared_rate)
+        .withColumn("offset", F.col("rate") + _movement_until(changes, origin))
         .withColumns(
             {
                 "age": F.row_number().over(newest_first),
                 "step": F.abs(offset - F.lead(offset).over(newest_first)),
             }
         )
+        .withColumns(
+            {
+                "points": F.count("*").over(whole),
+                "middle": F.median(F.when(is_recent, offset)).over(whole),
+                "noise": F.greatest(usual_step, F.lit(_LEAST_NOISE)),
+            }
+        )
+        .where(is_recent & (F.col("points") >= min_points))
         .groupBy(*series)
         .agg(
-            F.count("*").alias("points"),
-            F.median(F.when(age <= _OFFSET_POINTS, offset)).alias("offset"),
-            F.greatest(usual_step, F.lit(_LEAST_NOISE)).alias("noise"),
+            F.coalesce(F.sum(weight * offset) / F.sum(weight), F.max("middle")).alias("offset"),
+            F.max(noise).alias("noise"),
         )
-        .where(F.col("points") >= min_points)
     )
-    outlook = F.posexplode(F.lit(_shared_outlook(shared, origin, months))).alias("ahead", "shared")
-    return fitted.select(*series, offset, "noise", outlook).select(
-        *series,
-        "ahead",
-        (origin + 1 + F.col("ahead")).alias("month"),
-        (F.col("shared") + offset).alias("forecast"),
-        "noise",
+    ahead = F.col("ahead")
+    outlook = F.element_at(F.lit(_shared_outlook(changes, origin, months)), ahead)
+    return fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months)))).select(
+        *series, ahead, (origin + ahead).alias("month"), (offset + outlook).alias("forecast"), noise
     )
 
 
-def _shared_outlook(shared: Mapping[int, float], origin: int, months: int) -> list[float]:
-    """The shared rate after the origin, where each month repeats its change of a year before."""
-    path = {month: rate for month, rate in shared.items() if month <= origin} or {origin: 0.0}
-    for month in range(max(path) + 1, origin + months + 1):
-        has_last_year = month - 12 in path and month - 13 in path
-        path[month] = path[month - 1] + (path[month - 12] - path[month - 13] if has_last_year else 0)
-    return [path[origin + ahead] for ahead in range(1, months + 1)]
+def _movement_until(changes: Mapping[int, float], origin: int) -> Column:
+    """How far the shared rate moved between a point's month and the origin."""
+    backwards = range(origin, min(changes, default=origin) - 1, -1)
+    moved = list(accumulate((changes.get(month, 0.0) for month in backwards), initial=0.0))
+    return F.get(F.lit(moved), F.least(origin - F.col("month"), F.lit(len(moved) - 1)))
+
+
+def _shared_outlook(changes: Mapping[int, float], origin: int, months: int) -> list[float]:
+    """How far the shared rate is expected to have moved by each month after the origin."""
+    last_year = [changes.get(month, 0.0) for month in range(origin - 11, origin + 1)]
+    fading = (1 - _TREND_KEPT) * fmean(last_year)
+    return list(accumulate(last_year[month % 12] - fading for month in range(months)))
 
 
 def _interval_widths(trial: DataFrame, months: int, coverage: float) -> tuple[Column, Column]:
     """How many units of noise the interval reaches down and up, by the column ahead."""
     tail = (1 - coverage) / 2
     error = (F.col("actual_rate") - F.col("forecast")) / F.col("noise")
-    found = percentiles(trial, ["ahead"], error, {"low": tail, "high": 1 - tail}).collect()
+    errors = materialize(trial.select("ahead", error.alias("error")))
+    found = percentiles(errors, ["ahead"], "error", {"low": tail, "high": 1 - tail}).collect()
 
     # Without a trial, take the errors to be normal. The noise is then about their deviation.
     normal = NormalDist().inv_cdf(1 - tail)
     lows, highs = [-normal] * months, [normal] * months
     for ahead, low, high in found:
-        lows[ahead], highs[ahead] = min(low, 0.0), max(high, 0.0)
-    return F.lit(lows)[F.col("ahead")], F.lit(highs)[F.col("ahead")]
+        lows[ahead - 1], highs[ahead - 1] = min(low, 0.0), max(high, 0.0)
+    return F.element_at(F.lit(lows), F.col("ahead")), F.element_at(F.lit(highs), F.col("ahead"))

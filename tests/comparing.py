@@ -6,6 +6,7 @@ from pathlib import Path
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -25,6 +26,13 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         connection.close()
 
 
+def defined_rows(name: str, data_dir: str | Path) -> pd.DataFrame:
+    """The rows of a SQL definition, with decimals as floats, for brute-force calculations."""
+    table = run_sql(definition(name), data_dir)
+    decimals = [field.name for field in table.schema if pa.types.is_decimal(field.type)]
+    return table.to_pandas().astype(dict.fromkeys(decimals, float))
+
+
 def assert_matches_definition(rows: DataFrame, name: str, data_dir: str | Path) -> None:
     assert_same_rows(rows, run_sql(definition(name), data_dir))
 
