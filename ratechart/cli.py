@@ -9,6 +9,7 @@ import tomllib
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from fractions import Fraction
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -22,6 +23,7 @@ _PARSERS: dict[type, Callable[[str], Any]] = {
     str: str,
     int: int,
     float: float,
+    Fraction: Fraction,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
 }
@@ -61,7 +63,7 @@ def _parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=summary, description=about)
         command.set_defaults(job=job)
         command.add_argument("data_dir", help="the folder that holds the input tables")
-        command.add_argument("--result-dir", help="a new folder for the rows, in place of a preview")
+        command.add_argument("--result-dir", help="a new folder for the rows; default: preview")
         _add_settings(command, job)
     return parser
 

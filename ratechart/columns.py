@@ -1,4 +1,10 @@
-"""The groups of columns that give each kind of table its grain."""
+"""The groups of columns that give each kind of table its grain, and the types of figures."""
+
+from pyspark.sql.types import DecimalType
+
+# A value as it is reported, and a sum of such values.
+VALUE_TYPE = DecimalType(18, 4)
+TOTAL_TYPE = DecimalType(28, 4)
 
 # A feed is long: one row per value sent. Any row may be sent many times.
 FEED_COLUMNS = ("org_type", "org_code", "measure", "measure_value", "snapshot_date")

@@ -147,14 +147,15 @@ def _base_forecasts(history: DataFrame, origin: date, months: int) -> DataFrame:
 
     def figure(name: str, base: Column, relative_error: Column) -> Column:
         least, most = map(F.lit, _RELATIVE_ERRORS)
-        error = base * F.least(F.greatest(relative_error * F.sqrt(ahead), least), most)
-        return F.struct(F.lit(name).alias("figure"), base.alias("base"), (error**2).alias("variance"))
+        variance = (base * F.least(F.greatest(relative_error * F.sqrt(ahead), least), most)) ** 2
+        return F.struct(F.lit(name).alias("figure"), base.alias("base"), variance.alias("variance"))
 
     figures = F.array(
         figure("denominator", size, size_error),
         figure("numerator", size * F.greatest("forecast", zero), F.hypot(size_error, rate_error)),
     )
-    return join_nulls_equal(rates, _size_lines(recent), _NODE).select(*_NODE, ahead, F.inline(figures))
+    nodes = join_nulls_equal(rates, _size_lines(recent), _NODE)
+    return nodes.select(*_NODE, ahead, F.inline(figures))
 
 
 def _size_lines(recent: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from ratechart.functions.dates import month_index
 from ratechart.functions.proportions import as_double
 from ratechart.models.logistic import binomial_regression, with_neutral_example
 from ratechart.operators.feeds import all_present, largest_value, of_types, stack
-from ratechart.operators.ordering import with_rank
+from ratechart.operators.ordering import value_ranks
 from ratechart.operators.restatement import current_versions
 from ratechart.sources.tables import materialize
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
@@ -195,7 +195,7 @@ def _nearest_in_size(reported: DataFrame, units: DataFrame, steps: DataFrame) ->
         return rows.select(
             "code",
             F.explode(blocks).alias("block"),
-            (F.log1p(F.coalesce(size, F.lit(0.0))) + trace).alias("size"),
+            (F.log1p(F.zeroifnull(size)) + trace).alias("log_size"),
             F.lit(is_unit).alias("is_unit"),
         )
 
@@ -206,13 +206,17 @@ def _nearest_in_size(reported: DataFrame, units: DataFrame, steps: DataFrame) ->
     by_handover = F.array(block("mid_code", "quarter"), block("top_code", "quarter"))
     rises = units.join(steps.where(F.col("step") > 0), F.col("code") == F.col("unit"))
     ceasing = reported.withColumn("quarter", F.col("closed")).where(all_present("leaf_name"))
-    everyone = stack(
-        entries(ceasing, F.concat(by_identity, by_handover), "closing_size", is_unit=False),
-        entries(units, by_identity, "opening_size", is_unit=True),
-        entries(rises, by_handover, "step", is_unit=True),
+    everyone = materialize(
+        stack(
+            entries(ceasing, F.concat(by_identity, by_handover), "closing_size", is_unit=False),
+            entries(units, by_identity, "opening_size", is_unit=True),
+            entries(rises, by_handover, "step", is_unit=True),
+        )
     )
     is_unit, place = F.col("is_unit"), F.col("place")
-    placed = materialize(with_rank(materialize(everyone), ["block"], "size", "place", None, is_unit))
+    places = value_ranks(everyone, ["block"], "log_size", is_unit)
+    placed = everyone.join(places, ["block", "log_size"]).withColumnRenamed("rank", "place")
+    placed = materialize(placed)
     around = F.explode(F.sequence(place - _UNITS_EACH_SIDE, place + _UNITS_EACH_SIDE - 1))
     seats = placed.where(is_unit).select("block", "place", F.col("code").alias("unit"))
     seekers = placed.where(~is_unit).select("code", "block", around.alias("place"))
@@ -252,6 +256,6 @@ def _weigh(pairs: DataFrame, reported: DataFrame, units: DataFrame, steps: DataF
             "in_crosswalk",
             "of_unit.current_code",
             F.col("of_unit.leaf_name").alias("unit_name"),
-            *(F.coalesce(as_double(sign), F.lit(0.0)).alias(name) for name, sign in evidence.items()),
+            *(F.zeroifnull(as_double(sign)).alias(name) for name, sign in evidence.items()),
         )
     )

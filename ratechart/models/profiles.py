@@ -1,19 +1,14 @@
-"""Units as points in space, with a coordinate for each year: their peers and their clusters."""
+"""Units as points in space, with a coordinate for each year of their rate history."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratechart.functions.proportions import pooled_rate
 from ratechart.operators.neighbours import nearest_neighbours
-from ratechart.sources.tables import materialize
-
-_PROFILES_PER_TASK = 250_000
 
 
 def similar_peers(points: DataFrame, years: Sequence[int], peers: int = 10) -> DataFrame:
@@ -30,37 +25,6 @@ def trajectory_shapes(points: DataFrame, years: Sequence[int]) -> DataFrame:
     return medians.withColumn("profile", F.transform("profile", lambda rate: rate - mean))
 
 
-def assign_clusters(shapes: DataFrame, clusters: int = 5, restarts: int = 4) -> DataFrame:
-    """Add cluster_id, from the best of several seeded runs of k-means."""
-    shapes = materialize(shapes)
-    count = shapes.count()
-    if not count:
-        return shapes.withColumn("cluster_id", F.lit(0))
-    # The seeds pick rows by position, so a layout that depends only on the rows makes reruns agree.
-    tasks = 1 + count // _PROFILES_PER_TASK
-    laid_out = shapes.repartition(tasks, "current_code").sortWithinPartitions("profile")
-    vectors = materialize(laid_out.withColumn("features", array_to_vector("profile")))
-    learner = KMeans(k=clusters, predictionCol="cluster_id", maxIter=100, tol=1e-4)
-    models = [learner.setSeed(seed).fit(vectors) for seed in range(restarts)]
-    best = min(models, key=lambda model: round(model.summary.trainingCost, 9))
-    return best.transform(vectors).drop("features")
-
-
-def cluster_means(assigned: DataFrame, axes: int) -> DataFrame:
-    """Each cluster's size and mean_profile."""
-    mean = F.array(*(F.avg(F.col("profile")[axis]) for axis in range(axes)))
-    return assigned.groupBy("cluster_id").agg(F.count("*").alias("size"), mean.alias("mean_profile"))
-
-
-def with_cluster_distance(assigned: DataFrame, means: DataFrame) -> DataFrame:
-    """Each unit's cluster and its distance from the mean. The means have one row per cluster."""
-    gaps = F.zip_with("profile", "mean_profile", lambda own, mean: own - mean)
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-    return assigned.join(F.broadcast(means), "cluster_id").select(
-        "current_code", "cluster_id", distance.alias("distance")
-    )
-
-
 def _profiles(
     points: DataFrame, years: Sequence[int], summary: Callable[[Column], Column]
 ) -> DataFrame:

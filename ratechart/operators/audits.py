@@ -8,14 +8,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ratechart.columns import FIGURES
+from ratechart.columns import FIGURES, TOTAL_TYPE
 from ratechart.functions.codes import code_key
 from ratechart.functions.dates import phase_of
 from ratechart.functions.proportions import total
 from ratechart.operators.feeds import all_present, of_types, pivot_measures, unit_reports
 from ratechart.operators.rates import Level, assign_levels, figures_as_doubles
 from ratechart.operators.restatement import count_copies, restate
-from ratechart.sources.schemas import TOTAL_TYPE
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
 

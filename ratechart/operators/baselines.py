@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from ratechart.operators.series import map_series
 
 _SCORE_TOLERANCE = 1e-9
-_DRAWS_PER_STEP = 1_000_000
+_DRAWS_KEPT = 10_000_000
 
 
 def trimmed_centre_lines(points: DataFrame, series: Sequence[str], sigmas: float = 3) -> DataFrame:
@@ -54,23 +55,20 @@ def bootstrap_centre_lines(
     points: DataFrame,
     series: Sequence[str],
     confidence: float = 0.95,
-    resamples: int = 1000,
+    resamples: int = 2000,
     min_points: int = 12,
 ) -> DataFrame:
     """Each series' pbar with a percentile bootstrap interval, pbar_low to pbar_high.
 
-    Every series seeds its own generator from its key, so the interval depends neither on the
+    The draws are seeded by the length of a series alone, so an interval depends neither on the
     partitioning nor on which other series there are.
     """
     return map_series(
-        points.withColumn("_seed", F.pmod(F.xxhash64(*series), F.lit(2**32))),
+        points,
         series,
-        ["numerator", "denominator", "_seed"],
-        _resample,
+        ["numerator", "denominator"],
+        _Bootstrap(confidence, resamples, min_points),
         "point_count bigint, pbar double, pbar_low double, pbar_high double",
-        confidence=confidence,
-        resamples=resamples,
-        min_points=min_points,
     )
 
 
@@ -134,23 +132,27 @@ def _best_cut(
     return int(cuts[np.argmax(scores >= scores.max() - _SCORE_TOLERANCE)])
 
 
-def _resample(
-    days: np.ndarray,
-    x: np.ndarray,
-    n: np.ndarray,
-    seeds: np.ndarray,
-    confidence: float,
-    resamples: int,
-    min_points: int,
-) -> Iterator[tuple]:
-    count = len(days)
-    if count < min_points:
-        return
-    random = np.random.default_rng(int(seeds[0]))
-    step = max(1, _DRAWS_PER_STEP // count)
-    ratios = []
-    for done in range(0, resamples, step):
-        drawn = random.integers(count, size=(min(step, resamples - done), count))
-        ratios.append(x[drawn].sum(axis=1) / n[drawn].sum(axis=1))
-    low, high = np.quantile(np.concatenate(ratios), [(1 - confidence) / 2, (1 + confidence) / 2])
-    yield count, x.sum() / n.sum(), low, high
+@dataclass
+class _Bootstrap:
+    """Resamples one series after another. Those of one length share their draws within a task."""
+
+    confidence: float
+    resamples: int
+    min_points: int
+    _draws: dict[int, np.ndarray] = field(default_factory=dict)
+
+    def __call__(self, days: np.ndarray, x: np.ndarray, n: np.ndarray) -> Iterator[tuple]:
+        if len(days) >= self.min_points:
+            drawn = self._times_drawn(len(days))
+            tail = (1 - self.confidence) / 2
+            low, high = np.quantile((drawn @ x) / (drawn @ n), [tail, 1 - tail])
+            yield len(days), x.sum() / n.sum(), low, high
+
+    def _times_drawn(self, count: int) -> np.ndarray:
+        """How often each of so many points occurs in each resample."""
+        if count not in self._draws:
+            if sum(self._draws) * self.resamples > _DRAWS_KEPT:
+                self._draws.clear()
+            random, chances = np.random.default_rng(count), np.full(count, 1 / count)
+            self._draws[count] = random.multinomial(count, chances, self.resamples).astype(float)
+        return self._draws[count]

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ratechart.columns import CELL_KEY, FEED_COLUMNS
 from ratechart.operators.feeds import all_present
+from ratechart.operators.joins import join_splittable
 
 UPSERT = "UPSERT"
 DELETE = "DELETE"
@@ -77,7 +78,7 @@ def merge_corrections(values: DataFrame, corrections: DataFrame) -> DataFrame:
 def corrected_feed(feed: DataFrame, corrections: DataFrame) -> DataFrame:
     """The feed without any row of a corrected cell, and with one row for each upserted cell."""
     decisions = deciding_corrections(corrections)
-    kept = feed.join(decisions, list(CELL_KEY), "left_anti")
+    kept = join_splittable(feed, decisions, CELL_KEY, "left_anti")
     upserted = decisions.where(~F.col("deleted"))
     return kept.select(*FEED_COLUMNS).unionByName(upserted.select(*FEED_COLUMNS))
 

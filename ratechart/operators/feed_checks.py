@@ -7,11 +7,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratechart.columns import CELL_KEY, FIGURES, REPORT_KEY
+from ratechart.columns import CELL_KEY, FIGURES, REPORT_KEY, VALUE_TYPE
 from ratechart.functions.codes import code_key, is_blank
 from ratechart.functions.dates import is_month_end
+from ratechart.functions.loads import latest_value
+from ratechart.functions.proportions import ratio
 from ratechart.operators.feeds import all_present, largest_value, unit_figure_rows
-from ratechart.sources.schemas import VALUE_TYPE
+from ratechart.operators.series import in_date_order
 from ratechart.spec import DEFAULT_SPEC, KNOWN_MEASURES, ChartSpec
 
 PROFILE_SHARES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -56,9 +58,8 @@ def conflicting_values(feed: DataFrame) -> DataFrame:
     values = (
         feed.where(all_present("measure_value"))
         .groupBy(*CELL_KEY, "measure_value")
-        .agg(F.count("*").alias("rows"), F.max("loaded_at").alias("last_loaded_at"))
+        .agg(F.count("*").alias("rows"), F.max("loaded_at").alias("loaded_at"))
     )
-    latest = F.max(F.struct("last_loaded_at", "measure_value"))["measure_value"]
     return (
         values.groupBy(*CELL_KEY)
         .agg(
@@ -66,7 +67,7 @@ def conflicting_values(feed: DataFrame) -> DataFrame:
             F.count("*").alias("value_count"),
             F.min("measure_value").alias("smallest_value"),
             F.max("measure_value").alias("largest_value"),
-            latest.alias("latest_value"),
+            latest_value().alias("latest_value"),
         )
         .where(F.col("value_count") > 1)
         .withColumn("overstated", F.col("largest_value") > F.col("latest_value"))
@@ -132,3 +133,28 @@ def feed_profile(feeds: DataFrame, shares: Mapping[str, float] = PROFILE_SHARES)
 
     quantiles = {name: quantile(share) for name, share in shares.items()}
     return sketched.withColumns(quantiles).drop("_values")
+
+
+def suspected_keying_errors(feed: DataFrame, factor: float = 5) -> DataFrame:
+    """The cells whose largest value is over `factor` times that of both neighbouring snapshots.
+
+    The dashboard takes the largest value, so it keeps a slipped digit even after the reporter has
+    sent the right figure. Such a figure shows here as smallest_value. Only positive values count.
+    """
+    order = in_date_order("org_code", "measure", "org_type")
+    value = F.col("largest_value")
+    neighbours = {
+        "previous_value": F.lag(value).over(order),
+        "next_value": F.lead(value).over(order),
+    }
+    return (
+        feed.where(all_present(*CELL_KEY) & (F.col("measure_value") > 0))
+        .groupBy(*CELL_KEY)
+        .agg(
+            F.max("measure_value").alias("largest_value"),
+            F.min("measure_value").alias("smallest_value"),
+        )
+        .withColumns(neighbours)
+        .withColumn("times_neighbours", ratio(value, F.greatest(*neighbours)))
+        .where(all_present(*neighbours) & (F.col("times_neighbours") > factor))
+    )

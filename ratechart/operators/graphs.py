@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from ratechart.operators.feeds import stack
+from ratechart.operators.joins import join_splittable
 from ratechart.sources.folders import staging_folder
 from ratechart.sources.tables import create_table, materialize
 
@@ -32,7 +33,7 @@ def hops_to_ends(links: DataFrame) -> DataFrame:
         The columns source, target and hops.
     """
     departures = links.select(F.col("source").alias("target"), F.lit(False).alias("settled"))
-    edges = links.join(departures.distinct(), "target", "left").select(
+    edges = join_splittable(links, departures.distinct(), ["target"], "left").select(
         "source", "target", F.col("settled").isNull().alias("settled"), F.lit(1).alias("value")
     )
 
@@ -93,12 +94,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         return edges.groupBy("high").agg(F.min("low")).toDF(node, "smallest")
 
     def step(edges: DataFrame) -> DataFrame:
-        lifted = edges.join(smallest_neighbour(edges, "low"), "low", "left").select(
+        lifted = join_splittable(edges, smallest_neighbour(edges, "low"), ["low"], "left").select(
             "high", F.coalesce("smallest", "low").alias("low")
         )
         moved = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
         return (
-            lifted.join(smallest_neighbour(lifted, "high"), "high")
+            join_splittable(lifted, smallest_neighbour(lifted, "high"), ["high"])
             .select(moved.alias("high"), F.col("smallest").alias("low"))
             .distinct()
         )
@@ -139,15 +140,10 @@ def _bypass(
     """Replace each unsettled edge with the edges that follow it, unless it leads to a hub."""
     settled = F.col("settled")
     unsettled = edges.where(~settled)
-    hubs = (
-        unsettled.groupBy(F.col("source").alias("hub"))
-        .count()
-        .where(F.col("count") > _MAX_BYPASSED_EDGES)
-        .select("hub")
-    )
+    hubs = unsettled.groupBy("source").count().where(F.col("count") > _MAX_BYPASSED_EDGES)
     onward = (
-        edges.join(hubs, F.col("source") == F.col("hub"), "left")
-        .where(F.col("hub").isNull() | (settled & through_hubs))
+        join_splittable(edges, hubs, ["source"], "left")
+        .where(F.col("count").isNull() | (settled & through_hubs))
         .select(F.col("source").alias("via"), F.struct("target", "settled", "value").alias("next"))
     )
     extended = unsettled.join(onward, F.col("target") == F.col("via")).select(
@@ -156,7 +152,7 @@ def _bypass(
         "next.settled",
         extend(F.col("value"), F.col("next.value")).alias("value"),
     )
-    waiting = unsettled.join(hubs, F.col("target") == F.col("hub"), "left_semi")
+    waiting = join_splittable(unsettled, hubs.toDF("target", "count"), ["target"], "left_semi")
     return stack(edges.where(settled), extended, waiting)
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_SALTED_KEYS = 1000
+
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -20,6 +22,18 @@ def join_nulls_equal(
     return left.join(right.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
+def join_splittable(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join rows to an aggregate over the same keys, so that Spark can still split a hot key.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and
+    an aggregate that is already partitioned by the keys does not. A null-safe comparison
+    partitions by other expressions, which brings that shuffle back. Null keys still never match.
+    """
+    return join_nulls_equal(rows, summary.dropna(subset=list(keys)), keys, how)
+
+
 def join_per_date(rows: DataFrame, per_date: DataFrame) -> DataFrame:
     """Attach a table that was grouped by snapshot_date alone, dropping the dates it lacks.
 
@@ -29,6 +43,44 @@ def join_per_date(rows: DataFrame, per_date: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(per_date), "snapshot_date")
 
 
+def join_spread(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    rows_per_part: int = 10_000,
+    broadcast_bytes: int = 8 * 2**20,
+) -> DataFrame:
+    """An inner join of raw rows, of which one key may hold any share.
+
+    The other side is measured, and broadcast if it is small. Otherwise hot keys are salted, each
+    into as many parts as its size calls for. Only the thousand largest are, which bounds the table
+    of parts; any other key holds less than a thousandth of the rows, and is joined in one piece.
+
+    Args:
+        per_key: One row per key, with the row_count that it has in `rows`. It is read more than
+            once, so it should be materialized.
+        spread_by: A column of `rows` that varies within a key.
+    """
+    if _size_in_bytes(per_key) <= broadcast_bytes:
+        return rows.join(F.broadcast(per_key), list(keys)).drop("row_count")
+
+    parts = F.broadcast(
+        per_key.where(F.col("row_count") > rows_per_part)
+        .orderBy(F.desc("row_count"), *keys)
+        .limit(_SALTED_KEYS)
+        .select(*keys, F.ceil(F.col("row_count") / rows_per_part).alias("_parts"))
+    )
+    count = F.coalesce("_parts", F.lit(1))
+
+    def salted(table: DataFrame, salt: Column) -> DataFrame:
+        return table.join(parts, list(keys), "left").withColumn("_salt", salt).drop("_parts")
+
+    scattered = salted(rows, F.pmod(F.xxhash64(spread_by), count))
+    copied = salted(per_key, F.explode(F.sequence(F.lit(0), count - 1)))
+    return scattered.join(copied, [*keys, "_salt"]).drop("_salt", "row_count")
+
+
 def join_next_event(rows: DataFrame, events: DataFrame, key: str, day: str, name: str) -> DataFrame:
     """Add the column `name`: the key's first event day strictly after the row's day, or null.
 
@@ -65,3 +117,9 @@ def repeat_rows(rows: DataFrame, copies: str, chunk: int = 10_000) -> DataFrame:
         .withColumn("_copy", F.explode(F.sequence("_first", last)))
         .select(*columns)
     )
+
+
+def _size_in_bytes(rows: DataFrame) -> int:
+    """About how much memory rows of simple columns take."""
+    texts = (F.zeroifnull(F.octet_length(name)) for name, kind in rows.dtypes if kind == "string")
+    return rows.agg(F.sum(sum(texts, F.lit(16 * len(rows.columns))))).first()[0] or 0

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ratechart.operators.series import ship_with_tasks
@@ -24,7 +24,8 @@ _LAST_BROADCAST_LEVEL = 7
 
 _TIE_BREAK = 1e-9
 _ROUNDING_MARGIN = 1e-12
-_VISITORS_PER_STEP = 256
+_TILES_PER_TASK = 64
+_VISITORS_PER_STEP = 32
 
 
 def nearest_neighbours(items: DataFrame, count: int, tile_size: int = 1024) -> DataFrame:
@@ -46,15 +47,11 @@ def nearest_neighbours(items: DataFrame, count: int, tile_size: int = 1024) -> D
 
     ship_with_tasks(_nearest)
     visitors = _visits(tiled, axes, depth, count) if depth else tiled
-    found = (
-        visitors.select("id", "vector", "tile")
-        .toDF("visitor", "position", "visited")
-        .groupBy("visited")
-        .cogroup(tiled.groupBy("tile"))
-        .applyInArrow(
-            lambda guests, members: _search_tile(guests, members, count),
-            "id string, neighbour string, distance double",
-        )
+    visitors = visitors.select("id", "vector", "tile").toDF("visitor", "position", "visited")
+    meetings = _by_tile(visitors, "visited", depth).cogroup(_by_tile(tiled, "tile", depth))
+    found = meetings.applyInArrow(
+        lambda guests, members: _search_tile(guests, members, count),
+        "id string, neighbour string, distance double",
     )
     rank = F.row_number().over(Window.partitionBy("id").orderBy("distance", "neighbour"))
     ranked = found.select("id", rank.alias("rank"), "neighbour", "distance")
@@ -65,6 +62,13 @@ def _per_tile(rows: DataFrame, level: int) -> DataFrame:
     return F.broadcast(rows) if level <= _LAST_BROADCAST_LEVEL else rows
 
 
+def _by_tile(rows: DataFrame, tile: str, depth: int) -> GroupedData:
+    """Group for a search, which is much work on few bytes, so tasks are counted by tiles."""
+    tiles = 1 << (_BITS_PER_LEVEL * depth)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(min(tiles, max(cores, tiles // _TILES_PER_TASK)), tile).groupBy(tile)
+
+
 def _split_tiles(tiled: DataFrame, axes: int, level: int) -> DataFrame:
     """Cut each tile into four along the axis on which its quartiles lie furthest apart."""
     # Equal values are nudged apart for the cut only, so that copies also divide evenly.
@@ -101,7 +105,7 @@ def _visits(tiled: DataFrame, axes: int, depth: int, count: int) -> DataFrame:
     leaves = materialize(boxes(tiled, F.col("tile"), "vector", "vector"))
     within_reach = sum(map(squared_gap, range(axes))) < F.col("reach") * (1 - _ROUNDING_MARGIN)
     visits = (
-        tiled.groupBy("tile")
+        _by_tile(tiled, "tile", depth)
         .applyInArrow(
             lambda members: _measure_reach(members, count),
             "id string, vector array<double>, home long, reach double",

@@ -1,21 +1,24 @@
 """p-charts: pooled centre lines, with binomial limits that follow each point's denominator.
 
-Centre lines are window totals, not aggregates joined back. Every window's partition starts with
-the series key, so any number of them share one shuffle.
+Centre lines are window totals, not aggregates joined back, so a chart takes one shuffle and one
+sort however many lines it has.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratechart.columns import FIGURES
 from ratechart.functions.codes import code_key
-from ratechart.functions.dates import month_index, phase_of
+from ratechart.functions.dates import is_after, is_before, phase_of
 from ratechart.functions.proportions import binomial_sigma, control_limits, pooled_rate, ratio
+from ratechart.operators.joins import join_splittable
+from ratechart.operators.series import in_month_order
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
 
@@ -47,8 +50,13 @@ def phased_p_chart(
 
     Points without a phase are left out of the result, but they do count towards pbar2.
     """
-    overall = p_chart(points, series, spec, suffix="2")
-    return p_chart(in_phases(overall, spec.cutover), [*series, "phase"], spec)
+    pooled = partial(pooled_rate, Window.partitionBy(*series), on_invalid=spec.on_invalid)
+    before = is_before("snapshot_date", spec.cutover)
+    after = is_after("snapshot_date", spec.cutover)
+    centred = points.withColumns(
+        {"pbar2": pooled(), "pbar": F.when(before, pooled(before)).when(after, pooled(after))}
+    )
+    return with_limits(with_limits(in_phases(centred, spec.cutover), spec), spec, suffix="2")
 
 
 def centre_lines(points: DataFrame, pool: Sequence[str]) -> DataFrame:
@@ -74,16 +82,17 @@ def multi_break_chart(
     phase_no is one more than the number of breaks before a point. As at the cutover, a point
     dated on a break belongs to neither side and is dropped.
     """
+    key = code_key("org_code", spec.match)
     # A set of dates is bounded by the calendar, however often the breaks are repeated.
-    own_breaks = breaks.groupBy(code_key("org_code", spec.match).alias("break_key")).agg(
+    own_breaks = breaks.groupBy(key.alias("break_key")).agg(
         F.collect_set("break_date").alias("own_breaks")
     )
     common = F.array(F.lit(spec.cutover))
     all_breaks = F.array_union(F.coalesce("own_breaks", common), common)
     day = F.col("snapshot_date")
+    dated = points.where(day.isNotNull()).withColumn("break_key", key)
     numbered = (
-        points.where(day.isNotNull())
-        .join(own_breaks, code_key("org_code", spec.match) == F.col("break_key"), "left")
+        join_splittable(dated, own_breaks, ["break_key"], "left")
         .where(~F.array_contains(all_breaks, day))
         .withColumn("phase_no", 1 + F.size(F.filter(all_breaks, lambda cut: cut < day)))
         .drop("break_key", "own_breaks")
@@ -103,9 +112,7 @@ def rolling_limits_chart(
     Later data therefore never moves a limit. With fewer than `min_points` baseline_points there
     is no centre line.
     """
-    baseline = (
-        Window.partitionBy(*series).orderBy(month_index("snapshot_date")).rangeBetween(-months, -1)
-    )
+    baseline = in_month_order(*series).rangeBetween(-months, -1)
     count = F.count("*").over(baseline)
     centred = points.withColumns(
         {"baseline_points": count, "pbar": F.when(count >= min_points, pooled_rate(baseline))}

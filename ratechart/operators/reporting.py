@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratechart.columns import FIGURES, REPORT_KEY
+from ratechart.columns import FIGURES, REPORT_KEY, TOTAL_TYPE
 from ratechart.functions.codes import code_key
 from ratechart.functions.dates import end_day, is_month_end, lag_days, month_index
 from ratechart.functions.proportions import ratio
@@ -18,7 +18,6 @@ from ratechart.operators.feeds import (
     unit_figure_rows,
 )
 from ratechart.operators.series import with_run_number
-from ratechart.sources.schemas import TOTAL_TYPE
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
 REVISION_HORIZONS = (15, 30, 60, 90, 180, 365)
@@ -46,7 +45,8 @@ def stale_value_runs(
     feed: DataFrame, spec: ChartSpec = DEFAULT_SPEC, min_snapshots: int = 4
 ) -> DataFrame:
     """Each long run of a unit's successive snapshots in which neither figure changes."""
-    points = pivot_measures(_by_unit_code(feed, spec), spec.measures, ["unit_code", "snapshot_date"])
+    rows = _by_unit_code(feed, spec)
+    points = pivot_measures(rows, spec.measures, ["unit_code", "snapshot_date"])
     return (
         with_run_number(points.where(all_present(*FIGURES)), ["unit_code"], F.struct(*FIGURES))
         .groupBy("unit_code", "run_no")

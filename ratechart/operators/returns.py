@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratechart.columns import FEED_COLUMNS
+from ratechart.columns import FEED_COLUMNS, VALUE_TYPE
 from ratechart.functions.delimited import field_text, parse_date, parse_decimal, split_fields
-from ratechart.sources.schemas import VALUE_TYPE
+from ratechart.operators.joins import join_spread
+from ratechart.sources.tables import materialize
 
 # How a return says that it has no value, or withholds one.
 ABSENT_VALUES = ("", "*")
@@ -19,14 +20,15 @@ def parse_returns(lines: DataFrame) -> DataFrame:
     """Each non-empty line after a header, with a status, and its typed feed columns if "ok".
 
     The other statuses, in the order in which they are tested, are "bad_header", "bad_shape",
-    "missing_key", "bad_date" and "bad_value". Each line is parsed on its own, so one very large
-    file does not hold up the rest.
+    "missing_key", "bad_date" and "bad_value". Each line is parsed on its own, so a very large
+    file is spread over many tasks.
     """
-    record = F.regexp_replace("line_text", r"\r\z", "")
+    text = F.col("line_text")
+    records = lines.where((F.col("line_no") > 1) & ~text.isin("", "\r"))
     records = (
-        lines.where((F.col("line_no") > 1) & (record != ""))
-        .join(_layouts(lines), "file_id", "left")
-        .withColumn("fields", split_fields(record))
+        join_spread(records, materialize(_layouts(lines)), ["file_id"], spread_by="line_no")
+        .withColumn("record", F.left(text, F.length(text) - text.endswith("\r").cast("int")))
+        .withColumn("fields", split_fields(F.col("record")))
     )
     texts = {name: field_text(F.get("fields", F.col(f"{name}_at"))) for name in FEED_COLUMNS}
     typed = records.withColumns(texts).withColumns(
@@ -49,8 +51,8 @@ def parse_returns(lines: DataFrame) -> DataFrame:
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Per file with a sound header: its width, and the position of each feed column."""
-    header = F.regexp_replace("line_text", r"\A﻿|\r\z", "")
+    """Per file: its row_count and, given a sound header, its width and each column's position."""
+    header = F.regexp_replace("line_text", r"\A\uFEFF|\r\z", "")
     names = F.transform(split_fields(header), lambda field: F.lower(field_text(field)))
 
     def named_once(column: Column) -> Column:
@@ -60,9 +62,11 @@ def _layouts(lines: DataFrame) -> DataFrame:
         (F.array_position("names", name) - 1).cast("int").alias(f"{name}_at")
         for name in FEED_COLUMNS
     )
-    return (
+    is_sound = F.forall(F.lit(list(FEED_COLUMNS)), named_once)
+    headers = (
         lines.where(F.col("line_no") == 1)
         .select("file_id", names.alias("names"))
-        .where(F.forall(F.lit(list(FEED_COLUMNS)), named_once))
-        .select("file_id", F.array_size("names").alias("width"), *positions)
+        .select("file_id", F.when(is_sound, F.array_size("names")).alias("width"), *positions)
     )
+    sizes = lines.groupBy("file_id").agg(F.count("*").alias("row_count"))
+    return sizes.join(headers, "file_id", "left")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import SupportsFloat
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -80,7 +81,7 @@ def signal_episodes(chart: DataFrame, series: Sequence[str]) -> DataFrame:
     )
 
 
-def latest_status(chart: DataFrame, series: Sequence[str], target: float) -> DataFrame:
+def latest_status(chart: DataFrame, series: Sequence[str], target: SupportsFloat) -> DataFrame:
     """One row per series: its latest point, and what that says.
 
     - variation: "high" or "low" beyond the limits, and otherwise "common".
@@ -98,7 +99,7 @@ def latest_status(chart: DataFrame, series: Sequence[str], target: float) -> Dat
             F.max(F.when(limit_direction().isNotNull(), day)).alias("last_signal_date"),
         )
     )
-    target_side = side_of(F.lit(target), "lcl", "ucl")
+    target_side = side_of(F.lit(float(target)), "lcl", "ucl")
     assurance = F.when(target_side == -1, "pass").when(target_side == 1, "fail")
     return latest.select(
         *latest.columns[:-1],

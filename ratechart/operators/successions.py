@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from ratechart.columns import FIGURES
 from ratechart.functions.codes import code_key
 from ratechart.functions.proportions import as_double, ratio
-from ratechart.operators.feeds import all_present
+from ratechart.operators.feeds import all_present, stack
 from ratechart.operators.graphs import connected_components, hops_to_ends, shares_of_ends
-from ratechart.operators.joins import join_next_event
+from ratechart.operators.joins import join_next_event, join_splittable
 from ratechart.operators.rates import sum_figures, with_rate
 from ratechart.sources.tables import materialize
 from ratechart.spec import Match
@@ -36,10 +36,38 @@ def final_successors(successions: DataFrame, match: Match = "fold") -> DataFrame
     )
     is_final = ~F.col("is_succeeded")
     paths = hops_to_ends(_links(successions, match).select("source", "target").distinct())
-    return codes.join(paths, "source", "left").select(
-        F.col("source").alias("source_code"),
-        F.when(is_final, F.col("source")).otherwise(F.col("target")).alias("final_code"),
-        F.when(is_final, 0).otherwise(F.col("hops")).alias("hops"),
+    without_path = codes.join(paths.select("source").distinct(), "source", "left_anti").select(
+        "source", F.when(is_final, F.col("source")), F.when(is_final, 0)
+    )
+    return paths.union(without_path).toDF("source_code", "final_code", "hops")
+
+
+def crosswalk_disagreements(
+    crosswalk: DataFrame, successions: DataFrame, match: Match = "fold"
+) -> DataFrame:
+    """The links on which a hand-kept crosswalk and the register differ, for codes that both know.
+
+    listed_in is "crosswalk" for a link that the register does not lead to, and "register" for a
+    final successor that the crosswalk lacks.
+    """
+    link = ["source_code", "current_code"]
+    kept = crosswalk.select(*(code_key(name, match).alias(name) for name in link))
+    derived = final_successors(successions, match).drop("hops").toDF(*link)
+    sides = stack(
+        kept.withColumn("side", F.lit("crosswalk")), derived.withColumn("side", F.lit("register"))
+    ).where(all_present(*link))
+    sides = materialize(sides.distinct())
+    known_to_both = (
+        sides.groupBy("source_code")
+        .agg((F.min("side") != F.max("side")).alias("in_both"))
+        .where("in_both")
+    )
+    return (
+        join_splittable(sides, known_to_both, ["source_code"], "left_semi")
+        .groupBy(*link)
+        .agg(F.min("side").alias("listed_in"), F.max("side").alias("also_in"))
+        .where(F.col("listed_in") == F.col("also_in"))
+        .drop("also_in")
     )
 
 
@@ -120,7 +148,7 @@ def _handovers(successions: DataFrame, match: Match) -> DataFrame:
         .toDF("code", "day", "successor", "stated")
     )
     totals = stated.groupBy("code", "day").agg(F.sum("stated").alias("total"))
-    return stated.join(totals, ["code", "day"]).select(
+    return join_splittable(stated, totals, ["code", "day"]).select(
         "code", "day", "successor", ratio("stated", "total").alias("share")
     )
 
@@ -137,7 +165,8 @@ def _routes(handovers: DataFrame, events: DataFrame) -> DataFrame:
 
     arrivals = handovers.select(F.col("successor").alias("code"), "day").distinct()
     onward = join_next_event(arrivals, events, "code", "day", name="next_day")
-    links = handovers.join(onward.toDF("successor", "day", "next_day"), ["successor", "day"]).select(
+    onward = onward.withColumnRenamed("code", "successor")
+    links = handovers.join(onward, ["successor", "day"]).select(
         node("code", "day").alias("source"),
         node("successor", "next_day").alias("target"),
         F.col("next_day").isNull().alias("settled"),

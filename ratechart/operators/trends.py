@@ -197,7 +197,7 @@ def change_decomposition(points: DataFrame, parent: str, member: str) -> DataFra
     denominator. Only members with a month-end point in both years count. A share is a member's
     denominator over the parent's, and that division is done after summing, so nothing is joined.
     """
-    series = [parent, member]
+    series = [member, parent]
     paired = (
         figures_as_doubles(month_ends(points))
         .withColumn("_earlier_size", months_earlier("denominator", series, 12))

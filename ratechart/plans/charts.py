@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from ratechart.operators.rates import figures_as_doubles, identified
 from ratechart.plans.series import read_rates, read_unit_points
 from ratechart.sources import schemas
 from ratechart.sources.inputs import Inputs
-from ratechart.spec import DEFAULT_SPEC, ChartSpec
+from ratechart.spec import DEFAULT_SPEC, TARGET, ChartSpec
 
 _UNIT_POINT = (*UNIT_KEY, "snapshot_date")
 _UNIT_PHASE = (*UNIT_KEY, "phase")
@@ -38,7 +39,7 @@ def special_cause_signals(
 
 
 def latest_series_status(
-    spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT_SPEC, target: float = 2 / 3
+    spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT_SPEC, target: Fraction = TARGET
 ) -> DataFrame:
     """Make the summary page: each series' latest rate, its variation and its assurance."""
     return signals.latest_status(_published_chart(spark, data_dir, spec), SERIES_KEY, target)
@@ -76,7 +77,7 @@ def multi_indicator_chart(
 def rolling_limits_chart(
     spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT_SPEC, months: int = 12
 ) -> DataFrame:
-    """Judge each point by limits from the months before it, which later data never moves."""
+    """Test each point against limits from earlier months, which later data never moves."""
     points = read_unit_points(spark, data_dir, spec)
     chart = p_charts.rolling_limits_chart(points, UNIT_KEY, spec, months)
     return chart.select(*_UNIT_POINT, "rate", "baseline_points", *PHASE_LINES)

@@ -12,7 +12,7 @@ from ratechart.operators.restatement import current_units, restate
 from ratechart.plans.series import read_lookup, read_rates
 from ratechart.sources.folders import output_folder
 from ratechart.sources.inputs import Inputs
-from ratechart.sources.tables import append_to_table, replace_table
+from ratechart.sources.tables import append_to_table, materialize, replace_table
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
 DASHBOARD_TABLE = "dashboard"
@@ -30,6 +30,9 @@ def rate_dashboard(
     staging table is made, and a rerun simply replaces the published one.
     """
     chart = phased_p_chart(spark, data_dir, spec)
+    if spec.on_invalid == "error":
+        # Undefined arithmetic has to fail the job while the earlier table is still in place.
+        chart = materialize(chart)
     return replace_table(chart, f"{output_folder(spark, output_dir)}/{DASHBOARD_TABLE}")
 
 

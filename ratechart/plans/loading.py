@@ -2,56 +2,85 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-
-from ratechart.columns import FEED_COLUMNS
-from ratechart.operators import corrections as amend
+from pyspark.sql.types import StructType
+
+from ratechart.columns import CELL_KEY, FEED_COLUMNS
+from ratechart.functions.dates import wall_time
+from ratechart.functions.loads import latest_value
+from ratechart.operators.corrections import (
+    accepted_corrections,
+    cell_values,
+    merge_corrections,
+    rejected_corrections,
+)
 from ratechart.operators.feed_checks import row_status, status_counts
 from ratechart.operators.returns import parse_returns
-from ratechart.operators.value_history import value_history
+from ratechart.operators.value_history import timed_loads, value_history
 from ratechart.sources import schemas
 from ratechart.sources.folders import matching_paths, output_folder
 from ratechart.sources.inputs import Inputs
 from ratechart.sources.quarterly import Ledger, QuarterlyTable, batch_label, quarter_of
-from ratechart.sources.tables import cached, empty_table, read_table, replace_table
+from ratechart.sources.tables import cached, empty_table, replace_table
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
 
+class LoadedReturns:
+    """The stored rows of the monthly returns, and a quarantine of the lines that do not fit.
+
+    Each load adds a folder load=<number> to both tables, and only then records its file ids. A load
+    that stops before that does not count, and is overwritten by the next.
+    """
+
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+        self._spark = spark
+        self._accepted = f"{output_dir}/returns"
+        self._quarantine = f"{output_dir}/returns_quarantine"
+        self._files = f"{output_dir}/returns_files"
+
+    def load(self, lines: DataFrame) -> None:
+        """Store the lines of every file_id that has not been loaded yet."""
+        number = self._finished_loads()
+        if number:
+            known = self._read(self._files, lines.select("file_id").schema)
+            lines = lines.join(known, "file_id", "left_anti")
+            if lines.isEmpty():
+                return
+        with cached(parse_returns(lines)) as parsed:
+            accepted = parsed.where(F.col("status") == "ok").to(schemas.ACCEPTED_LINES)
+            rejected = parsed.where(F.col("status") != "ok").to(schemas.REJECTED_LINES)
+            replace_table(accepted, f"{self._accepted}/load={number}")
+            replace_table(rejected, f"{self._quarantine}/load={number}")
+        replace_table(lines.select("file_id").distinct(), f"{self._files}/load={number}")
+
+    def read(self) -> DataFrame:
+        """Every stored line with its status, and with its feed columns if it was accepted."""
+        accepted = self._read(self._accepted, schemas.ACCEPTED_LINES)
+        rejected = self._read(self._quarantine, schemas.REJECTED_LINES)
+        return (
+            accepted.withColumn("status", F.lit("ok"))
+            .unionByName(rejected, allowMissingColumns=True)
+            .select("file_id", "line_no", "status", *FEED_COLUMNS)
+        )
+
+    def _finished_loads(self) -> int:
+        return len(matching_paths(self._spark, f"{self._files}/load=*/_SUCCESS"))
+
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        stored = self._spark.read.schema(schema).parquet(path)
+        return stored.where(F.col("load") < self._finished_loads()).drop("load")
+
+
 def ingest_feed_files(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Load the raw monthly returns that are new, and quarantine the lines that do not fit.
-
-    Each run adds a folder load=<number> to both tables, and only then records its file ids. A run
-    that stops earlier is overwritten by the next. The result is every stored line with its status.
-    """
-    folder = output_folder(spark, output_dir)
-    lines = Inputs(spark, data_dir).table("feed_file_lines", schemas.FILE_LINES)
-    load = len(matching_paths(spark, f"{folder}/returns_loaded/load=*/_SUCCESS"))
-    if load:
-        loaded = spark.read.parquet(f"{folder}/returns_loaded").where(F.col("load") < load)
-        lines = lines.join(loaded, "file_id", "left_anti")
-
-    line, is_ok = ["file_id", "line_no"], F.col("status") == "ok"
-    with cached(parse_returns(lines)) as parsed:
-        tables = {
-            "returns": parsed.where(is_ok).select(*FEED_COLUMNS, *line),
-            "returns_quarantine": parsed.where(~is_ok).select(*lines.columns, "status"),
-            "returns_loaded": lines.select("file_id").distinct(),
-        }
-        if not load or not lines.isEmpty():
-            for name, rows in tables.items():
-                replace_table(rows, f"{folder}/{name}/load={load}")
-
-    accepted, rejected = (
-        read_table(spark, f"{folder}/{name}", tables[name].schema)
-        for name in ("returns", "returns_quarantine")
-    )
-    stored = accepted.withColumn("status", F.lit("ok")).unionByName(
-        rejected, allowMissingColumns=True
-    )
-    return stored.select(*line, "status", *FEED_COLUMNS)
+    """Load the raw monthly returns that are new, and quarantine the lines that do not fit."""
+    returns = LoadedReturns(spark, output_folder(spark, output_dir))
+    returns.load(Inputs(spark, data_dir).table("feed_file_lines", schemas.FILE_LINES))
+    return returns.read()
 
 
 def validate_feeds(
@@ -78,28 +107,32 @@ class FeedValues:
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._path = f"{output_dir}/feed_values"
-        values = amend.cell_values(empty_table(spark, schemas.FEED))
-        merged = amend.merge_corrections(values, empty_table(spark, schemas.CORRECTIONS))
+        values = cell_values(empty_table(spark, schemas.FEED))
+        merged = merge_corrections(values, empty_table(spark, schemas.CORRECTIONS))
         self._starting = QuarterlyTable(spark, f"{self._path}_start", values.schema, quarter_of())
         self._ledger = Ledger(spark, f"{self._path}_corrections", schemas.CORRECTIONS, quarter_of())
         self._merged = QuarterlyTable(spark, self._path, merged.schema, quarter_of())
 
     def start(self, feed: DataFrame) -> None:
-        """Store the largest value of each cell, forgetting any corrections merged before."""
-        for table in (self._merged, self._ledger, self._starting):
-            table.clear()
-        self._starting.replace(amend.cell_values(feed))
+        """Store the largest value of each cell. Corrections merged before still apply to them."""
+        self._starting.replace_all(cell_values(feed))
+        if self._merged.quarters():
+            self._merged.replace_all(self._corrected())
 
     def merge(self, corrections: DataFrame, batch: int | str) -> DataFrame:
         """Merge a batch and return the stored rows. Merging it again changes nothing."""
+        if not self._starting.is_complete():
+            raise RuntimeError(f"{self._path} has to be started before anything is merged into it")
         quarantine = f"{self._path}_quarantine/batch={batch_label(batch)}"
-        replace_table(amend.rejected_corrections(corrections), quarantine)
-        touched = self._ledger.post(amend.accepted_corrections(corrections), batch)
+        replace_table(rejected_corrections(corrections), quarantine)
+        touched = self._ledger.post(accepted_corrections(corrections), batch)
         quarters = touched | (self._starting.quarters() - self._merged.quarters())
-        merged = amend.merge_corrections(self._starting.read(quarters), self._ledger.read(quarters))
-        self._merged.replace(merged, quarters)
+        self._merged.replace(self._corrected(quarters), quarters)
         return self._merged.read()
 
+    def _corrected(self, quarters: set[int] | None = None) -> DataFrame:
+        return merge_corrections(self._starting.read(quarters), self._ledger.read(quarters))
+
 
 def merge_feed_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
@@ -118,3 +151,12 @@ def feed_value_history(
     """Store the dated versions of every value, so that any past state can be looked up."""
     history = value_history(Inputs(spark, data_dir).timed_feeds())
     return replace_table(history, f"{output_folder(spark, output_dir)}/value_history")
+
+
+def feed_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2023, 4, 1)
+) -> DataFrame:
+    """Give the latest value of each cell as known at a moment, straight from the feeds."""
+    loads = timed_loads(Inputs(spark, data_dir).timed_feeds())
+    known = loads.where(F.col("loaded_at") <= wall_time(moment))
+    return known.groupBy(*CELL_KEY).agg(latest_value().alias("measure_value")).select(*FEED_COLUMNS)

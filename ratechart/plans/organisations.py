@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ratechart.operators import successions, versions
 from ratechart.operators.feeds import unit_reports
@@ -52,6 +55,18 @@ def resolve_successor_chains(
     return replace_table(crosswalk, f"{output_folder(spark, output_dir)}/rebuilt_crosswalk")
 
 
+def crosswalk_disagreements(
+    spark: SparkSession,
+    data_dir: str,
+    spec: ChartSpec = DEFAULT_SPEC,
+    as_of: date = date(2024, 3, 31),
+) -> DataFrame:
+    """Check the hand-kept crosswalk against the reorganisations that had happened by a date."""
+    inputs = Inputs(spark, data_dir)
+    happened = inputs.successions().where(F.col("effective_date") <= F.lit(as_of))
+    return successions.crosswalk_disagreements(inputs.crosswalk(), happened, spec.match)
+
+
 def stable_reporting_areas(
     spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT_SPEC
 ) -> DataFrame:

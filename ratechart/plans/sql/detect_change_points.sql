@@ -6,7 +6,8 @@ segments(current_code, after_date, end_date) AS (
     SELECT current_code, unnest([after_date, cut]), unnest([cut, end_date])
     FROM (
         WITH sides AS (
-            SELECT s.*, snapshot_date, count(*) OVER earlier AS count1, count(*) OVER whole AS total,
+            SELECT s.*, snapshot_date,
+                   count(*) OVER earlier AS count1, count(*) OVER whole AS total,
                    sum(x) OVER earlier AS x1, sum(n) OVER earlier AS n1,
                    sum(x) OVER whole AS all_x, sum(n) OVER whole AS all_n
             FROM segments AS s

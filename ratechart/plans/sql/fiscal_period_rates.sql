@@ -5,8 +5,8 @@ WITH filed AS (
     FROM ${series_points}
     WHERE series.org_code IS NOT NULL AND snapshot_date IS NOT NULL AND x IS NOT NULL AND n > 0
 )
-SELECT series.*, fiscal_year, fiscal_period, count(*) AS point_count, sum(x) / sum(n) AS pooled_rate,
-       max(snapshot_date) AS closing_date,
+SELECT series.*, fiscal_year, fiscal_period, count(*) AS point_count,
+       sum(x) / sum(n) AS pooled_rate, max(snapshot_date) AS closing_date,
        arg_max(denominator, snapshot_date) AS closing_denominator,
        arg_max(numerator, snapshot_date) AS closing_numerator,
        arg_max(rate, snapshot_date) AS closing_rate

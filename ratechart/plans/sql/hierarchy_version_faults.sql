@@ -9,7 +9,8 @@ WITH periods AS (
     GROUP BY ALL
 ), compared AS (
     SELECT *, max(coalesce(effective_to, DATE 'infinity')) OVER (
-                  PARTITION BY unit_code, impossible ORDER BY effective_from, effective_to NULLS LAST
+                  PARTITION BY unit_code, impossible
+                  ORDER BY effective_from, effective_to NULLS LAST
                   ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS covered_until
     FROM periods
 )

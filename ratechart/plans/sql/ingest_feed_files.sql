@@ -37,7 +37,8 @@ WITH records AS (
                 WHEN len(fields) IS DISTINCT FROM len(heading) THEN 'bad_shape'
                 WHEN '' IN (type_text, code_text, measure_text) THEN 'missing_key'
                 WHEN parsed_date IS NULL THEN 'bad_date'
-                WHEN NOT regexp_full_match(value_text, '|\*|-?\d{1,14}(\.\d{1,4})?') THEN 'bad_value'
+                WHEN NOT regexp_full_match(value_text, '|\*|-?\d{1,14}(\.\d{1,4})?')
+                    THEN 'bad_value'
                 ELSE 'ok' END AS status
     FROM texts
 )

@@ -11,7 +11,8 @@ WITH placed AS (
            CASE WHEN level <> 'total' THEN r_name END AS region_name,
            CASE WHEN level IN ('leaf', 'mid') THEN n_name END AS nation_name,
            CASE WHEN level = 'leaf' THEN c_mktsegment END AS segment,
-           snapshot_date, count(*) AS denominator, count(*) FILTER (o_orderstatus = 'F') AS numerator
+           snapshot_date,
+           count(*) AS denominator, count(*) FILTER (o_orderstatus = 'F') AS numerator
     FROM (SELECT *, unnest(['leaf', 'mid', 'top', 'total']) AS level FROM placed)
     WHERE has_nation OR level = 'total'
     GROUP BY ALL

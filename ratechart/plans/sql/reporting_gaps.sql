@@ -5,7 +5,8 @@ WITH complete AS (
     GROUP BY ALL
     HAVING count(DISTINCT measure) = 2
 ), successive AS (
-    SELECT *, lead(reported) OVER (PARTITION BY unit_code ORDER BY reported) AS resumed FROM complete
+    SELECT *, lead(reported) OVER (PARTITION BY unit_code ORDER BY reported) AS resumed
+    FROM complete
 )
 SELECT unit_code, (reported + INTERVAL 1 MONTH)::DATE AS first_month,
        (resumed - INTERVAL 1 MONTH)::DATE AS last_month,

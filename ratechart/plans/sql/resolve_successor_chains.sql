@@ -9,6 +9,7 @@ WITH RECURSIVE links AS (
     SELECT DISTINCT giver, r.final_code, r.hops + 1
     FROM reached AS r
     JOIN links ON taker = r.source_code
-    ANTI JOIN recurring.reached AS seen ON seen.source_code = giver AND seen.final_code = r.final_code
+    ANTI JOIN recurring.reached AS seen
+      ON seen.source_code = giver AND seen.final_code = r.final_code
 )
 SELECT * FROM codes LEFT JOIN reached USING (source_code) WHERE source_code IS NOT NULL

@@ -217,4 +217,5 @@ def point_errors(spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT_S
 def _rates_at(spark: SparkSession, data_dir: str, spec: ChartSpec, label: str) -> DataFrame:
     level = [level for level in rates.dashboard_levels(spec) if level.label == label]
     restated = restatement.count_copies(placed_reports(spark, data_dir, spec))
-    return rates.figures_as_doubles(rates.with_rate(rates.roll_up(restated, level), spec.on_invalid))
+    sums = rates.roll_up(restated, level)
+    return rates.figures_as_doubles(rates.with_rate(sums, spec.on_invalid))

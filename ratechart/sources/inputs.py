@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratechart.sources import schemas
-from ratechart.sources.folders import is_folder
+from ratechart.sources.folders import is_folder, matching_paths
 
 # The old and the new data collection, by the label that reports give them.
 FEED_TABLES = {"legacy": "feed_legacy", "current": "feed_current"}
@@ -30,16 +30,17 @@ class Inputs:
     def stream(
         self, name: str, schema: StructType, files_per_batch: int | None = None
     ) -> DataFrame:
-        """A table as a stream of the files that arrive in it, checked like `table`."""
+        """A table as a stream of the files that arrive in it. Any already there are checked."""
         path = self._path(name)
-        reader = self.spark.readStream.schema(self.spark.read.parquet(path).schema)
+        is_file = not is_folder(self.spark, path)
+        if is_file or matching_paths(self.spark, f"{path}/[^_.]*"):
+            self.table(name, schema)
         # By default Spark skips a file whose time stamp is a week older than the newest one seen.
-        reader = reader.option("maxFileAge", "36500d")
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        source = path if is_folder(self.spark, path) else self._path(f"{{{name}}}")
-        return schemas.conform(reader.parquet(source), schema, name)
+        return reader.parquet(self._path(f"{{{name}}}") if is_file else path)
 
     def feed(self, label: str, schema: StructType = schemas.FEED) -> DataFrame:
         """The "legacy" or the "current" feed."""

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from ratechart.functions import ColumnOrName, as_column
 from ratechart.sources.folders import matching_paths
-from ratechart.sources.tables import empty_table, replace_table
+from ratechart.sources.tables import empty_table, replace_table, table_is_complete
 
 UNDATED = 0
 
@@ -65,12 +65,6 @@ class _QuarterFolders:
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
         return reader.parquet(*map(self._folder, sorted(wanted)))
 
-    def clear(self) -> None:
-        """Replace the table with one that has no rows."""
-        if self.quarters():
-            writer = self._writer(empty_table(self.spark, self.schema), overwrite="static")
-            writer.partitionBy("quarter").parquet(self.path)
-
     def _folder(self, quarter: int) -> str:
         return f"{self.path}/quarter={quarter}"
 
@@ -106,11 +100,19 @@ class Ledger(_QuarterFolders):
 class QuarterlyTable(_QuarterFolders):
     """An ordinary partitioned table, whose quarters can be replaced one by one."""
 
-    def replace(self, rows: DataFrame, quarters: Collection[int] = ()) -> None:
+    def is_complete(self) -> bool:
+        """Whether the table has been written as a whole, and that write has finished."""
+        return table_is_complete(self.spark, self.path)
+
+    def replace_all(self, rows: DataFrame) -> None:
+        """Replace the whole table."""
+        self._writer(rows, overwrite="static").partitionBy("quarter").parquet(self.path)
+
+    def replace(self, rows: DataFrame, quarters: Collection[int]) -> None:
         """Replace the quarters that the rows fall in, and empty any other of `quarters`."""
         before = self._paths_by_quarter("/part-*")
         self._writer(rows).partitionBy("quarter").parquet(self.path)
-        after = self._paths_by_quarter("/part-*") if before else {}
+        after = self._paths_by_quarter("/part-*")
         for quarter in before.keys() & quarters:
             if after[quarter] == before[quarter]:
                 replace_table(empty_table(self.spark, self.schema), self._folder(quarter))

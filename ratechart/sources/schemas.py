@@ -18,8 +18,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-VALUE_TYPE = DecimalType(18, 4)
-TOTAL_TYPE = DecimalType(28, 4)
+from ratechart.columns import VALUE_TYPE
 
 _TEXT, _DATE, _MOMENT = StringType(), DateType(), TimestampNTZType()
 
@@ -59,9 +58,14 @@ SUCCESSIONS = _schema(
     split_share=DecimalType(7, 4),
 )
 CORRECTIONS = _schema(correction_id=LongType(), issued_at=_MOMENT, change_type=_TEXT, **_FEED_TYPES)
-FILE_LINES = _schema(file_id=LongType(), line_no=LongType(), file_name=_TEXT, line_text=_TEXT)
 CHART_BREAKS = _schema(org_code=_TEXT, break_date=_DATE)
 
+# The raw lines of the returns, and the two tables into which they are loaded.
+_LINE_TYPES = {"file_id": LongType(), "line_no": LongType()}
+FILE_LINES = _schema(**_LINE_TYPES, file_name=_TEXT, line_text=_TEXT)
+ACCEPTED_LINES = _schema(**_FEED_TYPES, **_LINE_TYPES)
+REJECTED_LINES = _schema(**_LINE_TYPES, file_name=_TEXT, line_text=_TEXT, status=_TEXT)
+
 ORDERS = _schema(o_custkey=LongType(), o_orderstatus=_TEXT, o_orderdate=_DATE)
 CUSTOMER = _schema(c_custkey=LongType(), c_nationkey=IntegerType(), c_mktsegment=_TEXT)
 NATION = _schema(n_nationkey=IntegerType(), n_name=_TEXT, n_regionkey=IntegerType())

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratechart.sources.folders import matching_paths, shared_folder
@@ -18,9 +18,8 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
-    """No rows, with these columns."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(0).select(*nulls)
+    """No rows, with these columns. Unlike an empty list, this starts no Python workers."""
+    return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
 
 
 def table_is_complete(spark: SparkSession, path: str) -> bool:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from fractions import Fraction
 from typing import Literal, get_args
 
 Match = Literal["fold", "exact"]
@@ -18,6 +19,9 @@ REFERRALS = "REFERRALS_65_PLUS"
 REVIEWS = "REVIEWS_65_PLUS"
 KNOWN_MEASURES = (ESTIMATE, REGISTER, LIST_SIZE, CARE_HOME, REFERRALS, REVIEWS)
 
+# The share of the people expected to have the condition that should be on a register.
+TARGET = Fraction(2, 3)
+
 
 @dataclass(frozen=True)
 class ChartSpec:

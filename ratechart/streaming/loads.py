@@ -7,10 +7,12 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratechart.columns import FIGURES, REPORT_KEY
+from ratechart.columns import CELL_KEY, REPORT_KEY
 from ratechart.functions.dates import lag_days
+from ratechart.functions.loads import first_value
 from ratechart.functions.proportions import ratio
 from ratechart.operators.feeds import all_present
+from ratechart.operators.value_history import timed_loads
 from ratechart.sources import schemas
 from ratechart.sources.folders import output_folder
 from ratechart.sources.inputs import FEED_TABLES, Inputs
@@ -60,7 +62,12 @@ def stream_measure_pairing(
     """
     path = f"{output_folder(spark, output_dir)}/measure_pairs"
     feed = _timed_feed(spark, data_dir, files_per_batch)
-    pairs = IncrementalTable(feed, path, lambda batch: _first_halves(batch, spec), _pair_halves)
+    pairs = IncrementalTable(
+        feed,
+        path,
+        summarise=lambda batch: _first_loads(batch, spec),
+        derive=lambda loads: _pair_up(loads, spec),
+    )
     catch_up(feed, path, pairs.apply)
     return pairs.read()
 
@@ -100,35 +107,26 @@ def _sliding_windows(daily_loads: DataFrame) -> DataFrame:
     )
 
 
-def _first_halves(feed: DataFrame, spec: ChartSpec) -> DataFrame:
-    """Per report, the first load of each figure. Of loads at one instant the larger sorts first."""
-    load = F.struct("loaded_at", (-F.col("measure_value")).alias("negated_value"))
-    halves = {
-        name: F.when(F.col("measure") == measure, load) for name, measure in spec.measures.items()
-    }
-    rows = feed.where(
-        F.col("measure").isin(*spec.measures.values())
-        & all_present(*REPORT_KEY, "measure_value", "loaded_at")
+def _first_loads(feed: DataFrame, spec: ChartSpec) -> DataFrame:
+    figures = timed_loads(feed).where(F.col("measure").isin(*spec.measures.values()))
+    return figures.groupBy(*CELL_KEY).agg(
+        F.min("loaded_at").alias("loaded_at"), first_value().alias("measure_value")
     )
-    return _earliest(rows.withColumns(halves))
-
-
-def _earliest(halves: DataFrame) -> DataFrame:
-    return halves.groupBy(*REPORT_KEY).agg(*(F.min(name).alias(name) for name in FIGURES))
 
 
-def _pair_halves(halves: DataFrame) -> DataFrame:
-    times = [F.col(f"{name}.loaded_at") for name in FIGURES]
+def _pair_up(loads: DataFrame, spec: ChartSpec) -> DataFrame:
+    halves = {name: F.col("measure") == measure for name, measure in spec.measures.items()}
+    estimate_at, register_at = (F.min(F.when(half, F.col("loaded_at"))) for half in halves.values())
     status = (
-        F.when(F.col("denominator").isNull(), "no_estimate")
-        .when(F.col("numerator").isNull(), "no_register")
-        .when(F.greatest(*times) - F.least(*times) <= F.lit(PAIRED_WITHIN), "paired")
+        F.when(estimate_at.isNull(), "no_estimate")
+        .when(register_at.isNull(), "no_register")
+        .when(F.abs(register_at - estimate_at) <= F.lit(PAIRED_WITHIN), "paired")
         .otherwise("delayed")
     )
-    pairs = _earliest(halves).select(
-        *REPORT_KEY,
-        *((-F.col(f"{name}.negated_value")).alias(name) for name in FIGURES),
+    is_complete = estimate_at.isNotNull() & register_at.isNotNull()
+    pairs = loads.groupBy(*REPORT_KEY).agg(
+        *(first_value(half).alias(name) for name, half in halves.items()),
         status.alias("status"),
-        F.when(all_present(*FIGURES), F.greatest(*times)).alias("completed_at"),
+        F.when(is_complete, F.greatest(estimate_at, register_at)).alias("completed_at"),
     )
     return pairs.withColumn("first_rate", ratio())

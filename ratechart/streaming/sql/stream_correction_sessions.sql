@@ -11,7 +11,8 @@ WITH messages AS (
     SELECT *, count(*) FILTER (after_pause) OVER (PARTITION BY org_code ORDER BY issued_at) AS burst
     FROM paused
 )
-SELECT org_code, min(issued_at) AS started_at, max(issued_at) AS ended_at, count(*) AS message_count,
+SELECT org_code, min(issued_at) AS started_at, max(issued_at) AS ended_at,
+       count(*) AS message_count,
        count(*) FILTER (change_type = 'DELETE') AS delete_count,
        min(snapshot_date) AS first_snapshot, max(snapshot_date) AS last_snapshot
 FROM numbered

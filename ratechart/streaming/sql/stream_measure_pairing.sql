@@ -2,11 +2,13 @@
 WITH firsts AS (
     SELECT org_type, org_code, snapshot_date, measure, measure_value, loaded_at
     FROM feed_current
-    WHERE COLUMNS(['org_type', 'org_code', 'snapshot_date', 'measure_value', 'loaded_at']) IS NOT NULL
+    WHERE COLUMNS(['org_type', 'org_code', 'snapshot_date', 'measure_value', 'loaded_at'])
+          IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY org_type, org_code, snapshot_date, measure
                                ORDER BY loaded_at, measure_value DESC) = 1
 )
-SELECT org_type, org_code, snapshot_date, n.measure_value AS denominator, x.measure_value AS numerator,
+SELECT org_type, org_code, snapshot_date,
+       n.measure_value AS denominator, x.measure_value AS numerator,
        CASE WHEN n.loaded_at IS NULL THEN 'no_estimate'
             WHEN x.loaded_at IS NULL THEN 'no_register'
             WHEN x.loaded_at BETWEEN n.loaded_at - INTERVAL 24 HOUR

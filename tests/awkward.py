@@ -12,8 +12,8 @@ from ratechart.spec import DEFAULT_SPEC, ESTIMATE, KNOWN_MEASURES, REGISTER
 from tests.building import month_end
 
 _UNITS = [f"U{number}" for number in range(14)]
-_ODD_CODES = ["u1", "U2 ", " U3", "U4\t", "U5 ", "", " ", "M1", "ALL", "é1", "É1", None]
-_NAMES = ["Plain", "", " padded ", 'a "quoted", name', "two\nlines", "cr\r\nlf", "back\\", "Ål", None]
+_ODD_CODES = ["u1", "U2 ", " U3", "U4\t", "U5\xa0", "", " ", "M1", "ALL", "é1", "É1", None]
+_NAMES = ["Plain", "", " pad ", 'a "quoted", name', "two\nlines", "cr\r\nlf", "back\\", "Ål", None]
 _ODD_DATES = [date(2020, 3, 1), date(2020, 2, 15), date(2020, 3, 2), date(2021, 6, 15), None]
 _ODD_VALUES = [None, 0, 0, -1, 1, 100, "0.0001", 5000]
 _MONTHS = 75
@@ -126,7 +126,11 @@ def _successions(random: Random) -> list[tuple]:
 
 def _corrections(random: Random, feed: list[tuple]) -> list[tuple]:
     # Bursts start just before the end of a quarter, or before the clocks change.
-    starts = [datetime(2022, 9, 30, 23), datetime(2021, 12, 31, 23, 30), datetime(2021, 3, 14, 1, 45)]
+    starts = [
+        datetime(2022, 9, 30, 23),
+        datetime(2021, 12, 31, 23, 30),
+        datetime(2021, 3, 14, 1, 45),
+    ]
     pauses = [*_PAUSES[:6], timedelta(minutes=10)]
     rows = []
     for org_type, code, measure, _, day, _ in random.sample(feed, 80):
@@ -146,7 +150,7 @@ def _file_lines(random: Random) -> list[tuple]:
         "org_type": ["CCG", "CCG", "ccg", '" CCG "', " ICB", ""],
         "org_code": ["U1", "u2", '"U,3"', '"U""4"', "\tU5", 'U"6', '""', "U7\r"],
         "measure": [ESTIMATE, REGISTER, REGISTER, "other", '" "', ' "X"'],
-        "measure_value": ["1", "-2.5", "", "*", '"3"', "99999999999999.9999", "1.", "1e3", "0.00001"],
+        "measure_value": ["1", "-2.5", "", "*", '"3"', 14 * "9" + ".9999", "1.", "1e3", "0.00001"],
         "snapshot_date": ["2024-04-30", "31/05/2024", "2024-02-29", "2023-02-29", "2024-4-30", ""],
         "remark": ["", "plain", '"a, ""b"""', '"cut off', "naïve "],
     }
@@ -155,7 +159,7 @@ def _file_lines(random: Random) -> list[tuple]:
         names = random.sample(list(texts), random.choice([5, 6, 6, 6, 6]))
         names += random.choice([[], [], [], ["remark"], ["measure"]])
         spell = random.choice([str.lower, str.upper, '"{}"'.format, " {} ".format])
-        lines = [random.choice(["", "﻿"]) + ",".join(map(spell, names))]
+        lines = [random.choice(["", "\ufeff"]) + ",".join(map(spell, names))]
         lines += [",".join(random.choice(texts[name]) for name in names) for _ in range(40)]
         lines += ["", " ", ",", lines[0], lines[1] + ",extra", lines[2].replace(",", ";")]
         ending, first = random.choice(["", "\r"]), random.choice([1] * 7 + [2])
@@ -164,7 +168,7 @@ def _file_lines(random: Random) -> list[tuple]:
 
 
 def _orders(random: Random) -> dict[str, list[tuple]]:
-    days = ["1998-01-05", "1998-02-28", "1998-03-01", "1998-03-31", "1998-04-01", "1999-01-01", None]
+    days = ["1998-01-05", "1998-02-28", "1998-03-01", "1998-03-31", "1998-04-01", "1999-01-01"]
     return {
         "region": [(0, "EAST"), (1, "WEST")],
         "nation": [(0, "A", 0), (1, "B", 0), (2, "C", 1)],
@@ -174,6 +178,6 @@ def _orders(random: Random) -> dict[str, list[tuple]]:
         ],
         "orders": [
             (random.choice([*range(23), None]), random.choice(["F", "O", "f", None]), day)
-            for day in random.choices(days, k=400)
+            for day in random.choices([*days, None], k=400)
         ],
     }

@@ -49,7 +49,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             row = int(differs.argmax())
             raise AssertionError(
                 f"{name} differs in {differs.sum()} of {len(differs)} rows, first in\n"
-                f"{actual.slice(row, 1).to_pylist()}, expected\n{expected.slice(row, 1).to_pylist()}"
+                f"{actual.slice(row, 1).to_pylist()}, expected\n"
+                f"{expected.slice(row, 1).to_pylist()}"
             )
 
 

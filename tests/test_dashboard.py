@@ -18,7 +18,7 @@ from ratechart.operators.rates import multilevel_rates
 from ratechart.operators.restatement import unit_lookup
 from ratechart.sources import schemas
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
-from tests.building import frame, month_end, report, version
+from tests.building import column, frame, month_end, report, version
 
 TOTAL = DEFAULT_SPEC.total_type
 JANUARY, FEBRUARY, OCTOBER = "2020-01-31", "2020-02-29", "2022-10-31"
@@ -153,7 +153,9 @@ def test_the_cutover_and_the_width_of_the_limits_are_settings(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize(("denominator", "numerator", "pbar"), [(0, 0, None), (10, 12, 1.2)])
-def test_undefined_limits_are_null_or_an_error(spark, configure, ansi, denominator, numerator, pbar):
+def test_undefined_limits_are_null_or_an_error(
+    spark, configure, ansi, denominator, numerator, pbar
+):
     configure({"spark.sql.ansi.enabled": ansi})
     feed = report("L1", JANUARY, denominator, numerator)
     point = dashboard(spark, feed=feed)["L1", JANUARY]
@@ -187,8 +189,8 @@ def test_stacking_widens_types_and_distinct_stacking_goes_by_position(spark):
     coarse = frame(spark, [("1.5",), ("1.5",)], "value decimal(10,1)")
     fine = frame(spark, [("1.2345",)], "value decimal(18,4)")
     values = [Decimal("1.2345"), Decimal("1.5"), Decimal("1.5")]
-    assert sorted(row.value for row in stack(coarse, fine).collect()) == values
-    assert sorted(row.value for row in stack_distinct(coarse, fine.toDF("v")).collect()) == values[:2]
+    assert column(stack(coarse, fine), "value", "value") == values
+    assert column(stack_distinct(coarse, fine.toDF("other")), "value", "value") == values[:2]
 
 
 @pytest.mark.parametrize("setting", [{"match": "fuzzy"}, {"on_invalid": "skip"}, {"sigmas": 0}])

@@ -45,9 +45,10 @@ def test_feed_profile_keeps_every_digit_and_counts_an_empty_code(spark, tmp_path
 
 
 def test_rate_bands_lie_just_below_the_exact_weighted_quantiles(spark, data_dir):
-    bands = {row.snapshot_date: row for row in analysis.approx_rate_bands(spark, data_dir).collect()}
+    found = analysis.approx_rate_bands(spark, data_dir).collect()
+    bands = {row.snapshot_date: row for row in found}
     dates = defined_rows("unit_points", data_dir).sort_values("rate").groupby("snapshot_date")
-    assert len(bands) == len(dates)
+    assert len(found) == len(dates)
     for day, points in dates:
         assert bands[day].unit_count == len(points)
         assert bands[day].pooled_rate == pytest.approx(points.x.sum() / points.n.sum())

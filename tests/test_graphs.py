@@ -12,6 +12,8 @@ import pytest
 from ratechart.operators import graphs
 from tests.building import frame
 
+SHARED_LINKS = "source int, target int, share double, settled boolean"
+
 
 def tangle() -> set[tuple[int, int]]:
     """Several shapes side by side, with their nodes numbered at random."""
@@ -88,10 +90,8 @@ def test_shares_add_up_over_paths_that_split_and_rejoin(spark):
             return float(node == end)
         return sum(share(target, end) for target in onward[node]) / len(onward[node])
 
-    links = [(s, t, 1 / len(targets), t not in onward) for s, targets in onward.items() for t in targets]
-    found = graphs.shares_of_ends(
-        frame(spark, links, "source int, target int, share double, settled boolean")
-    )
+    links = [(s, t, 1 / len(onward[s]), t not in onward) for s in onward for t in onward[s]]
+    found = graphs.shares_of_ends(frame(spark, links, SHARED_LINKS))
     expected = {(s, end): share(s, end) for s in onward for end in range(30, 42) if share(s, end)}
     assert {row[:2]: row.share for row in found.collect()} == pytest.approx(expected)
 
@@ -99,4 +99,4 @@ def test_shares_add_up_over_paths_that_split_and_rejoin(spark):
 def test_shares_refuse_a_cycle(spark):
     ring = [(1, 2, 0.5, False), (2, 1, 1.0, False), (1, 3, 0.5, True)]
     with pytest.raises(ValueError, match="cycle"):
-        graphs.shares_of_ends(frame(spark, ring, "source int, target int, share double, settled boolean"))
+        graphs.shares_of_ends(frame(spark, ring, SHARED_LINKS))

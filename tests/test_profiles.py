@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ratechart.models.profiles import assign_clusters
+from ratechart.models.clustering import assign_clusters
 from ratechart.operators.neighbours import nearest_neighbours
 from ratechart.plans import modelling
 from tests.building import frame
@@ -94,9 +94,9 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     )
 
 
-@pytest.mark.parametrize("distinct", [1, 3, 5])
-def test_rare_shapes_get_a_cluster_each_beside_a_very_common_one(spark, distinct):
-    vectors = [[0.0, 0.0]] * 100 + [[1e-6 * step, 0.0] for step in range(distinct)]
+@pytest.mark.parametrize("rare", [[], [1e-6, 2e-6, 3e-6, 4e-6], [1e-3, 1.0], [1e-3, 1.0, 1e3, 1e6]])
+def test_rare_shapes_get_a_cluster_each_beside_a_very_common_one(spark, rare):
+    vectors = [[position, 0.0] for position in [0.0] * 100 + rare]
     rows = [(f"U{number}", vector) for number, vector in enumerate(vectors)]
     assigned = assign_clusters(frame(spark, rows, "current_code string, profile array<double>"))
-    assert {row.cluster_id for row in assigned.collect()} == set(range(distinct))
+    assert {row.cluster_id for row in assigned.collect()} == set(range(len(rare) + 1))

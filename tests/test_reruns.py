@@ -5,6 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ratechart.plans import dashboard, loading, organisations, publishing, staging
@@ -12,6 +13,7 @@ from ratechart.sources.extracts import read_extracts
 from ratechart.sources.folders import matching_paths, shared_folder
 from ratechart.sources.inputs import Inputs
 from ratechart.sources.schemas import SchemaError
+from ratechart.spec import ChartSpec
 from tests.awkward import awkward_tables
 from tests.building import add_file, report, version, write_tables
 from tests.comparing import assert_matches_definition, assert_same_rows, run_sql
@@ -48,6 +50,14 @@ def test_a_missing_column_fails_before_the_published_table_is_touched(spark, tmp
     assert published.count() == 3
 
 
+def test_undefined_arithmetic_fails_before_the_published_table_is_touched(spark, tmp_path):
+    sound, unsound = one_unit(tmp_path / "sound", 10, 5), one_unit(tmp_path / "unsound", 10, 12)
+    published = dashboard.rate_dashboard(spark, sound, str(tmp_path))
+    with pytest.raises(SparkRuntimeException, match="variance is negative"):
+        dashboard.rate_dashboard(spark, unsound, str(tmp_path), ChartSpec(on_invalid="error"))
+    assert published.count() == 3
+
+
 def test_a_stop_before_the_append_doubles_nothing(spark, tiny_dir, tmp_path):
     with pytest.raises(Stopped), stop_at_write(2):
         dashboard.consolidate_feeds(spark, tiny_dir, str(tmp_path))
@@ -120,8 +130,12 @@ def test_corrections_merge_in_any_order_again_and_after_a_stop(spark, awkward_di
     values.merge(batches[1], "odd")
     with pytest.raises(Stopped), stop_at_write(3):
         values.merge(batches[0], "even")
-    assert_matches_definition(values.merge(batches[0], "even"), "merge_feed_corrections", awkward_dir)
-    assert_matches_definition(values.merge(batches[1], "anew"), "merge_feed_corrections", awkward_dir)
+    for batch, name in zip(batches, ("even", "anew")):
+        assert_matches_definition(values.merge(batch, name), "merge_feed_corrections", awkward_dir)
+
+    values.start(inputs.feeds())
+    restarted = values.merge(batches[0].limit(0), "none")
+    assert_matches_definition(restarted, "merge_feed_corrections", awkward_dir)
 
 
 def test_a_refresh_takes_batches_in_any_order_again_and_after_a_stop(spark, awkward_dir, tmp_path):
@@ -136,6 +150,15 @@ def test_a_refresh_takes_batches_in_any_order_again_and_after_a_stop(spark, awkw
             chart.refresh(batches[0], "even")
     assert_matches_definition(chart.refresh(batches[0], "even"), "refresh_dashboard", awkward_dir)
     assert_matches_definition(chart.refresh(batches[1], "anew"), "refresh_dashboard", awkward_dir)
+    assert_matches_definition(chart.publish(), "refresh_dashboard", awkward_dir)
+
+
+def test_corrections_never_go_into_a_table_that_is_not_whole(spark, tiny_dir, tmp_path):
+    corrections = Inputs(spark, tiny_dir).corrections()
+    unpublished = publishing.CorrectedDashboard(spark, tiny_dir, str(tmp_path))
+    assert_matches_definition(unpublished.refresh(corrections, 1), "refresh_dashboard", tiny_dir)
+    with pytest.raises(RuntimeError, match="has to be started"):
+        loading.FeedValues(spark, str(tmp_path)).merge(corrections, 1)
 
 
 def test_a_point_disappears_with_its_last_feed_row(spark, tmp_path):

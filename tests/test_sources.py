@@ -72,15 +72,15 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_only_the_quarters_given_are_replaced_or_emptied(spark, tmp_path):
     rows = frame(spark, [("2020-01-31", 1), ("2020-04-30", 2), ("2020-07-31", 3), (None, 4)], DATED)
     table = QuarterlyTable(spark, str(tmp_path / "table"), rows.schema, quarter_of())
-    table.replace(rows)
+    table.replace_all(rows)
     untouched = set(tmp_path.glob("table/quarter=20203/*"))
 
     table.replace(frame(spark, [("2020-02-29", 5)], DATED), {20201, 20202, 20214})
     assert column(spark.read.parquet(table.path), "value", "value") == [3, 4, 5]
     assert column(table.read({0, 20201}), "value", "value") == [4, 5]
     assert set(tmp_path.glob("table/quarter=20203/*")) == untouched
-    table.clear()
-    assert table.read().collect() == []
+    table.replace_all(rows.where("value = 1"))
+    assert table.quarters() == {20201}
 
 
 def test_a_ledger_keeps_one_copy_of_each_batch(spark, tmp_path):
@@ -95,7 +95,7 @@ def test_a_ledger_keeps_one_copy_of_each_batch(spark, tmp_path):
 
 def test_extracts_read_back_exactly_and_are_standard_csv(spark, tmp_path):
     # Made-up text that a careless writer or reader would alter.
-    texts = ["", " ", " a ", '"', '""', 'a "b", c', "a\nb", "a\r\nb", "\r", "\\", "#a", "Å≥", "null"]
+    texts = ["", " ", " a ", '"', '""', '"b", c', "a\nb", "a\r\nb", "\r", "\\", "#a", "Å≥", "null"]
     rows = [(text, number / 7, "2020-02-29") for number, text in enumerate([*texts, None])]
     rows = frame(spark, rows, "text string, number double, day date")
     write_extracts(rows, str(tmp_path), {"year": F.year("day")})

@@ -85,3 +85,11 @@ def test_a_batch_rewrites_only_its_quarters_even_from_a_file_with_an_old_date(sp
     os.utime(Path(data_dir, "feed_current.parquet", "part-1.parquet"), (10**9, 10**9))
     assert loads.stream_measure_pairing(spark, data_dir, str(output)).count() == 2
     assert before < set(output.glob("measure_pairs/*/part-*"))
+
+
+def test_a_stream_can_start_before_its_first_file(spark, tmp_path):
+    Path(tmp_path, "feed_current.parquet").mkdir()
+    arguments = (spark, str(tmp_path), str(tmp_path / "output"))
+    assert loads.stream_load_monitor(*arguments).collect() == []
+    add_file(tmp_path, "feed_current", report("A", "2023-01-31", 10, 5, loaded_at="2023-04-02"))
+    assert column(loads.stream_load_monitor(*arguments), "late_rows", "window_start") == [2] * 7
