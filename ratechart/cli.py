@@ -5,6 +5,7 @@ from __future__ import annotations
 import argparse
 import dataclasses
 import inspect
+import logging
 import tomllib
 import typing
 from collections.abc import Callable, Sequence
@@ -37,6 +38,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         default = inspect.signature(job).parameters["spec"].default
         options["spec"] = read_spec(options["spec"], default)
 
+    logging.basicConfig(format="%(name)s: %(message)s")
+    logging.getLogger("ratechart").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"ratechart {job.__name__}").getOrCreate()
     rows = job(spark, **options)
     if result_dir:

@@ -70,6 +70,11 @@ def wall_time(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """The exact seconds from one timestamp to another."""
+    return (as_column(end) - as_column(start)).cast("decimal(18,6)")
+
+
 def time_slot(moment: ColumnOrName, length: timedelta) -> Column:
     """The number of the slot that holds a timestamp, when time is cut into slots of this length."""
     seconds = (as_column(moment) - wall_time(datetime.min)).cast("long")

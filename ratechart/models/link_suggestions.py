@@ -113,14 +113,14 @@ def _reporting_spans(feed: DataFrame, spec: ChartSpec) -> DataFrame:
         return F.median(F.when(F.col(place) <= _EDGE_REPORTS, F.col("size")))
 
     own = Window.partitionBy("code")
-    month = month_index("snapshot_date")
+    day, month = F.col("snapshot_date"), month_index("snapshot_date")
     return (
         of_types(feed, *spec.unit_types)
         .where(all_present("org_code"))
         .groupBy(code_key("org_code", spec.match).alias("code"), "snapshot_date")
         .agg(largest_value(spec.denominator_measure, F.col("measure_value") > 0).alias("size"))
-        .withColumn("from_first", F.row_number().over(own.orderBy(month.asc_nulls_last())))
-        .withColumn("from_last", F.row_number().over(own.orderBy(month.desc_nulls_last())))
+        .withColumn("from_first", F.row_number().over(own.orderBy(day.asc_nulls_last())))
+        .withColumn("from_last", F.row_number().over(own.orderBy(day.desc_nulls_last())))
         .groupBy("code")
         .agg(
             F.lit(True).alias("reported"),

@@ -1,7 +1,10 @@
-"""Transformations from DataFrames to DataFrames, which know nothing of where rows are stored.
+"""Transformations from DataFrames to DataFrames, whatever their source.
 
 Most of them work on *points*: rows with the key columns of a series, a snapshot_date, a
 denominator, a numerator and a rate. A series has at most one point per date, so a window over one
 series is bounded by the calendar. A date, a board or a cell has no such bound, and is never the
 partition of a window; see `ordering` for how those are ranked and scanned.
+
+Operators are lazy, except that one which reads its input several times, or iterates, stores it in
+the shared checkpoint folder when it is called.
 """

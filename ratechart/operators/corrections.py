@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ratechart.columns import CELL_KEY, FEED_COLUMNS
 from ratechart.operators.feeds import all_present
-from ratechart.operators.joins import join_splittable
 
 UPSERT = "UPSERT"
 DELETE = "DELETE"
@@ -53,8 +52,7 @@ def deciding_corrections(corrections: DataFrame) -> DataFrame:
 
 def cell_values(feed: DataFrame) -> DataFrame:
     """The largest value of each fully named cell, before any correction."""
-    named = feed.where(all_present(*CELL_KEY))
-    return named.groupBy(*CELL_KEY).agg(F.max("measure_value").alias("measure_value"))
+    return _largest_per_cell(feed.where(all_present(*CELL_KEY)))
 
 
 def merge_corrections(values: DataFrame, corrections: DataFrame) -> DataFrame:
@@ -76,11 +74,15 @@ def merge_corrections(values: DataFrame, corrections: DataFrame) -> DataFrame:
 
 
 def corrected_feed(feed: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The feed without any row of a corrected cell, and with one row for each upserted cell."""
-    decisions = deciding_corrections(corrections)
-    kept = join_splittable(feed, decisions, CELL_KEY, "left_anti")
-    upserted = decisions.where(~F.col("deleted"))
-    return kept.select(*FEED_COLUMNS).unionByName(upserted.select(*FEED_COLUMNS))
+    """The feed with one row per cell: its largest value, or whatever a correction decides.
+
+    Unlike `cell_values`, this keeps the rows with a null key, which no correction can reach.
+    """
+    return merge_corrections(_largest_per_cell(feed), corrections).select(*FEED_COLUMNS)
+
+
+def _largest_per_cell(feed: DataFrame) -> DataFrame:
+    return feed.groupBy(*CELL_KEY).agg(F.max("measure_value").alias("measure_value"))
 
 
 def _fault() -> Column:

@@ -20,6 +20,9 @@ from ratechart.sources.tables import create_table, materialize
 # edges than this waits until they settle, so that a hub never pairs many with many.
 _MAX_BYPASSED_EDGES = 4
 
+# A path around a ring doubles with every pass. It is given up before its length can overflow.
+_ENDLESS_HOPS = 2**30
+
 
 def hops_to_ends(links: DataFrame) -> DataFrame:
     """The fewest hops from each source to each end that it can reach.
@@ -40,7 +43,8 @@ def hops_to_ends(links: DataFrame) -> DataFrame:
     def step(edges: DataFrame) -> DataFrame:
         # A minimum can take the same path twice, so ends pass through a hub that is still waiting.
         paths = _bypass(edges, lambda first, second: first + second, through_hubs=True)
-        return _merge_parallel(paths.where(F.col("source") != F.col("target")), F.min)
+        circular = (F.col("source") == F.col("target")) | (F.col("value") >= _ENDLESS_HOPS)
+        return _merge_parallel(paths.where(~circular), F.min)
 
     def finished(before: Row | None, after: Row) -> bool:
         return not after.unsettled or (before is not None and before.ends == after.ends)

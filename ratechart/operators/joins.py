@@ -63,7 +63,7 @@ def join_spread(
         spread_by: A column of `rows` that varies within a key.
     """
     if _size_in_bytes(per_key) <= broadcast_bytes:
-        return rows.join(F.broadcast(per_key), list(keys)).drop("row_count")
+        return rows.join(F.broadcast(per_key), list(keys))
 
     parts = F.broadcast(
         per_key.where(F.col("row_count") > rows_per_part)
@@ -78,7 +78,7 @@ def join_spread(
 
     scattered = salted(rows, F.pmod(F.xxhash64(spread_by), count))
     copied = salted(per_key, F.explode(F.sequence(F.lit(0), count - 1)))
-    return scattered.join(copied, [*keys, "_salt"]).drop("_salt", "row_count")
+    return scattered.join(copied, [*keys, "_salt"]).drop("_salt")
 
 
 def join_next_event(rows: DataFrame, events: DataFrame, key: str, day: str, name: str) -> DataFrame:

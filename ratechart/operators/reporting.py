@@ -155,6 +155,7 @@ def _expected_units(feed: DataFrame, versions: DataFrame, spec: ChartSpec) -> Da
     due_dates = (
         feed.select("snapshot_date")
         .where(is_month_end("snapshot_date"))
+        .distinct()
         .agg(F.collect_set("snapshot_date"))
         .scalar()
     )

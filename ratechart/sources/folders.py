@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import posixpath
 import tempfile
 import uuid
@@ -13,6 +14,8 @@ from pyspark.sql import SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+logger = logging.getLogger(__name__)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, and that outlives any of them.
@@ -32,7 +35,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
     """Where a job keeps its tables: the folder asked for, or a new one in the shared folder."""
-    return requested.rstrip("/") if requested else _new_folder(spark, "output")
+    folder = str(requested).rstrip("/") if requested else _new_folder(spark, "output")
+    logger.info("Storing tables in %s", folder)
+    return folder
 
 
 @contextmanager

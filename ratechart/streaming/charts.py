@@ -55,6 +55,7 @@ def stream_dashboard(
         replace_table(chart_rates(points.read(), spec), path)
 
     catch_up(feed, path, apply)
+    # The last batch has published the table, unless no file has arrived yet.
     return frozen_table(chart_rates(points.read(), spec), path)
 
 
