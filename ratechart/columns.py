@@ -23,3 +23,7 @@ UNIT_COLUMNS = ("leaf_code", "leaf_name", "mid_code", "mid_name", "top_code", "t
 # large the feeds are. Dashboard series exist at four levels; unit series need only a code.
 SERIES_KEY = ("level", "org_name", "org_code", "mid_name", "top_name")
 UNIT_KEY = ("current_code",)
+
+# The same keys for joins and windows. Spark sorts faster when the first column tells most apart.
+CELL_SORT_KEY = ("org_code", "snapshot_date", "measure", "org_type")
+SERIES_SORT_KEY = ("org_code", "level", "org_name", "mid_name", "top_name")

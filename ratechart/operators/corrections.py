@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratechart.columns import CELL_KEY, FEED_COLUMNS
+from ratechart.columns import CELL_KEY, CELL_SORT_KEY, FEED_COLUMNS
 from ratechart.operators.feeds import all_present
 
 UPSERT = "UPSERT"
@@ -62,7 +62,7 @@ def merge_corrections(values: DataFrame, corrections: DataFrame) -> DataFrame:
     value = F.when(untouched, F.col("stored.measure_value")).otherwise(F.col("measure_value"))
     origin = F.when(untouched, "feed").when(F.col("stored").isNull(), "inserted")
     return (
-        stored.join(deciding_corrections(corrections), list(CELL_KEY), "full")
+        stored.join(deciding_corrections(corrections), list(CELL_SORT_KEY), "full")
         .where(untouched | ~F.col("deleted"))
         .select(
             *CELL_KEY,

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ratechart.columns import FEED_COLUMNS, FIGURES, REPORT_KEY, SERIES_KEY
+from ratechart.columns import FEED_COLUMNS, FIGURES, REPORT_KEY, SERIES_KEY, SERIES_SORT_KEY
 from ratechart.functions.dates import wall_time
 from ratechart.functions.proportions import pooled_rate, ratio, total
 from ratechart.operators.feeds import charted_reports, largest_value, of_types, stack
@@ -34,7 +34,7 @@ def build_dashboard(
 ) -> DataFrame:
     """The dashboard table from any number of feeds: one row per series and date.
 
-    The feeds are scanned once. Rows are shuffled by report, by code, by point and by series, and
+    Each feed is scanned once. Rows are shuffled by report, by code, by point and by series, and
     only the first of these shuffles sees feed rows, which it combines beforehand.
     """
     feed = stack(*(table.select(*FEED_COLUMNS) for table in feeds))
@@ -44,13 +44,13 @@ def build_dashboard(
 
 def chart_rates(rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """The dashboard table from the result of `rates.multilevel_rates`."""
-    chart = phased_p_chart(identified(rates), SERIES_KEY, spec)
+    chart = phased_p_chart(identified(rates), SERIES_SORT_KEY, spec)
     return figures_as_doubles(chart).select(*DASHBOARD_COLUMNS)
 
 
 def overall_chart(rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """The whole-history half of the dashboard, which still has undated and cutover points."""
-    chart = p_chart(identified(rates), SERIES_KEY, spec, suffix="2")
+    chart = p_chart(identified(rates), SERIES_SORT_KEY, spec, suffix="2")
     return figures_as_doubles(chart).select(*OVERALL_CHART_COLUMNS)
 
 
@@ -75,7 +75,7 @@ def release_diff(
     )
     points = identified(multilevel_rates(reports, lookup, spec, list(figures)))
 
-    phase = Window.partitionBy(*SERIES_KEY, "phase")
+    phase = Window.partitionBy(*SERIES_SORT_KEY, "phase")
     same_denominator, same_numerator = (
         F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in FIGURES
     )

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALTED_KEYS = 1000
 
+# More parts than this would not reach any more tasks.
+_MOST_PARTS = 100_000
+
 
 def join_nulls_equal(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -43,42 +46,61 @@ def join_per_date(rows: DataFrame, per_date: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(per_date), "snapshot_date")
 
 
-def join_spread(
-    rows: DataFrame,
-    per_key: DataFrame,
+def join_salted(
+    few: DataFrame,
+    many: DataFrame,
     keys: Sequence[str],
-    spread_by: str,
-    rows_per_part: int = 10_000,
-    broadcast_bytes: int = 8 * 2**20,
+    how: str = "inner",
+    sizes: DataFrame | None = None,
+    rows_per_part: int = 1000,
 ) -> DataFrame:
-    """An inner join of raw rows, of which one key may hold any share.
+    """Join a side with few rows per key to one in which a key may hold any share of the rows.
 
-    The other side is measured, and broadcast if it is small. Otherwise hot keys are salted, each
-    into as many parts as its size calls for. Only the thousand largest are, which bounds the table
-    of parts; any other key holds less than a thousandth of the rows, and is joined in one piece.
+    A hot key is cut into as many parts as its size calls for, and its rows in `few` are copied to
+    each. Only the thousand largest keys are cut, which bounds the table of parts that is broadcast.
+    Any other key holds less than a thousandth of the rows, and is joined in one piece.
 
     Args:
-        per_key: One row per key, with the row_count that it has in `rows`. It is read more than
-            once, so it should be materialized.
-        spread_by: A column of `rows` that varies within a key.
+        how: "inner", or "left" to keep the unmatched rows of `few`. Adaptive execution cannot
+            split the right side of such a join by itself.
+        sizes: The row_count of each key in `many`, if that is known already.
     """
-    if _size_in_bytes(per_key) <= broadcast_bytes:
-        return rows.join(F.broadcast(per_key), list(keys))
-
-    parts = F.broadcast(
-        per_key.where(F.col("row_count") > rows_per_part)
+    if sizes is None:
+        sizes = many.groupBy(*keys).agg(F.count("*").alias("row_count"))
+    needed = F.ceil(F.col("row_count") / rows_per_part)
+    hot_keys = F.broadcast(
+        sizes.where(needed > 1)
         .orderBy(F.desc("row_count"), *keys)
         .limit(_SALTED_KEYS)
-        .select(*keys, F.ceil(F.col("row_count") / rows_per_part).alias("_parts"))
+        .select(*keys, F.least(needed, F.lit(_MOST_PARTS)).alias("_parts"))
+    )
+    parts = F.coalesce("_parts", F.lit(1))
+    copied = few.join(hot_keys, list(keys), "left").withColumn(
+        "_salt", F.explode(F.sequence(F.lit(0), parts - 1))
+    )
+    scattered = many.join(hot_keys, list(keys), "left").select(
+        *many.columns,
+        F.pmod(F.xxhash64(*many.columns), parts).alias("_salt"),
+        F.lit(True).alias("_matched"),
     )
-    count = F.coalesce("_parts", F.lit(1))
+    # A hot key has matches, so a copy that meets an empty part is not an unmatched row.
+    joined = copied.join(scattered, [*keys, "_salt"], how)
+    joined = joined.where(F.col("_parts").isNull() | F.col("_matched"))
+    return joined.drop("_parts", "_salt", "_matched")
 
-    def salted(table: DataFrame, salt: Column) -> DataFrame:
-        return table.join(parts, list(keys), "left").withColumn("_salt", salt).drop("_parts")
 
-    scattered = salted(rows, F.pmod(F.xxhash64(spread_by), count))
-    copied = salted(per_key, F.explode(F.sequence(F.lit(0), count - 1)))
-    return scattered.join(copied, [*keys, "_salt"]).drop("_salt")
+def join_to_summary(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], broadcast_bytes: int = 8 * 2**20
+) -> DataFrame:
+    """Join raw rows to their summary: by broadcast if that measures small, and otherwise salted.
+
+    Args:
+        summary: At most one row per key, with the row_count that the key has in `rows`. It is read
+            more than once, so it should be materialized.
+    """
+    if _size_in_bytes(summary) <= broadcast_bytes:
+        return rows.join(F.broadcast(summary), list(keys))
+    return join_salted(summary, rows, keys, sizes=summary)
 
 
 def join_next_event(rows: DataFrame, events: DataFrame, key: str, day: str, name: str) -> DataFrame:

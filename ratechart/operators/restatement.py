@@ -2,7 +2,8 @@
 
 The lookups grow with the number of units, so they carry no broadcast hint: Spark broadcasts them
 while their size is under its threshold, and shuffles beyond it. Either way the other side is
-already pivoted, and has only a few rows per code and date.
+already pivoted, and has only a few rows per code and date. A code with very many links is split
+over tasks: by adaptive execution in an inner join, and by salting in a left one.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ratechart.columns import FIGURES, UNIT_COLUMNS
 from ratechart.functions.codes import code_key
+from ratechart.operators.joins import join_salted
 from ratechart.spec import DEFAULT_SPEC, ChartSpec, Match
 
 
@@ -64,15 +66,16 @@ def restate(
         lookup: The result of `crosswalk_links` or `unit_lookup`.
         how: "left" keeps an unlinked report, once and with null codes; "inner" drops it.
     """
-    linked = [
-        code_key("org_code", spec.match) == F.col("source_key"),
-        F.col("org_type").isin(*spec.unit_types),
-    ]
-    return (
-        reports.join(lookup, linked, how)
-        .withColumn("copies", F.coalesce("copies", F.lit(1)))
-        .drop("source_key")
-    )
+    source = {
+        "source_key": code_key("org_code", spec.match),
+        "_is_unit": F.col("org_type").isin(*spec.unit_types),
+    }
+    reports, lookup = reports.withColumns(source), lookup.withColumn("_is_unit", F.lit(True))
+    if how == "inner":
+        paired = reports.join(lookup, list(source))
+    else:
+        paired = join_salted(reports, lookup, list(source), how).fillna(1, ["copies"])
+    return paired.drop(*source)
 
 
 def count_copies(restated: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ratechart.columns import FEED_COLUMNS, VALUE_TYPE
 from ratechart.functions.delimited import field_text, parse_date, parse_decimal, split_fields
-from ratechart.operators.joins import join_spread
+from ratechart.operators.joins import join_to_summary
 from ratechart.sources.tables import materialize
 
 # How a return says that it has no value, or withholds one.
@@ -26,7 +26,7 @@ def parse_returns(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     records = lines.where((F.col("line_no") > 1) & ~text.isin("", "\r"))
     records = (
-        join_spread(records, materialize(_layouts(lines)), ["file_id"], spread_by="line_no")
+        join_to_summary(records, materialize(_layouts(lines)), ["file_id"])
         .withColumn("record", F.left(text, F.length(text) - text.endswith("\r").cast("int")))
         .withColumn("fields", split_fields(F.col("record")))
     )

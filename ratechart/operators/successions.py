@@ -10,7 +10,7 @@ from ratechart.functions.codes import code_key
 from ratechart.functions.proportions import as_double, ratio
 from ratechart.operators.feeds import all_present, stack
 from ratechart.operators.graphs import connected_components, hops_to_ends, shares_of_ends
-from ratechart.operators.joins import join_next_event, join_splittable
+from ratechart.operators.joins import join_next_event, join_salted, join_splittable
 from ratechart.operators.rates import sum_figures, with_rate
 from ratechart.sources.tables import materialize
 from ratechart.spec import Match
@@ -109,14 +109,11 @@ def apportion_history(
     starts = _sum_by_code(reports.where(all_present(*FIGURES)), match)
     dated_events = events.withColumnRenamed("day", "snapshot_date")
     share = F.coalesce("share", F.lit(1.0))
-    portions = (
-        join_next_event(starts, dated_events, "code", "snapshot_date", name="day")
-        .join(routes, ["code", "day"], "left")
-        .select(
-            F.coalesce("final_code", "code").alias("final_code"),
-            "snapshot_date",
-            *((as_double(name) * share).alias(name) for name in FIGURES),
-        )
+    leaving = join_next_event(starts, dated_events, "code", "snapshot_date", name="day")
+    portions = join_salted(leaving, routes, ["code", "day"], "left").select(
+        F.coalesce("final_code", "code").alias("final_code"),
+        "snapshot_date",
+        *((as_double(name) * share).alias(name) for name in FIGURES),
     )
     return with_rate(sum_figures(portions, ["final_code", "snapshot_date"]))
 

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ratechart.columns import FIGURES, SERIES_KEY, UNIT_KEY
+from ratechart.columns import FIGURES, SERIES_KEY, SERIES_SORT_KEY, UNIT_KEY
 from ratechart.functions.dates import is_after
 from ratechart.operators import (
     baselines,
@@ -33,7 +33,7 @@ def special_cause_signals(
 ) -> DataFrame:
     """Flag the published points that break the usual control-chart rules."""
     chart = _published_chart(spark, data_dir, spec)
-    flagged = signals.special_cause_signals(chart, [*SERIES_KEY, "phase"], run_length)
+    flagged = signals.special_cause_signals(chart, [*SERIES_SORT_KEY, "phase"], run_length)
     flags = ["outside", "shift", "trend", "two_of_three"]
     return flagged.select(*SERIES_KEY, "snapshot_date", "rate", *flags)
 
@@ -59,7 +59,7 @@ def multi_break_chart(
     """Work out centre lines and limits afresh at each series' own breaks and at the cutover."""
     breaks = Inputs(spark, data_dir).table("chart_breaks", schemas.CHART_BREAKS)
     points = identified(read_rates(spark, data_dir, spec))
-    chart = figures_as_doubles(p_charts.multi_break_chart(points, breaks, SERIES_KEY, spec))
+    chart = figures_as_doubles(p_charts.multi_break_chart(points, breaks, SERIES_SORT_KEY, spec))
     return chart.select(*SERIES_KEY, "snapshot_date", "phase_no", *FIGURES, "rate", *PHASE_LINES)
 
 
@@ -149,4 +149,5 @@ def bootstrap_centre_lines(
 
 
 def _published_chart(spark: SparkSession, data_dir: str, spec: ChartSpec) -> DataFrame:
-    return p_charts.phased_p_chart(identified(read_rates(spark, data_dir, spec)), SERIES_KEY, spec)
+    points = identified(read_rates(spark, data_dir, spec))
+    return p_charts.phased_p_chart(points, SERIES_SORT_KEY, spec)

@@ -73,12 +73,14 @@ def test_a_job_takes_empty_tables_and_has_no_step_that_cannot_scale(
         assert is_narrow or any(mark in window for mark in HISTOGRAM_COLUMNS), window
 
 
-def test_the_dashboard_scans_each_input_once_and_broadcasts_nothing_by_force(spark, tiny_dir):
+def test_the_dashboard_scans_each_feed_once_and_broadcasts_only_a_bounded_table(spark, tiny_dir):
     plan = plan_of(dashboard.phased_p_chart(spark, tiny_dir))
-    assert plan.count("FileScan") == 4
+    assert plan.count("feed_legacy") == plan.count("feed_current") == 1
     assert plan.count("PushedFilters: [In(org_type") == 2
     assert plan.count("- Window [") == 1
-    assert not re.search("loaded_at|remark|Broadcast|Python", plan)
+    assert not re.search("loaded_at|remark|Python", plan)
+    broadcast = re.findall(r"BroadcastExchange.*\n(?:.*Filter.*\n)?(.*)", plan)
+    assert all("TakeOrderedAndProject(limit=1000," in source for source in broadcast)
 
 
 def test_feed_rows_are_combined_before_they_are_shuffled(spark, tiny_dir):
