@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratechart.columns import REPORT_KEY
 from ratechart.functions.dates import is_after
 from ratechart.functions.proportions import as_double, ratio
-from ratechart.models.logistic import binomial_regression
+from ratechart.models.logistic import binomial_regression, logistic
 from ratechart.operators.feeds import all_present, of_types, pivot_measures
 from ratechart.spec import CARE_HOME, DEFAULT_SPEC, LIST_SIZE, REFERRALS, ChartSpec
 
@@ -68,8 +68,7 @@ def fit_expected_rate(reports: DataFrame) -> dict[str, float]:
 
 def with_expected_rate(reports: DataFrame, coefficients: Mapping[str, float]) -> DataFrame:
     """Each report's rate beside its expected_rate, and the ratio observed_to_expected."""
-    terms = (coefficients[name] * F.col(name) for name in FEATURES)
-    expected = 1 / (1 + F.exp(-sum(terms, F.lit(coefficients["intercept"]))))
+    expected = logistic(coefficients["intercept"], {name: coefficients[name] for name in FEATURES})
     scored = reports.select(*REPORT_KEY, "rate", expected.alias("expected_rate"))
     return scored.withColumn("observed_to_expected", ratio("rate", "expected_rate"))
 

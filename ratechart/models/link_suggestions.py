@@ -4,8 +4,10 @@ A code and its unit tend to share a board and part of a name. Their figures also
 stops reporting, its unit's restated series steps up by about the code's size. A logistic model
 learns from the known links how much each of these signs is worth.
 
-Pairs are not formed within whole boards. In each block of codes and units that share something,
-a code is paired with the units just below and just above it in size.
+The best k units are found exactly, without scoring every pair. All signs but the fit in size are
+yes or no, and none counts against a unit. Each combination of them defines blocks, and in every
+block a code is paired with the k units on either side of it in size. Any other unit in the block
+of its own signs has k rivals with those signs and a fit at least as good, and so can be left out.
 """
 
 from __future__ import annotations
@@ -16,21 +18,23 @@ from pyspark.sql import functions as F
 from ratechart.functions.codes import code_key
 from ratechart.functions.dates import month_index
 from ratechart.functions.proportions import as_double
-from ratechart.models.logistic import binomial_regression, with_neutral_example
+from ratechart.models.logistic import binomial_regression, logistic, with_neutral_example
 from ratechart.operators.feeds import all_present, largest_value, of_types, stack
 from ratechart.operators.ordering import value_ranks
 from ratechart.operators.restatement import current_versions
 from ratechart.sources.tables import materialize
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
-EVIDENCE = ("same_code", "same_board", "same_region", "name_overlap", "size_fit", "still_current")
+# The signs in favour of a unit. Against all units but itself stands that a code is still current.
+_SIGNS = ("same_code", "same_board", "same_region", "shares_word", "size_fit")
+EVIDENCE = (*_SIGNS, "still_current")
 
 _EDGE_REPORTS = 3
-_UNITS_EACH_SIDE = 3
 _RIDGE = 1e-3
 
 # A word in more than this share of all names, such as "Group", says nothing about any of them.
-_COMMON_WORD_SHARE = 0.1
+_COMMON_WORD_SHARE = 0.03
+_RARE_WORD_COUNT = 4
 
 
 def suggest_links(
@@ -53,19 +57,17 @@ def suggest_links(
     reported = codes.where("reported")
     pairs = stack(
         _same_spelling(reported, links).withColumn("route", F.lit("spelling")),
-        _nearest_in_size(reported, units, steps).withColumn("route", F.lit("size")),
+        _nearest_in_size(reported, units, steps, suggestions).withColumn("route", F.lit("size")),
         known.withColumn("route", F.lit("known")),
     )
     evidence = materialize(_weigh(pairs, reported, units, steps))
-
-    examples = evidence.join(known, "code", "left_semi").withColumn("weight", F.lit(1.0))
-    learner = binomial_regression(EVIDENCE, "probability", _RIDGE)
-    model = learner.fit(materialize(with_neutral_example(examples, EVIDENCE)))
+    probability = _probability(evidence.join(known, "code", "left_semi"))
 
     missing = ~F.col("in_crosswalk")
     best_first = Window.partitionBy("code").orderBy(F.round("probability", 9).desc(), "unit")
     ranked = (
-        model.transform(evidence.where(missing))
+        evidence.where(missing & (F.greatest(*_SIGNS) > 0))
+        .withColumn("probability", probability)
         .withColumn("link_rank", F.row_number().over(best_first))
         .where(F.col("link_rank") <= suggestions)
     )
@@ -135,12 +137,12 @@ def _reporting_spans(feed: DataFrame, spec: ChartSpec) -> DataFrame:
 
 def _with_telling_words(versions: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.lower("leaf_name"), F.lit(r"(\p{L}{3,})")))
-    # Few words can each be in a tenth of all names, so these fit in one small array.
+    # Few words can each have such a share of all names, so these fit in one small array.
     common = (
         versions.select(F.explode(words).alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count") > max(2.0, _COMMON_WORD_SHARE * versions.count()))
+        .where(F.col("count") > max(_RARE_WORD_COUNT, _COMMON_WORD_SHARE * versions.count()))
         .agg(F.collect_list("word"))
         .scalar()
     )
@@ -183,44 +185,64 @@ def _same_spelling(reported: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_in_size(reported: DataFrame, units: DataFrame, steps: DataFrame) -> DataFrame:
+def _nearest_in_size(
+    reported: DataFrame, units: DataFrame, steps: DataFrame, count: int
+) -> DataFrame:
     """Pair each code with its neighbours by size within every block that it belongs to."""
-
-    def block(*columns: Column | str) -> Column:
-        return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-
-    def entries(rows: DataFrame, blocks: Column, size: str, is_unit: bool) -> DataFrame:
-        # A trace of the code's hash gives units of one size a place each.
-        trace = F.pmod(F.xxhash64("code"), F.lit(2**30)) / 2**44
-        return rows.select(
-            "code",
-            F.explode(blocks).alias("block"),
-            (F.log1p(F.zeroifnull(size)) + trace).alias("log_size"),
-            F.lit(is_unit).alias("is_unit"),
-        )
-
-    words = F.coalesce("words", F.array())
-    by_identity = F.array_append(
-        F.transform(words, lambda word: block("top_code", word.alias("word"))), block("mid_code")
-    )
-    by_handover = F.array(block("mid_code", "quarter"), block("top_code", "quarter"))
-    rises = units.join(steps.where(F.col("step") > 0), F.col("code") == F.col("unit"))
-    ceasing = reported.withColumn("quarter", F.col("closed")).where(all_present("leaf_name"))
+    ceasing = reported.withColumn("quarter", F.col("closed"))
+    rising = units.join(steps.where(F.col("step") > 0), F.col("code") == F.col("unit"))
+    timeless, timed = _blocks(by_quarter=False), _blocks(by_quarter=True)
     everyone = materialize(
         stack(
-            entries(ceasing, F.concat(by_identity, by_handover), "closing_size", is_unit=False),
-            entries(units, by_identity, "opening_size", is_unit=True),
-            entries(rises, by_handover, "step", is_unit=True),
+            _block_entries(ceasing, F.concat(timeless, timed), "closing_size", is_unit=False),
+            _block_entries(units, timeless, "opening_size", is_unit=True),
+            _block_entries(rising, timed, "step", is_unit=True),
         )
     )
-    is_unit, place = F.col("is_unit"), F.col("place")
-    places = value_ranks(everyone, ["block"], "log_size", is_unit)
-    placed = everyone.join(places, ["block", "log_size"]).withColumnRenamed("rank", "place")
-    placed = materialize(placed)
-    around = F.explode(F.sequence(place - _UNITS_EACH_SIDE, place + _UNITS_EACH_SIDE - 1))
-    seats = placed.where(is_unit).select("block", "place", F.col("code").alias("unit"))
-    seekers = placed.where(~is_unit).select("code", "block", around.alias("place"))
-    return seekers.join(seats, ["block", "place"]).select("code", "unit")
+    is_unit, rank = F.col("is_unit"), F.col("rank")
+    ranks = value_ranks(everyone, ["block"], "log_size", counted=is_unit)
+    ranked = materialize(everyone.join(ranks, ["block", "log_size"]))
+    around = F.explode(F.sequence(rank - count, rank + count - 1))
+    seekers = ranked.where(~is_unit).select("code", "block", around.alias("rank"))
+    sought = ranked.where(is_unit).select("block", "rank", F.col("code").alias("unit"))
+    return seekers.where(rank > 0).join(sought, ["block", "rank"]).select("code", "unit")
+
+
+def _blocks(by_quarter: bool) -> Column:
+    """A row's blocks: any region, its own or its own board, each with or without one word."""
+    places = ([], ["top_code"], ["top_code", "mid_code"])
+    timing = ["quarter"] if by_quarter else []
+
+    def name(*parts: Column | str) -> Column:
+        return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
+
+    def blocks_in(place: list[str]) -> Column:
+        words = F.coalesce("words", F.array())
+        # A block of everything would stand for no sign at all.
+        choices = F.array_append(words, "") if place or timing else words
+        return F.transform(choices, lambda word: name(*place, *timing, word.alias("word")))
+
+    return F.concat(*map(blocks_in, places))
+
+
+def _block_entries(rows: DataFrame, blocks: Column, size: str, is_unit: bool) -> DataFrame:
+    # A trace of the code's hash gives units of one size a rank each.
+    trace = F.pmod(F.xxhash64("code"), F.lit(2**30)) / 2**48
+    return rows.select(
+        "code",
+        F.explode(blocks).alias("block"),
+        (F.log1p(F.zeroifnull(size)) + trace).alias("log_size"),
+        F.lit(is_unit).alias("is_unit"),
+    )
+
+
+def _probability(examples: DataFrame) -> Column:
+    """Learn from labelled pairs how likely a pair is to be a link."""
+    examples = with_neutral_example(examples.withColumn("weight", F.lit(1.0)), EVIDENCE)
+    model = binomial_regression(EVIDENCE, "p", _RIDGE).fit(materialize(examples)).stages[-1]
+    weights = dict(zip(EVIDENCE, map(float, model.coefficients)))
+    weights |= {sign: max(weights[sign], 0.0) for sign in _SIGNS}
+    return logistic(model.intercept, weights)
 
 
 def _weigh(pairs: DataFrame, reported: DataFrame, units: DataFrame, steps: DataFrame) -> DataFrame:
@@ -228,14 +250,12 @@ def _weigh(pairs: DataFrame, reported: DataFrame, units: DataFrame, steps: DataF
     label, size = F.col("label"), F.col("closing_size")
     # A known link has already explained its step, so that is undone to see it as if it were new.
     step = F.col("step") + F.when(F.col("code") != F.col("unit"), label * size)
-    own_words, unit_words = F.col("words"), F.col("of_unit.words")
+    same_region = F.col("top_code") == F.col("of_unit.top_code")
     evidence = {
         "same_code": F.col("same_code"),
-        "same_board": F.col("mid_code") == F.col("of_unit.mid_code"),
-        "same_region": F.col("top_code") == F.col("of_unit.top_code"),
-        "name_overlap": F.try_divide(
-            F.array_size(F.array_intersect(own_words, unit_words)), F.array_size(own_words)
-        ),
+        "same_board": same_region & (F.col("mid_code") == F.col("of_unit.mid_code")),
+        "same_region": same_region,
+        "shares_word": F.arrays_overlap("words", "of_unit.words"),
         "size_fit": F.when((step > 0) & (size > 0), F.least(step, size) / F.greatest(step, size)),
         "still_current": all_present("current_code") & (F.col("code") != F.col("unit")),
     }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from itertools import product
 from random import Random
 
 import numpy as np
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from ratechart.columns import CELL_KEY, REPORT_KEY
 from ratechart.definitions import definition
 from ratechart.functions.codes import code_key
+from ratechart.models import link_suggestions
 from ratechart.models.link_suggestions import suggest_links
+from ratechart.models.logistic import logistic
 from ratechart.plans import modelling
 from ratechart.sources.inputs import Inputs
 from ratechart.spec import CARE_HOME, ESTIMATE, LIST_SIZE, REFERRALS, REGISTER
 from tests.awkward import awkward_tables
-from tests.building import write_tables
+from tests.building import frame, write_tables
 from tests.comparing import assert_same_rows, defined_rows, run_sql
 
 CASE_MIX = (ESTIMATE, REGISTER, LIST_SIZE, CARE_HOME, REFERRALS)
@@ -120,6 +123,25 @@ def test_every_missing_code_is_answered_with_ranked_current_units(spark, data_di
         assert links.probability.round(9).is_monotonic_decreasing
 
 
+def test_suggestions_are_as_good_as_those_from_scoring_every_pair(spark, sample_dir, monkeypatch):
+    weights = dict(zip(link_suggestions.EVIDENCE, [9, 1, 0.5, 2, 3, -4], strict=True))
+    monkeypatch.setattr(link_suggestions, "_probability", lambda _: logistic(-5, weights))
+    inputs = Inputs(spark, sample_dir)
+    tables = (inputs.feeds(), inputs.crosswalk().where("false"), inputs.hierarchy_versions())
+    columns = ["source_code", "link_rank", "probability"]
+    found = suggest_links(*tables).select(columns).toPandas().dropna()
+
+    def every_pair(reported, units, *_):
+        pairs = product(reported.toPandas().code, units.toPandas().code)
+        return frame(spark, pairs, "code string, unit string")
+
+    monkeypatch.setattr(link_suggestions, "_nearest_in_size", every_pair)
+    best = suggest_links(*tables).select(columns).toPandas().dropna()
+    compared = best.merge(found, how="outer", on=columns[:2])
+    assert len(compared) > 1000
+    np.testing.assert_allclose(compared.probability_x, compared.probability_y, rtol=1e-4)
+
+
 def test_links_hidden_from_the_crosswalk_are_found_again(spark, sample_dir):
     links = defined_rows("store_lookup", sample_dir).dropna(subset="leaf_code")
     reported = set(defined_rows("unit_reports", sample_dir).org_code)
