@@ -5,6 +5,7 @@ No node's neighbours are ever gathered into one row, so a node may have any numb
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Sequence
 from itertools import count
 
@@ -16,9 +17,11 @@ from ratechart.operators.joins import join_splittable
 from ratechart.sources.folders import staging_folder
 from ratechart.sources.tables import create_table, materialize
 
-# Bypassing a node pairs its incoming with its outgoing edges. A node with more unsettled outgoing
-# edges than this waits until they settle, so that a hub never pairs many with many.
-_MAX_BYPASSED_EDGES = 4
+# Bypassing a node pairs its incoming with its outgoing edges. A pass may multiply the unsettled
+# edges by this much, or make this many of them if that is more. A node with too many outgoing edges
+# for that is a hub, and waits until they settle.
+_GROWTH_PER_PASS = 4
+_CHEAP_EDGES = 2_000_000
 
 # A path around a ring doubles with every pass. It is given up before its length can overflow.
 _ENDLESS_HOPS = 2**30
@@ -40,9 +43,9 @@ def hops_to_ends(links: DataFrame) -> DataFrame:
         "source", "target", F.col("settled").isNull().alias("settled"), F.lit(1).alias("value")
     )
 
-    def step(edges: DataFrame) -> DataFrame:
+    def step(edges: DataFrame, so_far: Row) -> DataFrame:
         # A minimum can take the same path twice, so ends pass through a hub that is still waiting.
-        paths = _bypass(edges, lambda first, second: first + second, through_hubs=True)
+        paths = _bypass(edges, so_far.unsettled, operator.add, through_hubs=True)
         circular = (F.col("source") == F.col("target")) | (F.col("value") >= _ENDLESS_HOPS)
         return _merge_parallel(paths.where(~circular), F.min)
 
@@ -68,8 +71,8 @@ def shares_of_ends(links: DataFrame) -> DataFrame:
         The columns source, target and share.
     """
 
-    def step(edges: DataFrame) -> DataFrame:
-        paths = _bypass(edges, lambda first, second: first * second, through_hubs=False)
+    def step(edges: DataFrame, so_far: Row) -> DataFrame:
+        paths = _bypass(edges, so_far.unsettled, operator.mul, through_hubs=False)
         return _merge_parallel(paths, F.sum)
 
     def finished(before: Row | None, after: Row) -> bool:
@@ -97,7 +100,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     def smallest_neighbour(edges: DataFrame, node: str) -> DataFrame:
         return edges.groupBy("high").agg(F.min("low")).toDF(node, "smallest")
 
-    def step(edges: DataFrame) -> DataFrame:
+    def step(edges: DataFrame, _: Row) -> DataFrame:
         lifted = join_splittable(edges, smallest_neighbour(edges, "low"), ["low"], "left").select(
             "high", F.coalesce("smallest", "low").alias("low")
         )
@@ -119,7 +122,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _iterate(
     rows: DataFrame,
-    step: Callable[[DataFrame], DataFrame],
+    step: Callable[[DataFrame, Row], DataFrame],
     progress: Sequence[Column],
     finished: Callable[[Row | None, Row], bool],
 ) -> DataFrame:
@@ -135,16 +138,20 @@ def _iterate(
             after = rows.agg(*progress).first()
             if finished(before, after):
                 return materialize(rows)
-            before, rows = after, step(rows)
+            before, rows = after, step(rows, after)
 
 
 def _bypass(
-    edges: DataFrame, extend: Callable[[Column, Column], Column], through_hubs: bool
+    edges: DataFrame,
+    unsettled_count: int,
+    extend: Callable[[Column, Column], Column],
+    through_hubs: bool,
 ) -> DataFrame:
     """Replace each unsettled edge with the edges that follow it, unless it leads to a hub."""
     settled = F.col("settled")
     unsettled = edges.where(~settled)
-    hubs = unsettled.groupBy("source").count().where(F.col("count") > _MAX_BYPASSED_EDGES)
+    most_outgoing = max(_GROWTH_PER_PASS, _CHEAP_EDGES // unsettled_count)
+    hubs = unsettled.groupBy("source").count().where(F.col("count") > most_outgoing)
     onward = (
         join_splittable(edges, hubs, ["source"], "left")
         .where(F.col("count").isNull() | (settled & through_hubs))

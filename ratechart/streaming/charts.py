@@ -51,11 +51,11 @@ def stream_dashboard(
     )
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        points.apply(batch, batch_id)
-        replace_table(chart_rates(points.read(), spec), path)
+        if points.apply(batch, batch_id):
+            replace_table(chart_rates(points.read(), spec), path)
 
     catch_up(feed, path, apply)
-    # The last batch has published the table, unless no file has arrived yet.
+    # The batches have published the table, unless no report has arrived yet.
     return frozen_table(chart_rates(points.read(), spec), path)
 
 

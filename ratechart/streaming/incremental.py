@@ -46,10 +46,14 @@ class IncrementalTable:
             quarter_of() if row_quarter is None else row_quarter,
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Take in a batch. Applying it again, whether or not it had finished, changes nothing."""
+    def apply(self, batch: DataFrame, batch_id: int) -> bool:
+        """Take in a batch, and say whether it had any entries.
+
+        Applying it again, whether or not it had finished, changes nothing.
+        """
         if quarters := self._ledger.post(self._summarise(batch), batch_id):
             self._table.replace(self._derive(self._ledger.read(quarters)), quarters)
+        return bool(quarters)
 
     def read(self) -> DataFrame:
         """The stored rows."""

@@ -56,6 +56,21 @@ def passes(monkeypatch) -> list[str]:
     return written
 
 
+@pytest.fixture(params=["as a small graph", "as a huge graph"])
+def either_size(request, monkeypatch) -> None:
+    """Runs a test again without the allowance that lets a small graph bypass its hubs."""
+    if request.param == "as a huge graph":
+        monkeypatch.setattr(graphs, "_CHEAP_EDGES", 0)
+
+
+def test_a_long_braid_of_splits_that_rejoin_takes_few_passes(spark, passes):
+    links = [(node, min(node + stride, 400)) for node in range(400) for stride in (1, 2)]
+    found = graphs.hops_to_ends(frame(spark, set(links), "source int, target int"))
+    assert sorted(found.collect()) == [(node, 400, (401 - node) // 2) for node in range(400)]
+    assert len(passes) <= 12
+
+
+@pytest.mark.usefixtures("either_size")
 def test_fewest_hops_through_long_chains_rings_and_hubs(spark, passes):
     onward = adjacency(tangle())
     expected = [
@@ -77,6 +92,7 @@ def test_components_are_named_after_their_smallest_node(spark, passes):
     assert len(passes) <= 12
 
 
+@pytest.mark.usefixtures("either_size")
 def test_shares_add_up_over_paths_that_split_and_rejoin(spark):
     random = Random(1)
     onward = {

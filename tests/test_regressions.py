@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from itertools import product
 from random import Random
 
@@ -22,7 +22,7 @@ from ratechart.plans import modelling
 from ratechart.sources.inputs import Inputs
 from ratechart.spec import CARE_HOME, ESTIMATE, LIST_SIZE, REFERRALS, REGISTER
 from tests.awkward import awkward_tables
-from tests.building import frame, write_tables
+from tests.building import frame, month_end, report, version, write_tables
 from tests.comparing import assert_same_rows, defined_rows, run_sql
 
 CASE_MIX = (ESTIMATE, REGISTER, LIST_SIZE, CARE_HOME, REFERRALS)
@@ -97,6 +97,20 @@ def test_revision_risk_separates_and_is_calibrated_on_the_next_year(spark, sampl
     assert PipelineModel.load(str(tmp_path / "revision_risk_model")).stages
 
 
+def test_revision_risk_learns_that_late_values_get_revised(spark, tmp_path):
+    feed = []
+    for unit, month in product(range(6), range(36)):
+        day, is_late = month_end(month, 2021), (unit + month) % 5 == 0
+        arrival = day + timedelta(days=40 if is_late else 10)
+        feed += report(f"U{unit}", day, 100, 0, loaded_at=arrival) * 2
+        feed += report(f"U{unit}", day, None, -1, loaded_at=None)
+        if is_late:
+            feed += report(f"U{unit}", day, 101, 1, loaded_at=arrival + timedelta(days=90))
+    data_dir = write_tables(tmp_path, feed_legacy=feed)
+    found = modelling.revision_risk_model(spark, data_dir).toPandas()
+    assert found.risk[found.revised].min() > 0.5 > found.risk[~found.revised].max()
+
+
 def test_revision_risk_does_not_depend_on_later_rows(spark, awkward_dir, tmp_path):
     tables = awkward_tables(seed=1)
     earlier = {
@@ -123,6 +137,26 @@ def test_every_missing_code_is_answered_with_ranked_current_units(spark, data_di
         assert links.probability.round(9).is_monotonic_decreasing
 
 
+def test_a_renamed_unit_is_recognised_by_its_figures_and_a_padded_code_by_its_letters(
+    spark, tmp_path
+):
+    feed, hierarchy = report("\tOLD1", None, 0, None), []
+    for unit in range(8):
+        for code, months in ((f"OLD{unit}", range(6)), (f"NEW{unit}", range(6, 12))):
+            feed += [row for at in months for row in report(code, month_end(at), 100 * 2**unit, 60)]
+        hierarchy += [version(f"OLD{unit}", end="2018-06-30"), version(f"NEW{unit}")]
+    links = [(f"{age}{unit}", f"NEW{unit}") for age in ("OLD", "NEW") for unit in range(8)]
+    links.remove(("OLD4", "NEW4"))
+    data_dir = write_tables(
+        tmp_path, feed_legacy=feed, org_hierarchy=hierarchy, code_crosswalk=[*links, (None, None)]
+    )
+    best = modelling.suggest_crosswalk_links(spark, data_dir, suggestions=1)
+    assert dict(best.select("source_code", "current_code").collect()) == {
+        "OLD4": "NEW4",
+        "\tOLD1": "NEW1",
+    }
+
+
 def test_suggestions_are_as_good_as_those_from_scoring_every_pair(spark, sample_dir, monkeypatch):
     weights = dict(zip(link_suggestions.EVIDENCE, [9, 1, 0.5, 2, 3, -4], strict=True))
     monkeypatch.setattr(link_suggestions, "_probability", lambda _: logistic(-5, weights))

@@ -69,6 +69,14 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(session)
 
 
+def test_a_single_machine_may_leave_the_shared_folder_unset():
+    session = Mock(**{"conf.get.return_value": None})
+    session.sparkContext = Mock(master="local[2]", **{"getCheckpointDir.return_value": None})
+    folder = shared_folder(session)
+    session.sparkContext.setCheckpointDir.assert_called_once_with(folder)
+    assert Path(folder).is_dir()
+
+
 def test_only_the_quarters_given_are_replaced_or_emptied(spark, tmp_path):
     rows = frame(spark, [("2020-01-31", 1), ("2020-04-30", 2), ("2020-07-31", 3), (None, 4)], DATED)
     table = QuarterlyTable(spark, str(tmp_path / "table"), rows.schema, quarter_of())
