@@ -69,7 +69,7 @@ def release_diff(
         "old_reports": F.max(F.when(known, 1)),
     }
     reports = (
-        of_types(feed, *spec.unit_types, spec.total_type)
+        of_types(feed, *spec.charted_types)
         .groupBy(*REPORT_KEY)
         .agg(*(figure.alias(name) for name, figure in figures.items()))
     )

@@ -62,7 +62,7 @@ def unit_reports(feed: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
 
 def charted_reports(feed: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """The reports behind the dashboard: those of units, and the national ones."""
-    return pivot_measures(of_types(feed, *spec.unit_types, spec.total_type), spec.measures)
+    return pivot_measures(of_types(feed, *spec.charted_types), spec.measures)
 
 
 def unit_figure_rows(feed: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:

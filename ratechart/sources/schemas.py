@@ -1,4 +1,4 @@
-"""The columns that each input table must have. Further columns are ignored."""
+"""The columns that each table must have. Further columns of an input are ignored."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DataType,
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     IntegralType,
     LongType,
@@ -18,7 +19,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from ratechart.columns import VALUE_TYPE
+from ratechart.columns import FIGURES, SERIES_KEY, VALUE_TYPE
 
 _TEXT, _DATE, _MOMENT = StringType(), DateType(), TimestampNTZType()
 
@@ -66,6 +67,14 @@ FILE_LINES = _schema(**_LINE_TYPES, file_name=_TEXT, line_text=_TEXT)
 ACCEPTED_LINES = _schema(**_FEED_TYPES, **_LINE_TYPES)
 REJECTED_LINES = _schema(**_LINE_TYPES, file_name=_TEXT, line_text=_TEXT, status=_TEXT)
 
+# The points of the dashboard's series as they are stored between updates, with exact sums.
+POINTS = _schema(
+    **dict.fromkeys(SERIES_KEY, _TEXT),
+    snapshot_date=_DATE,
+    **dict.fromkeys(FIGURES, DecimalType(38, VALUE_TYPE.scale)),
+    rate=DoubleType(),
+)
+
 ORDERS = _schema(o_custkey=LongType(), o_orderstatus=_TEXT, o_orderdate=_DATE)
 CUSTOMER = _schema(c_custkey=LongType(), c_nationkey=IntegerType(), c_mktsegment=_TEXT)
 NATION = _schema(n_nationkey=IntegerType(), n_name=_TEXT, n_regionkey=IntegerType())

@@ -70,6 +70,11 @@ class ChartSpec:
         """The feed measure behind each of the two figures of a rate."""
         return {"denominator": self.denominator_measure, "numerator": self.numerator_measure}
 
+    @property
+    def charted_types(self) -> tuple[str, ...]:
+        """The types whose reports the dashboard uses. Boards and regions are rebuilt from units."""
+        return (*self.unit_types, self.total_type)
+
     @property
     def org_types(self) -> tuple[str, ...]:
         """Every type of organisation that is expected to report."""
