@@ -1,8 +1,8 @@
 """Plain SQL that states what each job returns, in DuckDB's dialect, over views of the inputs.
 
-The statements are written for clarity rather than speed, and independently of the Spark code, which
-the tests compare with them. Each lies in a folder `sql` beside its job, under the job's name, and
-includes another by writing ${its_name}.
+The statements are written for clarity rather than speed, and take other routes than the Spark code,
+which the tests compare with them. Each lies in a folder `sql` beside its job, under the job's name.
+It includes another statement, or one of the shared parts, by writing ${its_name}.
 """
 
 from __future__ import annotations
@@ -11,23 +11,26 @@ import re
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 
+_JOB_FOLDERS = ("plans/sql", "streaming/sql")
+_PARTS_FOLDER = "plans/sql/parts"
 _INCLUDE = re.compile(r"\$\{(\w+)\}")
 
 
 def defined_names() -> list[str]:
-    """The names of all statements: those of jobs, and the parts that they share."""
-    return sorted(_statements())
+    """The names of the jobs that have a statement."""
+    return sorted(_statements(*_JOB_FOLDERS))
 
 
 def definition(name: str) -> str:
-    """The complete statement of that name."""
-    text = _statements()[name].read_text(encoding="utf-8")
+    """The complete statement of a job or a shared part."""
+    text = _statements(*_JOB_FOLDERS, _PARTS_FOLDER)[name].read_text(encoding="utf-8")
     return _INCLUDE.sub(lambda include: f"(\n{definition(include[1])})", text)
 
 
-def _statements() -> dict[str, Traversable]:
+def _statements(*folders: str) -> dict[str, Traversable]:
     return {
         file.name.removesuffix(".sql"): file
-        for package in ("ratechart.plans", "ratechart.streaming")
-        for file in (files(package) / "sql").iterdir()
+        for folder in folders
+        for file in files("ratechart").joinpath(folder).iterdir()
+        if file.name.endswith(".sql")
     }

@@ -81,38 +81,49 @@ def reconcile(base: DataFrame, labels: Sequence[str]) -> DataFrame:
         base: The columns level, those of PATH, figure, ahead, base and variance.
         labels: The levels, from the root down.
     """
-    tiers = [base.where(F.col("level") == label) for label in labels]
-    estimate, doubt = F.col("estimate"), F.col("doubt")
-    child_sum, child_doubt = F.col("child_sum"), F.col("child_doubt")
-
-    def family(depth: int) -> list[str]:
-        return [*PATH[:depth], "figure", "ahead"]
-
-    combined = [tiers[-1].withColumns({"estimate": F.col("base"), "doubt": F.col("variance")})]
-    for depth in reversed(range(len(tiers) - 1)):
-        children = combined[0].groupBy(*family(depth))
-        sums = children.agg(F.sum(estimate).alias("child_sum"), F.sum(doubt).alias("child_doubt"))
-        # A parent's history lacks the units that missed a month, and the national one is reported
-        # apart. Its squared distance from its children counts as bias, and adds to its variance.
-        gap = F.zeroifnull(F.col("base") - child_sum)
-        trust = F.zeroifnull(F.try_divide(child_doubt, child_doubt + F.col("variance") + gap**2))
-        parents = join_nulls_equal(sums, tiers[depth], family(depth), "left").withColumns(
-            {
-                "level": F.lit(labels[depth]),
-                "estimate": child_sum + trust * gap,
-                "doubt": (1 - trust) * child_doubt,
-            }
+    tiers = [
+        base.where(F.col("level") == labels[-1]).withColumns(
+            {"estimate": F.col("base"), "estimate_variance": F.col("variance")}
         )
-        combined.insert(0, materialize(parents))
+    ]
+    for depth in reversed(range(len(labels) - 1)):
+        parents = _combine(base.where(F.col("level") == labels[depth]), tiers[0], depth)
+        tiers.insert(0, materialize(parents.withColumn("level", F.lit(labels[depth]))))
 
-    settled = [combined[0].withColumn("value", estimate)]
-    for depth, children in enumerate(combined[1:]):
-        pull = F.zeroifnull(F.try_divide(F.col("value") - child_sum, child_doubt)).alias("pull")
-        pulled = join_nulls_equal(children, settled[-1].select(*family(depth), pull), family(depth))
-        settled.append(pulled.withColumn("value", estimate + doubt * F.col("pull")))
+    settled = [tiers[0].withColumn("value", F.col("estimate"))]
+    for depth, children in enumerate(tiers[1:]):
+        settled.append(_share_out(settled[-1], children, depth))
     return stack(*(tier.select(*base.columns, "value") for tier in settled))
 
 
+def _family(depth: int) -> list[str]:
+    """The columns in which a parent at this depth agrees with its children."""
+    return [*PATH[:depth], "figure", "ahead"]
+
+
+def _combine(parents: DataFrame, children: DataFrame, depth: int) -> DataFrame:
+    """Each parent's estimate, from its own forecast and the sum of its children's estimates."""
+    sums = children.groupBy(*_family(depth)).agg(
+        F.sum("estimate").alias("child_sum"), F.sum("estimate_variance").alias("child_variance")
+    )
+    child_sum, child_variance = F.col("child_sum"), F.col("child_variance")
+    # A parent's history lacks the units that missed a month, and the national one is reported
+    # apart. Its squared distance from its children counts as bias, and adds to its variance.
+    gap = F.zeroifnull(F.col("base") - child_sum)
+    trust = F.zeroifnull(F.try_divide(child_variance, child_variance + F.col("variance") + gap**2))
+    return join_nulls_equal(sums, parents, _family(depth), "left").withColumns(
+        {"estimate": child_sum + trust * gap, "estimate_variance": (1 - trust) * child_variance}
+    )
+
+
+def _share_out(parents: DataFrame, children: DataFrame, depth: int) -> DataFrame:
+    """Add value to the children, who make up their parent's value in proportion to variance."""
+    pull = F.zeroifnull(F.try_divide(F.col("value") - F.col("child_sum"), "child_variance"))
+    pulls = parents.select(*_family(depth), pull.alias("pull"))
+    value = F.col("estimate") + F.col("estimate_variance") * F.col("pull")
+    return join_nulls_equal(children, pulls, _family(depth)).withColumn("value", value)
+
+
 def _history(
     reports: DataFrame, lookup: DataFrame, spec: ChartSpec, labels: Sequence[str]
 ) -> DataFrame:

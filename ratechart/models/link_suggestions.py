@@ -5,9 +5,9 @@ stops reporting, its unit's restated series steps up by about the code's size. A
 learns from the known links how much each of these signs is worth.
 
 The best k units are found exactly, without scoring every pair. All signs but the fit in size are
-yes or no, and none counts against a unit. Each combination of them defines blocks, and in every
-block a code is paired with the k units on either side of it in size. Any other unit in the block
-of its own signs has k rivals with those signs and a fit at least as good, and so can be left out.
+yes or no, and none counts against a unit. Each combination of signs defines blocks, and in every
+block a code is paired with the k units on either side of it in size. A unit that is further away
+in the block of its own signs has k rivals with those signs and at least as good a fit.
 """
 
 from __future__ import annotations
