@@ -79,8 +79,10 @@ def _small_groups(shapes: DataFrame, count: int, clusters: int) -> DataFrame:
     tasks = 1 + count // _PROFILES_PER_TASK
     laid_out = shapes.repartition(tasks, "current_code").sortWithinPartitions("profile")
     vectors = materialize(laid_out.withColumn("features", array_to_vector("profile")))
-    # One far outlier can use up a whole seeding step, so there is a step for every cluster.
-    learner = KMeans(k=max(_SMALL_GROUPS, clusters), initSteps=clusters, maxIter=2, seed=0)
+    # One far outlier can use up a whole seeding step, so there is a step for every cluster. The
+    # block solver fails where it finds fewer distinct rows than groups.
+    groups = max(_SMALL_GROUPS, clusters)
+    learner = KMeans(k=groups, initSteps=clusters, maxIter=2, seed=0, solver="row")
     return learner.setPredictionCol("cluster_id").fit(vectors).transform(vectors)
 
 

@@ -100,3 +100,10 @@ def test_rare_shapes_get_a_cluster_each_beside_a_very_common_one(spark, rare):
     rows = [(f"U{number}", vector) for number, vector in enumerate(vectors)]
     assigned = assign_clusters(frame(spark, rows, "current_code string, profile array<double>"))
     assert {row.cluster_id for row in assigned.collect()} == set(range(len(rare) + 1))
+
+
+@pytest.mark.parametrize("units", [1, 2])
+def test_fewer_units_than_clusters_get_one_each(spark, units):
+    rows = [(f"U{number}", [number + 1e-16] * 6) for number in range(units)]
+    assigned = assign_clusters(frame(spark, rows, "current_code string, profile array<double>"))
+    assert sorted(row.cluster_id for row in assigned.collect()) == list(range(units))
