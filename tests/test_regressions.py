@@ -111,14 +111,15 @@ def test_revision_risk_learns_that_late_values_get_revised(spark, tmp_path):
     assert found.risk[found.revised].min() > 0.5 > found.risk[~found.revised].max()
 
 
-def test_revision_risk_does_not_depend_on_later_rows(spark, awkward_dir, tmp_path):
-    tables = awkward_tables(seed=1)
+@pytest.mark.parametrize("seed", [1, 11])
+def test_revision_risk_does_not_depend_on_later_rows(spark, tmp_path, seed):
+    tables = awkward_tables(seed)
     earlier = {
         name: [row for row in tables[name] if row[-1] and row[-1] < datetime(2023, 2, 20)]
         for name in ("feed_legacy", "feed_current")
     }
-    then = modelling.revision_risk_model(spark, write_tables(tmp_path, **earlier)).drop("revised")
-    now = modelling.revision_risk_model(spark, awkward_dir).drop("revised")
+    folders = write_tables(tmp_path / "then", **earlier), write_tables(tmp_path / "now", **tables)
+    then, now = (modelling.revision_risk_model(spark, each).drop("revised") for each in folders)
     assert then.count() > 20
     assert_same_rows(now.join(then, list(CELL_KEY), "left_semi"), then)
 
