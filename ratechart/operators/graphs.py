@@ -6,7 +6,8 @@ No node's neighbours are ever gathered into one row, so a node may have any numb
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from functools import partial
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Row
@@ -53,10 +54,8 @@ def hops_to_ends(links: DataFrame) -> DataFrame:
         return not after.unsettled or (before is not None and before.ends == after.ends)
 
     settled_hops = F.when(F.col("settled"), F.col("value"))
-    progress = [
-        F.count_if(~F.col("settled")).alias("unsettled"),
-        F.struct(F.count(settled_hops), F.sum(settled_hops)).alias("ends"),
-    ]
+    ends = F.struct(F.count(settled_hops), F.sum(settled_hops)).alias("ends")
+    progress = partial(_unsettled_and, ends)
     paths = _iterate(edges, step, progress, finished).where("settled")
     return paths.select("source", "target", F.col("value").alias("hops"))
 
@@ -81,7 +80,7 @@ def shares_of_ends(links: DataFrame) -> DataFrame:
         return not after.unsettled
 
     settled_share = F.when(F.col("settled"), F.xxhash64("source", "target", "value"))
-    progress = [F.count_if(~F.col("settled")).alias("unsettled"), F.bit_xor(settled_share)]
+    progress = partial(_unsettled_and, F.bit_xor(settled_share))
     edges = links.select("source", "target", "settled", F.col("share").alias("value"))
     paths = _iterate(edges, step, progress, finished)
     return paths.select("source", "target", F.col("value").alias("share"))
@@ -111,11 +110,16 @@ def connected_components(links: DataFrame) -> DataFrame:
             .distinct()
         )
 
+    def progress(edges: DataFrame) -> DataFrame:
+        # The edges form stars once every node with a smaller neighbour has no other edge.
+        ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
+        nodes = ends.groupBy("node").agg((F.max("is_high") * F.count("*")).alias("edges"))
+        return nodes.agg(F.count_if(F.col("edges") > 1).alias("unsettled"))
+
     edges = links.select(
         F.greatest("source", "target").alias("high"), F.least("source", "target").alias("low")
     )
-    fingerprint = [F.count("*"), F.bit_xor(F.xxhash64("high", "low"))]
-    stars = _iterate(edges.distinct(), step, fingerprint, lambda before, after: before == after)
+    stars = _iterate(edges.distinct(), step, progress, lambda _, after: not after.unsettled)
     members = stars.select(F.explode(F.array("high", "low")).alias("node"), "low")
     return members.withColumnRenamed("low", "component").distinct()
 
@@ -123,10 +127,10 @@ def connected_components(links: DataFrame) -> DataFrame:
 def _iterate(
     rows: DataFrame,
     step: Callable[[DataFrame, Row], DataFrame],
-    progress: Sequence[Column],
+    progress: Callable[[DataFrame], DataFrame],
     finished: Callable[[Row | None, Row], bool],
 ) -> DataFrame:
-    """Repeat a step until the `progress` aggregates before and after it say that it is finished.
+    """Repeat a step until the row of `progress` before and after it says that it is finished.
 
     Each pass is written to the shared folder. That cuts the lineage, survives lost executors, and
     gives Spark the true size of the rows when it chooses how to join them.
@@ -135,12 +139,16 @@ def _iterate(
         before = None
         for number in count():
             rows = create_table(rows, f"{folder}/pass_{number}")
-            after = rows.agg(*progress).first()
+            after = progress(rows).collect()[0]
             if finished(before, after):
                 return materialize(rows)
             before, rows = after, step(rows, after)
 
 
+def _unsettled_and(figure: Column, edges: DataFrame) -> DataFrame:
+    return edges.agg(F.count_if(~F.col("settled")).alias("unsettled"), figure)
+
+
 def _bypass(
     edges: DataFrame,
     unsettled_count: int,
