@@ -8,7 +8,7 @@ import inspect
 import logging
 import tomllib
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
 from fractions import Fraction
 from typing import Any
@@ -30,9 +30,13 @@ _PARSERS: dict[type, Callable[[str], Any]] = {
 }
 
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. The exit status is 1 if a strict publication was refused, and otherwise 0."""
-    options = vars(_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> int:
+    """Run one job. The exit status is 1 if a strict publication was refused, and otherwise 0.
+
+    Args:
+        jobs: What is on offer; by default, all batch and streaming jobs.
+    """
+    options = vars(_parser(jobs or all_jobs()).parse_args(argv))
     job, result_dir = options.pop("job"), options.pop("result_dir")
     if "spec" in options:
         default = inspect.signature(job).parameters["spec"].default
@@ -57,10 +61,10 @@ def read_spec(path: str, default: ChartSpec) -> ChartSpec:
     return dataclasses.replace(default, **(settings | lists))
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="ratechart", description="Run a job on a data folder.")
     commands = parser.add_subparsers(required=True, metavar="job")
-    for name, job in all_jobs().items():
+    for name, job in jobs.items():
         about = inspect.getdoc(job)
         summary = about.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=about)
