@@ -11,7 +11,9 @@ from ratechart.llm.documents import whole_text
 from ratechart.llm.line_dedup import remove_repeated_lines
 from ratechart.llm.main_text import extract_main_text
 from ratechart.llm.packing import Limits, pack_examples
+from ratechart.llm.passage_dedup import remove_repeated_passages
 from ratechart.llm.personal_data import find_personal_data, spans_as_text, spans_of
+from ratechart.llm.prefix_join import similar_documents
 from ratechart.llm.quality import CompressionClassifier, fit_classifier, score_quality
 from ratechart.llm.sharding import assign_shards
 from ratechart.llm.tables import read_corpus_table
@@ -49,6 +51,12 @@ def texts_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFram
     return remove_repeated_lines(docs.select("doc_id", "text"))
 
 
+def texts_without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document without the passages of 50 words or more that repeat earlier ones."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_passages(docs.select("doc_id", "text"))
+
+
 def exact_copies(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Enter the documents into the digest index, and name the one that stays for each of them.
 
@@ -58,6 +66,11 @@ def exact_copies(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return index.add(read_corpus_table(spark, data_dir, "documents"))
 
 
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that are linked by a similarity of 0.9 on shingles of three words."""
+    return similar_documents(read_corpus_table(spark, data_dir, "documents"), 0.9, width=3)
+
+
 def personal_data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and locate the personal data in every document, without repeating any of it."""
     spans = F.col("spans")
