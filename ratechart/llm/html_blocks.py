@@ -54,14 +54,20 @@ _WHITE_SPACE = re.compile(r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]")
 
 @dataclass(eq=False)
 class Element:
-    """An element of a page. Elements with the same tags and classes from the root share a path."""
+    """An element of a page.
+
+    Attributes:
+        path: The same for elements that have the same tags and classes from the root down.
+        landmark: The nearest <article> or <main> around it, or itself.
+        marked: Whether its own tag or name says that it is furniture, and no part of an article.
+    """
 
     tag: str
     parent: Element | None = field(default=None, repr=False)
     path: int = 0
     unseen: bool = False
     in_link: bool = False
-    in_landmark: bool = False
+    landmark: Element | None = field(default=None, repr=False)
     marked: bool = False
     holds_title: bool = False
     characters: int = 0
@@ -99,7 +105,7 @@ def _settle_furniture(elements: list[Element]) -> None:
         element.parent.holds_title |= element.holds_title
     for element in others:
         wrapper = element.holds_title and 2 * element.characters > root.characters
-        headline = element.tag == "h1" and element.in_landmark
+        headline = element.tag == "h1" and element.landmark is not None
         inherited = element.parent.furniture or (element.marked and not wrapper)
         element.furniture = inherited and not headline
 
@@ -154,16 +160,17 @@ class _BlockReader(HTMLParser):
         outer, block = self._open[-1]
         marked = tag in _FURNITURE or _is_named_furniture(tag, attributes)
         inline = tag in _INLINE
-        landmark = tag in _LANDMARKS or attributes.get("role") == "main"
         element = Element(
             tag,
             block,
             unseen=outer.unseen or (marked and inline) or _is_hidden(tag, attributes),
             in_link=outer.in_link or (tag == "a" and "href" in attributes),
-            in_landmark=outer.in_landmark or landmark,
+            landmark=outer.landmark,
             marked=marked,
             holds_title=tag in ("h1", "main"),
         )
+        if tag in _LANDMARKS or attributes.get("role") == "main":
+            element.landmark = element
         if not inline and not element.unseen:
             step = (block.path, tag, attributes.get("class", ""))
             element.path = self._paths.setdefault(step, len(self._paths) + 1)

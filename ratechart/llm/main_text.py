@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 import re
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
@@ -21,8 +22,12 @@ from ratechart.llm.per_text import per_text
 # The marks that end or divide sentences in Latin, Chinese, Arabic and Indic scripts.
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
 
-# How much a path outside <article> and <main> counts, on a page that has text inside them.
+# How much a path counts outside the landmark that holds the headline, and outside a mere guess.
 _OUTSIDE_LANDMARK = 0.05
+_OUTSIDE_GUESS = 0.25
+
+# A block with more of its text in links is navigation, even in the midst of an article.
+_MOST_LINKS = 0.8
 
 # What is left of a score each time that it is passed up from one container to the next.
 _DECAY_PER_LEVEL = 0.25
@@ -44,29 +49,64 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
 def main_text(html: str, threshold: float = 0.4) -> str:
     """The article of one page."""
     blocks = page_blocks(html)
-    of_path = _path_scores(blocks)
-    needed = threshold * max(of_path.values(), default=0)
+    scores = _path_scores(blocks)
+    needed = threshold * max(scores, default=0)
     if not needed:
         return ""
-    scores = [of_path[block.element.path] for block in blocks]
     scores = _lend_to_headings(blocks, _smooth_over_tree(blocks, scores))
     return " ".join(block.text for block, score in zip(blocks, scores) if score >= needed)
 
 
-def _path_scores(blocks: list[Block]) -> dict[int, float]:
-    """Fuse each path's text length and punctuation, in total and per node, by a geometric mean."""
+def _path_scores(blocks: list[Block]) -> list[float]:
+    """The score of each block's path: the geometric mean of its length and punctuation ratios.
+
+    Each is taken per node and per container. The paragraphs of an article share one container,
+    whereas each reader's comment and each teaser has its own.
+    """
+    focus, outside = _focus(blocks)
+    weight_of = _inherited(lambda element: 1.0 if element is focus else outside)
     on_path = defaultdict(list)
     for block in blocks:
-        on_path[block.element.path].append(block)
-    has_landmark = any(block.element.in_landmark for block in blocks)
+        on_path[block.element.path, weight_of(block.element)].append(block)
     scores = {}
-    for path, nodes in on_path.items():
+    for (path, weight), nodes in on_path.items():
         length = sum(len(node.text) * (1 - node.link_share) for node in nodes)
         marks = 1 + sum(len(_PUNCTUATION.findall(node.text)) for node in nodes)
-        fused = math.prod([length, length / len(nodes), marks, marks / len(nodes)]) ** 0.25
-        outside = has_landmark and not nodes[0].element.in_landmark
-        scores[path] = fused * (_OUTSIDE_LANDMARK if outside else 1)
-    return scores
+        counts = len(nodes), len({node.element.parent for node in nodes})
+        ratios = [total / count for total in (length, marks) for count in counts]
+        scores[path, weight] = weight * math.prod(ratios) ** (1 / len(ratios))
+    return [scores[block.element.path, weight_of(block.element)] for block in blocks]
+
+
+def _focus(blocks: list[Block]) -> tuple[Element | None, float]:
+    """The element in which the article is expected, and how much text outside it counts."""
+    headlines = [block.element for block in blocks if block.element.tag == "h1"]
+    if not headlines:
+        landmarks = [block.element.landmark for block in blocks if block.element.landmark]
+        return max(landmarks, key=lambda each: each.characters, default=None), _OUTSIDE_GUESS
+    around = headline = max(headlines, key=lambda each: (bool(each.landmark), each.characters))
+    if headline.landmark:
+        return headline.landmark, _OUTSIDE_LANDMARK
+    while around.parent and around.characters == headline.characters:
+        around = around.parent
+    return around, _OUTSIDE_GUESS
+
+
+def _inherited(own: Callable[[Element], float]) -> Callable[[Element], float]:
+    """A function that gives the greatest `own` value among an element and its ancestors."""
+    known: dict[Element | None, float] = {None: 0.0}
+
+    def greatest(element: Element) -> float:
+        unknown = []
+        while element not in known:
+            unknown.append(element)
+            element = element.parent
+        best = known[element]
+        for each in reversed(unknown):
+            best = known[each] = max(best, own(each))
+        return best
+
+    return greatest
 
 
 def _smooth_over_tree(blocks: list[Block], scores: list[float]) -> list[float]:
@@ -80,25 +120,16 @@ def _smooth_over_tree(blocks: list[Block], scores: list[float]) -> list[float]:
         container = _container(block.element)
         while container and score > risen[container]:
             risen[container] = score
-            within_article = container.in_landmark and container.tag not in ("article", "main")
+            landmark = container.landmark
+            within_article = landmark not in (None, container) and landmark.tag == "article"
             score *= 1 if within_article else _DECAY_PER_LEVEL
             container = container.parent
 
-    settled: dict[Element | None, float] = {None: 0.0}
-
-    def around(element: Element) -> float:
-        unsettled = []
-        while element not in settled:
-            unsettled.append(element)
-            element = element.parent
-        best = settled[element]
-        for each in reversed(unsettled):
-            best = settled[each] = max(best, risen[each])
-        return best
-
+    around = _inherited(risen.__getitem__)
+    receiving = (block.link_share < _MOST_LINKS or block.is_heading for block in blocks)
     return [
-        max(score, around(block.element)) if block.link_share < 0.8 or block.is_heading else score
-        for block, score in zip(blocks, scores)
+        max(score, around(block.element)) if receives else score
+        for block, score, receives in zip(blocks, scores, receiving)
     ]
 
 

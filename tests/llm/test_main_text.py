@@ -26,8 +26,8 @@ COMMENT = f"<p>I was there, and I disagree. {TWO} {ONE} Really, truly, I do.</p>
         (
             f"<header><h1>Site</h1></header><nav>{MENU}</nav><article><header><h1>Flood</h1>"
             f"</header><div><p>{ONE}<h2>Later</h2><p>{TWO}<ul><li>sand<li>pumps</ul></div>"
-            f'<div class="ad-slot">Buy now.</div><form>Sign up.</form></article><aside>{ONE}</aside>'
-            f'<section id="comments"><article>{COMMENT * 9}</article></section><footer>Us.</footer>',
+            f'<div class="ad-slot">Buy now.</div><form>Sign up.</form></article><aside>{ONE}'
+            f'</aside><section id="comments"><article>{COMMENT * 9}</article></section><footer>Us.',
             f"Flood {ONE} Later {TWO} sand pumps",
         ),
         (
@@ -37,7 +37,7 @@ COMMENT = f"<p>I was there, and I disagree. {TWO} {ONE} Really, truly, I do.</p>
             f"Flood {ONE} Yes. 7 m {TWO}",
         ),
         (
-            f"<table><tr><td>{MENU}</td><td class=x>{ONE}<br><br>{TWO}</td></tr></table><p>2020</p>",
+            f"<table><tr><td>{MENU}</td><td class=x>{ONE}<br><br>{TWO}</td></tr></table><p>2020",
             f"{ONE} {TWO}",
         ),
         (
@@ -50,6 +50,14 @@ COMMENT = f"<p>I was there, and I disagree. {TWO} {ONE} Really, truly, I do.</p>
             '<b>bo</b>ld <a href="x">link</a>, <span hidden>no</span>1 < 2.<!-- c --><![if x]>',
             "A & Bé bold link, 1 < 2.",
         ),
+        (
+            f"<div><h1>Flood</h1><p>{ONE}<p>{TWO}</div><div>" + f"<div><p>No! {TWO}</div>" * 30,
+            f"Flood {ONE} {TWO}",
+        ),
+        (
+            f"<main><article><h1>Flood</h1><p>{ONE}</article><article>{COMMENT}</article></main>",
+            f"Flood {ONE}",
+        ),
         ("<div class=ad>A long, long, long advert.</div><article><p>Ö.</article>", "Ö."),
         (f"<nav>{MENU}</nav><article></article><footer>{ONE}</footer>", ""),
         ("plain words", "plain words"),
@@ -59,7 +67,7 @@ def test_layouts(page, article):
     assert main_text(page) == article
 
 
-TAGS = ["<p>", "</p>", "<div>", "</div>", "<b>", "</b>", "<li>", "<td>", "<tr>", "<svg>", "<!", "<!["]
+TAGS = "<p> </p> <div> </div> <b> </b> <li> <td> <tr> <svg> <h1> <main> <article> <! <![".split()
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
