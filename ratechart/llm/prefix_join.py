@@ -76,10 +76,10 @@ def _components(
             .withColumn("group", F.xxhash64("size", "prefix"))
         )
         components = _GroupJoin(sets, texts, threshold, shingling, store).components()
-        firsts = linking.with_first_of_component(sets.select("id", "digest", "doc"), components, "doc")
+        firsts = linking.with_first_of_component(sets, components, "doc").select("digest", "first")
         documents = described.select("doc", "size", "digest").distinct()
-        labelled = join_splittable(documents, firsts.select("digest", "first"), ["digest"], "left")
-        return materialize(labelled.select("doc", "size", F.coalesce("first", "doc").alias("first")))
+        labelled = join_splittable(documents, firsts, ["digest"], "left").drop("digest")
+        return materialize(labelled.withColumn("first", F.coalesce("first", "doc")))
 
 
 def _describe(

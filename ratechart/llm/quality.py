@@ -91,7 +91,7 @@ def fit_classifier(
     labels: DataFrame,
     max_examples: int = 4000,
     max_blocks: int = 8000,
-    dictionary_bytes: int = 2**17,
+    dictionary_bytes: int = 2**18,
 ) -> CompressionClassifier:
     """Learn the dictionaries from one half of the examples, and calibrate on the other half.
 

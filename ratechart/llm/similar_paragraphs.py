@@ -112,8 +112,8 @@ def _components(
 ) -> DataFrame:
     entries = store(linking.shared_buckets(sets.select("id", F.explode("buckets").alias("bucket"))))
     # The paragraph that meets the most others is the one nearest to a common original.
-    colliding = entries.groupBy("id").agg(F.sum("members").alias("meetings"))
-    colliding = store(_with_text(sets.select("id", "place").join(colliding, "id"), texts, shingling))
+    meetings = entries.groupBy("id").agg(F.sum("members").alias("meetings"))
+    colliding = store(_with_text(sets.select("id", "place").join(meetings, "id"), texts, shingling))
     entries = entries.drop("members")
 
     def remaining_pairs(components: DataFrame) -> DataFrame:

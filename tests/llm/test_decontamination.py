@@ -15,7 +15,7 @@ ITEMS = "item_id long, text string"
 def test_items_of_all_sizes_are_found_exactly_down_to_the_threshold(spark, threshold):
     items = [(size, prose(size, size)) for size in (5, 6, 9, 14, 20, 21, 36, 37, 70, 300)]
     rows = [
-        f"{prose(seed, 40)} {edited(text, seed, seed % 4 * size // 40 + seed % 2)} {prose(-seed, 9)}"
+        f"{prose(seed, 40)} {edited(text, seed, seed % 4 * size // 40 + seed % 2)} {prose(0, 9)}"
         for size, text in items
         for seed in range(1000, 1024)
     ]

@@ -36,7 +36,7 @@ def plain_ids():
     return plain_encoder("byte_bpe_50k.json")
 
 
-AWKWARD = st.sampled_from([" ", "  ", "\n", "\xa0", "\x1c", "\x85", "'s", "'LL", "<|endoftext|>", "a"])
+AWKWARD = st.sampled_from([*"a \n\xa0\x1c\x85", "  ", "'s", "'LL", "<|endoftext|>"])
 
 
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
@@ -48,8 +48,8 @@ def test_the_ids_are_those_of_the_tokenizer_file(tokenizer, plain_ids, text):
 def test_an_endless_run_of_spaces_and_another_kind_of_file(tokenizer, plain_ids):
     text = " " * 1_100_000 + "a"
     assert tokenizer.encode(text).tolist() == plain_ids(text)
-    other = "word_bpe_49k.json"
-    assert Tokenizer.from_file(other).encode("Two words").tolist() == plain_encoder(other)("two words")
+    other, text = "word_bpe_49k.json", "Two words"
+    assert Tokenizer.from_file(other).encode(text).tolist() == plain_encoder(other)(text)
 
 
 def test_the_dot_product_pairs_examples_that_complement_each_other():

@@ -21,15 +21,15 @@ def digits(text: str) -> list[int]:
     return [int(digit) for digit in re.findall("[0-9]", text)]
 
 
-def passes_luhn(number: list[int]) -> bool:
+def is_card(number: list[int]) -> bool:
     products = (digit * (1 + place % 2) for place, digit in enumerate(reversed(number)))
-    return sum(product - 9 * (product > 9) for product in products) % 10 == 0
+    return 14 <= len(number) <= 19 and sum(each - 9 * (each > 9) for each in products) % 10 == 0
 
 
 PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: max(map(int, found.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda f: 14 <= len(digits(f)) <= 19 and passes_luhn(digits(f))),
+    "card": (r"[0-9]([ -]?[0-9])+", lambda found: is_card(digits(found))),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 10 <= len(digits(found)) <= 15),
 }
 
@@ -44,7 +44,7 @@ def plain_spans(text: str) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda span: span[1])
 
 
-PIECES = [*"@@..+- ()_a7é😀\n٣", "0", "25", "256", "1.2.", "x@y.z", "4111 1111", "11111111", "+44 20"]
+PIECES = [*"@@..+- ()_a07é😀\n٣", "25", "256", "1.2.", "x@y.z", "4111 1111", "11111111", "+44 20"]
 
 
 @settings(max_examples=1500, deadline=None, derandomize=True, database=None)
@@ -63,7 +63,7 @@ def test_the_spans_are_those_of_plain_patterns(text):
         ("IBAN: GB82 WEST 1234 5698 7654 32 only", "IBAN: <IBAN> only"),
         ("IBAN GB83WEST12345698765432", "IBAN GB83WEST12345698765432"),
         ("Account No. 12-345678, on account 7", "Account No. <ACCOUNT>, on account 7"),
-        ('api_token = "abc123abc123"; a token: gesture', 'api_token = "<SECRET>"; a token: gesture'),
+        ('api_token = "abc123abc"; a token: friendly', 'api_token = "<SECRET>"; a token: friendly'),
         ("version 1.2.3, 999.1.1.1, me@home", "version 1.2.3, 999.1.1.1, me@home"),
     ],
 )

@@ -48,7 +48,7 @@ def test_every_decision_takes_effect_and_a_rerun_resumes(spark, corpus_dir, tmp_
         assert list(stage) == ["doc_id", "text", "lang", "source", "n_chars"]
         assert (stage.n_chars == stage.text.str.len()).all()
     assert kept[-2].set_index("doc_id").text[101] == prose(101, 150)
-    assert (pieces.groupby("doc_id").length.sum() == pieces.groupby("doc_id").doc_tokens.max()).all()
+    assert (pieces.groupby("doc_id").length.transform("sum") == pieces.doc_tokens).all()
 
     (tmp_path / "packing" / "_SUCCESS").unlink()
     finished = [(name, Mock(side_effect=AssertionError)) for name, _ in corpus_pipeline.STAGES[:-1]]
