@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratechart.functions import ColumnOrName
+from ratechart.models.logistic import NotConverged
 from ratechart.sources.tables import empty_table, materialize
 
 _SMALL_GROUPS = 100
@@ -21,9 +22,10 @@ _STARTS = 100
 _STEPS_PER_START = 20
 _PROFILES_PER_TASK = 250_000
 
-# Refining ends when at most this share of the rows is nearer to another cluster's mean. The limit
-# on passes is for profiles that differ only by rounding error, which can trade places for ever.
+# Refining ends when at most this share of the rows is nearer to another cluster's mean, or when the
+# means move only by rounding error, which can make equal profiles trade places for ever.
 _UNSETTLED_SHARE = 0.005
+_ROUNDING_ERROR = 1e-12
 _MOST_REFINEMENTS = 100
 
 
@@ -42,11 +44,13 @@ def assign_clusters(shapes: DataFrame, clusters: int = 5) -> DataFrame:
         moved = F.count_if(F.col("cluster_id") != earlier).alias("moved")
         found = cluster_means(shapes.withColumn("cluster_id", nearest), axes, moved).collect()
         if sum(cluster.moved for cluster in found) <= _UNSETTLED_SHARE * count:
-            break
-        earlier = nearest
+            return shapes.withColumn("cluster_id", earlier)
+        earlier, before = nearest, centres.copy()
         for cluster in found:
             centres[cluster.cluster_id] = cluster.mean_profile
-    return shapes.withColumn("cluster_id", earlier)
+        if np.abs(centres - before).max() < _ROUNDING_ERROR:
+            return shapes.withColumn("cluster_id", nearest)
+    raise NotConverged(f"the clusters have not settled in {_MOST_REFINEMENTS} passes")
 
 
 def cluster_means(assigned: DataFrame, axes: int, *further: Column) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ratechart.columns import FIGURES
 from ratechart.functions.dates import months_since
-from ratechart.models.forecast import project_rates, shared_changes
+from ratechart.models.forecast import project_rates, shared_changes, with_recent_median
 from ratechart.operators.feeds import all_present, stack
 from ratechart.operators.joins import join_nulls_equal
 from ratechart.operators.rates import Level, figures_as_doubles, roll_up, usable, with_rate
@@ -33,8 +33,9 @@ from ratechart.spec import DEFAULT_SPEC, ChartSpec
 PATH = ("top_code", "mid_code", "leaf_code")
 _NODE = ("level", *PATH)
 
-_HISTORY_MONTHS = 24
-_OPEN_MONTHS = 6
+# The weight of a point beside that of the next, for where a line stands and for how it runs.
+_LEVEL_DECAY = 0.75
+_SLOPE_DECAY = 0.9
 
 # The bounds of a base forecast's error, as a share of it. Reconciling moves a forecast by at most
 # half its error per level above it, so the upper bound keeps every figure from turning negative.
@@ -50,7 +51,8 @@ def coherent_forecast(
 ) -> DataFrame:
     """Base and reconciled figures, with their rate, per organisation and coming month end.
 
-    An organisation that has been silent for the last half year is taken to have closed.
+    All history counts, the older the less. Every organisation that has any is forecast, however
+    long ago it last reported. months_silent says how long, and widens its uncertainty.
 
     Args:
         trained_until: The last date to learn from; by default, the last month end on which at
@@ -68,7 +70,8 @@ def coherent_forecast(
         for name in FIGURES
     ]
     month_end = F.last_day(F.add_months(F.lit(origin), "ahead")).alias("snapshot_date")
-    return with_rate(reconciled.groupBy("level", *PATH, month_end).agg(*figures))
+    silence = F.max("months_silent").alias("months_silent")
+    return with_rate(reconciled.groupBy("level", *PATH, month_end).agg(silence, *figures))
 
 
 def reconcile(base: DataFrame, labels: Sequence[str]) -> DataFrame:
@@ -145,11 +148,9 @@ def _last_full_month(history: DataFrame) -> date | None:
 
 def _base_forecasts(history: DataFrame, origin: date, months: int) -> DataFrame:
     """Each node's own forecast of each figure as base, with its variance."""
-    recent = with_rate(history).withColumn("month", months_since("snapshot_date", origin))
-    recent = recent.where(
-        (F.col("snapshot_date") <= F.lit(origin)) & (F.col("month") > -_HISTORY_MONTHS)
-    )
-    rates = project_rates(recent, _NODE, shared_changes(recent, _NODE), months)
+    known = with_rate(history.where(F.col("snapshot_date") <= F.lit(origin)))
+    known = known.withColumn("month", months_since("snapshot_date", origin))
+    rates = project_rates(known, _NODE, shared_changes(known, _NODE), months)
 
     ahead, zero = F.col("ahead"), F.lit(0.0)
     size = F.greatest(F.col("start") + F.col("slope") * ahead, zero)
@@ -158,34 +159,37 @@ def _base_forecasts(history: DataFrame, origin: date, months: int) -> DataFrame:
 
     def figure(name: str, base: Column, relative_error: Column) -> Column:
         least, most = map(F.lit, _RELATIVE_ERRORS)
-        variance = (base * F.least(F.greatest(relative_error * F.sqrt(ahead), least), most)) ** 2
+        error = relative_error * F.sqrt(ahead + F.col("months_silent"))
+        variance = (base * F.least(F.greatest(error, least), most)) ** 2
         return F.struct(F.lit(name).alias("figure"), base.alias("base"), variance.alias("variance"))
 
     figures = F.array(
         figure("denominator", size, size_error),
         figure("numerator", size * F.greatest("forecast", zero), F.hypot(size_error, rate_error)),
     )
-    nodes = join_nulls_equal(rates, _size_lines(recent), _NODE)
-    return nodes.select(*_NODE, ahead, F.inline(figures))
+    nodes = join_nulls_equal(rates, _size_lines(known), _NODE)
+    return nodes.select(*_NODE, ahead, "months_silent", F.inline(figures))
 
 
-def _size_lines(recent: DataFrame) -> DataFrame:
-    """A straight line through each open node's denominators, made of medians."""
+def _size_lines(known: DataFrame) -> DataFrame:
+    """A straight line through each node's denominators, made of weighted medians."""
     order = in_date_order(*_NODE)
-    whole = Window.partitionBy(*_NODE)
     month, size, slope = F.col("month"), F.col("denominator"), F.col("slope")
-    changes = {
-        "on_month": (size - F.lag(size).over(order)) / (month - F.lag(month).over(order)),
-        "on_year": (size - months_earlier("denominator", _NODE, 12)) / 12,
+    points = known.withColumns(
+        {
+            "age": F.count("*").over(Window.partitionBy(*_NODE)) - F.row_number().over(order),
+            "step": (size - F.lag(size).over(order)) / (month - F.lag(month).over(order)),
+            "on_year": (size - months_earlier("denominator", _NODE, 12)) / 12,
+        }
+    )
+    medians = {
+        "slope": (F.coalesce("on_year", "step"), _SLOPE_DECAY),
+        "start": (size - F.zeroifnull(slope) * month, _LEVEL_DECAY),
+        "size_noise": (F.abs(F.col("step") - slope), _SLOPE_DECAY),
     }
-    slopes = (F.median(name).over(whole) for name in ("on_year", "on_month"))
-    return (
-        recent.withColumns(changes)
-        .withColumn("slope", F.coalesce(*slopes, F.lit(0.0)))
-        .groupBy(*_NODE, "slope")
-        .agg(
-            F.median(F.when(month > -_OPEN_MONTHS, size - slope * month)).alias("start"),
-            F.median(F.abs(F.col("on_month") - slope)).alias("size_noise"),
-        )
-        .where(all_present("start"))
+    for name, (value, decay) in medians.items():
+        points = with_recent_median(points, _NODE, name, value, decay)
+    return points.groupBy(*_NODE).agg(
+        *(F.zeroifnull(F.max(name)).alias(name) for name in medians),
+        (-F.max(month)).alias("months_silent"),
     )

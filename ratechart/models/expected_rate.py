@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ratechart.columns import REPORT_KEY
 from ratechart.functions.dates import is_after
 from ratechart.functions.proportions import as_double, ratio
-from ratechart.models.logistic import binomial_regression, logistic
+from ratechart.models.logistic import binomial_regression, fit_converged, logistic
 from ratechart.operators.feeds import all_present, of_types, pivot_measures
 from ratechart.spec import CARE_HOME, DEFAULT_SPEC, LIST_SIZE, REFERRALS, ChartSpec
 
@@ -59,7 +59,7 @@ def fit_expected_rate(reports: DataFrame) -> dict[str, float]:
     varying = [name for name, flag in zip(FEATURES, varies) if flag]
     if varying:
         examples = reports.withColumnRenamed("rate", "label")
-        model = binomial_regression(varying, "expected_rate").fit(examples).stages[-1]
+        model = fit_converged(binomial_regression(varying, "expected_rate"), examples).stages[-1]
         coefficients.update(zip(varying, map(float, model.coefficients)), intercept=model.intercept)
     elif count:
         coefficients["intercept"] = _log_odds(pooled)

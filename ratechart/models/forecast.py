@@ -1,7 +1,7 @@
 """Forecasting rates from the movement that all series share, and each one's own offset from it.
 
 The shared movement chains the median change of each month, and is carried forward by last year's
-changes. An offset is the mean of a series' last few, weighted towards the newest and cleared of
+changes. An offset is the mean over a whole series, weighted towards the newest and cleared of
 keying errors. The intervals assume no distribution: the same method is first run on the last
 months of the training data, and its errors there, in units of each series' noise, set their width.
 """
@@ -21,12 +21,13 @@ from ratechart.operators.ordering import percentiles
 from ratechart.operators.series import in_date_order
 from ratechart.sources.tables import materialize
 
-_OFFSET_POINTS = 5
+# The weight of a point beside that of the next. In the median, three new points outweigh the rest.
 _OFFSET_DECAY = 0.5
-_NOISE_POINTS = 24
+_MEDIAN_DECAY = 0.75
+_NOISE_DECAY = 0.95
 _LEAST_NOISE = 1e-4
 
-# A point this many units of noise from the median of its neighbours is taken for an error.
+# A point this many units of noise from the median of its series is taken for an error.
 _OUTLIER_NOISE = 4
 
 # The share of last year's trend that is expected to go on. Its seasonal pattern repeats in full.
@@ -101,42 +102,49 @@ def project_rates(
         changes: The result of `shared_changes`.
     """
     newest_first = Window.partitionBy(*series).orderBy(F.desc("snapshot_date"))
-    whole = Window.partitionBy(*series)
-    offset, age, noise = F.col("offset"), F.col("age"), F.col("noise")
-    is_recent = age <= _OFFSET_POINTS
-    usual_step = F.median(F.when(age <= _NOISE_POINTS, F.col("step"))).over(whole)
-    is_sound = F.abs(offset - F.col("middle")) <= _OUTLIER_NOISE * noise
-    weight = F.when(is_sound, F.pow(F.lit(_OFFSET_DECAY), age))
-    fitted = (
+    offset, noise = F.col("offset"), F.greatest("usual_step", F.lit(_LEAST_NOISE))
+    offsets = (
         history.where(F.col("month") <= origin)
         .withColumn("offset", F.col("rate") + _movement_until(changes, origin))
-        .withColumns(
-            {
-                "age": F.row_number().over(newest_first),
-                "step": F.abs(offset - F.lead(offset).over(newest_first)),
-            }
-        )
-        .withColumns(
-            {
-                "points": F.count("*").over(whole),
-                "middle": F.median(F.when(is_recent, offset)).over(whole),
-                "noise": F.greatest(usual_step, F.lit(_LEAST_NOISE)),
-            }
-        )
-        .where(is_recent & (F.col("points") >= min_points))
-        .groupBy(*series)
+        .withColumn("age", F.row_number().over(newest_first))
+    )
+    step = F.abs(offset - F.lead(offset).over(newest_first))
+    offsets = with_recent_median(offsets, series, "usual_step", step, _NOISE_DECAY)
+    offsets = with_recent_median(offsets, series, "middle", offset, _MEDIAN_DECAY)
+    is_sound = F.abs(offset - F.col("middle")) <= _OUTLIER_NOISE * noise
+    weight = F.when(is_sound, F.pow(F.lit(_OFFSET_DECAY), "age"))
+    mean = F.try_divide(F.sum(weight * offset), F.sum(weight))
+    fitted = (
+        offsets.groupBy(*series)
         .agg(
-            F.coalesce(F.sum(weight * offset) / F.sum(weight), F.max("middle")).alias("offset"),
+            F.coalesce(mean, F.max("middle")).alias("offset"),
             F.max(noise).alias("noise"),
+            F.count("*").alias("points"),
         )
+        .where(F.col("points") >= min_points)
     )
     ahead = F.col("ahead")
     outlook = F.element_at(F.lit(_shared_outlook(changes, origin, months)), ahead)
     return fitted.withColumn("ahead", F.explode(F.sequence(F.lit(1), F.lit(months)))).select(
-        *series, ahead, (origin + ahead).alias("month"), (offset + outlook).alias("forecast"), noise
+        *series,
+        ahead,
+        (origin + ahead).alias("month"),
+        (offset + outlook).alias("forecast"),
+        "noise",
     )
 
 
+def with_recent_median(
+    points: DataFrame, series: Sequence[str], name: str, value: Column, decay: float
+) -> DataFrame:
+    """Add a series' median of a value, where a point weighs `decay` to the power of its age."""
+    whole = Window.partitionBy(*series)
+    weight = F.when(F.col(name).isNotNull(), F.pow(F.lit(decay), "age"))
+    reaches_half = 2 * F.sum(weight).over(whole.orderBy(name)) >= F.sum(weight).over(whole)
+    upper_half = points.withColumn(name, value).withColumn(name, F.when(reaches_half, F.col(name)))
+    return upper_half.withColumn(name, F.min(name).over(whole))
+
+
 def _movement_until(changes: Mapping[int, float], origin: int) -> Column:
     """How far the shared rate moved between a point's month and the origin."""
     backwards = range(origin, min(changes, default=origin) - 1, -1)

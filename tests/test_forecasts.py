@@ -87,21 +87,30 @@ def test_coherent_forecasts_of_units_beat_their_last_figures(spark, sample_dir):
         assert error < (naive / found[actual] - 1).abs().median()
 
 
-def test_steady_growth_is_extended_and_closed_units_are_not(spark, tmp_path):
-    feed = [row for m in range(24) for row in report("A", month_end(m), 1000 + 2 * m, 500 + m)]
-    feed += [row for m in range(10) for row in report("B", month_end(m), 0.0001, 0)]
+def test_steady_growth_is_extended_and_a_long_silent_unit_is_kept(spark, tmp_path):
+    feed = [row for m in range(40) for row in report("A", month_end(m), 1000 + 2 * m, 500 + m)]
+    feed += [row for m in range(10) for row in report("B", month_end(m), 200, 50)]
     feed += report("ALL", "2099-12-31", 1, 1, "COUNTRY_RESPONSIBILITY")
     data_dir = write_tables(
         tmp_path,
         feed_legacy=feed,
         code_crosswalk=[("A", "A"), ("B", "B")],
-        org_hierarchy=[version("A"), version("B")],
+        org_hierarchy=[version("A"), version("B", "M2", "T2")],
     )
     found = modelling.coherent_hierarchy_forecast(spark, data_dir, months=1).collect()
-    assert {row.level for row in found} == {"Sub ICB", "ICB", "Region", "National"}
-    assert [(row.snapshot_date, row.denominator, row.numerator) for row in found] == 4 * [
-        (month_end(24), pytest.approx(1048), pytest.approx(524))
-    ]
+    assert len(found) == 7 and {row.snapshot_date for row in found} == {month_end(40)}
+    expected = {"T1": (0, 1080, 540), "T2": (30, 200, 50), None: (None, 1280, 590)}
+    for row in found:
+        figures = (row.months_silent, row.denominator, row.numerator)
+        assert figures == pytest.approx(expected[row.top_code])
+
+
+def test_every_point_of_a_series_has_a_say_in_its_forecast(spark):
+    past = [600 + (month * 7) % 11 for month in range(30)]
+    points = monthly_points(spark, A=[past[0] + 5, *past[1:]], B=past, C=past[::-1], D=[600] * 30)
+    found = forecast_rates(points, ["current_code"], month_end(29), months=1)
+    raised, plain, *_ = column(found, "forecast", "current_code")
+    assert raised - plain > 1e-13
 
 
 def test_reconciliation_equals_weighted_least_squares(spark):

@@ -17,7 +17,7 @@ from ratechart.definitions import definition
 from ratechart.functions.codes import code_key
 from ratechart.models import link_suggestions
 from ratechart.models.link_suggestions import suggest_links
-from ratechart.models.logistic import logistic
+from ratechart.models.logistic import NotConverged, logistic
 from ratechart.plans import modelling
 from ratechart.sources.inputs import Inputs
 from ratechart.spec import CARE_HOME, ESTIMATE, LIST_SIZE, REFERRALS, REGISTER
@@ -55,6 +55,19 @@ def test_expected_rates_equal_a_direct_fit(spark, data_dir, tmp_path):
     np.testing.assert_allclose(stored.iloc[0], coefficients, rtol=1e-6)
 
 
+@pytest.mark.parametrize(
+    ("job", "limit"),
+    [
+        (modelling.expected_rate_model, "logistic._MOST_PASSES"),
+        (modelling.cluster_rate_trajectories, "clustering._MOST_REFINEMENTS"),
+    ],
+)
+def test_a_fit_that_has_not_converged_fails(spark, tiny_dir, monkeypatch, job, limit):
+    monkeypatch.setattr(f"ratechart.models.{limit}", 1)
+    with pytest.raises(NotConverged):
+        job(spark, tiny_dir)
+
+
 @pytest.mark.parametrize("units", [1, 2, 3, 8])
 def test_expected_rates_exist_where_features_are_constant_or_collinear(spark, tmp_path, units):
     feed = [
