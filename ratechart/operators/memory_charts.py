@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratechart.functions.dates import is_after, is_before
 from ratechart.functions.proportions import control_limits, side_of, z_score
-from ratechart.operators.series import map_series
+from ratechart.operators.series import scan_series
 from ratechart.operators.variation_charts import with_proper_centre
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
@@ -26,18 +25,21 @@ def ewma_chart(
     Args:
         weight: The share of the newest point in the average.
     """
-    smoothed = map_series(
-        with_proper_centre(points, series),
-        series,
-        ["rate", "denominator", "pbar"],
-        _smooth,
-        "snapshot_date date, rate double, pbar double, ewma double, variance double",
-        weight=weight,
-    )
+
+    def smooth(previous: Column, point: Column) -> dict[str, Column]:
+        pbar, rest = point["pbar"], 1 - weight
+        own_variance = pbar * (1 - pbar) / point["denominator"]
+        return {
+            "ewma": weight * point["rate"] + rest * F.coalesce(previous["ewma"], pbar),
+            "variance": weight**2 * own_variance + rest**2 * F.zeroifnull(previous["variance"]),
+        }
+
+    centred = with_proper_centre(points, series)
+    smoothed = scan_series(centred, series, ["rate", "pbar", "denominator"], smooth)
     return (
         smoothed.withColumns(control_limits("pbar", sigmas * F.sqrt("variance")))
         .withColumn("outside", side_of("ewma", "lcl", "ucl", tolerance=0))
-        .drop("variance")
+        .drop("denominator", "variance")
     )
 
 
@@ -59,35 +61,14 @@ def cusum_chart(
         .where(is_after("snapshot_date", spec.cutover))
         .withColumn("z", z_score("pbar"))
     )
-    return map_series(
-        scored,
-        series,
-        ["z"],
-        _accumulate,
-        "snapshot_date date, z double, upper_sum double, lower_sum double, alarm boolean",
-        slack=slack,
-        threshold=threshold,
-    )
-
-
-def _smooth(
-    days: np.ndarray, rates: np.ndarray, sizes: np.ndarray, centres: np.ndarray, weight: float
-) -> Iterator[tuple]:
-    pbar = float(centres[0])
-    average, variance = pbar, 0.0
-    for day, rate, size in zip(days.tolist(), rates.tolist(), sizes.tolist()):
-        average = weight * rate + (1 - weight) * average
-        variance = weight**2 * pbar * (1 - pbar) / size + (1 - weight) ** 2 * variance
-        yield day, rate, pbar, average, variance
 
+    def accumulate(previous: Column, point: Column) -> dict[str, Column]:
+        goes_on = F.greatest(previous["upper_sum"], previous["lower_sum"]) <= threshold
+        sums = {}
+        for name, departure in (("upper_sum", point["z"]), ("lower_sum", -point["z"])):
+            carried = F.when(goes_on, previous[name]).otherwise(0.0)
+            sums[name] = F.greatest(carried + departure - slack, F.lit(0.0))
+        return sums
 
-def _accumulate(
-    days: np.ndarray, scores: np.ndarray, slack: float, threshold: float
-) -> Iterator[tuple]:
-    upper = lower = 0.0
-    for day, z in zip(days.tolist(), scores.tolist()):
-        upper, lower = max(0.0, upper + z - slack), max(0.0, lower - z - slack)
-        alarm = max(upper, lower) > threshold
-        yield day, z, upper, lower, alarm
-        if alarm:
-            upper = lower = 0.0
+    alarm = F.greatest("upper_sum", "lower_sum") > threshold
+    return scan_series(scored, series, ["z"], accumulate).withColumn("alarm", alarm)

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from ratechart.functions.dates import month_index
 
@@ -38,6 +38,38 @@ def with_run_number(points: DataFrame, series: Sequence[str], state: Column) ->
     )
 
 
+def scan_series(
+    points: DataFrame,
+    series: Sequence[str],
+    inputs: Sequence[str],
+    step: Callable[[Column, Column], dict[str, Column]],
+) -> DataFrame:
+    """Carry numbers from point to point, and return them beside the series, date and inputs.
+
+    Each series is folded as one array, whose length the calendar bounds, by built-in expressions.
+
+    Args:
+        step: Takes the previous result, which is null at first, and the next point, both as
+            structs. It gives the doubles to add to that point.
+    """
+    packed = points.groupBy(*series).agg(
+        F.sort_array(F.collect_list(F.struct("snapshot_date", *inputs))).alias("_points")
+    )
+
+    def result(point: Column, carried: dict[str, Column]) -> Column:
+        kept = (point[name].alias(name) for name in ("snapshot_date", *inputs))
+        return F.struct(*kept, *(value.alias(name) for name, value in carried.items()))
+
+    def extend(done: Column, point: Column) -> Column:
+        return F.array_append(done, result(point, step(F.try_element_at(done, F.lit(-1)), point)))
+
+    row_type = StructType(list(points.select("snapshot_date", *inputs).schema)).toNullable()
+    for name in step(F.col("previous"), F.col("point")):
+        row_type.add(name, "double")
+    results = F.aggregate("_points", F.array().cast(ArrayType(row_type)), extend)
+    return packed.select(*series, F.inline(results))
+
+
 def ship_with_tasks(function: Callable[..., Any]) -> None:
     """Send a function's code along with its tasks, so executors need not have this package."""
     cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
