@@ -18,9 +18,15 @@ from pyspark.sql import functions as F
 from ratechart.functions.codes import code_key
 from ratechart.functions.dates import month_index
 from ratechart.functions.proportions import as_double
-from ratechart.models.logistic import binomial_regression, logistic, with_neutral_example
+from ratechart.models.logistic import (
+    binomial_regression,
+    fit_converged,
+    logistic,
+    with_neutral_example,
+)
 from ratechart.operators.feeds import all_present, largest_value, of_types, stack
-from ratechart.operators.ordering import value_ranks
+from ratechart.operators.joins import join_splittable
+from ratechart.operators.ordering import with_ranks
 from ratechart.operators.restatement import current_versions
 from ratechart.sources.tables import materialize
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
@@ -35,6 +41,7 @@ _RIDGE = 1e-3
 # A word in more than this share of all names, such as "Group", says nothing about any of them.
 _COMMON_WORD_SHARE = 0.03
 _RARE_WORD_COUNT = 4
+_MOST_UNITS_OF_A_SPELLING = 100
 
 
 def suggest_links(
@@ -138,11 +145,12 @@ def _reporting_spans(feed: DataFrame, spec: ChartSpec) -> DataFrame:
 def _with_telling_words(versions: DataFrame) -> DataFrame:
     words = F.array_distinct(F.regexp_extract_all(F.lower("leaf_name"), F.lit(r"(\p{L}{3,})")))
     # Few words can each have such a share of all names, so these fit in one small array.
+    names = versions.agg(F.count("*")).scalar()
     common = (
         versions.select(F.explode(words).alias("word"))
         .groupBy("word")
         .count()
-        .where(F.col("count") > max(_RARE_WORD_COUNT, _COMMON_WORD_SHARE * versions.count()))
+        .where(F.col("count") > F.greatest(F.lit(_RARE_WORD_COUNT), _COMMON_WORD_SHARE * names))
         .agg(F.collect_list("word"))
         .scalar()
     )
@@ -173,13 +181,22 @@ def _unexplained_steps(codes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _same_spelling(reported: DataFrame, links: DataFrame) -> DataFrame:
-    """Pair a code with the units of codes that differ from it only in spaces or punctuation."""
+    """Pair a code with the units of codes that differ from it only in spaces or punctuation.
+
+    A spelling that leads to many units points to none of them, and is no sign.
+    """
     bare = F.regexp_replace("code", r"[^\p{L}\p{N}]", "").alias("bare")
-    other_spelling = (F.col("code") != F.col("linked")) | (F.col("linked") == F.col("unit"))
+    spellings = links.groupBy(bare, "unit").agg(
+        F.when(F.min("code") == F.max("code"), F.min("code")).alias("only_code")
+    )
+    telling = spellings.groupBy("bare").count().where(F.col("count") <= _MOST_UNITS_OF_A_SPELLING)
+    # A code's own link is no evidence for itself.
+    code = F.col("code")
+    other_spelling = ~code.eqNullSafe(F.col("only_code")) | (code == F.col("unit"))
     return (
         reported.select("code", bare)
         .where(F.col("bare") != "")
-        .join(links.select(bare, F.col("code").alias("linked"), "unit"), "bare")
+        .join(join_splittable(spellings, telling, ["bare"], "left_semi"), "bare")
         .where(other_spelling)
         .select("code", "unit")
     )
@@ -192,16 +209,13 @@ def _nearest_in_size(
     ceasing = reported.withColumn("quarter", F.col("closed"))
     rising = units.join(steps.where(F.col("step") > 0), F.col("code") == F.col("unit"))
     timeless, timed = _blocks(by_quarter=False), _blocks(by_quarter=True)
-    everyone = materialize(
-        stack(
-            _block_entries(ceasing, F.concat(timeless, timed), "closing_size", is_unit=False),
-            _block_entries(units, timeless, "opening_size", is_unit=True),
-            _block_entries(rising, timed, "step", is_unit=True),
-        )
+    everyone = stack(
+        _block_entries(ceasing, F.concat(timeless, timed), "closing_size", is_unit=False),
+        _block_entries(units, timeless, "opening_size", is_unit=True),
+        _block_entries(rising, timed, "step", is_unit=True),
     )
     is_unit, rank = F.col("is_unit"), F.col("rank")
-    ranks = value_ranks(everyone, ["block"], "log_size", counted=is_unit)
-    ranked = materialize(everyone.join(ranks, ["block", "log_size"]))
+    ranked = with_ranks(everyone, ["block"], "log_size", weight=is_unit.cast("int"))
     around = F.explode(F.sequence(rank - count, rank + count - 1))
     seekers = ranked.where(~is_unit).select("code", "block", around.alias("rank"))
     sought = ranked.where(is_unit).select("block", "rank", F.col("code").alias("unit"))
@@ -213,14 +227,12 @@ def _blocks(by_quarter: bool) -> Column:
     places = ([], ["top_code"], ["top_code", "mid_code"])
     timing = ["quarter"] if by_quarter else []
 
-    def name(*parts: Column | str) -> Column:
-        return F.to_json(F.struct(*parts), {"ignoreNullFields": "false"})
-
     def blocks_in(place: list[str]) -> Column:
         words = F.coalesce("words", F.array())
         # A block of everything would stand for no sign at all.
         choices = F.array_append(words, "") if place or timing else words
-        return F.transform(choices, lambda word: name(*place, *timing, word.alias("word")))
+        parts = [part for name in (*place, *timing) for part in (F.lit(name), F.col(name))]
+        return F.transform(choices, lambda word: F.xxhash64(*parts, F.lit("word"), word))
 
     return F.concat(*map(blocks_in, places))
 
@@ -238,8 +250,10 @@ def _block_entries(rows: DataFrame, blocks: Column, size: str, is_unit: bool) ->
 
 def _probability(examples: DataFrame) -> Column:
     """Learn from labelled pairs how likely a pair is to be a link."""
-    examples = with_neutral_example(examples.withColumn("weight", F.lit(1.0)), EVIDENCE)
-    model = binomial_regression(EVIDENCE, "p", _RIDGE).fit(materialize(examples)).stages[-1]
+    alike = examples.groupBy(*EVIDENCE, "label").agg(as_double(F.count("*")).alias("weight"))
+    examples = with_neutral_example(alike, EVIDENCE)
+    learner = binomial_regression(EVIDENCE, "p", _RIDGE)
+    model = fit_converged(learner, materialize(examples)).stages[-1]
     weights = dict(zip(EVIDENCE, map(float, model.coefficients)))
     weights |= {sign: max(weights[sign], 0.0) for sign in _SIGNS}
     return logistic(model.intercept, weights)

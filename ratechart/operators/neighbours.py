@@ -46,8 +46,10 @@ def nearest_neighbours(items: DataFrame, count: int, tile_size: int = 1024) -> D
         depth += 1
 
     ship_with_tasks(_nearest)
-    visitors = _visits(tiled, axes, depth, count) if depth else tiled
-    visitors = visitors.select("id", "vector", "tile").toDF("visitor", "position", "visited")
+    unbounded = tiled.withColumn("reach", F.lit(np.inf))
+    visitors = _visits(tiled, axes, depth, count) if depth else unbounded
+    visitors = visitors.select("id", "vector", "tile", "reach")
+    visitors = visitors.toDF("visitor", "position", "visited", "reach")
     meetings = _by_tile(visitors, "visited", depth).cogroup(_by_tile(tiled, "tile", depth))
     found = meetings.applyInArrow(
         lambda guests, members: _search_tile(guests, members, count),
@@ -142,12 +144,13 @@ def _measure_reach(members: pa.Table, count: int) -> pa.Table:
 
 
 def _search_tile(visitors: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """Each visitor's nearest members. One more than needed is sought, in case it finds itself."""
+    """Each visitor's nearest members within reach. One more is sought, as it may meet itself."""
     places, squared = _nearest(_matrix(visitors["position"]), _matrix(members["vector"]), count + 1)
     ids = visitors["visitor"].take(np.repeat(np.arange(len(places)), places.shape[1]))
     neighbours = members["id"].take(places.ravel())
     found = pa.table({"id": ids, "neighbour": neighbours, "distance": np.sqrt(squared.ravel())})
-    return found.filter(ids.to_numpy() != neighbours.to_numpy())
+    within_reach = squared <= visitors["reach"].to_numpy()[:, None]
+    return found.filter(within_reach.ravel() & (ids.to_numpy() != neighbours.to_numpy()))
 
 
 def _matrix(vectors: pa.ChunkedArray) -> np.ndarray:
