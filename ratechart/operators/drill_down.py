@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratechart.columns import FIGURES
 from ratechart.functions.proportions import as_double, limit_direction, pooled_rate
-from ratechart.operators.joins import join_splittable
+from ratechart.operators.joins import join_nulls_equal
 from ratechart.operators.p_charts import in_phases, p_chart
 from ratechart.operators.rates import sum_figures, usable, with_rate
 from ratechart.sources.tables import materialize
@@ -16,36 +18,43 @@ from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
 
 def signal_contributors(
-    points: DataFrame, parent: str, member: str, spec: ChartSpec = DEFAULT_SPEC
+    restated: DataFrame, parent: Sequence[str], member: str, spec: ChartSpec = DEFAULT_SPEC
 ) -> DataFrame:
-    """Share out each of a parent's out-of-limit points among its members.
+    """Share out each of a parent's published out-of-limit points among its members.
 
-    own_effect comes from a member leaving its own centre line. standing_effect comes from that line
-    differing from the parent's, and so moves the parent only when members grow or fail to report.
-    Over all members, the two add up to the parent's departure from its centre line.
+    own_effect comes from a member leaving its own centre line, as it also does by omitting one of
+    its figures. standing_effect comes from that line differing from the parent's, and so moves the
+    parent only when members grow or fail to report. Over all members, the two add up to the
+    parent's departure from its centre line.
+
+    Args:
+        restated: All the rows that the dashboard sums into the parents, incomplete ones included.
+        parent: The columns that make a parent's series there.
     """
-    members = materialize(in_phases(points, spec.cutover))
-    parents = with_rate(sum_figures(members, [parent, "phase", "snapshot_date"]))
-    signals = p_chart(parents, [parent, "phase"], spec).select(
-        parent,
+    sums = sum_figures(restated, [*parent, member, "snapshot_date"])
+    members = materialize(with_rate(in_phases(sums, spec.cutover)))
+    parents = with_rate(sum_figures(members, [*parent, "phase", "snapshot_date"]))
+    signals = p_chart(parents, [*parent, "phase"], spec).select(
+        *parent,
         "snapshot_date",
         limit_direction().alias("direction"),
         (F.col("rate") - F.col("pbar")).alias("departure"),
         F.col("pbar").alias("parent_pbar"),
         as_double("denominator").alias("parent_size"),
     )
-    centred = members.withColumn("pbar", pooled_rate(Window.partitionBy(member, parent, "phase")))
     signals = signals.where(F.col("direction").isNotNull())
-    share = as_double("denominator") / F.col("parent_size")
-    return join_splittable(centred, signals, [parent, "snapshot_date"]).select(
-        parent,
+    centred = members.withColumn("pbar", pooled_rate(Window.partitionBy(member, *parent, "phase")))
+    size, count = (F.zeroifnull(as_double(name)) / F.col("parent_size") for name in FIGURES)
+    own_line = F.coalesce("pbar", "parent_pbar")
+    return join_nulls_equal(centred, signals, [*parent, "snapshot_date"]).select(
+        *parent,
         "snapshot_date",
         "direction",
         "departure",
         member,
         "rate",
-        (share * (F.col("rate") - F.col("pbar"))).alias("own_effect"),
-        (share * (F.col("pbar") - F.col("parent_pbar"))).alias("standing_effect"),
+        (count - size * own_line).alias("own_effect"),
+        (size * (own_line - F.col("parent_pbar"))).alias("standing_effect"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratechart.columns import CELL_KEY, FIGURES, REPORT_KEY, VALUE_TYPE
@@ -13,7 +13,6 @@ from ratechart.functions.dates import is_month_end
 from ratechart.functions.loads import latest_value
 from ratechart.functions.proportions import ratio
 from ratechart.operators.feeds import all_present, largest_value, unit_figure_rows
-from ratechart.operators.series import in_date_order
 from ratechart.spec import DEFAULT_SPEC, KNOWN_MEASURES, ChartSpec
 
 PROFILE_SHARES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -135,18 +134,28 @@ def feed_profile(feeds: DataFrame, shares: Mapping[str, float] = PROFILE_SHARES)
     return sketched.withColumns(quantiles).drop("_values")
 
 
-def suspected_keying_errors(feed: DataFrame, factor: float = 5) -> DataFrame:
+def suspected_keying_errors(
+    feed: DataFrame, spec: ChartSpec = DEFAULT_SPEC, factor: float = 5
+) -> DataFrame:
     """The cells whose largest value is over `factor` times that of both neighbouring snapshots.
 
     The dashboard takes the largest value, so it keeps a slipped digit even after the reporter has
     sent the right figure. Such a figure shows here as smallest_value. Only positive values count.
+
+    A reporter's series runs on when the label of its type changes. Its first and its newest
+    snapshot are judged by the one neighbour that they have.
     """
-    order = in_date_order("org_code", "measure", "org_type")
-    value = F.col("largest_value")
-    neighbours = {
-        "previous_value": F.lag(value).over(order),
-        "next_value": F.lead(value).over(order),
-    }
+    org_type = F.col("org_type")
+    tier = F.when(org_type.isin(*spec.unit_types), spec.unit_types[0])
+    tier = tier.when(org_type.isin(*spec.board_types), spec.board_types[0]).otherwise(org_type)
+
+    def nearest_before(day: Column) -> Column:
+        series = Window.partitionBy("org_code", "measure", "_tier").orderBy(day)
+        earlier = series.rangeBetween(Window.unboundedPreceding, -1)
+        return F.max(F.struct(day, "largest_value")).over(earlier)["largest_value"]
+
+    day = F.unix_date("snapshot_date")
+    neighbours = {"previous_value": nearest_before(day), "next_value": nearest_before(-day)}
     return (
         feed.where(all_present(*CELL_KEY) & (F.col("measure_value") > 0))
         .groupBy(*CELL_KEY)
@@ -154,7 +163,9 @@ def suspected_keying_errors(feed: DataFrame, factor: float = 5) -> DataFrame:
             F.max("measure_value").alias("largest_value"),
             F.min("measure_value").alias("smallest_value"),
         )
+        .withColumn("_tier", tier)
         .withColumns(neighbours)
-        .withColumn("times_neighbours", ratio(value, F.greatest(*neighbours)))
-        .where(all_present(*neighbours) & (F.col("times_neighbours") > factor))
+        .withColumn("times_neighbours", ratio("largest_value", F.greatest(*neighbours)))
+        .where(F.col("times_neighbours") > factor)
+        .drop("_tier")
     )

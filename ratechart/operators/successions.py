@@ -48,11 +48,18 @@ def crosswalk_disagreements(
     """The links on which a hand-kept crosswalk and the register differ, for codes that both know.
 
     listed_in is "crosswalk" for a link that the register does not lead to, and "register" for a
-    final successor that the crosswalk lacks.
+    final successor that the crosswalk lacks. The register is followed in date order, so a change
+    that was later reversed leads back to the old code.
+
+    status is "disagrees", unless the register cannot tell. It is then "undated" if a link without a
+    date leaves some code on the way, or "unresolved" if a code on the way was itself reorganised on
+    the very day on which it was reached.
     """
     link = ["source_code", "current_code"]
     kept = crosswalk.select(*(code_key(name, match).alias(name) for name in link))
-    derived = final_successors(successions, match).drop("hops").toDF(*link)
+    outcomes = _outcomes(successions, match)
+    derived = outcomes.select(*link)
+    doubts = outcomes.groupBy("source_code").agg(F.min("doubt").alias("doubt"))
     sides = stack(
         kept.withColumn("side", F.lit("crosswalk")), derived.withColumn("side", F.lit("register"))
     ).where(all_present(*link))
@@ -62,12 +69,14 @@ def crosswalk_disagreements(
         .agg((F.min("side") != F.max("side")).alias("in_both"))
         .where("in_both")
     )
-    return (
+    differences = (
         join_splittable(sides, known_to_both, ["source_code"], "left_semi")
         .groupBy(*link)
         .agg(F.min("side").alias("listed_in"), F.max("side").alias("also_in"))
         .where(F.col("listed_in") == F.col("also_in"))
-        .drop("also_in")
+    )
+    return join_splittable(differences, doubts, ["source_code"]).select(
+        *link, "listed_in", F.coalesce("doubt", F.lit("disagrees")).alias("status")
     )
 
 
@@ -129,6 +138,42 @@ def _links(successions: DataFrame, match: Match) -> DataFrame:
     return _code_pairs(successions, match).where(F.col("source") != F.col("target"))
 
 
+def _outcomes(successions: DataFrame, match: Match) -> DataFrame:
+    """Each source_code of the register with every current_code, and every doubt, that it leads to.
+
+    As in `_routes`, the nodes are reorganisations. A doubt is one more end that a path can reach.
+    """
+
+    def node(code: Column | None, day: Column | None, doubt: Column | None = None) -> Column:
+        fields = F.struct(*(F.lit(value) for value in (code, day, doubt)))
+        return fields.cast("struct<code: string, day: date, doubt: string>")
+
+    code, day = F.col("code"), F.col("day")
+    links = _links(successions, match).select("source", "target", "effective_date").distinct()
+    links = materialize(links.toDF("giver", "code", "day"))
+    events = links.select(F.col("giver").alias("code"), "day").distinct()
+    dated = events.where(all_present("day"))
+    undated = events.where(day.isNull()).select("code", F.lit("undated").alias("undated"))
+    arrivals = links.where(all_present("day")).select("code", "day").distinct()
+    onward = (
+        join_next_event(arrivals, dated, "code", "day", name="next_day")
+        .join(undated, "code", "left")
+        .join(dated.withColumn("same_day", F.lit("unresolved")), ["code", "day"], "left")
+    )
+    doubt = F.coalesce("undated", "same_day")
+    doubtful_end = F.when(doubt.isNotNull(), node(None, None, doubt))
+    targets = F.array_compact(F.array(node(code, F.col("next_day")), doubtful_end))
+    steps = join_splittable(links, onward, ["code", "day"]).select(
+        node(F.col("giver"), day).alias("source"), F.explode(targets).alias("target")
+    )
+    moved = hops_to_ends(steps.distinct()).select("source.code", "target.code", "target.doubt")
+
+    codes = _code_pairs(successions, match).select(F.explode(F.array("source", "target")))
+    unmoved = codes.toDF("code").distinct().join(dated, "code", "left_anti")
+    unmoved = unmoved.join(undated, "code", "left").select("code", "code", "undated")
+    return moved.toDF("source_code", "current_code", "doubt").union(unmoved)
+
+
 def _sum_by_code(reports: DataFrame, match: Match) -> DataFrame:
     keyed = reports.where(all_present("org_code", "snapshot_date"))
     return sum_figures(keyed, [code_key("org_code", match).alias("code"), "snapshot_date"])

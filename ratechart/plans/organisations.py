@@ -63,7 +63,8 @@ def crosswalk_disagreements(
 ) -> DataFrame:
     """Check the hand-kept crosswalk against the reorganisations that had happened by a date."""
     inputs = Inputs(spark, data_dir)
-    happened = inputs.successions().where(F.col("effective_date") <= F.lit(as_of))
+    day = F.col("effective_date")
+    happened = inputs.successions().where(day.isNull() | (day <= F.lit(as_of)))
     return successions.crosswalk_disagreements(inputs.crosswalk(), happened, spec.match)
 
 

@@ -15,9 +15,11 @@ def conflicting_feed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_checks.conflicting_values(Inputs(spark, data_dir).timed_feeds())
 
 
-def suspected_keying_errors(spark: SparkSession, data_dir: str, factor: float = 5.0) -> DataFrame:
+def suspected_keying_errors(
+    spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT_SPEC, factor: float = 5.0
+) -> DataFrame:
     """Find values far above both their neighbours in time, which the largest-wins rule keeps."""
-    return feed_checks.suspected_keying_errors(Inputs(spark, data_dir).feeds(), factor)
+    return feed_checks.suspected_keying_errors(Inputs(spark, data_dir).feeds(), spec, factor)
 
 
 def feed_handover_overlap(

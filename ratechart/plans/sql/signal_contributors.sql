@@ -1,23 +1,20 @@
--- Each unit's part in the out-of-limit points of its board.
+-- Each unit's part in the published out-of-limit points of its board.
 WITH units AS (
-    SELECT mid_code, leaf_code, snapshot_date, ${phase} AS phase,
+    SELECT mid_code, mid_name, top_name, leaf_code, snapshot_date, ${phase} AS phase,
            sum(denominator) AS n, sum(numerator) AS x
     FROM ${restate_codes}
-    WHERE mid_code IS NOT NULL AND phase IS NOT NULL
     GROUP BY ALL
-    HAVING n > 0 AND x IS NOT NULL
-), placed AS (
-    SELECT *, sum(x) OVER unit / sum(n) OVER unit AS own_pbar,
-           sum(x) OVER board / sum(n) OVER board AS pbar,
-           sum(n) OVER point AS denominator, sum(x) OVER point AS numerator
+), centred AS (
+    SELECT *, sum(x) OVER unit / nullif(sum(n) OVER unit, 0) AS own_pbar
     FROM units
-    WINDOW unit AS (PARTITION BY mid_code, leaf_code, phase),
-           board AS (PARTITION BY mid_code, phase),
-           point AS (PARTITION BY mid_code, snapshot_date)
+    WINDOW unit AS (PARTITION BY mid_code, mid_name, top_name, leaf_code, phase)
 )
-SELECT mid_code, snapshot_date, if(numerator / denominator > pbar, 'high', 'low') AS direction,
-       numerator / denominator - pbar AS departure, leaf_code, x / n AS rate,
-       (x - n * own_pbar) / denominator AS own_effect,
-       n * (own_pbar - pbar) / denominator AS standing_effect
-FROM placed
-WHERE abs(departure) > 3 * ${sigma} + 1e-12
+SELECT mid_code, u.mid_name, u.top_name, u.snapshot_date,
+       if(outside = 1, 'high', 'low') AS direction, b.rate - pbar AS departure, leaf_code,
+       x / nullif(n, 0) AS rate,
+       (coalesce(x, 0) - coalesce(n, 0) * coalesce(own_pbar, pbar)) / denominator AS own_effect,
+       coalesce(n * (own_pbar - pbar), 0) / denominator AS standing_effect
+FROM ${judgeable_points} AS b
+JOIN centred AS u ON org_code = mid_code AND b.snapshot_date = u.snapshot_date
+ AND b.mid_name IS NOT DISTINCT FROM u.mid_name AND b.top_name IS NOT DISTINCT FROM u.top_name
+WHERE level = 'ICB' AND outside <> 0

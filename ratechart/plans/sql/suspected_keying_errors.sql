@@ -1,16 +1,20 @@
--- The cells that are over five times both of their neighbours in time.
+-- The cells that are over five times every neighbour that they have in time.
 WITH cells AS (
     SELECT org_type, org_code, measure, snapshot_date,
-           max(measure_value) AS largest_value, min(measure_value) AS smallest_value
+           max(measure_value) AS largest_value, min(measure_value) AS smallest_value,
+           [replace(replace(org_type, 'SUB_ICB_LOC', 'CCG'), 'ICB', 'STP'), org_code, measure]
+               AS series
     FROM ${feed_rows}
     WHERE COLUMNS(*) IS NOT NULL AND measure_value > 0
     GROUP BY ALL
+), days AS (
+    SELECT series, snapshot_date, max(largest_value) AS value FROM cells GROUP BY ALL
+), neighbours AS (
+    SELECT series, snapshot_date,
+           lag(value) OVER in_order AS previous_value, lead(value) OVER in_order AS next_value
+    FROM days
+    WINDOW in_order AS (PARTITION BY series ORDER BY snapshot_date)
 )
-SELECT c.*, a.largest_value AS previous_value, b.largest_value AS next_value,
-       c.largest_value / greatest(previous_value, next_value) AS times_neighbours
-FROM cells AS c
-ASOF JOIN cells AS a ON c.org_type = a.org_type AND c.org_code = a.org_code
-                    AND c.measure = a.measure AND c.snapshot_date > a.snapshot_date
-ASOF JOIN cells AS b ON c.org_type = b.org_type AND c.org_code = b.org_code
-                    AND c.measure = b.measure AND c.snapshot_date < b.snapshot_date
+SELECT * EXCLUDE (series), largest_value / greatest(previous_value, next_value) AS times_neighbours
+FROM cells JOIN neighbours USING (series, snapshot_date)
 WHERE times_neighbours > 5
