@@ -58,7 +58,8 @@ def join_salted(
 
     A hot key is cut into as many parts as its size calls for, and its rows in `few` are copied to
     each. Only the thousand largest keys are cut, which bounds the table of parts that is broadcast.
-    Any other key holds less than a thousandth of the rows, and is joined in one piece.
+    Any other key holds less than a thousandth of the rows, and is joined in one piece. Equal rows
+    of `many` share a part, so combine or number its repeats first.
 
     Args:
         how: "inner", or "left" to keep the unmatched rows of `few`. Adaptive execution cannot
@@ -94,13 +95,16 @@ def join_to_summary(
 ) -> DataFrame:
     """Join raw rows to their summary: by broadcast if that measures small, and otherwise salted.
 
+    A salt cannot tell equal rows apart, so the salted join keeps only one of them. Use this where
+    repeats do not matter.
+
     Args:
         summary: At most one row per key, with the row_count that the key has in `rows`. It is read
             more than once, so it should be materialized.
     """
     if _size_in_bytes(summary) <= broadcast_bytes:
         return rows.join(F.broadcast(summary), list(keys))
-    return join_salted(summary, rows, keys, sizes=summary)
+    return join_salted(summary, rows.distinct(), keys, sizes=summary)
 
 
 def join_next_event(rows: DataFrame, events: DataFrame, key: str, day: str, name: str) -> DataFrame:
@@ -126,18 +130,17 @@ def join_next_event(rows: DataFrame, events: DataFrame, key: str, day: str, name
 
 
 def repeat_rows(rows: DataFrame, copies: str, chunk: int = 10_000) -> DataFrame:
-    """Repeat each row as often as its column `copies` says, which is at least once.
+    """Repeat each row as often as its column `copies` says, which then numbers the repeats from 1.
 
     A large count is cut into chunks, and these are spread over tasks before they are expanded.
     """
-    columns = [name for name in rows.columns if name != copies]
     first = F.explode(F.sequence(F.lit(1), F.col(copies), F.lit(chunk)))
     last = F.least(F.col("_first") + (chunk - 1), F.col(copies))
     return (
         rows.withColumn("_first", first)
-        .repartition(*columns, "_first")
-        .withColumn("_copy", F.explode(F.sequence("_first", last)))
-        .select(*columns)
+        .repartition(*rows.columns, "_first")
+        .withColumn(copies, F.explode(F.sequence("_first", last)))
+        .drop("_first")
     )
 
 

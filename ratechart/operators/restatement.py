@@ -48,9 +48,10 @@ def unit_lookup(
 
     Joining the two lookups first leaves the reports one join instead of two.
     """
-    leads_to_unit = code_key("current_code", spec.match) == code_key("leaf_code", spec.match)
     links = crosswalk_links(crosswalk, spec.match)
-    return links.join(current_units(hierarchy, spec), leads_to_unit, "left")
+    links = links.withColumn("_unit", code_key("current_code", spec.match))
+    units = current_units(hierarchy, spec).withColumn("_unit", code_key("leaf_code", spec.match))
+    return join_salted(links, units, ["_unit"], "left").drop("_unit")
 
 
 def restate(

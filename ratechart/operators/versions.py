@@ -13,6 +13,7 @@ from ratechart.columns import FIGURES, UNIT_COLUMNS
 from ratechart.functions.codes import code_key
 from ratechart.functions.dates import ENDLESS_DAY, end_day
 from ratechart.operators.feeds import all_present
+from ratechart.operators.joins import join_salted
 from ratechart.operators.rates import sum_figures, with_rate
 from ratechart.spec import DEFAULT_SPEC, ChartSpec, Match
 
@@ -123,21 +124,18 @@ def rates_as_organised_then(
     periods = (
         hierarchy.where(F.col("org_kind") == spec.unit_kind)
         .groupBy(
-            code_key("leaf_code", spec.match).alias("version_code"),
+            code_key("leaf_code", spec.match).alias("unit_code"),
             "effective_from",
             end_day("effective_to").alias("last_day"),
         )
         .agg(F.min(preference).alias("version"))
     )
-    in_force = [
-        F.col("unit_code") == F.col("version_code"),
-        F.col("snapshot_date") >= F.col("effective_from"),
-        F.unix_date("snapshot_date") <= F.col("last_day"),
-    ]
+    day = F.unix_date("snapshot_date")
+    in_force = day.between(F.unix_date("effective_from"), F.col("last_day"))
     placed = (
-        unit_dates.join(periods, in_force, "left")
+        join_salted(unit_dates, periods, ["unit_code"], "left")
         .groupBy(*unit_dates.columns)
-        .agg(F.min("version").alias("version"))
+        .agg(F.min(F.when(in_force, F.col("version"))).alias("version"))
         .select("version.mid_code", "version.top_code", "snapshot_date", *totals)
     )
     return with_rate(sum_figures(placed, ["mid_code", "top_code", "snapshot_date"], totals))

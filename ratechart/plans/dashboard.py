@@ -12,7 +12,7 @@ from ratechart.operators.restatement import current_units, restate
 from ratechart.plans.series import read_lookup, read_rates
 from ratechart.sources.folders import output_folder
 from ratechart.sources.inputs import Inputs
-from ratechart.sources.tables import append_to_table, materialize, replace_table
+from ratechart.sources.tables import append_to_table, publish_table, replace_table
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
 DASHBOARD_TABLE = "dashboard"
@@ -30,10 +30,8 @@ def rate_dashboard(
     staging table is made, and a rerun simply replaces the published one.
     """
     chart = phased_p_chart(spark, data_dir, spec)
-    if spec.on_invalid == "error":
-        # Undefined arithmetic has to fail the job while the earlier table is still in place.
-        chart = materialize(chart)
-    return replace_table(chart, f"{output_folder(spark, output_dir)}/{DASHBOARD_TABLE}")
+    path = f"{output_folder(spark, output_dir)}/{DASHBOARD_TABLE}"
+    return publish_table(chart, path, spec.on_invalid)
 
 
 def phased_p_chart(spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
@@ -75,7 +73,8 @@ def pivot_measures(spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT
 def restate_codes(spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """Show where each unit report goes today, with a row for every time that it is counted."""
     reports = feeds.unit_reports(Inputs(spark, data_dir).feeds(), spec)
-    return repeat_rows(restate(reports, read_lookup(spark, data_dir, spec), spec), "copies")
+    links = repeat_rows(read_lookup(spark, data_dir, spec), "copies")
+    return restate(reports, links, spec).drop("copies")
 
 
 def multilevel_rates(
@@ -86,7 +85,7 @@ def multilevel_rates(
 ) -> DataFrame:
     """Store the figures and rate per date of every series, those of unmapped reports included."""
     rates = figures_as_doubles(read_rates(spark, data_dir, spec)).select(*dashboard.RATES_COLUMNS)
-    return replace_table(rates, f"{output_folder(spark, output_dir)}/rates")
+    return publish_table(rates, f"{output_folder(spark, output_dir)}/rates", spec.on_invalid)
 
 
 def p_chart(
@@ -97,7 +96,8 @@ def p_chart(
 ) -> DataFrame:
     """Store each series' whole-history centre line, with the limits of each of its points."""
     chart = dashboard.overall_chart(read_rates(spark, data_dir, spec), spec)
-    return replace_table(chart, f"{output_folder(spark, output_dir)}/overall_chart")
+    path = f"{output_folder(spark, output_dir)}/overall_chart"
+    return publish_table(chart, path, spec.on_invalid)
 
 
 def phase_centre_lines(

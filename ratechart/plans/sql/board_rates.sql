@@ -1,4 +1,2 @@
 -- The rates of boards.
-SELECT level, org_name, org_code, mid_name, top_name, snapshot_date, denominator, numerator, rate
-FROM ${multilevel_rates}
-WHERE level = 'ICB'
+SELECT * FROM ${multilevel_rates} WHERE level = 'ICB'

@@ -1,4 +1,2 @@
 -- The reported national rates.
-SELECT level, org_code, org_name, snapshot_date, denominator, numerator, rate
-FROM ${multilevel_rates}
-WHERE level = 'National'
+SELECT * FROM ${multilevel_rates} WHERE level = 'National'

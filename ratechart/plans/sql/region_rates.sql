@@ -1,4 +1,2 @@
 -- The rates of regions.
-SELECT level, org_name, org_code, top_name, snapshot_date, denominator, numerator, rate
-FROM ${multilevel_rates}
-WHERE level = 'Region'
+SELECT * FROM ${multilevel_rates} WHERE level = 'Region'

@@ -1,4 +1,2 @@
 -- The rates of units.
-SELECT level, org_name, org_code, mid_name, snapshot_date, denominator, numerator, rate
-FROM ${multilevel_rates}
-WHERE level = 'Sub ICB'
+SELECT * FROM ${multilevel_rates} WHERE level = 'Sub ICB'

@@ -14,7 +14,7 @@ from ratechart.plans.dashboard import DASHBOARD_TABLE
 from ratechart.plans.series import read_lookup
 from ratechart.sources.folders import output_folder, staging_folder
 from ratechart.sources.inputs import FEED_TABLES, Inputs
-from ratechart.sources.tables import append_to_table, create_table, replace_table
+from ratechart.sources.tables import append_to_table, create_table, publish_table, replace_table
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
 
@@ -31,7 +31,7 @@ def staged_dashboard(
         lookup = create_table(lookup, f"{stages}/lookup")
         reports = create_table(charted_reports(feed, spec), f"{stages}/reports")
         rates = create_table(multilevel_rates(reports, lookup, spec), f"{stages}/rates")
-        return replace_table(chart_rates(rates, spec), path)
+        return publish_table(chart_rates(rates, spec), path, spec.on_invalid)
 
 
 def archive_reports(

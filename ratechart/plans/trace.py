@@ -13,7 +13,8 @@ from ratechart.functions.codes import code_key
 from ratechart.functions.dates import is_after, is_before, phase_of
 from ratechart.functions.proportions import binomial_sigma
 from ratechart.operators import feeds, p_charts, rates, restatement
-from ratechart.operators.dashboard import PHASE_LINES
+from ratechart.operators.dashboard import PHASE_LINES, RATES_COLUMNS
+from ratechart.operators.joins import join_salted
 from ratechart.plans.series import read_lookup, read_rates
 from ratechart.sources.inputs import FEED_TABLES, Inputs
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
@@ -133,9 +134,10 @@ def series_of_units(
 def code_matches(spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """Show each spelling of a unit code in the feeds beside the crosswalk spellings it matches."""
     reported = unit_rows(spark, data_dir, spec).select("org_code").distinct()
+    reported = reported.withColumn("key", code_key("org_code", spec.match))
     listed = Inputs(spark, data_dir).crosswalk().distinct()
-    same = code_key("org_code", spec.match) == code_key("source_code", spec.match)
-    matches = reported.join(listed, same, "left")
+    listed = listed.withColumn("key", code_key("source_code", spec.match))
+    matches = join_salted(reported, listed, ["key"], "left").drop("key")
     return matches.withColumn("spelled_alike", F.col("org_code") == F.col("source_code"))
 
 
@@ -172,7 +174,7 @@ def national_rates(spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT
     """Give the national rates as they were reported, which needs no lookup."""
     keys = ["level", "org_code", "org_name", "snapshot_date"]
     sums = rates.sum_figures(national_reports(spark, data_dir, spec), keys)
-    return rates.figures_as_doubles(rates.with_rate(sums, spec.on_invalid))
+    return _as_rates(sums, spec)
 
 
 def series_phases(spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
@@ -217,5 +219,11 @@ def point_errors(spark: SparkSession, data_dir: str, spec: ChartSpec = DEFAULT_S
 def _rates_at(spark: SparkSession, data_dir: str, spec: ChartSpec, label: str) -> DataFrame:
     level = [level for level in rates.dashboard_levels(spec) if level.label == label]
     restated = restatement.count_copies(placed_reports(spark, data_dir, spec))
-    sums = rates.roll_up(restated, level)
-    return rates.figures_as_doubles(rates.with_rate(sums, spec.on_invalid))
+    return _as_rates(rates.roll_up(restated, level), spec)
+
+
+def _as_rates(sums: DataFrame, spec: ChartSpec) -> DataFrame:
+    """One level in the columns of all four, so that they can be stacked. Other names are null."""
+    padding = {name: F.lit(None).cast("string") for name in SERIES_KEY if name not in sums.columns}
+    points = rates.with_rate(sums.withColumns(padding), spec.on_invalid)
+    return rates.figures_as_doubles(points).select(*RATES_COLUMNS)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratechart.sources.folders import matching_paths, shared_folder
+from ratechart.spec import OnInvalid
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -22,6 +23,11 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame(to_arrow_schema(schema).empty_table(), schema)
 
 
+def writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that marks its table as complete, even where the cluster has turned that off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def table_is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to this path has finished."""
     return bool(matching_paths(spark, f"{path}/_SUCCESS"))
@@ -29,16 +35,26 @@ def table_is_complete(spark: SparkSession, path: str) -> bool:
 
 def create_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows as a new table and return them from there. An existing table is an error."""
-    rows.write.mode("errorifexists").parquet(path)
+    writer(rows).mode("errorifexists").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store the rows in place of any earlier table and return them from there."""
-    rows.write.mode("overwrite").parquet(path)
+    writer(rows).mode("overwrite").parquet(path)
     return read_table(rows.sparkSession, path, rows.schema)
 
 
+def publish_table(rows: DataFrame, path: str, on_invalid: OnInvalid) -> DataFrame:
+    """Replace a table with rows whose arithmetic may be undefined; see `checked`."""
+    return replace_table(checked(rows, on_invalid), path)
+
+
+def checked(rows: DataFrame, on_invalid: OnInvalid) -> DataFrame:
+    """The rows, worked out in full if they may fail the job, before a table is replaced by them."""
+    return materialize(rows) if on_invalid == "error" else rows
+
+
 def frozen_table(rows: DataFrame, path: str) -> DataFrame:
     """The table at the path. The rows are stored only if no complete table is there yet."""
     spark = rows.sparkSession
@@ -50,7 +66,7 @@ def frozen_table(rows: DataFrame, path: str) -> DataFrame:
 def append_to_table(rows: DataFrame, path: str) -> DataFrame:
     """Add the rows to a table, by position and keeping repeats, and return the whole table."""
     schema = rows.sparkSession.read.parquet(path).schema
-    rows.toDF(*schema.names).to(schema).write.mode("append").parquet(path)
+    writer(rows.toDF(*schema.names).to(schema)).mode("append").parquet(path)
     return read_table(rows.sparkSession, path, schema)
 
 

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from ratechart.operators.joins import join_next_event, join_salted, join_to_summary, repeat_rows
 from ratechart.plans import dashboard
+from ratechart.plans.series import read_lookup
+from ratechart.spec import DEFAULT_SPEC
 from tests.building import column, frame, report, version, write_tables
 from tests.comparing import assert_matches_definition, assert_same_rows
 
@@ -46,6 +48,27 @@ def test_a_summary_is_joined_alike_whether_or_not_it_is_broadcast(lopsided, broa
     assert largest_task(joined) < joined.count() / 4
 
 
+def test_equal_rows_are_combined_before_a_salted_join(lopsided):
+    equal = lopsided.select("key")
+    summary = equal.groupBy("key").agg(F.count("*").alias("row_count"))
+    joined = join_to_summary(equal, summary, ["key"], broadcast_bytes=0)
+    assert_same_rows(joined, summary)
+    assert largest_task(joined) < joined.count() / 4
+
+
+def test_a_code_with_many_hierarchy_rows_or_copies_spreads_over_tasks(spark, lopsided, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        feed_legacy=report("B", "2020-01-31", 10, 5),
+        code_crosswalk=[("A", "A"), ("C", "gone")] + [("B", "B")] * 40_000,
+        org_hierarchy=[version("B")] + [version("A", name=str(each)) for each in range(40_000)],
+    )
+    lookup = read_lookup(spark, data_dir, DEFAULT_SPEC)
+    restated = dashboard.restate_codes(spark, data_dir)
+    assert (lookup.count(), restated.count()) == (40_002, 40_000)
+    assert max(largest_task(lookup), largest_task(restated)) < 40_000 / 3
+
+
 def test_a_code_with_thousands_of_links_reaches_them_all(spark, tmp_path):
     units = [f"U{number}" for number in range(2500)]
     data_dir = write_tables(
@@ -60,8 +83,9 @@ def test_a_code_with_thousands_of_links_reaches_them_all(spark, tmp_path):
 
 def test_rows_are_repeated_across_chunks(spark):
     rows = frame(spark, [("a", 1), ("b", 4), ("c", 9), (None, 2)], "key string, copies long")
-    counts = repeat_rows(rows, "copies", chunk=4).groupBy("key").count()
-    assert dict(counts.collect()) == dict(rows.collect())
+    repeated = repeat_rows(rows, "copies", chunk=4)
+    for found in (repeated, repeated.distinct()):
+        assert dict(found.groupBy("key").count().collect()) == dict(rows.collect())
 
 
 def test_the_next_event_is_strictly_later(spark):
