@@ -43,6 +43,12 @@ def months_since(day: ColumnOrName, origin: date) -> Column:
     return month_index(day) - month_index(F.lit(origin))
 
 
+def quarter_of(moment: ColumnOrName = "snapshot_date") -> Column:
+    """The quarter of a date or timestamp as a number: 20203 for the third of 2020, 0 for null."""
+    day = as_column(moment).cast("date")
+    return F.zeroifnull(F.year(day) * 10 + F.quarter(day))
+
+
 def end_day(last_day: ColumnOrName) -> Column:
     """The day number on which a period ends, where a null end sorts after every date."""
     return F.coalesce(F.unix_date(last_day).cast("long"), F.lit(ENDLESS_DAY))

@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratechart.columns import CELL_KEY, CELL_SORT_KEY, FEED_COLUMNS
+from ratechart.columns import CELL_KEY, CELL_SORT_KEY, VALUE_TYPE
 from ratechart.operators.feeds import all_present
+from ratechart.sources.schemas import CELLS
 
 UPSERT = "UPSERT"
 DELETE = "DELETE"
@@ -73,16 +74,29 @@ def merge_corrections(values: DataFrame, corrections: DataFrame) -> DataFrame:
     )
 
 
-def corrected_feed(feed: DataFrame, corrections: DataFrame) -> DataFrame:
-    """The feed with one row per cell: its largest value, or whatever a correction decides.
+def reported_cells(feed: DataFrame) -> DataFrame:
+    """A feed's claim on each cell, its largest value, in the form of a correction never issued.
 
     Unlike `cell_values`, this keeps the rows with a null key, which no correction can reach.
     """
-    return merge_corrections(_largest_per_cell(feed), corrections).select(*FEED_COLUMNS)
+    return _largest_per_cell(feed).withColumn("deleted", F.lit(False)).to(CELLS)
+
+
+def corrected_cells(corrections: DataFrame) -> DataFrame:
+    """The claim that each usable correction makes on its cell."""
+    usable = corrections.where(_fault().isNull())
+    return usable.withColumn("deleted", F.col("change_type") == DELETE).to(CELLS)
+
+
+def deciding_claim() -> dict[str, Column]:
+    """Aggregates: the claim that a cell obeys. Null sorts first, so any correction beats a feed."""
+    fields = ["issued_at", "correction_id", "deleted", "measure_value"]
+    return {name: F.max(F.struct(*fields))[name] for name in fields}
 
 
 def _largest_per_cell(feed: DataFrame) -> DataFrame:
-    return feed.groupBy(*CELL_KEY).agg(F.max("measure_value").alias("measure_value"))
+    largest = F.max("measure_value").cast(VALUE_TYPE)
+    return feed.groupBy(*CELL_KEY).agg(largest.alias("measure_value"))
 
 
 def _fault() -> Column:

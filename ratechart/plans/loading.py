@@ -11,19 +11,15 @@ from pyspark.sql.types import StructType
 from ratechart.columns import CELL_KEY, FEED_COLUMNS
 from ratechart.functions.dates import wall_time
 from ratechart.functions.loads import latest_value
-from ratechart.operators.corrections import (
-    accepted_corrections,
-    cell_values,
-    merge_corrections,
-    rejected_corrections,
-)
+from ratechart.operators.corrections import cell_values, merge_corrections, rejected_corrections
 from ratechart.operators.feed_checks import row_status, status_counts
 from ratechart.operators.returns import parse_returns
 from ratechart.operators.value_history import timed_loads, value_history
 from ratechart.sources import schemas
 from ratechart.sources.folders import matching_paths, output_folder
 from ratechart.sources.inputs import Inputs
-from ratechart.sources.quarterly import Ledger, QuarterlyTable, batch_label, quarter_of
+from ratechart.sources.ledger import Ledger
+from ratechart.sources.partitioned import PartitionedTable, quarter_slice, slice_count
 from ratechart.sources.tables import cached, empty_table, replace_table
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
@@ -101,48 +97,53 @@ def validate_feeds(
 class FeedValues:
     """A stored table of one value per cell, into which batches of corrections are merged.
 
-    The starting values and all corrections are kept unchanged beside it. A merge rewrites only the
-    quarters that it touches, from those two, so a stop part-way cannot lose a value.
+    The starting values and all corrections so far are kept beside it. A merge rewrites only the
+    parts that it touches, from those two, so a stop part-way cannot lose a value.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self._path = f"{output_dir}/feed_values"
+        path = f"{output_dir}/feed_values"
+        part = quarter_slice(slice_count(spark, path), "org_code")
         values = cell_values(empty_table(spark, schemas.FEED))
-        merged = merge_corrections(values, empty_table(spark, schemas.CORRECTIONS))
-        self._starting = QuarterlyTable(spark, f"{self._path}_start", values.schema, quarter_of())
-        self._ledger = Ledger(spark, f"{self._path}_corrections", schemas.CORRECTIONS, quarter_of())
-        self._merged = QuarterlyTable(spark, self._path, merged.schema, quarter_of())
+        corrections = empty_table(spark, schemas.CORRECTIONS)
+        merged, rejected = merge_corrections(values, corrections), rejected_corrections(corrections)
+        self._ledger = Ledger(f"{path}_corrections", corrections, part)
+        self._starting = PartitionedTable(spark, f"{path}_start", values.schema, part)
+        self._quarantine = PartitionedTable(spark, f"{path}_quarantine", rejected.schema, part)
+        self._merged = PartitionedTable(spark, path, merged.schema, part)
 
     def start(self, feed: DataFrame) -> None:
         """Store the largest value of each cell. Corrections merged before still apply to them."""
-        self._starting.replace_all(cell_values(feed))
-        if self._merged.quarters():
-            self._merged.replace_all(self._corrected())
+        self._starting.replace(cell_values(feed))
+        if self._merged.parts():
+            self._merged.replace(merge_corrections(self._starting.read(), self._ledger.entries()))
 
-    def merge(self, corrections: DataFrame, batch: int | str) -> DataFrame:
-        """Merge a batch and return the stored rows. Merging it again changes nothing."""
+    def merge(self, corrections: DataFrame) -> DataFrame:
+        """Add a batch to those before it, and return the stored rows. Repeats change nothing."""
         if not self._starting.is_complete():
-            raise RuntimeError(f"{self._path} has to be started before anything is merged into it")
-        quarantine = f"{self._path}_quarantine/batch={batch_label(batch)}"
-        replace_table(rejected_corrections(corrections), quarantine)
-        touched = self._ledger.post(accepted_corrections(corrections), batch)
-        quarters = touched | (self._starting.quarters() - self._merged.quarters())
-        self._merged.replace(self._corrected(quarters), quarters)
+            raise RuntimeError(f"{self._merged.path} has to be started before anything is merged")
+        self._ledger.post(corrections.to(schemas.CORRECTIONS))
+        is_whole = self._merged.is_complete() and self._merged.parts()
+        parts = self._ledger.unsettled_parts() if is_whole else None
+        known = self._ledger.entries(parts)
+        self._quarantine.replace(rejected_corrections(known), parts)
+        self._merged.replace(merge_corrections(self._starting.read(parts), known), parts)
+        self._ledger.settle()
         return self._merged.read()
 
-    def _corrected(self, quarters: set[int] | None = None) -> DataFrame:
-        return merge_corrections(self._starting.read(quarters), self._ledger.read(quarters))
-
 
 def merge_feed_corrections(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Store one value per reporter, measure and date, and merge all upserts and deletes into it."""
+    """Store one value per reporter, measure and date, and merge all upserts and deletes into it.
+
+    Corrections that earlier runs merged into the same `output_dir` still count.
+    """
     inputs = Inputs(spark, data_dir)
     feed, corrections = inputs.feeds(), inputs.corrections()
     values = FeedValues(spark, output_folder(spark, output_dir))
     values.start(feed)
-    return values.merge(corrections, batch=1)
+    return values.merge(corrections)
 
 
 def feed_value_history(

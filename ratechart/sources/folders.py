@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import atexit
 import logging
 import posixpath
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -20,7 +22,8 @@ logger = logging.getLogger(__name__)
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, and that outlives any of them.
 
-    Only a session on a single machine may leave it unset, and then gets a temporary folder.
+    Only a session on a single machine may leave it unset. It then gets a temporary folder, which
+    goes when Python exits, so tables that are to last need an output folder of their own.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -28,6 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="ratechart-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -66,6 +70,12 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def leave_mark(spark: SparkSession, location: str) -> None:
+    """Make an empty file, whose name records that something has happened."""
+    file_system, path = _resolve(spark, location)
+    file_system.createNewFile(path)
+
+
 def _new_folder(spark: SparkSession, purpose: str) -> str:
     return posixpath.join(shared_folder(spark), f"ratechart-{purpose}-{uuid.uuid4().hex}")
 

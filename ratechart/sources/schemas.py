@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
     DoubleType,
+    FloatType,
     IntegerType,
     IntegralType,
     LongType,
@@ -22,6 +27,7 @@ from pyspark.sql.types import (
 from ratechart.columns import FIGURES, SERIES_KEY, VALUE_TYPE
 
 _TEXT, _DATE, _MOMENT = StringType(), DateType(), TimestampNTZType()
+_VALUE = "measure_value"
 
 
 def _schema(**types: DataType) -> StructType:
@@ -67,12 +73,15 @@ FILE_LINES = _schema(**_LINE_TYPES, file_name=_TEXT, line_text=_TEXT)
 ACCEPTED_LINES = _schema(**_FEED_TYPES, **_LINE_TYPES)
 REJECTED_LINES = _schema(**_LINE_TYPES, file_name=_TEXT, line_text=_TEXT, status=_TEXT)
 
-# The points of the dashboard's series as they are stored between updates, with exact sums.
-POINTS = _schema(
-    **dict.fromkeys(SERIES_KEY, _TEXT),
+# What a dashboard keeps between updates: its cells, where their reports count, and the sums.
+_SERIES_TYPES = dict.fromkeys(SERIES_KEY, _TEXT)
+CELLS = _schema(**_FEED_TYPES, issued_at=_MOMENT, correction_id=LongType(), deleted=BooleanType())
+SERIES_LINKS = _schema(source_key=_TEXT, **_SERIES_TYPES, copies=LongType())
+RUNNING_SUMS = _schema(
+    **_SERIES_TYPES,
     snapshot_date=_DATE,
     **dict.fromkeys(FIGURES, DecimalType(38, VALUE_TYPE.scale)),
-    rate=DoubleType(),
+    **dict.fromkeys(("denominators", "numerators", "reports"), LongType()),
 )
 
 ORDERS = _schema(o_custkey=LongType(), o_orderstatus=_TEXT, o_orderdate=_DATE)
@@ -89,8 +98,18 @@ def conform(rows: DataFrame, declared: StructType, table: str) -> DataFrame:
     """The declared columns in their declared types, or a SchemaError that names every fault.
 
     Handing a schema to Spark's reader is no check: it fills a missing column with nulls.
+
+    A measure_value may also be floating-point, where NaN and infinity count as null. In a FEED it
+    keeps its exact value, as a double. Where loads are ordered in time it is rounded to the
+    declared decimal, on which that ordering relies.
     """
     stored = {field.name.lower(): field.dataType for field in rows.schema}
+    if _VALUE in declared.names and isinstance(stored.get(_VALUE), FloatType | DoubleType):
+        if declared == FEED:
+            declared = _schema(**_FEED_TYPES | {_VALUE: DoubleType()})
+        stored[_VALUE] = declared[_VALUE].dataType
+        finite = F.when(F.abs(_VALUE) < math.inf, F.col(_VALUE).cast("double"))
+        rows = rows.withColumn(_VALUE, finite.cast(stored[_VALUE]))
     faults = []
     for field in declared:
         if field.name not in stored:

@@ -4,5 +4,6 @@ Each call takes in whatever has arrived since the last one, in micro-batches, an
 stored rows. Call it again with the same `output_dir` to resume, also after a failure.
 
 Rows can be over a year late and must still count, so no watermark could ever release state. State
-is therefore kept in Parquet tables, not in executors' memory; see `sources.quarterly`.
+is therefore kept in a compacted Parquet `Ledger`, not in executors' memory, and a batch derives
+afresh only the keys that it changes.
 """

@@ -5,20 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratechart.columns import FIGURES, REPORT_KEY, UNIT_KEY
+from ratechart.columns import FIGURES, UNIT_KEY
 from ratechart.functions.dates import is_after
 from ratechart.functions.proportions import is_proper, limit_direction
 from ratechart.operators import rates
-from ratechart.operators.dashboard import PHASE_LINES, chart_rates
-from ratechart.operators.feeds import charted_reports, stack, unit_reports
+from ratechart.operators.dashboard import PHASE_LINES
+from ratechart.operators.feeds import all_present, stack, unit_reports
+from ratechart.operators.incremental import IncrementalTable
+from ratechart.operators.live_dashboard import LiveDashboard
 from ratechart.operators.p_charts import centre_lines, with_limits
-from ratechart.operators.restatement import unit_lookup
+from ratechart.operators.restatement import count_copies, crosswalk_links, restate, unit_lookup
 from ratechart.sources import schemas
 from ratechart.sources.folders import output_folder
 from ratechart.sources.inputs import FEED_TABLES, Inputs
-from ratechart.sources.tables import frozen_table, replace_table
+from ratechart.sources.ledger import Ledger
+from ratechart.sources.partitioned import quarter_slice, slice_count
+from ratechart.sources.tables import frozen_table
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
-from ratechart.streaming.incremental import IncrementalTable, catch_up
+from ratechart.streaming.batches import catch_up
+
+_UNIT_POINT = (*UNIT_KEY, "snapshot_date")
 
 
 def stream_dashboard(
@@ -30,33 +36,25 @@ def stream_dashboard(
 ) -> DataFrame:
     """Keep the published chart table current while rows of both feeds arrive.
 
-    A batch re-sums only the quarters that it touches. The chart is then redrawn from the stored
-    sums, because a new point moves the limits of all older points of its series.
-
-    The lookups are frozen by the first run, so that all quarters are restated alike. After a
-    reorganisation, start again in a new `output_dir`.
+    The first batch publishes the table, with the lookups as they are then. Each later one adds its
+    differences to the stored sums. `LiveDashboard.reorganise` moves the table to other lookups.
     """
     inputs = Inputs(spark, data_dir)
     path = f"{output_folder(spark, output_dir)}/live_dashboard"
     lookup = unit_lookup(inputs.crosswalk(), inputs.hierarchy(), spec)
-    lookup = frozen_table(lookup, f"{path}_lookup")
     feed = stack(
         *(inputs.stream(name, schemas.FEED, files_per_batch) for name in FEED_TABLES.values())
     )
-    points = IncrementalTable(
-        feed,
-        f"{path}_rates",
-        summarise=lambda batch: charted_reports(batch, spec),
-        derive=lambda reports: rates.multilevel_rates(_largest(reports), lookup, spec),
-    )
+    dashboard = LiveDashboard(spark, path, spec)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if points.apply(batch, batch_id):
-            replace_table(chart_rates(points.read(), spec), path)
+        if batch_id:
+            dashboard.add_rows(batch)
+        else:
+            dashboard.publish(batch, lookup)
 
     catch_up(feed, path, apply)
-    # The batches have published the table, unless no report has arrived yet.
-    return frozen_table(chart_rates(points.read(), spec), path)
+    return dashboard.read()
 
 
 def stream_limit_alerts(
@@ -78,19 +76,22 @@ def stream_limit_alerts(
     lines = centre_lines(baseline.where(is_after("snapshot_date", spec.cutover)), UNIT_KEY)
     lines = frozen_table(lines.where(is_proper("pbar")).select(*UNIT_KEY, "pbar"), f"{path}_lines")
 
+    def linked_reports(rows: DataFrame) -> DataFrame:
+        links = crosswalk_links(crosswalk, spec.match)
+        linked = restate(unit_reports(rows, spec), links, spec, how="inner")
+        return linked.where(all_present(*_UNIT_POINT))
+
     def alerts_from(reports: DataFrame) -> DataFrame:
-        sums = rates.unit_sums(_largest(reports), crosswalk, spec)
+        sums = rates.sum_figures(count_copies(reports), _UNIT_POINT)
         chart = with_limits(rates.with_rate(rates.usable(sums)).join(lines, list(UNIT_KEY)), spec)
         return chart.select(
-            *UNIT_KEY, "snapshot_date", "rate", *PHASE_LINES, limit_direction().alias("direction")
+            *_UNIT_POINT, "rate", *PHASE_LINES, limit_direction().alias("direction")
         ).where(F.col("direction").isNotNull())
 
     feed = inputs.stream(FEED_TABLES["current"], schemas.FEED, files_per_batch)
-    alerts = IncrementalTable(feed, path, lambda batch: unit_reports(batch, spec), alerts_from)
-    catch_up(feed, path, alerts.apply)
+    part = quarter_slice(slice_count(spark, path), *UNIT_KEY)
+    largest = {name: F.max(name) for name in FIGURES}
+    ledger = Ledger(f"{path}_ledger", linked_reports(feed), part, largest)
+    alerts = IncrementalTable(path, ledger, _UNIT_POINT, alerts_from, spec.on_invalid)
+    catch_up(feed, path, lambda batch, batch_id: alerts.apply(linked_reports(batch), batch_id))
     return alerts.read()
-
-
-def _largest(reports: DataFrame) -> DataFrame:
-    """Combine the reports pivoted from separate batches into those of all their rows."""
-    return reports.groupBy(*REPORT_KEY).agg(*(F.max(name).alias(name) for name in FIGURES))

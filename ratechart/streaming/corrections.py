@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import dataclasses
+from collections.abc import Collection, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ratechart.columns import CELL_SORT_KEY
 from ratechart.functions import ColumnOrName
-from ratechart.functions.dates import time_slot
+from ratechart.functions.dates import quarter_of, time_slot
 from ratechart.operators.corrections import (
     DELETE,
     accepted_corrections,
@@ -17,18 +19,17 @@ from ratechart.operators.corrections import (
     rejected_corrections,
 )
 from ratechart.operators.feeds import all_present
+from ratechart.operators.incremental import IncrementalTable
 from ratechart.sources import schemas
 from ratechart.sources.folders import output_folder
 from ratechart.sources.inputs import Inputs
-from ratechart.sources.quarterly import Ledger, QuarterlyTable, quarter_of
-from ratechart.sources.tables import cached, replace_table
-from ratechart.streaming.incremental import IncrementalTable, catch_up
+from ratechart.sources.ledger import Ledger
+from ratechart.sources.partitioned import quarter_slice, slice_count
+from ratechart.sources.tables import materialize, replace_table
+from ratechart.streaming.batches import catch_up
 
 SESSION_GAP = timedelta(minutes=30)
 
-# Where sessions are filed that reach, or could come to reach, from one quarter into another.
-_BETWEEN_QUARTERS = -1
-
 
 def stream_correction_state(
     spark: SparkSession,
@@ -42,11 +43,13 @@ def stream_correction_state(
     """
     path = f"{output_folder(spark, output_dir)}/correction_state"
     messages = _corrections(spark, data_dir, files_per_batch)
-    state = IncrementalTable(messages, path, accepted_corrections, deciding_corrections)
+    part = quarter_slice(slice_count(spark, path), "org_code")
+    ledger = Ledger(f"{path}_ledger", messages, part)
+    state = IncrementalTable(path, ledger, CELL_SORT_KEY, deciding_corrections)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         replace_table(rejected_corrections(batch), f"{path}_quarantine/batch={batch_id}")
-        state.apply(batch, batch_id)
+        state.apply(accepted_corrections(batch), batch_id)
 
     catch_up(messages, path, apply)
     return state.read()
@@ -62,34 +65,48 @@ def stream_correction_sessions(
     """Group each reporter's corrections into bursts, so that one refresh can follow each.
 
     A pause longer than `gap` ends a session, and a late message can join two sessions into one.
-    Only the quarters that a batch touches are grouped afresh. The few pieces that lie within `gap`
-    of a quarter's edge are kept aside, and are joined up across the edges after every batch.
     """
     path = f"{output_folder(spark, output_dir)}/correction_sessions"
     messages = (
         _corrections(spark, data_dir, files_per_batch)
         .where(all_present("org_code"))
         .select("correction_id", "org_code", "issued_at", "change_type", "snapshot_date")
+        .withColumnRenamed("issued_at", "started_at")
     )
-    ledger = Ledger(spark, f"{path}_ledger", messages.schema, quarter_of("issued_at"))
-
-    schema = _sessions_within_quarters(ledger.read(()), gap).schema
-    own_quarter, pause = quarter_of("started_at"), F.lit(gap)
-    at_edge = quarter_of(F.col("started_at") - pause) != quarter_of(F.col("ended_at") + pause)
-    edges = QuarterlyTable(spark, f"{path}_edges", schema, own_quarter)
-    sessions = QuarterlyTable(
-        spark, path, schema, F.when(at_edge, _BETWEEN_QUARTERS).otherwise(own_quarter)
-    )
+    sessions = _Sessions(path, messages, gap)
+    catch_up(messages, path, sessions.apply)
+    return sessions.read()
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        quarters = ledger.post(batch.distinct(), batch_id)
-        with cached(_sessions_within_quarters(ledger.read(quarters), gap)) as pieces:
-            edges.replace(pieces.where(at_edge), quarters)
-            joined_up = _join_spans(edges.read(), ["org_code"], gap)
-            sessions.replace(pieces.where(~at_edge).unionByName(joined_up), quarters)
 
-    catch_up(messages, path, apply)
-    return sessions.read()
+class _Sessions(IncrementalTable):
+    """Sessions, grouped afresh only for the reporters and quarters of a batch.
+
+    The few pieces that lie within `gap` of a quarter's edge are kept aside, and are joined up
+    across the edges after every batch.
+    """
+
+    def __init__(self, path: str, messages: DataFrame, gap: timedelta) -> None:
+        part = quarter_slice(slice_count(messages.sparkSession, path), "org_code", "started_at")
+        super().__init__(
+            path,
+            Ledger(f"{path}_ledger", messages, part),
+            ["org_code", quarter_of("started_at")],
+            lambda distinct: _sessions_within_quarters(distinct, gap),
+        )
+        reach = F.col("started_at") - F.lit(gap), F.col("ended_at") + F.lit(gap)
+        self._gap, self._at_edge = gap, quarter_of(reach[0]) != quarter_of(reach[1])
+        self._edges = dataclasses.replace(self._table, path=f"{path}_edges")
+        filing = F.when(self._at_edge, "between-quarters").otherwise(part)
+        self._table = dataclasses.replace(self._table, part=filing)
+
+    def _stored(self, parts: Collection[str]) -> DataFrame:
+        return self._table.read(parts).unionByName(self._edges.read(parts))
+
+    def _store(self, rows: DataFrame, parts: Collection[str] | None) -> None:
+        pieces = materialize(rows)
+        self._edges.replace(pieces.where(self._at_edge), parts)
+        joined_up = _join_spans(self._edges.read(), ["org_code"], self._gap)
+        self._table.replace(pieces.where(~self._at_edge).unionByName(joined_up), parts)
 
 
 def _corrections(spark: SparkSession, data_dir: str, files_per_batch: int | None) -> DataFrame:
@@ -102,11 +119,11 @@ def _sessions_within_quarters(messages: DataFrame, gap: timedelta) -> DataFrame:
     Messages in one slot of the gap's length are always in one session. They are merged first, so
     the window that follows is bounded by the clock, however many messages a reporter sends.
     """
-    spans = messages.distinct().select(
+    spans = messages.select(
         "org_code",
-        quarter_of("issued_at").alias("quarter"),
-        F.col("issued_at").alias("started_at"),
-        F.col("issued_at").alias("ended_at"),
+        quarter_of("started_at").alias("quarter"),
+        "started_at",
+        F.col("started_at").alias("ended_at"),
         F.lit(1).alias("message_count"),
         F.col("change_type").eqNullSafe(DELETE).cast("int").alias("delete_count"),
         F.col("snapshot_date").alias("first_snapshot"),

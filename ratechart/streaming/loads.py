@@ -4,26 +4,31 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratechart.columns import CELL_KEY, REPORT_KEY
+from ratechart.columns import REPORT_KEY
+from ratechart.functions import ColumnOrName
 from ratechart.functions.dates import lag_days
 from ratechart.functions.loads import first_value
 from ratechart.functions.proportions import ratio
 from ratechart.operators.feeds import all_present
+from ratechart.operators.incremental import IncrementalTable
 from ratechart.operators.value_history import timed_loads
 from ratechart.sources import schemas
 from ratechart.sources.folders import output_folder
 from ratechart.sources.inputs import FEED_TABLES, Inputs
-from ratechart.sources.quarterly import quarter_of
+from ratechart.sources.ledger import Ledger
+from ratechart.sources.partitioned import quarter_slice, slice_count
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
-from ratechart.streaming.incremental import IncrementalTable, catch_up
+from ratechart.streaming.batches import catch_up
 
 WINDOW_DAYS = 7
 LATE_AFTER_DAYS = 30
 PAIRED_WITHIN = timedelta(hours=24)
 
+_COUNTS = ("row_count", "late_rows", "null_values")
+
 
 def stream_load_monitor(
     spark: SparkSession,
@@ -36,16 +41,12 @@ def stream_load_monitor(
     Batches are reduced to one entry per reporter and day, from which reporters are counted exactly.
     """
     path = f"{output_folder(spark, output_dir)}/load_windows"
-    feed = _timed_feed(spark, data_dir, files_per_batch)
-    windows = IncrementalTable(
-        feed,
-        path,
-        summarise=_daily_loads,
-        derive=_sliding_windows,
-        entry_quarter=F.col("window_quarter"),
-        row_quarter=quarter_of("window_start"),
-    )
-    catch_up(feed, path, windows.apply)
+    loads = _daily_loads(_timed_feed(spark, data_dir, files_per_batch))
+    week = _week_of("window_start")
+    totals = {name: F.sum(name) for name in _COUNTS}
+    ledger = Ledger(f"{path}_ledger", loads, F.date_format(week, "yyyyMM"), totals)
+    windows = IncrementalTable(path, ledger, [week, "org_type"], _sliding_windows)
+    catch_up(loads, path, windows.apply)
     return windows.read()
 
 
@@ -62,13 +63,12 @@ def stream_measure_pairing(
     """
     path = f"{output_folder(spark, output_dir)}/measure_pairs"
     feed = _timed_feed(spark, data_dir, files_per_batch)
-    pairs = IncrementalTable(
-        feed,
-        path,
-        summarise=lambda batch: _first_loads(batch, spec),
-        derive=lambda loads: _pair_up(loads, spec),
-    )
-    catch_up(feed, path, pairs.apply)
+    loads = timed_loads(feed).where(F.col("measure").isin(*spec.measures.values()))
+    part = quarter_slice(slice_count(spark, path), "org_code")
+    first = {"loaded_at": F.min("loaded_at"), "measure_value": first_value()}
+    ledger = Ledger(f"{path}_ledger", loads, part, first)
+    pairs = IncrementalTable(path, ledger, REPORT_KEY, lambda firsts: _pair_up(firsts, spec))
+    catch_up(loads, path, pairs.apply)
     return pairs.read()
 
 
@@ -77,26 +77,30 @@ def _timed_feed(spark: SparkSession, data_dir: str, files_per_batch: int | None)
     return inputs.stream(FEED_TABLES["current"], schemas.TIMED_FEED, files_per_batch)
 
 
+def _week_of(day: ColumnOrName) -> Column:
+    return F.trunc(day, "week")
+
+
 def _daily_loads(feed: DataFrame) -> DataFrame:
-    """Counts per reporter and day, once for each quarter in which a window of that day starts."""
-    quarters = F.array(quarter_of("day"), quarter_of(F.date_sub("day", WINDOW_DAYS - 1)))
-    return (
-        feed.where(all_present("loaded_at"))
-        .groupBy(F.col("loaded_at").cast("date").alias("day"), "org_type", "org_code")
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(lag_days() > LATE_AFTER_DAYS).alias("late_rows"),
-            F.count_if(F.col("measure_value").isNull()).alias("null_values"),
-        )
-        .withColumn("window_quarter", F.explode(F.array_distinct(quarters)))
+    """Each row's counts, once for each week in which a window that holds its day starts."""
+    day = F.col("loaded_at").cast("date")
+    weeks = F.array(_week_of(day), _week_of(F.date_sub(day, WINDOW_DAYS - 1)))
+    counted = (F.lit(True), lag_days() > LATE_AFTER_DAYS, F.col("measure_value").isNull())
+    return feed.where(all_present("loaded_at")).select(
+        day.alias("day"),
+        "org_type",
+        "org_code",
+        F.explode(F.array_distinct(weeks)).alias("window_start"),
+        *(F.zeroifnull(flag.cast("long")).alias(name) for name, flag in zip(_COUNTS, counted)),
     )
 
 
 def _sliding_windows(daily_loads: DataFrame) -> DataFrame:
     starts = F.array(*(F.date_sub("day", days) for days in range(WINDOW_DAYS)))
     return (
-        daily_loads.withColumn("window_start", F.explode(starts))
-        .where(quarter_of("window_start") == F.col("window_quarter"))
+        daily_loads.withColumnRenamed("window_start", "week")
+        .withColumn("window_start", F.explode(starts))
+        .where(_week_of("window_start") == F.col("week"))
         .groupBy("window_start", "org_type")
         .agg(
             F.sum("row_count").alias("row_count"),
@@ -107,13 +111,6 @@ def _sliding_windows(daily_loads: DataFrame) -> DataFrame:
     )
 
 
-def _first_loads(feed: DataFrame, spec: ChartSpec) -> DataFrame:
-    figures = timed_loads(feed).where(F.col("measure").isin(*spec.measures.values()))
-    return figures.groupBy(*CELL_KEY).agg(
-        F.min("loaded_at").alias("loaded_at"), first_value().alias("measure_value")
-    )
-
-
 def _pair_up(loads: DataFrame, spec: ChartSpec) -> DataFrame:
     halves = {name: F.col("measure") == measure for name, measure in spec.measures.items()}
     estimate_at, register_at = (F.min(F.when(half, F.col("loaded_at"))) for half in halves.values())

@@ -44,7 +44,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
     for rows in tables.values():
         rows += random.choices(rows, k=len(rows) // 8)
         random.shuffle(rows)
-    return tables | {"feed_file_lines": _file_lines(random)} | _orders(random)
+    tables |= {"feed_file_lines": _file_lines(random)} | _orders(random)
+    relinked = [(_code(random), _code(random)) for _ in range(4)]
+    return tables | {
+        "code_crosswalk_next": tables["code_crosswalk"][2:] + relinked,
+        "org_hierarchy_next": tables["org_hierarchy"][4:] + _hierarchy(random)[:6],
+    }
 
 
 def _code(random: Random) -> str | None:

@@ -23,6 +23,8 @@ TABLES = {
     "feed_current": schemas.TIMED_FEED,
     "org_hierarchy": schemas.HIERARCHY_VERSIONS,
     "code_crosswalk": schemas.CROSSWALK,
+    "org_hierarchy_next": schemas.HIERARCHY_VERSIONS,
+    "code_crosswalk_next": schemas.CROSSWALK,
     "org_successions": schemas.SUCCESSIONS,
     "feed_corrections": schemas.CORRECTIONS,
     "feed_file_lines": schemas.FILE_LINES,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pathlib import Path
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import SparkRuntimeException, StreamingQueryException
 from pyspark.sql import functions as F
 
 from ratechart.plans import dashboard, loading, organisations, publishing, staging
@@ -13,9 +13,10 @@ from ratechart.sources.extracts import read_extracts
 from ratechart.sources.folders import matching_paths, shared_folder
 from ratechart.sources.inputs import Inputs
 from ratechart.sources.schemas import SchemaError
-from ratechart.spec import ChartSpec
+from ratechart.spec import REGISTER, ChartSpec
+from ratechart.streaming.charts import stream_dashboard
 from tests.awkward import awkward_tables
-from tests.building import add_file, report, version, write_tables
+from tests.building import add_file, column, report, version, write_tables
 from tests.comparing import assert_matches_definition, assert_same_rows, run_sql
 from tests.stopping import Stopped, stop_at_write
 
@@ -50,12 +51,33 @@ def test_a_missing_column_fails_before_the_published_table_is_touched(spark, tmp
     assert published.count() == 3
 
 
-def test_undefined_arithmetic_fails_before_the_published_table_is_touched(spark, tmp_path):
-    sound, unsound = one_unit(tmp_path / "sound", 10, 5), one_unit(tmp_path / "unsound", 10, 12)
-    published = dashboard.rate_dashboard(spark, sound, str(tmp_path))
-    with pytest.raises(SparkRuntimeException, match="variance is negative"):
-        dashboard.rate_dashboard(spark, unsound, str(tmp_path), ChartSpec(on_invalid="error"))
-    assert published.count() == 3
+@pytest.mark.parametrize(
+    "job",
+    [
+        dashboard.rate_dashboard,
+        dashboard.multilevel_rates,
+        dashboard.p_chart,
+        staging.staged_dashboard,
+        publishing.refresh_dashboard,
+        publishing.export_dashboard_extracts,
+        stream_dashboard,
+    ],
+)
+def test_undefined_arithmetic_fails_before_the_published_table_is_touched(spark, tmp_path, job):
+    data_dir, output = one_unit(tmp_path / "data", 10, 5), tmp_path / "output"
+    published = job(spark, data_dir, str(output))
+    before, extracts = published.toArrow(), set(output.rglob("*.csv"))
+    add_file(data_dir, "feed_current", report("A", "2020-02-29", 0, 1))
+    with pytest.raises((SparkRuntimeException, StreamingQueryException), match="is zero"):
+        job(spark, data_dir, str(output), ChartSpec(on_invalid="error"))
+    assert_same_rows(published.select("*"), before)
+    assert before.num_rows and set(output.rglob("*.csv")) == extracts
+
+
+def test_jobs_work_where_the_cluster_writes_no_success_markers(spark, configure, awkward_dir):
+    configure({"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"})
+    for job in (loading.ingest_feed_files, loading.merge_feed_corrections):
+        assert_matches_definition(job(spark, awkward_dir), job.__name__, awkward_dir)
 
 
 def test_a_stop_before_the_append_doubles_nothing(spark, tiny_dir, tmp_path):
@@ -127,38 +149,46 @@ def test_corrections_merge_in_any_order_again_and_after_a_stop(spark, awkward_di
     loading.FeedValues(spark, str(tmp_path)).start(inputs.feeds())
 
     values = loading.FeedValues(spark, str(tmp_path))
-    values.merge(batches[1], "odd")
+    values.merge(batches[1])
     with pytest.raises(Stopped), stop_at_write(3):
-        values.merge(batches[0], "even")
-    for batch, name in zip(batches, ("even", "anew")):
-        assert_matches_definition(values.merge(batch, name), "merge_feed_corrections", awkward_dir)
+        values.merge(batches[0])
+    for batch in (batches[0].limit(1), batches[1]):
+        assert_matches_definition(values.merge(batch), "merge_feed_corrections", awkward_dir)
 
     values.start(inputs.feeds())
-    restarted = values.merge(batches[0].limit(0), "none")
+    restarted = values.merge(batches[0].limit(0))
     assert_matches_definition(restarted, "merge_feed_corrections", awkward_dir)
 
 
-def test_a_refresh_takes_batches_in_any_order_again_and_after_a_stop(spark, awkward_dir, tmp_path):
-    corrections = Inputs(spark, awkward_dir).corrections()
-    batches = [corrections.where(f"correction_id % 2 = {part}") for part in (0, 1)]
-    chart = publishing.CorrectedDashboard(spark, awkward_dir, str(tmp_path))
-    assert_matches_definition(chart.publish(), "rate_dashboard", awkward_dir)
-
-    chart.refresh(batches[1], "odd")
-    for write in (2, 3):
-        with pytest.raises(Stopped), stop_at_write(write):
-            chart.refresh(batches[0], "even")
-    assert_matches_definition(chart.refresh(batches[0], "even"), "refresh_dashboard", awkward_dir)
-    assert_matches_definition(chart.refresh(batches[1], "anew"), "refresh_dashboard", awkward_dir)
-    assert_matches_definition(chart.publish(), "refresh_dashboard", awkward_dir)
+@pytest.mark.parametrize(
+    ("job", "figure", "expected"),
+    [
+        (loading.merge_feed_corrections, "measure_value", [1, 3, 2]),
+        (publishing.refresh_dashboard, "numerator", [5, 3, 5]),
+    ],
+)
+def test_on_a_rerun_a_merge_accumulates_and_a_refresh_starts_afresh(
+    spark, tmp_path, job, figure, expected
+):
+    days = {1: "2020-01-31", 2: "2021-01-31", 3: "2020-02-29"}
+    for delivery in ([1, 2], [3]):
+        data_dir = write_tables(
+            tmp_path / f"from_{delivery[0]}",
+            feed_legacy=[("CCG", "A", REGISTER, 5, day, None) for day in days.values()],
+            feed_corrections=[
+                (each, "2022-01-01", "UPSERT", "CCG", "A", REGISTER, each, days[each])
+                for each in delivery
+            ],
+            code_crosswalk=[("A", "A")],
+            org_hierarchy=[version("A")],
+        )
+        stored = job(spark, data_dir, str(tmp_path / "output"))
+    assert column(stored.where("org_code = 'A'"), figure) == expected
 
 
 def test_corrections_never_go_into_a_table_that_is_not_whole(spark, tiny_dir, tmp_path):
-    corrections = Inputs(spark, tiny_dir).corrections()
-    unpublished = publishing.CorrectedDashboard(spark, tiny_dir, str(tmp_path))
-    assert_matches_definition(unpublished.refresh(corrections, 1), "refresh_dashboard", tiny_dir)
     with pytest.raises(RuntimeError, match="has to be started"):
-        loading.FeedValues(spark, str(tmp_path)).merge(corrections, 1)
+        loading.FeedValues(spark, str(tmp_path)).merge(Inputs(spark, tiny_dir).corrections())
 
 
 def test_a_point_disappears_with_its_last_feed_row(spark, tmp_path):

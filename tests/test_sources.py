@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from ratechart.sources import schemas, tables
 from ratechart.sources.extracts import read_extracts, write_extracts
 from ratechart.sources.folders import is_folder, output_folder, shared_folder, staging_folder
-from ratechart.sources.quarterly import Ledger, QuarterlyTable, quarter_of
+from ratechart.sources.ledger import Ledger
+from ratechart.sources.partitioned import PartitionedTable, quarter_slice, slice_count
 from tests.building import column, frame
 from tests.comparing import assert_same_rows
 
@@ -77,28 +78,41 @@ def test_a_single_machine_may_leave_the_shared_folder_unset():
     assert Path(folder).is_dir()
 
 
-def test_only_the_quarters_given_are_replaced_or_emptied(spark, tmp_path):
+def test_only_the_parts_given_are_replaced_or_emptied(spark, tmp_path):
     rows = frame(spark, [("2020-01-31", 1), ("2020-04-30", 2), ("2020-07-31", 3), (None, 4)], DATED)
-    table = QuarterlyTable(spark, str(tmp_path / "table"), rows.schema, quarter_of())
-    table.replace_all(rows)
-    untouched = set(tmp_path.glob("table/quarter=20203/*"))
+    table = PartitionedTable(spark, str(tmp_path / "table"), rows.schema, quarter_slice(1, "value"))
+    table.replace(rows)
+    untouched = set(tmp_path.glob("table/part=20203-0/*"))
 
-    table.replace(frame(spark, [("2020-02-29", 5)], DATED), {20201, 20202, 20214})
+    table.replace(frame(spark, [("2020-02-29", 5)], DATED), {"20201-0", "20202-0", "20214-0"})
     assert column(spark.read.parquet(table.path), "value", "value") == [3, 4, 5]
-    assert column(table.read({0, 20201}), "value", "value") == [4, 5]
-    assert set(tmp_path.glob("table/quarter=20203/*")) == untouched
-    table.replace_all(rows.where("value = 1"))
-    assert table.quarters() == {20201}
-
-
-def test_a_ledger_keeps_one_copy_of_each_batch(spark, tmp_path):
-    rows = frame(spark, [("2020-01-31", 1), ("2021-12-31", 2)], DATED)
-    ledger = Ledger(spark, str(tmp_path / "ledger"), rows.schema, quarter_of())
-    assert ledger.post(rows, 1) == ledger.post(rows, 1) == {20201, 20214}
-    assert ledger.post(rows.where("value = 2"), 11) == {20214}
-    assert column(ledger.read(), "value", "value") == [1, 2, 2]
-    with pytest.raises(ValueError, match="batch"):
-        ledger.post(rows, "../elsewhere")
+    assert column(table.read({"0-0", "20201-0"}), "value", "value") == [4, 5]
+    assert untouched and set(tmp_path.glob("table/part=20203-0/*")) == untouched
+    table.replace(rows.where("value = 1"))
+    assert table.parts() == {"20201-0"}
+
+
+def test_the_first_run_fixes_the_number_of_slices(spark, configure, tmp_path):
+    for partitions in ("3200", "8"):
+        configure({"spark.sql.shuffle.partitions": partitions})
+        assert slice_count(spark, str(tmp_path / "table")) == 100
+
+
+def test_a_ledger_counts_each_batch_once_and_stays_compact(spark, tmp_path):
+    rows = frame(spark, [("2020-01-31", 1), ("2021-12-31", 10)], DATED)
+    part, totals = F.year("snapshot_date").cast("string"), {"value": F.sum("value")}
+    ledger = Ledger(str(tmp_path), rows, part, totals)
+    for name in (0, 0, 1, 1, 2, 3):
+        ledger.post(rows, name)
+    assert ledger.unsettled_parts() is None
+    ledger.settle()
+    for name in (4, 5, 6):
+        ledger.post(rows.where("value = 1"), name)
+        assert ledger.latest()[1] == {"2020"}
+    assert column(ledger.read(), "value") == [7, 40]
+    assert ledger.entries().count() == 5 and ledger.unsettled_parts() == {"2020", "2021"}
+    ledger.restart(rows)
+    assert column(ledger.read(), "value") == [1, 10]
 
 
 def test_extracts_read_back_exactly_and_are_standard_csv(spark, tmp_path):
