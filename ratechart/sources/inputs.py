@@ -1,4 +1,4 @@
-"""The input tables of a data folder, each read against its declared schema."""
+"""The input tables of a job, each read against its declared schema."""
 
 from __future__ import annotations
 
@@ -10,37 +10,49 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratechart.sources import schemas
+from ratechart.sources.catalog import read_named_table
 from ratechart.sources.folders import is_folder, matching_paths
 
 # The old and the new data collection, by the label that reports give them.
 FEED_TABLES = {"legacy": "feed_legacy", "current": "feed_current"}
 
+CATALOG_PREFIX = "catalog:"
+
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder in which each table is <name>.parquet, either one file or a folder of files."""
+    """A folder in which each table is <name>.parquet, either one file or a folder of files.
+
+    In place of a folder, "catalog:returns" stands for the tables of the catalog's schema returns.
+    """
 
     spark: SparkSession
     data_dir: str
 
     def table(self, name: str, schema: StructType) -> DataFrame:
         """The declared columns of a table. A missing or mistyped one raises a SchemaError."""
+        if self._is_catalog():
+            return read_named_table(self.spark, self._qualified(name), schema)
         return schemas.conform(self.spark.read.parquet(self._path(name)), schema, name)
 
     def stream(
         self, name: str, schema: StructType, files_per_batch: int | None = None
     ) -> DataFrame:
         """A table as a stream of the files that arrive in it. Any already there are checked."""
-        path = self._path(name)
-        is_file = not is_folder(self.spark, path)
-        if is_file or matching_paths(self.spark, f"{path}/[^_.]*"):
-            self.table(name, schema)
         # By default Spark skips a file whose time stamp is a week older than the newest one seen.
-        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        reader = self.spark.readStream.option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if self._is_catalog():
+            return schemas.conform(reader.table(self._qualified(name)), schema, name)
+
+        path = self._path(name)
+        is_file = not is_folder(self.spark, path)
+        has_files = is_file or matching_paths(self.spark, f"{path}/[^_.]*")
+        reader = reader.schema(self.spark.read.parquet(path).schema if has_files else schema)
         # The file source takes a folder or a pattern, so a single file is named by a pattern.
-        return reader.parquet(self._path(f"{{{name}}}") if is_file else path)
+        arriving = reader.parquet(self._path(f"{{{name}}}") if is_file else path)
+        return schemas.conform(arriving, schema, name)
 
     def feed(self, label: str, schema: StructType = schemas.FEED) -> DataFrame:
         """The "legacy" or the "current" feed."""
@@ -77,5 +89,11 @@ class Inputs:
         """Messages that amend or withdraw single feed values."""
         return self.table("feed_corrections", schemas.CORRECTIONS)
 
+    def _is_catalog(self) -> bool:
+        return str(self.data_dir).startswith(CATALOG_PREFIX)
+
+    def _qualified(self, name: str) -> str:
+        return f"{self.data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
+
     def _path(self, name: str) -> str:
         return posixpath.join(self.data_dir, f"{name}.parquet")
