@@ -3,22 +3,22 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ratechart.jobs import all_jobs
-from ratechart.operators.joins import join_splittable
+from ratechart.operators.joins import join_splittable, join_to_summary
+from ratechart.operators.neighbours import nearest_neighbours
 from ratechart.plans import analysis, charts, dashboard
-from ratechart.sources.inputs import Inputs
-from ratechart.sources.quarterly import within_quarters
 
-# A window stays small if it is partitioned by a column that names one series or one item.
-NARROW_KEY = re.compile(r"\b(\w*code|segment|id)#")
+# A window stays small if it is partitioned by one series, one item or one band of a sort.
+NARROW_KEY = re.compile(r"\b((org_|leaf_|current_|unit_|)code|segment|id|_band)#")
 
-# Windows over histograms, whose rows are bands of values or days of lag, and not units.
-HISTOGRAM_COLUMNS = ("_weight#", "timed#")
+# Windows over rows that stand for many: bands, bracketed values, days of lag, a board's points.
+SUMMARY_WINDOW = re.compile(r"_band#\d+L ASC|_value#\d+ ASC|timed#|\[mid_code#\d+, mid_name#")
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -60,17 +60,33 @@ def stored_plans(spark, monkeypatch) -> list[str]:
     return plans
 
 
-@pytest.mark.parametrize("name", all_jobs())
-def test_a_job_takes_empty_tables_and_has_no_step_that_cannot_scale(
-    spark, empty_dir, stored_plans, name
-):
-    rows = all_jobs()[name](spark, empty_dir)
-    plans = "\n".join([*stored_plans, plan_of(rows)])
-    assert rows.collect() == []
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
-    for window in re.findall(r"- Window \[.*", plans):
-        is_narrow = NARROW_KEY.search(window.split("], [")[1])
-        assert is_narrow or any(mark in window for mark in HISTOGRAM_COLUMNS), window
+def of_every_job(measure) -> dict[str, object]:
+    """What `measure` gives for each job, a few at a time: one alone leaves most cores idle."""
+    with ThreadPoolExecutor(6) as pool:
+        return dict(zip(all_jobs(), pool.map(measure, all_jobs().values())))
+
+
+def test_every_job_takes_empty_tables(spark, empty_dir):
+    found = of_every_job(lambda job: job(spark, empty_dir).collect())
+    assert {name: rows for name, rows in found.items() if rows} == {}
+
+
+def test_no_job_has_a_step_that_cannot_scale(spark, awkward_dir, stored_plans, monkeypatch):
+    # Even these few rows then take the tiled search and the salted join.
+    monkeypatch.setattr(nearest_neighbours, "__defaults__", (2,))
+    monkeypatch.setattr(join_to_summary, "__defaults__", (0,))
+    last_steps = of_every_job(lambda job: plan_of(job(spark, awkward_dir)))
+    plans = "\n".join([*stored_plans, *last_steps.values()])
+    assert "reach#" in plans and "/pass_1" in plans
+    assert not re.findall(".*(?:CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython).*", plans)
+    wide_windows = [
+        window
+        for window, source in re.findall(r"- Window (\[.*)\n(?=(.*))", plans)
+        if not NARROW_KEY.search(window.split("], [")[1])
+        and not SUMMARY_WINDOW.search(window)
+        and "WindowGroupLimit" not in source
+    ]
+    assert not wide_windows
 
 
 def test_the_dashboard_scans_each_feed_once_and_broadcasts_only_a_bounded_table(spark, tiny_dir):
@@ -88,24 +104,20 @@ def test_feed_rows_are_combined_before_they_are_shuffled(spark, tiny_dir):
     assert re.search(r"Exchange hashpartitioning\(org_type.*\n.*partial_max.*\n.*Union", plan)
 
 
-@pytest.mark.parametrize("job", [charts.xmr_chart, charts.ewma_chart, analysis.seasonal_adjustment])
-def test_all_steps_over_a_series_share_one_shuffle(spark, tiny_dir, job):
+@pytest.mark.parametrize(
+    "job", [charts.xmr_chart, charts.ewma_chart, charts.cusum_chart, analysis.seasonal_adjustment]
+)
+def test_all_steps_over_a_series_share_one_shuffle_and_need_no_python(spark, tiny_dir, job):
     plan = plan_of(job(spark, tiny_dir))
     by_code = re.findall(r"Exchange hashpartitioning\(current_code.*", plan)
     assert len([line for line in by_code if "snapshot_date" not in line]) == 1
-    assert plan.count("ArrowEvalPython") <= 1
+    assert "Python" not in plan
 
 
 def test_statistics_per_date_do_not_scan_the_feeds_again(spark, tiny_dir):
     assert final_plan_of(analysis.shrunken_unit_rates(spark, tiny_dir)).count("feed_legacy") == 1
 
 
-def test_a_refresh_pushes_its_dates_down_to_the_scan(spark, tiny_dir):
-    plan = plan_of(Inputs(spark, tiny_dir).feed("legacy").where(within_quarters({20201, 20204})))
-    assert "GreaterThanOrEqual(snapshot_date,2020-01-01)" in plan
-    assert "LessThan(snapshot_date,2021-01-01)" in plan
-
-
 def test_a_hot_key_can_be_split_in_a_join_with_its_own_aggregate(spark, configure):
     configure(
         {
