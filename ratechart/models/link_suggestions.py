@@ -20,6 +20,7 @@ from ratechart.functions.dates import month_index
 from ratechart.functions.proportions import as_double
 from ratechart.models.logistic import (
     binomial_regression,
+    coefficients_of,
     fit_converged,
     logistic,
     with_neutral_example,
@@ -253,10 +254,10 @@ def _probability(examples: DataFrame) -> Column:
     alike = examples.groupBy(*EVIDENCE, "label").agg(as_double(F.count("*")).alias("weight"))
     examples = with_neutral_example(alike, EVIDENCE)
     learner = binomial_regression(EVIDENCE, "p", _RIDGE)
-    model = fit_converged(learner, materialize(examples)).stages[-1]
-    weights = dict(zip(EVIDENCE, map(float, model.coefficients)))
+    fitted = fit_converged(learner, materialize(examples))
+    weights = coefficients_of(fitted)
     weights |= {sign: max(weights[sign], 0.0) for sign in _SIGNS}
-    return logistic(model.intercept, weights)
+    return logistic(fitted.stages[-1].intercept, weights)
 
 
 def _weigh(pairs: DataFrame, reported: DataFrame, units: DataFrame, steps: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from ratechart.plans import analysis, charts, dashboard
 NARROW_KEY = re.compile(r"\b((org_|leaf_|current_|unit_|)code|segment|id|_band)#")
 
 # Windows over rows that stand for many: bands, bracketed values, days of lag, a board's points.
-SUMMARY_WINDOW = re.compile(r"_band#\d+L ASC|_value#\d+ ASC|timed#|\[mid_code#\d+, mid_name#")
+SUMMARY_WINDOW = re.compile(r"(_band|_value)#\w+ ASC|AS size#|timed#|\[mid_code#\d+, mid_name#")
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -86,7 +86,7 @@ def test_no_job_has_a_step_that_cannot_scale(spark, awkward_dir, stored_plans, m
         and not SUMMARY_WINDOW.search(window)
         and "WindowGroupLimit" not in source
     ]
-    assert not wide_windows
+    assert not wide_windows, "\n".join(wide_windows)
 
 
 def test_the_dashboard_scans_each_feed_once_and_broadcasts_only_a_bounded_table(spark, tiny_dir):

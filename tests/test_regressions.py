@@ -64,6 +64,7 @@ def test_expected_rates_equal_a_direct_fit(spark, data_dir, tmp_path):
 )
 def test_a_fit_that_has_not_converged_fails(spark, tiny_dir, monkeypatch, job, limit):
     monkeypatch.setattr(f"ratechart.models.{limit}", 1)
+    monkeypatch.setattr("ratechart.models.clustering._STEPS_PER_START", 0)
     with pytest.raises(NotConverged):
         job(spark, tiny_dir)
 
