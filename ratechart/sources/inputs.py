@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ratechart.sources import schemas
-from ratechart.sources.catalog import read_named_table
 from ratechart.sources.folders import is_folder, matching_paths
 
 # The old and the new data collection, by the label that reports give them.
@@ -31,9 +30,13 @@ class Inputs:
 
     def table(self, name: str, schema: StructType) -> DataFrame:
         """The declared columns of a table. A missing or mistyped one raises a SchemaError."""
+        return schemas.conform(self.whole_table(name), schema, name)
+
+    def whole_table(self, name: str) -> DataFrame:
+        """A table with all of its columns, as they are stored."""
         if self._is_catalog():
-            return read_named_table(self.spark, self._qualified(name), schema)
-        return schemas.conform(self.spark.read.parquet(self._path(name)), schema, name)
+            return self.spark.table(self._qualified(name))
+        return self.spark.read.parquet(self._path(name))
 
     def stream(
         self, name: str, schema: StructType, files_per_batch: int | None = None
