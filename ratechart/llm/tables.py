@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 from ratechart.sources.inputs import Inputs
 
 SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
+    "documents": "doc_id long, text string",
     "labels": "doc_id long, quality int",
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",

@@ -52,7 +52,8 @@ def keeps_other_columns(rows: Iterable) -> bool:
 
 def write_corpus(folder: Path, **tables: Iterable[Sequence]) -> str:
     """Make a corpus folder. The tables that are not given are empty."""
-    for name, columns in SCHEMAS.items():
+    further = {"documents": f"{SCHEMAS['documents']}, lang string, source string, n_chars long"}
+    for name, columns in (SCHEMAS | further).items():
         rows = arrow_table(tables.get(name, []), StructType.fromDDL(columns))
         pq.write_table(rows, folder / f"{name}.parquet")
     return str(folder)
