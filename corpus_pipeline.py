@@ -20,6 +20,7 @@ from ratechart.llm.quality import score_quality
 from ratechart.llm.tables import read_corpus_table
 from ratechart.llm.tokens import Tokenizer
 from ratechart.sources.folders import output_folder
+from ratechart.sources.inputs import Inputs
 from ratechart.sources.tables import replace_table, table_is_complete
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -76,7 +77,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Given the `output_dir` of a run that was stopped, this resumes after its last complete stage.
     """
     folder = output_folder(spark, output_dir)
-    docs = read_corpus_table(spark, sf_dir, "documents")
+    docs = Inputs(spark, sf_dir).whole_table("documents")
     for name, stage in STAGES:
         path = f"{folder}/{name}"
         if table_is_complete(spark, path):
