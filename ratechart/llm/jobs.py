@@ -32,10 +32,10 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def quality_classifier(spark: SparkSession, data_dir: str) -> CompressionClassifier:
+def quality_classifier(spark: SparkSession, folder: str) -> CompressionClassifier:
     """The classifier learnt from the folder's labelled documents that are not held out."""
-    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out())
-    return fit_classifier(read_corpus_table(spark, data_dir, "documents"), labels)
+    labels = read_corpus_table(spark, folder, "labels").where(~held_out())
+    return fit_classifier(read_corpus_table(spark, folder, "documents"), labels)
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
