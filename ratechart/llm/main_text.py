@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -32,6 +32,11 @@ _MOST_LINKS = 0.8
 # What is left of a score each time that it is passed up from one container to the next.
 _DECAY_PER_LEVEL = 0.25
 
+_DIVISIONS = ("article", "main", "section", "div", "td", "body")
+
+# How far ahead a headline looks for its article, past a byline and a date.
+_HEADLINE_REACH = 3
+
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.4) -> DataFrame:
     """Add the column text: the article in the column html, or the empty text if there is none.
@@ -116,8 +121,12 @@ def _smooth_over_tree(blocks: list[Block], scores: list[float]) -> list[float]:
     It does not fade within an <article>. Blocks that are nothing but links receive nothing.
     """
     risen: dict[Element, float] = defaultdict(float)
+    alike = Counter((each.parent, each.path) for each in {block.element for block in blocks})
     for score, block in sorted(zip(scores, blocks), key=lambda pair: -pair[0]):
-        container = _container(block.element)
+        # Text set straight into a division stands in that, unless divisions serve as paragraphs.
+        element = block.element
+        is_container = element.tag in _DIVISIONS and alike[element.parent, element.path] == 1
+        container = element if is_container else element.parent
         while container and score > risen[container]:
             risen[container] = score
             landmark = container.landmark
@@ -133,17 +142,12 @@ def _smooth_over_tree(blocks: list[Block], scores: list[float]) -> list[float]:
     ]
 
 
-def _container(element: Element) -> Element:
-    """The element in which a block stands. Text set straight into a division stands in that."""
-    holds_blocks = element.tag in ("article", "main", "section", "div", "td", "body")
-    return element if holds_blocks or not element.parent else element.parent
-
-
 def _lend_to_headings(blocks: list[Block], scores: list[float]) -> list[float]:
     """Smooth along the page: a heading is worth as much as the block that it introduces."""
     scores = list(scores)
     for position in reversed(range(len(blocks) - 1)):
-        heading, following = blocks[position], blocks[position + 1]
-        if heading.is_heading and following.element.tag != "h1":
-            scores[position] = max(scores[position], scores[position + 1])
+        reach = _HEADLINE_REACH if blocks[position].element.tag == "h1" else 1
+        ahead = slice(position + 1, position + 1 + reach)
+        if blocks[position].is_heading and all(each.element.tag != "h1" for each in blocks[ahead]):
+            scores[position] = max(scores[position], *scores[ahead])
     return scores

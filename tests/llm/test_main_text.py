@@ -58,6 +58,10 @@ COMMENT = f"<p>I was there, and I disagree. {TWO} {ONE} Really, truly, I do.</p>
             f"<main><article><h1>Flood</h1><p>{ONE}</article><article>{COMMENT}</article></main>",
             f"Flood {ONE}",
         ),
+        (
+            f"<h1>Flood</h1><p>By Al</p><div><div>{ONE}</div><ul><li>sand</ul><div>{TWO}</div>",
+            f"Flood {ONE} sand {TWO}",
+        ),
         ("<div class=ad>A long, long, long advert.</div><article><p>Ö.</article>", "Ö."),
         (f"<nav>{MENU}</nav><article></article><footer>{ONE}</footer>", ""),
         ("plain words", "plain words"),
