@@ -44,14 +44,15 @@ class Dictionaries:
         """The normalised size difference of a text that is not empty, and its compressibility.
 
         A text that repeats itself needs neither dictionary, which shrinks the difference. The
-        second figure, the logarithm of the better compression ratio, lets calibration allow for it.
+        second figure, the logarithm of the worse compression ratio, lets calibration allow for it.
+        The better ratio would also be tiny for a text that a dictionary happens to contain.
         """
         starts = range(0, len(text), _BLOCK_BYTES)
         bad, good = (
             sum(len(packer.compress(text[at : at + _BLOCK_BYTES])) - _FRAME_BYTES for at in starts)
             for packer in self._packers
         )
-        ratio = max(min(bad, good), 1) / len(text)
+        ratio = max(bad, good, 1) / len(text)
         return (bad - good) / (len(text) + _SMOOTHING_BYTES), float(np.log(ratio))
 
     @cached_property
