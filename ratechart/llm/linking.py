@@ -32,7 +32,9 @@ def shared_buckets(entries: DataFrame, **figures: Column) -> DataFrame:
     """The entries that are not alone, with their bucket's count of members and other figures."""
     named = (figure.alias(name) for name, figure in figures.items())
     buckets = entries.groupBy("bucket").agg(F.count("*").alias("members"), *named)
-    return join_splittable(entries, buckets.where(F.col("members") > 1), ["bucket"])
+    # A task holds its few shared buckets in a hash table, which spares sorting all the entries.
+    shared = buckets.where(F.col("members") > 1).hint("shuffle_hash")
+    return join_splittable(entries, shared, ["bucket"])
 
 
 def leader_pairs(entries: DataFrame, rank: Column, may_link: Filter | None = None) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,6 @@ from ratechart.llm.shingles import Shingling, exact_share
 from ratechart.llm.similar_paragraphs import Banding, later_paragraphs
 from ratechart.llm.verbatim_runs import later_runs
 
-_WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _RESULT = "text string, n_removed_words int, removed_spans array<struct<start int, end int>>"
 
 
@@ -64,7 +62,7 @@ def cut_words(
     """
     if not starts:
         return text, 0, []
-    words = [match.span() for match in _WORD.finditer(text)]
+    words = _word_spans(text)
     ranges = _merged(starts, stops)
     spans = []
     for start, stop in ranges:
@@ -79,6 +77,13 @@ def cut_words(
     return kept, sum(stop - start for start, stop in ranges), spans
 
 
+def _word_spans(text: str) -> np.ndarray:
+    """A row for each word, with its start and its exclusive end in code points."""
+    codes = np.frombuffer(f" {text} ".encode("utf-32-le"), "<u4")
+    is_space = (codes == 0x20) | ((codes >= 0x09) & (codes <= 0x0D))
+    return np.flatnonzero(is_space[1:] != is_space[:-1]).reshape(-1, 2)
+
+
 def _merged(starts: list[int], stops: list[int]) -> list[list[int]]:
     """Unite the ranges, sorted by start, that overlap or touch."""
     ranges: list[list[int]] = []

@@ -24,7 +24,7 @@ from ratechart.llm.linking import parity_bits
 from ratechart.llm.per_text import per_text, share
 from ratechart.llm.scratch import Store, scratch_tables
 from ratechart.llm.shingle_order import count_shingles
-from ratechart.llm.shingles import Shingling, exact_share, set_digest
+from ratechart.llm.shingles import Shingling, digest_of, exact_share
 from ratechart.operators.joins import join_splittable
 from ratechart.sources.tables import materialize
 
@@ -91,7 +91,7 @@ def _describe(
         shingles = shingling.of_text(text)
         size = len(shingles)
         prefix = order.value.rarest(shingles, size - math.ceil(threshold * size) + 1)
-        return size, set_digest(shingles), prefix, parity_bits(shingles)
+        return size, digest_of(shingles), prefix, parity_bits(shingles)
 
     returns = "size long, digest binary, prefix array<long>, parity array<long>"
     described = texts.select("doc", per_text(describe, returns, "text").alias("set"))

@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 
 from ratechart.sources.folders import staging_folder
-from ratechart.sources.tables import create_table
+from ratechart.sources.tables import read_table, writer
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -27,8 +27,15 @@ def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, "true")
     numbers = count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        path = f"{folder}/table_{next(numbers)}"
+        # These tables are mostly hashes, for which building a dictionary is wasted work.
+        writer(rows).option("parquet.enable.dictionary", False).parquet(path)
+        return read_table(spark, path, rows.schema)
+
     try:
         with staging_folder(spark) as folder:
-            yield lambda rows: create_table(rows, f"{folder}/table_{next(numbers)}")
+            yield store
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)

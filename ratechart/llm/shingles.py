@@ -31,7 +31,12 @@ def odd_multipliers(count: int, purpose: str) -> np.ndarray:
     return np.array(hashes, np.uint64).view(np.int64)
 
 
-def set_digest(shingles: np.ndarray) -> bytes:
+def hash_words(words: list[bytes]) -> np.ndarray:
+    """64 bits for each word."""
+    return np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), "<i8")
+
+
+def digest_of(shingles: np.ndarray) -> bytes:
     """128 bits that stand for an array of shingles."""
     return xxhash.xxh3_128_digest(shingles.tobytes())
 
@@ -60,13 +65,15 @@ class Shingling:
         if self.width < 1:
             raise ValueError("a shingle has at least one word")
 
-    def words(self, text: bytes) -> np.ndarray:
-        """The hash of each word, in order."""
+    def split(self, text: bytes) -> list[bytes]:
+        """The words of a text, in order."""
         if self.loose:
             text = text.decode().casefold().encode().translate(_PUNCTUATION_TO_SPACE)
-        words = text.lower().split()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
-        return hashes.view(np.int64)
+        return text.lower().split()
+
+    def words(self, text: bytes) -> np.ndarray:
+        """The hash of each word of a text."""
+        return hash_words(self.split(text))
 
     def in_order(self, words: np.ndarray) -> np.ndarray:
         """The shingle at each position. Too few words make one shingle, and no words none."""

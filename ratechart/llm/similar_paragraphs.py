@@ -1,13 +1,12 @@
 """Finding the paragraphs that are near copies of earlier ones, by MinHash banding.
 
-Paragraphs with equal sets of shingles count once. The others meet if one band of their signatures
+Paragraphs with the same words count once. The others meet if one band of their signatures
 is equal, link if their exact Jaccard similarity reaches the threshold, and are clustered by the
 components of those links.
 """
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -21,7 +20,7 @@ from ratechart.llm.documents import bind
 from ratechart.llm.linking import parity_bits
 from ratechart.llm.per_text import per_text
 from ratechart.llm.scratch import Store, scratch_tables
-from ratechart.llm.shingles import Shingling, odd_multipliers, set_digest
+from ratechart.llm.shingles import Shingling, digest_of, hash_words, odd_multipliers
 from ratechart.operators.joins import join_splittable
 from ratechart.sources.tables import materialize
 
@@ -49,18 +48,19 @@ class Banding:
         return 1 - (1 - similarity**self.rows) ** self.bands
 
     def buckets(self, shingles: np.ndarray) -> np.ndarray:
-        """One hash per band, for a set that is not empty."""
+        """One hash per band, for shingles that may repeat but not be absent."""
         permutations, weights = self._multipliers
-        values = (shingles >> 32).astype(np.uint32)
-        steps = np.array_split(values, math.ceil(len(values) / _SHINGLES_PER_STEP))
-        minima = np.minimum.reduce([(step[:, None] * permutations).min(axis=0) for step in steps])
+        minima = np.full(len(permutations), 2**32 - 1, np.uint32)
+        for start in range(0, len(shingles), _SHINGLES_PER_STEP):
+            values = (shingles[start : start + _SHINGLES_PER_STEP] >> 32).astype(np.uint32)
+            np.minimum(minima, np.minimum.reduce(permutations * values, axis=1), out=minima)
         return (minima * weights).reshape(self.bands, self.rows).sum(axis=1)
 
     @cached_property
     def _multipliers(self) -> tuple[np.ndarray, np.ndarray]:
         count = self.bands * self.rows
         permutations = odd_multipliers(count, "permutation").astype(np.uint32)
-        return permutations, odd_multipliers(count, "band")
+        return permutations[:, None], odd_multipliers(count, "band")
 
 
 def later_paragraphs(
@@ -94,10 +94,10 @@ def _paragraphs(
     def describe(text: bytes) -> list[tuple]:
         found, start = [], 0
         for number, line in enumerate(text.split(b"\n")):
-            words = shingling.words(line)
+            words = shingling.split(line)
             if len(words) >= min_words:
-                shingles = shingling.of_words(words)
-                sketch = set_digest(shingles), banding.buckets(shingles)
+                shingles = shingling.in_order(hash_words(words))
+                sketch = digest_of(shingles), banding.buckets(shingles)
                 found.append((number, start, start + len(words), *sketch))
             start += len(words)
         return found

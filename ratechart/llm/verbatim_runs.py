@@ -36,7 +36,10 @@ def later_runs(texts: DataFrame, words: int) -> DataFrame:
     texts = texts.withColumn("text", F.col("text").cast("binary"))
     keys, place = ["bucket", "hash"], F.struct("doc", "start", "windows")
     with scratch_tables(texts.sparkSession) as store:
-        shared = store(shared_buckets(store(_stretches(texts, words))).drop("members"))
+        stretches = store(_stretches(texts, words)).select(
+            "doc", F.inline(F.arrays_zip(*keys, "start", "windows"))
+        )
+        shared = store(shared_buckets(stretches).drop("members"))
         variants = shared.groupBy(*keys).agg(F.min(place).alias("first"))
         contested = shared_buckets(store(variants.select("bucket", "first.*")))
         windows = store(_single_windows(contested, texts, words))
@@ -48,7 +51,7 @@ def later_runs(texts: DataFrame, words: int) -> DataFrame:
 
 
 def _stretches(texts: DataFrame, words: int) -> DataFrame:
-    """Per stretch its anchor as bucket, its hash, its first window and its number of windows."""
+    """Per document, arrays of each stretch's anchor as bucket, hash, start and windows."""
     window, anchor = Shingling(words), Shingling((words + 1) // 2)
 
     def describe(text: bytes) -> tuple[np.ndarray, ...] | None:
@@ -57,16 +60,15 @@ def _stretches(texts: DataFrame, words: int) -> DataFrame:
             return None
         anchors = anchor.in_order(hashed)
         chosen = _leftmost_minima(anchors, words - anchor.width + 1)
-        starts = np.flatnonzero(np.diff(chosen, prepend=-1))
+        changes = np.flatnonzero(chosen[1:] != chosen[:-1]) + 1
+        edges = np.concatenate([[0], changes, [len(chosen)]], dtype=np.int32)
+        starts = edges[:-1]
         hashes = np.bitwise_xor.reduceat(window.in_order(hashed), starts)
-        counts = np.diff(starts, append=len(chosen))
-        return anchors[chosen[starts]], hashes, starts.astype(np.int32), counts.astype(np.int32)
+        return anchors[chosen[starts]], hashes, starts, edges[1:] - starts
 
     returns = "bucket array<long>, hash array<long>, start array<int>, windows array<int>"
     columns = texts.select("doc", per_text(describe, returns, "text").alias("found"))
-    return columns.select("doc", "found.*").select(
-        "doc", F.inline(F.arrays_zip("bucket", "hash", "start", "windows"))
-    )
+    return columns.select("doc", "found.*")
 
 
 def _leftmost_minima(hashes: np.ndarray, width: int) -> np.ndarray:
