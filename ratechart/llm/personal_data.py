@@ -8,10 +8,11 @@ length of the text, and nothing is shuffled.
 
 from __future__ import annotations
 
+import ipaddress
 import re
 import string
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -36,6 +37,7 @@ class Kind:
         leftwards: The characters over which a find extends to the left of its anchor.
         shape: What has to follow from there. Its group "value", if it has one, is the span.
         valid: A last check of the span's text. A find that fails it is dropped, not shortened.
+        fallback: Whether a find is left out if it lies within one of an earlier kind.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Kind:
     shape: re.Pattern[str]
     leftwards: str = ""
     valid: Callable[[str], bool] = bool
+    fallback: bool = False
 
 
 def _digits(found: str) -> list[int]:
@@ -54,6 +57,15 @@ def _is_address(found: str) -> bool:
     return all(len(part) < 3 or (len(part) == 3 and part <= "255") for part in parts)
 
 
+def _is_ipv6(found: str) -> bool:
+    try:
+        ipaddress.IPv6Address(found)
+    except ValueError:
+        return False
+    # Slices and scoped names in source code, such as "1::2" or "add::face", are valid addresses.
+    return found[4:5] == ":" and bool(_digits(found))
+
+
 def _is_card(found: str) -> bool:
     digits = _digits(found)[::-1]
     doubled = (sum(divmod(2 * digit, 10)) for digit in digits[1::2])
@@ -81,6 +93,17 @@ def _after_cue(name: str, cues: list[str], rest: str, valid: Callable[[str], boo
 
 _SCHEMES = ["http://", "https://", "ftp://", "sftp://", "ssh://"]
 _NUMBER_LABEL = r"(?i: ?(?:number|no\.?|nr\.?|id))?[ :#=]{1,4}"
+_STREET_TYPES = "Avenue Ave Boulevard Blvd Court Drive Lane Place Road Rd Square Street St Terrace"
+
+# Credentials that announce themselves: each published prefix, with what follows it.
+_CREDENTIALS = {
+    "AKIA": r"[A-Z0-9]{16}\b",
+    "AIza": r"[\w-]{35}",
+    "ghp_": r"[A-Za-z0-9]{36,}",
+    "sk_live_": r"[A-Za-z0-9]{24,}",
+    "xoxb-": r"[A-Za-z0-9-]{20,}",
+    "-----BEGIN ": r"[A-Z ]{0,12}PRIVATE KEY-----[A-Za-z0-9+/=\s]*+-----END [A-Z ]{11,23}-----",
+}
 
 # Spans that start together are listed in the order of their kinds.
 KINDS = (
@@ -126,6 +149,50 @@ KINDS = (
         r"[\"']? ?[=:] ?[\"']?(?P<value>[^\s\"',;]{8,})",
         lambda found: bool(_digits(found)),
     ),
+    Kind(
+        "ipv6",
+        tuple(f"{digit}:" for digit in string.hexdigits),
+        re.compile(r"(?<!\w)[0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){1,7}+(?!:?\w)"),
+        leftwards=string.hexdigits,
+        valid=_is_ipv6,
+    ),
+    Kind(
+        "street",
+        tuple(f"{digit} " for digit in string.digits),
+        re.compile(
+            r"(?<![\w.-])[0-9]{1,5} (?:[A-Z][a-z]{1,20} ){1,3}"
+            rf"(?:{'|'.join(_STREET_TYPES.split())})\b"
+        ),
+        leftwards=string.digits,
+    ),
+    Kind(
+        "credential",
+        tuple(_CREDENTIALS),
+        re.compile(rf"(?<![^\W_])(?:{'|'.join(map(''.join, _CREDENTIALS.items()))})"),
+        fallback=True,
+    ),
+    # A card or phone number that runs on into another number fails as a whole. These two know the
+    # usual groupings of digits, and so where it ends.
+    Kind(
+        "grouped_card",
+        tuple(string.digits),
+        re.compile(
+            r"(?<![\w.])[0-9]{4}"
+            r"(?:[0-9]{10,15}|([ -])(?:[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{6}\1[0-9]{5}))(?![0-9])"
+        ),
+        valid=_is_card,
+        fallback=True,
+    ),
+    Kind(
+        "grouped_phone",
+        tuple(form.format(digit) for form in ("+{}", "({}", "{}-") for digit in string.digits),
+        re.compile(
+            r"(?<![\w.-])(?:\+[0-9]{1,3}[ -]?)?"
+            r"(?:\([0-9]{3}\) ?|[0-9]{3}-)[0-9]{3}-[0-9]{4}(?!-?[0-9])"
+        ),
+        leftwards=string.digits,
+        fallback=True,
+    ),
 )
 
 
@@ -154,7 +221,7 @@ class Scanner:
                     part = "value" if "value" in kind.shape.groupindex else 0
                     if kind.valid(match[part]):
                         found.append((match.start(part), rank, match.end(part)))
-        return [(self.kinds[rank].name, start, end) for start, rank, end in sorted(found)]
+        return list(self._uncovered(sorted(found)))
 
     def redact(self, text: str) -> str:
         """The text with a tag such as <EMAIL> for each find. Finds that overlap share one tag."""
@@ -165,6 +232,13 @@ class Scanner:
             done = max(done, end)
         return "".join(parts) + text[done:]
 
+    def _uncovered(self, found: list[tuple[int, int, int]]) -> Iterator[Span]:
+        covered_to = 0
+        for start, rank, end in found:
+            if end > covered_to or not self.kinds[rank].fallback:
+                yield self.kinds[rank].name, start, end
+            covered_to = max(covered_to, end)
+
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
         ranks = defaultdict(list)

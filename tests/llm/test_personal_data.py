@@ -65,13 +65,36 @@ def test_the_spans_are_those_of_plain_patterns(text):
         ("Account No. 12-345678, on account 7", "Account No. <ACCOUNT>, on account 7"),
         ('api_token = "abc123abc"; a token: friendly', 'api_token = "<SECRET>"; a token: friendly'),
         ("version 1.2.3, 999.1.1.1, me@home", "version 1.2.3, 999.1.1.1, me@home"),
+        ("+1 (555) 555-0100 192.0.2.77 now", "<GROUPED_PHONE> <IP> now"),
+        ("(555) 555-0100 or 555-555-0101.", "<GROUPED_PHONE> or <GROUPED_PHONE>."),
+        ("4111111111111111 192.0.2.77", "<GROUPED_CARD> <IP>"),
+        ("4111 1111 1111 1111 4111-1111-1111-1111", "<GROUPED_CARD> <GROUPED_CARD>"),
+        ("from 2001:db8::8a2e:370:7334, then fe80::1.", "from <IPV6>, then <IPV6>."),
+        ("at 12 Old Example Road, upstairs", "at <STREET>, upstairs"),
+        (f"use AKIA{'X' * 16} or ghp_{'x' * 36}", "use <CREDENTIAL> or <CREDENTIAL>"),
+        ("-----BEGIN PRIVATE KEY-----\nAAAA\n-----END PRIVATE KEY-----.", "<CREDENTIAL>."),
     ],
 )
 def test_redaction(text, redacted):
     assert SCANNER.redact(text) == redacted
 
 
-@pytest.mark.parametrize("unit", ["1", "1.", "a@", "+1 ", "a", "token=", "http://.", "1 "])
+@pytest.mark.parametrize(
+    "text",
+    ["12:30:45 on 2020-03-01", "rows[1::2], add::face", "12 Angry Stories", "978-123-456-7890-1"],
+)
+def test_lookalikes_are_left_alone(text):
+    assert SCANNER.spans(text) == []
+
+
+def test_a_fallback_does_not_repeat_a_find():
+    spans = SCANNER.spans("+1 (555) 555-0100 and 4111 1111 1111 1111")
+    assert [kind for kind, _, _ in spans] == ["phone", "card"]
+
+
+@pytest.mark.parametrize(
+    "unit", ["1", "1.", "a@", "+1 ", "a", "token=", "http://.", "1 ", "a:", "1-", "(1", "xoxb-"]
+)
 def test_a_text_of_nothing_but_anchors_is_read_to_its_end(unit):
     text = unit * 100_000 + "\n ann@example.com"
     assert SCANNER.spans(text)[-1] == ("email", len(text) - 15, len(text))
