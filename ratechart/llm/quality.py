@@ -3,10 +3,15 @@
 One dictionary is built from good labelled text and one from bad. A text is compressed with each,
 block by block, so that the dictionaries matter as much at its end as at its start. The difference
 of the two sizes, divided by the text's size, is then calibrated to a probability.
+
+Such a pair is built twice from each half of the examples. Large dictionaries remember words, so
+they are swayed by which topics and languages happened to be labelled bad. Small ones have room only
+for what recurs throughout a kind. The mean difference of all four pairs is steadier than any one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -23,6 +28,9 @@ _BAD, _GOOD = 0, 1
 _BLOCK_BYTES = 1024
 _COMPRESSION_LEVEL = 3
 
+# A small dictionary is a tenth of the text that the rarer kind has, and at least one block.
+_TEXT_PER_SMALL_DICTIONARY = 10
+
 # What a frame costs before it holds anything.
 _FRAME_BYTES = 9
 
@@ -71,19 +79,32 @@ class Dictionaries:
         return {"bad": self.bad, "good": self.good}
 
 
+@dataclass(frozen=True)
+class Half:
+    """What was learnt from one half of the examples."""
+
+    large: Dictionaries
+    small: Dictionaries
+
+    def evidence(self, text: bytes) -> tuple[float, ...]:
+        """The mean of the two size differences, and the compressibility under each pair."""
+        differences, ratios = zip(self.large.evidence(text), self.small.evidence(text))
+        return sum(differences) / 2, *ratios
+
+
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """Two dictionaries, and the logistic curve that turns their evidence into a score."""
+    """The dictionaries, and the logistic curve that turns their mean evidence into a score."""
 
-    dictionaries: Dictionaries
+    halves: tuple[Half, ...]
     intercept: float
-    slopes: tuple[float, float]
+    slopes: tuple[float, ...]
 
     def score(self, text: bytes) -> float:
         """The probability that a text is good. An empty text scores 0."""
         if not text:
             return 0.0
-        evidence = self.dictionaries.evidence(text)
+        evidence = np.mean([half.evidence(text) for half in self.halves], axis=0)
         return float(_logistic(self.intercept + np.dot(self.slopes, evidence)))
 
 
@@ -94,7 +115,7 @@ def fit_classifier(
     max_blocks: int = 8000,
     dictionary_bytes: int = 2**18,
 ) -> CompressionClassifier:
-    """Learn the dictionaries from one half of the examples, and calibrate on the other half.
+    """Learn dictionaries from each half of the examples, and calibrate them on the other half.
 
     Equal texts fall into the same half, so calibration sees no text that a dictionary has seen.
     Labels other than 0 and 1, of unknown or empty documents, or in conflict with each other are
@@ -104,7 +125,7 @@ def fit_classifier(
         labels: doc_id, and quality, which is 1 for good and 0 for bad.
         max_examples: How many labelled documents of each kind are drawn, at most.
         max_blocks: How many blocks of 1 KiB of each kind a dictionary is built from, at most.
-        dictionary_bytes: The size of each dictionary, and so of what is sent to the executors.
+        dictionary_bytes: The greatest size of each of the eight dictionaries that executors get.
     """
     known = (
         labels.where(F.col("quality").isin(_BAD, _GOOD))
@@ -122,15 +143,18 @@ def fit_classifier(
             .join(F.broadcast(drawn), "doc_id")
             .where(F.length("text") > 0)
         )
-        for_dictionary = F.xxhash64("text") < 0
-        dictionaries = _build_dictionaries(
-            examples.where(for_dictionary), max_blocks, dictionary_bytes
+        half = F.pmod(F.xxhash64("text"), F.lit(2))
+        halves = tuple(
+            _learn_half(*_draw_blocks(examples.where(half == own), max_blocks), dictionary_bytes)
+            for own in range(2)
         )
-        evidence = per_text(dictionaries.evidence, "array<double>", "text").alias("evidence")
-        measured = examples.where(~for_dictionary).select("quality", evidence)
+        evidence = per_text(
+            lambda text, own: halves[1 - own].evidence(text), "array<double>", "text", half
+        )
+        measured = examples.select("quality", evidence.alias("evidence"))
         calibration = sorted(_draw_per_label(measured, "evidence", max_examples).collect())
         labelled = dict(known.groupBy("quality").count().collect())
-    return CompressionClassifier(dictionaries, *_calibrate(calibration, labelled))
+    return CompressionClassifier(halves, *_calibrate(calibration, labelled))
 
 
 def score_quality(
@@ -155,14 +179,20 @@ def _draw_per_label(rows: DataFrame, by: str, most: int) -> DataFrame:
     return bad.union(good)
 
 
-def _build_dictionaries(examples: DataFrame, max_blocks: int, size: int) -> Dictionaries:
+def _draw_blocks(examples: DataFrame, max_blocks: int) -> list[list[bytes]]:
+    """Distinct blocks of the bad examples, and of the good ones."""
     blocks = examples.select("quality", F.explode(bind(F.col("text"), _blocks)).alias("block"))
     drawn = _draw_per_label(blocks.distinct(), "block", max_blocks).collect()
-    bad, good = (
-        _dictionary([bytes(row.block) for row in drawn if row.quality == label], size)
-        for label in (_BAD, _GOOD)
-    )
-    return Dictionaries(bad, good)
+    return [[bytes(row.block) for row in drawn if row.quality == label] for label in (_BAD, _GOOD)]
+
+
+def _learn_half(bad: list[bytes], good: list[bytes], large: int) -> Half:
+    def pair(size: int) -> Dictionaries:
+        return Dictionaries(_dictionary(bad, size), _dictionary(good, size))
+
+    rarer = min(sum(map(len, blocks)) for blocks in (bad, good))
+    small = max(rarer // _TEXT_PER_SMALL_DICTIONARY, _BLOCK_BYTES)
+    return Half(pair(large), pair(min(small, large // 4)))
 
 
 def _blocks(text: Column) -> Column:
@@ -180,13 +210,13 @@ def _dictionary(blocks: list[bytes], size: int) -> bytes:
 
 
 def _calibrate(
-    examples: list[tuple[int, list[float]]], labelled: dict[int, int]
-) -> tuple[float, tuple[float, float]]:
+    examples: Sequence[tuple[int, Sequence[float]]], labelled: dict[int, int]
+) -> tuple[float, tuple[float, ...]]:
     """Fit a logistic curve by Newton's method, with each kind weighted as in all the labels."""
     good = np.array([quality == _GOOD for quality, _ in examples], bool)
     share = (labelled.get(_GOOD, 0) + 1) / (sum(labelled.values()) + 2)
     if good.all() or not good.any():
-        return float(np.log(share / (1 - share))), (0.0, 0.0)
+        return float(np.log(share / (1 - share))), (0.0, 0.0, 0.0)
 
     weights = np.where(good, share / good.mean(), (1 - share) / (1 - good.mean()))
     evidence = np.array([figures for _, figures in examples])

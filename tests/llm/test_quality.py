@@ -23,7 +23,9 @@ def test_held_out_documents_are_told_apart_and_scores_are_calibrated(spark, samp
     assert (scores.predicted == (scores.score >= 0.3)).all()
     assert list(scores.held_out) == [zlib.crc32(b"%d" % each) % 5 == 0 for each in scores.doc_id]
 
-    unseen = scores[scores.held_out].merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
+    labelled = scores.merge(pd.read_parquet(f"{sample_dir}/labels.parquet"))
+    assert labelled[labelled.quality == 1].predicted.mean() > 0.99
+    unseen = labelled[labelled.held_out]
     assert (unseen.predicted == unseen.quality).mean() > 0.95
     assert ((unseen.score - unseen.quality) ** 2).mean() < unseen.quality.var() / 4
 
