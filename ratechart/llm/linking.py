@@ -140,16 +140,24 @@ def similar_pairs(
     pairs: DataFrame, texts: DataFrame, shingling: Shingling, threshold: Fraction
 ) -> DataFrame:
     """The pairs whose exact Jaccard similarity reaches the threshold, given each id's text."""
+    return measured_pairs(pairs, texts, shingling, threshold).drop("similarity")
 
-    def is_similar(*both: bytes) -> bool:
+
+def measured_pairs(
+    pairs: DataFrame, texts: DataFrame, shingling: Shingling, threshold: Fraction
+) -> DataFrame:
+    """The `similar_pairs`, with their similarity."""
+
+    def similarity(*both: bytes) -> float | None:
         first, second = map(shingling.of_text, both)
         shared = overlap(first, second)
-        return shared >= threshold * (len(first) + len(second) - shared)
+        union = len(first) + len(second) - shared
+        return shared / max(union, 1) if shared >= threshold * union else None
 
     texts = texts.select("id", F.col("text").cast("binary"))
-    similar = per_text(is_similar, "boolean", "first.text", "second.text").alias("similar")
-    judged = with_both_sides(pairs, texts).select("source", "target", similar)
-    return judged.where("similar").drop("similar")
+    measure = per_text(similarity, "double", "first.text", "second.text").alias("similarity")
+    measured = with_both_sides(pairs, texts).select("source", "target", measure)
+    return measured.where(F.col("similarity").isNotNull())
 
 
 def parity_bits(shingles: np.ndarray) -> np.ndarray:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -29,6 +30,47 @@ from ratechart.operators.joins import join_splittable
 from ratechart.sources.tables import materialize
 
 
+class JoinResult(NamedTuple):
+    """All links of a corpus. Documents with equal sets form a class, named by its first doc_id.
+
+    Attributes:
+        documents: doc_id, n_shingles, class_id, and n_links, which counts the other documents that
+            it is linked with, those of its own class included.
+        pairs: class_id, other_class_id (the later one) and similarity, for any two linked classes.
+    """
+
+    documents: DataFrame
+    pairs: DataFrame
+
+
+def jaccard_join(
+    docs: DataFrame, threshold: float = 0.8, width: int = 5, counters: int = 2**22
+) -> JoinResult:
+    """Find every link, with the arguments and the rules for odd rows of `similar_documents`.
+
+    Copies are never expanded into pairs, but n different texts that are all alike do have
+    n(n - 1)/2 links. Where only the groups matter, `similar_documents` avoids that cost.
+    """
+    with scratch_tables(docs.sparkSession) as store:
+        documents, join = _prepare(docs, exact_share(threshold), Shingling(width), counters, store)
+        copies = documents.groupBy("digest").agg(F.count("*").alias("copies"))
+        classes = store(join.sets.select("id", "digest", "doc").join(copies, "digest"))
+        links = store(linking.with_both_sides(join.links(), classes.drop("digest")))
+        pairs = links.select(
+            F.least("first.doc", "second.doc")["doc_id"].alias("class_id"),
+            F.greatest("first.doc", "second.doc")["doc_id"].alias("other_class_id"),
+            "similarity",
+        )
+        counted = join_splittable(documents, _count_links(classes, links), ["digest"], "left")
+        counted = counted.select(
+            "doc.doc_id",
+            F.col("size").alias("n_shingles"),
+            F.coalesce("class", "doc")["doc_id"].alias("class_id"),
+            F.zeroifnull("n_links").alias("n_links"),
+        )
+        return JoinResult(materialize(counted), materialize(pairs))
+
+
 def similar_documents(
     docs: DataFrame, threshold: float = 0.8, width: int = 5, counters: int = 2**22
 ) -> DataFrame:
@@ -63,23 +105,43 @@ def _components(
     docs: DataFrame, threshold: Fraction, shingling: Shingling, counters: int
 ) -> DataFrame:
     """Each document's key and size, and the key of the first document of its component."""
-    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
     with scratch_tables(docs.sparkSession) as store:
-        described = store(_describe(texts, threshold, shingling, counters))
-        traits = (F.any_value(name).alias(name) for name in ("size", "prefix", "parity"))
-        sets = store(
-            described.where(F.col("size") > 0)
-            .groupBy("digest")
-            .agg(F.min("doc").alias("doc"), *traits)
-            .withColumn("id", F.monotonically_increasing_id())
-            # Groups whose hashes collide merely share their candidates.
-            .withColumn("group", F.xxhash64("size", "prefix"))
-        )
-        components = _GroupJoin(sets, texts, threshold, shingling, store).components()
-        firsts = linking.with_first_of_component(sets, components, "doc").select("digest", "first")
-        documents = described.select("doc", "size", "digest").distinct()
-        labelled = join_splittable(documents, firsts, ["digest"], "left").drop("digest")
-        return materialize(labelled.withColumn("first", F.coalesce("first", "doc")))
+        documents, join = _prepare(docs, threshold, shingling, counters, store)
+        firsts = linking.with_first_of_component(join.sets, join.components(), "doc")
+        labelled = join_splittable(documents, firsts.select("digest", "first"), ["digest"], "left")
+        return materialize(labelled.drop("digest").withColumn("first", F.coalesce("first", "doc")))
+
+
+def _prepare(
+    docs: DataFrame, threshold: Fraction, shingling: Shingling, counters: int, store: Store
+) -> tuple[DataFrame, _GroupJoin]:
+    """Each document's key, size and digest, and the join of the distinct sets."""
+    texts = keyed_texts(docs).withColumn("text", F.col("text").cast("binary"))
+    described = store(_describe(texts, threshold, shingling, counters))
+    traits = (F.any_value(name).alias(name) for name in ("size", "prefix", "parity"))
+    sets = store(
+        described.where(F.col("size") > 0)
+        .groupBy("digest")
+        .agg(F.min("doc").alias("doc"), *traits)
+        .withColumn("id", F.monotonically_increasing_id())
+        # Groups whose hashes collide merely share their candidates.
+        .withColumn("group", F.xxhash64("size", "prefix"))
+    )
+    documents = described.select("doc", "size", "digest").distinct()
+    return documents, _GroupJoin(sets, texts, threshold, shingling, store)
+
+
+def _count_links(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """Each digest with the key of its class, and the links that any one of its documents has."""
+    ends = (
+        F.struct(F.col(own)["id"].alias("id"), F.col(other)["copies"].alias("partners"))
+        for own, other in (("first", "second"), ("second", "first"))
+    )
+    partners = links.select(F.inline(F.array(*ends))).groupBy("id").sum("partners")
+    n_links = F.col("copies") - 1 + F.zeroifnull("sum(partners)")
+    return classes.join(partners, "id", "left").select(
+        "digest", F.col("doc").alias("class"), n_links.alias("n_links")
+    )
 
 
 def _describe(
@@ -120,6 +182,12 @@ class _GroupJoin:
         """The component of each set that has a link."""
         return linking.connect(self._leader_pairs(), self._remaining_pairs, self._verify)
 
+    def links(self) -> DataFrame:
+        """The source, target and similarity of every link, none being skipped as connected."""
+        apart = self.sets.select("id", F.col("id").alias("component"))
+        pairs = self.store(self._remaining_pairs(apart))
+        return linking.measured_pairs(pairs, self._texts_of(pairs), self.shingling, self.threshold)
+
     def _shared_prefix_entries(self) -> DataFrame:
         """A group for each shingle of its prefix, with its reach from there.
 
@@ -184,10 +252,13 @@ class _GroupJoin:
         pairs = self.store(pairs)
         if pairs.isEmpty():
             return pairs
+        texts = self._texts_of(pairs)
+        return self.store(linking.similar_pairs(pairs, texts, self.shingling, self.threshold))
+
+    def _texts_of(self, pairs: DataFrame) -> DataFrame:
         wanted = pairs.select(F.explode(F.array("source", "target")).alias("id")).distinct()
         holders = self.sets.select("id", "doc").join(wanted, "id")
-        texts = self.store(self.texts.join(holders, "doc").dropDuplicates(["doc"]))
-        return self.store(linking.similar_pairs(pairs, texts, self.shingling, self.threshold))
+        return self.store(self.texts.join(holders, "doc").dropDuplicates(["doc"]))
 
 
 def _within_reach(first: Column, second: Column) -> Column:

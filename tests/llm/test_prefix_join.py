@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from ratechart.llm.prefix_join import similar_documents
+from ratechart.llm.prefix_join import jaccard_join, similar_documents
 from tests.llm.corpus import documents, edited, firsts_by_brute_force, prose, reaches, shingles_of
 
 
@@ -33,6 +34,28 @@ def test_components_equal_those_of_all_pairs(spark, percent, width, counters):
     assert sorted(found.collect()) == list(zip(range(len(texts)), map(len, sets), firsts))
 
 
+def test_the_join_has_every_link_of_all_pairs(spark):
+    texts = [*hard_texts(), None, "", " "]
+    sets, links = [shingles_of(text, 3) for text in texts], reaches(90)
+    classes = [sets.index(own) if own else number for number, own in enumerate(sets)]
+    rows = list(enumerate(texts))
+    found = jaccard_join(documents(spark, rows + rows[:5]), 0.9, width=3, counters=2**7)
+
+    assert sorted(found.documents.collect()) == [
+        (number, len(own), classes[number], sum(links(own, other) for other in sets) - bool(own))
+        for number, own in enumerate(sets)
+    ]
+    assert sorted(found.pairs.collect()) == [
+        (one, other, len(sets[one] & sets[other]) / len(sets[one] | sets[other]))
+        for one, other in combinations(sorted(set(classes)), 2)
+        if links(sets[one], sets[other])
+    ]
+
+
+def test_the_join_of_no_documents_is_empty(spark):
+    assert all(table.isEmpty() for table in jaccard_join(documents(spark, []), counters=2**7))
+
+
 def test_odd_rows_and_a_pair_right_on_the_threshold(spark):
     long = prose("long", 200_000)
     cases = [
