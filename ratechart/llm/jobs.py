@@ -17,7 +17,7 @@ from ratechart.llm.prefix_join import similar_documents
 from ratechart.llm.quality import CompressionClassifier, fit_classifier, score_quality
 from ratechart.llm.sharding import assign_shards
 from ratechart.llm.tables import read_corpus_table
-from ratechart.llm.tokens import Tokenizer, document_pieces
+from ratechart.llm.tokens import Tokenizer, document_pieces, exchanges, instruction_pieces
 from ratechart.sources.folders import output_folder
 
 # The kinds of personal data that an audit counts one by one.
@@ -133,6 +133,24 @@ def packing_manifest(
     return packing_plan(docs, Tokenizer.from_file(folder=tokenizer_dir))
 
 
+def instruction_packing_manifest(
+    spark: SparkSession,
+    data_dir: str,
+    tokenizer_dir: str | None = None,
+    tokens: int = 2048,
+    segments: int = 16,
+    loss_tokens: int = 1536,
+) -> DataFrame:
+    """Pack the exchanges of all conversations under limits on tokens, segments and loss tokens."""
+    examples = exchanges(read_corpus_table(spark, data_dir, "conversations"))
+    tokenizer = Tokenizer.from_file(folder=tokenizer_dir)
+    pieces = instruction_pieces(examples, tokenizer, min(tokens, loss_tokens)).select(
+        "example_id.*", "start", "length", "loss_tokens", F.crc32("ids").alias("ids_crc32")
+    )
+    key = ["conv_id", "turn", "start", "ids_crc32"]
+    return pack_examples(pieces, key, Limits(tokens, segments, loss_tokens))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the article of every web page."""
     pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"))

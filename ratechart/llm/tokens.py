@@ -13,11 +13,13 @@ import pyarrow as pa
 import tiktoken
 import tokenizers
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ratechart.llm.documents import whole_text
 from ratechart.llm.per_text import share
+from ratechart.operators.joins import join_splittable
 
 # How ids are laid out in a binary column: unsigned, 32 bits, little-endian.
 ID_TYPE = np.dtype("<u4")
@@ -101,6 +103,30 @@ def document_pieces(
     return _pieces(texts, tokenizer, encode, max_tokens, end_id)
 
 
+def exchanges(turns: DataFrame) -> DataFrame:
+    """Each turn of the assistant as an example, with the user's turn just before it as its prompt.
+
+    A conversation is never gathered, so it may have any length. Where that turn is missing, or the
+    conv_id or turn is null, so is the prompt. Of several texts for it, the first in byte order
+    counts. A repeated response gives its example again.
+
+    Args:
+        turns: conv_id, turn (its number there), role and text.
+
+    Returns:
+        example_id, which is a struct of conv_id and turn, prompt and response.
+    """
+    place, role = ["conv_id", "turn"], F.col("role")
+    responses = turns.where(role == "assistant").select(*place, F.col("text").alias("response"))
+    prompts = (
+        turns.where(role == "user")
+        .groupBy("conv_id", F.try_add("turn", F.lit(1)).alias("turn"))
+        .agg(F.min("text").alias("prompt"))
+    )
+    paired = join_splittable(responses, prompts, place, "left")
+    return paired.select(F.struct(*place).alias("example_id"), "prompt", "response")
+
+
 def instruction_pieces(
     examples: DataFrame, tokenizer: Tokenizer, max_tokens: int = 2048, end_id: int = 1
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratechart.llm import jobs
 from ratechart.llm.packing import Limits, assemble_sequences, fill_sequences, pack_examples
-from ratechart.llm.tokens import ID_TYPE, Tokenizer, document_pieces, instruction_pieces
+from ratechart.llm.tokens import ID_TYPE, Tokenizer, document_pieces, exchanges, instruction_pieces
 from tests.building import frame
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, prose
@@ -107,3 +108,28 @@ def test_instruction_data_stays_within_all_limits_however_it_is_partitioned(spar
     used = pieces.assign(segments=1).groupby("sequence_id")[["length", "segments", "loss_tokens"]]
     shares = used.sum() / [512, 6, 128]
     assert shares.max(axis=None) <= 1 and shares.mean().max() > 0.85
+
+
+def test_odd_turns_give_defined_exchanges(spark):
+    # Made-up chat turns.
+    turns = [(1, 0, "system", "s"), (1, 1, "user", "b"), (1, 1, "user", "a"), (1, 3, None, "c")]
+    turns += [(1, 2, "assistant", "x")] * 2 + [(1, 4, "assistant", None)]
+    turns += [(None, 0, "user", "d"), (None, 1, "assistant", "y"), (2, None, "assistant", "z")]
+    found = exchanges(frame(spark, turns, "conv_id long, turn int, role string, text string"))
+    assert Counter(map(tuple, found.collect())) == {
+        ((1, 2), "a", "x"): 2,
+        ((1, 4), None, None): 1,
+        ((None, 1), None, "y"): 1,
+        ((2, None), None, "z"): 1,
+    }
+
+
+def test_all_responses_of_the_sample_are_packed_within_the_limits(spark, sample_dir, plain_ids):
+    turns = pd.read_parquet(f"{sample_dir}/conversations.parquet").query("role == 'assistant'")
+    pieces = jobs.instruction_packing_manifest(spark, sample_dir).toPandas()
+    assert pieces.groupby(["conv_id", "turn"]).loss_tokens.sum().to_dict() == {
+        (each.conv_id, each.turn): len(plain_ids(each.text)) + 1 for each in turns.itertuples()
+    }
+    used = pieces.assign(segments=1).groupby("sequence_id")[["length", "segments", "loss_tokens"]]
+    shares = used.sum() / [2048, 16, 1536]
+    assert shares.max(axis=None) <= 1 and shares.mean().max() > 0.9
