@@ -4,9 +4,9 @@ One dictionary is built from good labelled text and one from bad. A text is comp
 block by block, so that the dictionaries matter as much at its end as at its start. The difference
 of the two sizes, divided by the text's size, is then calibrated to a probability.
 
-Such a pair is built twice from each half of the examples. Large dictionaries remember words, so
-they are swayed by which topics and languages happened to be labelled bad. Small ones have room only
-for what recurs throughout a kind. The mean difference of all four pairs is steadier than any one.
+Such a pair is built in two sizes. Large dictionaries remember words, so they are swayed by which
+topics and languages happened to be labelled bad. Small ones have room only for what recurs
+throughout a kind. The mean of the two differences is steadier than either.
 """
 
 from __future__ import annotations
@@ -80,8 +80,8 @@ class Dictionaries:
 
 
 @dataclass(frozen=True)
-class Half:
-    """What was learnt from one half of the examples."""
+class TwoSizes:
+    """A large and a small pair of dictionaries, built from the same examples."""
 
     large: Dictionaries
     small: Dictionaries
@@ -94,9 +94,9 @@ class Half:
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The dictionaries, and the logistic curve that turns their mean evidence into a score."""
+    """The dictionaries, and the logistic curve that turns their evidence into a score."""
 
-    halves: tuple[Half, ...]
+    dictionaries: TwoSizes
     intercept: float
     slopes: tuple[float, ...]
 
@@ -104,7 +104,7 @@ class CompressionClassifier:
         """The probability that a text is good. An empty text scores 0."""
         if not text:
             return 0.0
-        evidence = np.mean([half.evidence(text) for half in self.halves], axis=0)
+        evidence = self.dictionaries.evidence(text)
         return float(_logistic(self.intercept + np.dot(self.slopes, evidence)))
 
 
@@ -115,9 +115,10 @@ def fit_classifier(
     max_blocks: int = 8000,
     dictionary_bytes: int = 2**18,
 ) -> CompressionClassifier:
-    """Learn dictionaries from each half of the examples, and calibrate them on the other half.
+    """Learn the dictionaries from all examples, and calibrate them by cross-fitting.
 
-    Equal texts fall into the same half, so calibration sees no text that a dictionary has seen.
+    For the calibration, each half of the examples is measured with dictionaries of the other half.
+    Equal texts fall into the same half, so none is measured by a dictionary that has seen it.
     Labels other than 0 and 1, of unknown or empty documents, or in conflict with each other are
     ignored. If either kind is missing, every text gets the smoothed share of good examples.
 
@@ -125,7 +126,7 @@ def fit_classifier(
         labels: doc_id, and quality, which is 1 for good and 0 for bad.
         max_examples: How many labelled documents of each kind are drawn, at most.
         max_blocks: How many blocks of 1 KiB of each kind a dictionary is built from, at most.
-        dictionary_bytes: The greatest size of each of the eight dictionaries that executors get.
+        dictionary_bytes: The greatest size of each of the four dictionaries that executors get.
     """
     known = (
         labels.where(F.col("quality").isin(_BAD, _GOOD))
@@ -144,17 +145,17 @@ def fit_classifier(
             .where(F.length("text") > 0)
         )
         half = F.pmod(F.xxhash64("text"), F.lit(2))
-        halves = tuple(
-            _learn_half(*_draw_blocks(examples.where(half == own), max_blocks), dictionary_bytes)
-            for own in range(2)
-        )
+        blocks = [_draw_blocks(examples.where(half == own), max_blocks // 2) for own in range(2)]
+        halves = [_build_dictionaries(bad, good, dictionary_bytes) for bad, good in blocks]
         evidence = per_text(
             lambda text, own: halves[1 - own].evidence(text), "array<double>", "text", half
         )
         measured = examples.select("quality", evidence.alias("evidence"))
         calibration = sorted(_draw_per_label(measured, "evidence", max_examples).collect())
         labelled = dict(known.groupBy("quality").count().collect())
-    return CompressionClassifier(halves, *_calibrate(calibration, labelled))
+    bad, good = (first + second for first, second in zip(*blocks))
+    dictionaries = _build_dictionaries(bad, good, dictionary_bytes)
+    return CompressionClassifier(dictionaries, *_calibrate(calibration, labelled))
 
 
 def score_quality(
@@ -186,13 +187,13 @@ def _draw_blocks(examples: DataFrame, max_blocks: int) -> list[list[bytes]]:
     return [[bytes(row.block) for row in drawn if row.quality == label] for label in (_BAD, _GOOD)]
 
 
-def _learn_half(bad: list[bytes], good: list[bytes], large: int) -> Half:
+def _build_dictionaries(bad: list[bytes], good: list[bytes], large: int) -> TwoSizes:
     def pair(size: int) -> Dictionaries:
         return Dictionaries(_dictionary(bad, size), _dictionary(good, size))
 
     rarer = min(sum(map(len, blocks)) for blocks in (bad, good))
     small = max(rarer // _TEXT_PER_SMALL_DICTIONARY, _BLOCK_BYTES)
-    return Half(pair(large), pair(min(small, large // 4)))
+    return TwoSizes(pair(large), pair(min(small, large // 4)))
 
 
 def _blocks(text: Column) -> Column:
