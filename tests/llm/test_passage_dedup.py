@@ -66,13 +66,18 @@ def test_odd_rows_and_the_shortest_passage(spark):
     cases = [
         (1, f"a {passage} b\n{short}", f"a {passage} b\n{short}"),
         (1, f"a {passage} b\n{short}", f"a {passage} b\n{short}"),
-        (2, f"😀 {passage} c\n{short}", f"😀 c\n{short}"),
+        # This line shares 46 of 50 shingles with the first, so it goes whole. The next is only cut.
+        (2, f"😀 {passage} c\n{short}", short),
+        (6, f"😀 {prose('own', 20)} {passage} d\n{short}", f"😀 {prose('own', 20)} d\n{short}"),
         (2, "other", "other"),
         (None, passage, ""),
         (3, None, None),
         (4, "", ""),
         (5, f"{long} {passage}", long),
     ]
+    _, given, expected = zip(*cases[1:4])
+    assert kept_by_brute_force(given, 50) == list(map(words_of, expected))
+
     rows = remove_repeated_passages(documents(spark, [case[:2] for case in cases])).collect()
     assert Counter((row.doc_id, row.text) for row in rows) == Counter(case[::2] for case in cases)
     assert corpus.keeps_other_columns(rows)
