@@ -24,6 +24,7 @@ from ratechart.models.logistic import (
     fit_converged,
     logistic,
     with_neutral_example,
+    with_relative_weights,
 )
 from ratechart.operators.feeds import all_present, largest_value, of_types, stack
 from ratechart.operators.joins import join_splittable
@@ -68,18 +69,21 @@ def suggest_links(
         _nearest_in_size(reported, units, steps, suggestions).withColumn("route", F.lit("size")),
         known.withColumn("route", F.lit("known")),
     )
-    evidence = materialize(_weigh(pairs, reported, units, steps))
-    probability = _probability(evidence.join(known, "code", "left_semi"))
+    # Nearly all pairs are those of linked codes. They are only counted, so they are not stored.
+    linked = reported.join(known, "code", "left_semi")
+    probability = _probability(_weigh(pairs, linked, units, steps))
 
-    missing = ~F.col("in_crosswalk")
+    missing = reported.where(~F.col("in_crosswalk"))
+    candidates = pairs.join(missing.select("code"), "code", "left_semi")
+    evidence = _weigh(candidates, missing, units, steps)
     best_first = Window.partitionBy("code").orderBy(F.round("probability", 9).desc(), "unit")
     ranked = (
-        evidence.where(missing & (F.greatest(*_SIGNS) > 0))
+        evidence.where(F.greatest(*_SIGNS) > 0)
         .withColumn("probability", probability)
         .withColumn("link_rank", F.row_number().over(best_first))
         .where(F.col("link_rank") <= suggestions)
     )
-    answers = reported.where(missing).select("code").join(ranked, "code", "left")
+    answers = missing.select("code").join(ranked, "code", "left")
     return answers.select(
         F.col("code").alias("source_code"),
         "link_rank",
@@ -254,7 +258,7 @@ def _probability(examples: DataFrame) -> Column:
     alike = examples.groupBy(*EVIDENCE, "label").agg(as_double(F.count("*")).alias("weight"))
     examples = with_neutral_example(alike, EVIDENCE)
     learner = binomial_regression(EVIDENCE, "p", _RIDGE)
-    fitted = fit_converged(learner, materialize(examples))
+    fitted = fit_converged(learner, with_relative_weights(examples))
     weights = coefficients_of(fitted)
     weights |= {sign: max(weights[sign], 0.0) for sign in _SIGNS}
     return logistic(fitted.stages[-1].intercept, weights)
@@ -264,7 +268,8 @@ def _weigh(pairs: DataFrame, reported: DataFrame, units: DataFrame, steps: DataF
     """The evidence for each distinct pair, and as label whether it is a known link."""
     label, size = F.col("label"), F.col("closing_size")
     # A known link has already explained its step, so that is undone to see it as if it were new.
-    step = F.col("step") + F.when(F.col("code") != F.col("unit"), label * size)
+    explained = F.when(F.col("code") != F.col("unit"), label * size)
+    step = F.try_element_at("steps", "closed") + explained
     same_region = F.col("top_code") == F.col("of_unit.top_code")
     evidence = {
         "same_code": F.col("same_code"),
@@ -275,22 +280,24 @@ def _weigh(pairs: DataFrame, reported: DataFrame, units: DataFrame, steps: DataF
         "still_current": all_present("current_code") & (F.col("code") != F.col("unit")),
     }
     details = F.struct("current_code", "leaf_name", "mid_code", "top_code", "words")
-    return (
+    # A unit's steps, which the calendar bounds, travel with it and save the pairs a shuffle.
+    by_quarter = F.map_from_entries(F.collect_list(F.struct("quarter", "step"))).alias("steps")
+    described = units.select(F.col("code").alias("unit"), details.alias("of_unit")).join(
+        steps.where(all_present("quarter")).groupBy("unit").agg(by_quarter), "unit", "left"
+    )
+    distinct = (
         pairs.groupBy("code", "unit")
         .agg(
             as_double(F.bool_or(F.col("route") == "known")).alias("label"),
             F.bool_or(F.col("route") == "spelling").alias("same_code"),
         )
         .join(reported, "code")
-        .join(units.select(F.col("code").alias("unit"), details.alias("of_unit")), "unit")
-        .join(steps.withColumnRenamed("quarter", "closed"), ["unit", "closed"], "left")
-        .select(
-            "code",
-            "unit",
-            "label",
-            "in_crosswalk",
-            "of_unit.current_code",
-            F.col("of_unit.leaf_name").alias("unit_name"),
-            *(F.zeroifnull(as_double(sign)).alias(name) for name, sign in evidence.items()),
-        )
+    )
+    return join_splittable(distinct, described, ["unit"]).select(
+        "code",
+        "unit",
+        "label",
+        "of_unit.current_code",
+        F.col("of_unit.leaf_name").alias("unit_name"),
+        *(F.zeroifnull(as_double(sign)).alias(name) for name, sign in evidence.items()),
     )

@@ -207,3 +207,25 @@ def test_links_hidden_from_the_crosswalk_are_found_again(spark, sample_dir):
     best_rank = right.groupby("source_code").link_rank.min()
     assert (best_rank == 1).sum() >= 0.8 * len(hidden)
     assert len(best_rank) >= 0.9 * len(hidden)
+
+
+def test_link_probabilities_are_learnt_from_millions_of_pairs_that_are_alike(spark):
+    # The evidence, the label, and how common they are. Pairs that fit in size differ a little.
+    kinds = [
+        (0, 0, 1, 0, 0, 0, 0, 400),
+        (0, 0, 1, 0, 0, 1, 0, 500),
+        (0, 1, 1, 0, 0, 0, 0, 300),
+        (0, 1, 1, 0, 0, 1, 0, 300),
+        (0, 0, 0, 1, 0, 0, 0, 100),
+        (1, 1, 1, 1, 0, 0, 1, 90),
+        (0, 1, 1, 0, 0.9, 0, 1, 50),
+        (0, 0, 1, 0, 0.9, 0, 0, 200),
+        (0, 1, 1, 0, 0.2, 0, 0, 100),
+        (0, 1, 1, 0, 0.2, 0, 1, 6),
+    ]
+    columns = ", ".join(f"{name} double" for name in (*link_suggestions.EVIDENCE, "label"))
+    kinds = frame(spark, kinds, f"{columns}, pairs int")
+    pairs = kinds.withColumn("pair", F.explode(F.sequence(F.lit(1), F.col("pairs") * 2000)))
+    pairs = pairs.withColumn("size_fit", F.col("size_fit") * (1 + F.col("pair") % 5000 / 1e9))
+    found = [share for (share,) in kinds.select(link_suggestions._probability(pairs)).collect()]
+    np.testing.assert_allclose(found, [0, 0, 0, 0, 0, 1, 1, 0, 6 / 106, 6 / 106], atol=0.01)
