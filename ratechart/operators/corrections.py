@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratechart.columns import CELL_KEY, CELL_SORT_KEY, VALUE_TYPE
+from ratechart.columns import CELL_KEY, CELL_SORT_KEY, FEED_COLUMNS, VALUE_TYPE
 from ratechart.operators.feeds import all_present
+from ratechart.operators.spreading import has_busy_code
 from ratechart.sources.schemas import CELLS
 
 UPSERT = "UPSERT"
@@ -82,6 +83,16 @@ def reported_cells(feed: DataFrame) -> DataFrame:
     return _largest_per_cell(feed).withColumn("deleted", F.lit(False)).to(CELLS)
 
 
+def reported_claims(feed: DataFrame) -> DataFrame:
+    """Claims that combine to `reported_cells`. Only those of busy reporters are combined yet."""
+    if feed.schema["measure_value"].dataType != VALUE_TYPE:
+        # Only the largest value of a cell has to fit the stored type.
+        return reported_cells(feed)
+    busy = has_busy_code(feed)
+    others = feed.where(~busy).select(*FEED_COLUMNS, F.lit(False).alias("deleted"))
+    return reported_cells(feed.where(busy)).unionByName(others.to(CELLS))
+
+
 def corrected_cells(corrections: DataFrame) -> DataFrame:
     """The claim that each usable correction makes on its cell."""
     usable = corrections.where(_fault().isNull())

@@ -42,9 +42,15 @@ def build_dashboard(
     return chart_rates(multilevel_rates(charted_reports(feed, spec), lookup, spec), spec)
 
 
-def chart_rates(rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
-    """The dashboard table from the result of `rates.multilevel_rates`."""
-    chart = phased_p_chart(identified(rates), SERIES_SORT_KEY, spec)
+def chart_rates(
+    rates: DataFrame, spec: ChartSpec = DEFAULT_SPEC, partitioned_by: Sequence[str] = ()
+) -> DataFrame:
+    """The dashboard table from the result of `rates.multilevel_rates`.
+
+    Args:
+        partitioned_by: Columns by which whole series are in tasks already, which saves a shuffle.
+    """
+    chart = phased_p_chart(identified(rates), [*SERIES_SORT_KEY, *partitioned_by], spec)
     return figures_as_doubles(chart).select(*DASHBOARD_COLUMNS)
 
 

@@ -17,6 +17,9 @@ from ratechart.spec import OnInvalid
 class IncrementalTable:
     """A table that equals `derive` over all combined entries of a ledger, and is filed like it.
 
+    If the ledger is dealt, each part that a batch changes is derived whole, and written from the
+    tasks that derive it. That takes one shuffle of its entries, and none of its stored rows.
+
     Args:
         key: Expressions that apply to entries and to rows. A row depends only on the entries with
             its key, and all of them lie in its part.
@@ -33,15 +36,16 @@ class IncrementalTable:
         self.ledger, self._derive, self._on_invalid = ledger, derive, on_invalid
         # Structs are equal if their fields are equal or both null.
         self._key = F.struct(*key)
-        schema = derive(ledger.entries(until=-1)).schema
-        self._table = PartitionedTable(ledger.spark, path, schema, ledger.part)
+        nothing = ledger.entries(until=-1)
+        schema = derive(ledger.combine(nothing) if ledger.is_dealt else nothing).schema
+        self._table = PartitionedTable(ledger.spark, path, schema, ledger.part, ledger.is_dealt)
 
     def apply(self, entries: DataFrame, name: int | None = None) -> None:
         """Take in a batch. Applying it again under the same name, finished or not, is harmless."""
         last = self.ledger.last_batch()
         is_intact = last >= 0 and self.ledger.is_settled()
         self.ledger.post(entries, name)
-        if is_intact and self.ledger.last_batch() > last:
+        if is_intact and self.ledger.last_batch() > last and not self.ledger.is_dealt:
             self._derive_changed_keys()
             self.ledger.settle()
         self.catch_up()

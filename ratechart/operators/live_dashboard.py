@@ -5,18 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratechart.columns import REPORT_KEY, SERIES_KEY, SERIES_SORT_KEY
+from ratechart.columns import CELL_SORT_KEY, REPORT_KEY, SERIES_KEY, SERIES_SORT_KEY
 from ratechart.operators import running_sums
-from ratechart.operators.corrections import corrected_cells, deciding_claim, reported_cells
+from ratechart.operators.corrections import (
+    corrected_cells,
+    deciding_claim,
+    reported_cells,
+    reported_claims,
+)
 from ratechart.operators.dashboard import chart_rates
 from ratechart.operators.feeds import of_types, pivot_measures, stack
 from ratechart.operators.incremental import IncrementalTable
 from ratechart.operators.joins import join_nulls_equal
 from ratechart.operators.running_sums import TALLIES, signed, with_source_key, without_zeros
+from ratechart.operators.sieve import sieve
+from ratechart.operators.spreading import task_count
 from ratechart.sources import schemas
 from ratechart.sources.folders import leave_mark, matching_paths
 from ratechart.sources.ledger import Ledger
-from ratechart.sources.partitioned import quarter_slice, slice_count
+from ratechart.sources.partitioned import TASK, code_part, deal_by_code, quarter_slice, slice_count
 from ratechart.sources.tables import (
     empty_table,
     materialize,
@@ -29,14 +36,17 @@ from ratechart.spec import DEFAULT_SPEC, ChartSpec
 # A part of the chart holds the whole history of its series, so there are more of them than slices.
 _CHART_PARTS_PER_SLICE = 8
 
+# Sums repeat the names of their series, which costs nothing in a file and much in memory.
+_SUM_TASKS_PER_FEED_TASK = 3
+
 
 class LiveDashboard:
     """The chart table, with the value of every cell and the exact sums of every point beside it.
 
     After `publish` no feed is read again. A batch looks up only its own reports, and adds the
-    differences that it makes to the stored sums. Only the series whose sums change are redrawn,
-    each in full, because one point moves the limits of all others. Values are kept to four decimal
-    places, so that differences cancel exactly.
+    differences that it makes to the stored sums. Only the parts of the table in which sums change
+    are redrawn, from those sums and in full, because one point moves the limits of all others in
+    its series. Values are kept to four decimal places, so that differences cancel exactly.
 
     Every step can be repeated, whether or not it had finished, and returns when the table is right.
     """
@@ -44,29 +54,38 @@ class LiveDashboard:
     def __init__(self, spark: SparkSession, path: str, spec: ChartSpec = DEFAULT_SPEC) -> None:
         self._spark, self._spec, self._links_path = spark, spec, f"{path}_links"
         slices = slice_count(spark, path)
+        parts = slices * _CHART_PARTS_PER_SLICE
+
+        def deal(sums: DataFrame) -> DataFrame:
+            tasks = task_count(sums) * _SUM_TASKS_PER_FEED_TASK
+            return deal_by_code(sums, parts, "org_code", tasks)
+
         self._cells = Ledger(
             f"{path}_cells",
             empty_table(spark, schemas.CELLS),
             quarter_slice(slices, "org_code"),
             deciding_claim(),
+            order=CELL_SORT_KEY,
         )
         self._sums = Ledger(
             f"{path}_sums",
             empty_table(spark, schemas.RUNNING_SUMS),
-            F.pmod(F.xxhash64("org_code"), F.lit(slices * _CHART_PARTS_PER_SLICE)).cast("string"),
+            code_part(parts, "org_code"),
             {name: F.sum(name) for name in TALLIES},
+            deal,
+            order=[*SERIES_SORT_KEY, "snapshot_date"],
         )
         self._chart = IncrementalTable(
             path,
             self._sums,
             SERIES_SORT_KEY,
-            lambda sums: chart_rates(running_sums.points_of(sums, spec), spec),
+            lambda sums: chart_rates(running_sums.points_of(sums, spec), spec, [TASK]),
             spec.on_invalid,
         )
 
     def publish(self, feed: DataFrame, lookup: DataFrame) -> None:
         """Publish in full. Rows and corrections that were taken in before are forgotten."""
-        self._cells.restart(reported_cells(self._charted(feed)))
+        self._cells.restart(reported_claims(self._charted(feed)), as_given=True)
         replace_table(running_sums.series_links(lookup, self._spec), self._links_path)
         self._post_open_sums()
         self._chart.catch_up()
@@ -133,19 +152,20 @@ class LiveDashboard:
         """What the last batch adds to the sums: its reports as they are, less as they were."""
         latest, parts = self._cells.latest()
         earlier = self._cells.entries(parts, until=self._cells.last_batch() - 1)
-        earlier = _among(earlier, latest.select(*REPORT_KEY))
+        reports = latest.select(*REPORT_KEY)
+        earlier = _among(sieve(earlier, reports), reports)
         both = stack(
-            earlier.withColumn("sign", F.explode(F.lit([1, -1]))),
-            latest.withColumn("sign", F.lit(1)),
+            earlier.withColumn("is_new", F.lit(False)), latest.withColumn("is_new", F.lit(True))
         )
-        cells = self._cells.combine(both.repartition(*REPORT_KEY), "sign")
-        return without_zeros(self._sums_of(cells, self._links()))
+        sign = F.explode(F.when(F.col("is_new"), F.lit([1])).otherwise(F.lit([1, -1])))
+        cells = self._cells.combine(both.repartition(*REPORT_KEY).withColumn("sign", sign), "sign")
+        return without_zeros(self._sums.combine(self._sums_of(cells, self._links())))
 
     def _sums_of(self, cells: DataFrame, links: DataFrame) -> DataFrame:
         standing = cells.where(~F.col("deleted"))
         reports = pivot_measures(standing, self._spec.measures, [*REPORT_KEY, "sign"])
         tallies = signed(running_sums.with_tallies(reports), F.col("sign"))
-        return running_sums.sum_per_series(tallies, links, self._spec)
+        return running_sums.terms_per_series(tallies, links, self._spec)
 
     def _charted(self, rows: DataFrame) -> DataFrame:
         return of_types(rows, *self._spec.charted_types)

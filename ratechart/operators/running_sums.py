@@ -22,10 +22,13 @@ from ratechart.operators.rates import (
     with_rate,
 )
 from ratechart.operators.restatement import count_copies
+from ratechart.operators.spreading import has_busy_code
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
 
 TALLIES = (*FIGURES, "denominators", "numerators", "reports")
 
+_MANY_SOURCES = 200
+
 
 def series_links(lookup: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """How many copies of each source_key's reports count towards each published series.
@@ -56,9 +59,22 @@ def sum_per_series(
     figures: Sequence[str] = TALLIES,
 ) -> DataFrame:
     """Sum the figures of reports per series and further keys."""
-    keyed = with_source_key(reports, spec).drop("org_code")
-    linked = join_nulls_equal(keyed, links, ["source_key"])
-    return sum_figures(count_copies(linked, figures), [*SERIES_KEY, *keys], figures)
+    return sum_figures(_linked(reports, links, spec, figures), [*SERIES_KEY, *keys], figures)
+
+
+def terms_per_series(
+    reports: DataFrame, links: DataFrame, spec: ChartSpec = DEFAULT_SPEC
+) -> DataFrame:
+    """Tallies that add up to `sum_per_series`, few enough that a series' terms fit in one task.
+
+    Only series with many sources, such as regions, are summed here. For all others that would
+    cost a shuffle and hardly save a row.
+    """
+    busy = has_busy_code(links, _MANY_SOURCES)
+    # A merge join leaves the terms of a source together, so their names compress in a shuffle.
+    links = links.hint("merge")
+    sums = sum_per_series(reports, links.where(busy), spec)
+    return sums.union(_linked(reports, links.where(~busy), spec, TALLIES).select(*sums.columns))
 
 
 def with_tallies(reports: DataFrame) -> DataFrame:
@@ -83,5 +99,13 @@ def without_zeros(differences: DataFrame) -> DataFrame:
 def points_of(sums: DataFrame, spec: ChartSpec = DEFAULT_SPEC) -> DataFrame:
     """The points that the sums stand for, as `rates.multilevel_rates` gives them."""
     figures = (F.when(F.col(f"{name}s") > 0, F.col(name)).alias(name) for name in FIGURES)
-    points = sums.where(F.col("reports") > 0).select(*SERIES_KEY, "snapshot_date", *figures)
+    keys = (name for name in sums.columns if name not in TALLIES)
+    points = sums.where(F.col("reports") > 0).select(*keys, *figures)
     return with_rate(points, spec.on_invalid)
+
+
+def _linked(
+    reports: DataFrame, links: DataFrame, spec: ChartSpec, figures: Sequence[str]
+) -> DataFrame:
+    keyed = with_source_key(reports, spec).drop("org_code")
+    return count_copies(join_nulls_equal(keyed, links, ["source_key"]), figures)

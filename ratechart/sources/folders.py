@@ -8,7 +8,7 @@ import posixpath
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -70,6 +70,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
 
 
+def file_bytes(spark: SparkSession, uris: Iterable[str]) -> int:
+    """The total size of files, named as `DataFrame.inputFiles` names them."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    as_path, as_uri = spark._jvm.org.apache.hadoop.fs.Path, spark._jvm.java.net.URI
+    paths = (as_path(as_uri(uri)) for uri in uris)
+    return sum(path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths)
+
+
 def leave_mark(spark: SparkSession, location: str) -> None:
     """Make an empty file, whose name records that something has happened."""
     file_system, path = _resolve(spark, location)

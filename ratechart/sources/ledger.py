@@ -8,7 +8,7 @@ reads what it overwrites, and a batch only counts once its mark is there, so a s
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ratechart.operators.feeds import stack
 from ratechart.sources.folders import leave_mark, matching_paths
-from ratechart.sources.partitioned import PartitionedTable
+from ratechart.sources.partitioned import TASK, PartitionedTable
 from ratechart.sources.tables import empty_table
 
 
@@ -28,6 +28,9 @@ class Ledger:
         part: Files an entry.
         totals: The aggregate by which each figure of an entry combines. Entries combine if they are
             equal in all other columns, so without totals they are merely made distinct.
+        deal: Partitions entries as `deal_by_code` does. One shuffle then serves to combine them, to
+            derive from them and to write, but the entries of a code must be few enough for a task.
+        order: The columns by which the stored entries are sorted.
     """
 
     def __init__(
@@ -36,23 +39,34 @@ class Ledger:
         entries: DataFrame,
         part: Column,
         totals: Mapping[str, Column] | None = None,
+        deal: Callable[[DataFrame], DataFrame] | None = None,
+        order: Sequence[str] = (),
     ) -> None:
         self.spark, self.part = entries.sparkSession, part
+        self._deal, self.is_dealt = deal, deal is not None
         self._totals = dict(totals or {})
         self._grain = [name for name in entries.columns if name not in self._totals]
         schema = self._compact(entries.withColumn("batch", F.lit(0))).schema
-        self._root = PartitionedTable(self.spark, path, schema, part)
+        self._root = PartitionedTable(self.spark, path, schema, part, self.is_dealt, order)
 
     def combine(self, entries: DataFrame, *apart: str, **further: Column) -> DataFrame:
         """One entry for each that differs, or that differs in the columns to be kept `apart`."""
         totals = [total.alias(name) for name, total in (self._totals | further).items()]
         keys = [*self._grain, *apart]
+        if self._deal:
+            entries, keys = self._deal(entries), [*keys, TASK]
         return entries.groupBy(*keys).agg(*totals) if totals else entries.select(*keys).distinct()
 
-    def restart(self, entries: DataFrame, name: int | None = None) -> None:
-        """Forget everything, and record the entries as batch 0."""
-        first = self._compact(entries.withColumn("batch", F.lit(0))).withColumn("span", F.lit(0))
-        self._root.writer(first, "static").partitionBy("span", "part").parquet(self._root.path)
+    def restart(self, entries: DataFrame, name: int | None = None, as_given: bool = False) -> None:
+        """Forget everything, and record the entries as batch 0.
+
+        Args:
+            as_given: Saves the shuffle that combines them. Until the next batch, `read` then gives
+                any repeats among them too.
+        """
+        first = entries.withColumn("batch", F.lit(0))
+        first = (first if as_given else self._compact(first)).withColumn("span", F.lit(0))
+        self._root.writer(first, "static", "span").parquet(self._root.path)
         leave_mark(self.spark, f"{self._table(0).path}/_batch=0={name}")
 
     def post(self, entries: DataFrame, name: int | None = None) -> None:
@@ -66,7 +80,8 @@ class Ledger:
         batch = last + 1
         absorbed = (self._table(each).read() for each in set(_held(last)) - set(_held(batch)))
         table = self._table(batch)
-        table.replace(self._compact(stack(entries.withColumn("batch", F.lit(batch)), *absorbed)))
+        numbered = entries.drop(TASK).withColumn("batch", F.lit(batch))
+        table.replace(self._compact(stack(numbered, *absorbed)))
         leave_mark(self.spark, f"{table.path}/_batch={batch}={name}")
 
     def last_batch(self) -> int:
@@ -80,9 +95,11 @@ class Ledger:
         return stack(*tables or [empty_table(self.spark, self._root.schema)]).drop("batch")
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The combined entries of some parts, or of all."""
+        """The combined entries of some parts, or of all, with their TASK if they are dealt."""
         entries = self.entries(parts)
-        return self.combine(entries) if self.last_batch() > 0 else entries
+        if self.last_batch() > 0:
+            return self.combine(entries)
+        return self._deal(entries) if self._deal else entries
 
     def latest(self) -> tuple[DataFrame, set[str]]:
         """The entries to which the last batch contributed, and their parts."""
@@ -121,7 +138,7 @@ class Ledger:
         return max(((int(batch), name) for batch, name in named), default=(-1, ""))
 
     def _compact(self, entries: DataFrame) -> DataFrame:
-        return self.combine(entries, batch=F.max("batch"))
+        return self.combine(entries, batch=F.max("batch")).drop(TASK)
 
     def _table(self, batch: int) -> PartitionedTable:
         return replace(self._root, path=f"{self._root.path}/span={_span(batch)}")

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from ratechart.sources.tables import empty_table, replace_table, table_is_comple
 
 _SHUFFLE_PARTITIONS_PER_SLICE = 32
 
+# The column that `deal_by_code` adds.
+TASK = "_task"
+
 
 def slice_count(spark: SparkSession, path: str) -> int:
     """Into how many slices the tables at this path cut their organisations.
@@ -36,6 +40,22 @@ def quarter_slice(slices: int, code: str, moment: ColumnOrName = "snapshot_date"
     return F.concat_ws("-", quarter_of(moment), F.pmod(F.xxhash64(code), F.lit(slices)))
 
 
+def code_part(parts: int, code: str) -> Column:
+    """A part such as "5", which holds all rows of its codes."""
+    # Unlike a cast, this is known not to be null, without which a writer drops the rows' order.
+    return F.concat_ws("", F.pmod(F.xxhash64(code), F.lit(parts)))
+
+
+def deal_by_code(rows: DataFrame, parts: int, code: str, tasks: int) -> DataFrame:
+    """Partition into at least so many tasks, each with whole codes of a single `code_part`.
+
+    Groups and windows that include the column TASK need no further shuffle, and nor does writing.
+    """
+    tasks = parts * max(1, ceil(tasks / parts))
+    numbered = rows.withColumn(TASK, F.pmod(F.xxhash64(code), F.lit(tasks)).cast("int"))
+    return numbered.repartitionById(tasks, TASK)
+
+
 @dataclass(frozen=True, eq=False)
 class PartitionedTable:
     """A table with a folder part=<name> for each of its parts. None stands for all parts.
@@ -43,12 +63,16 @@ class PartitionedTable:
     Attributes:
         schema: The columns of its rows, which do not include the part.
         part: The text expression that files a row.
+        is_dealt: Whether rows come in tasks that each hold one part, and are written from there.
+        order: The columns by which each file is sorted, so that it compresses well.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     part: Column
+    is_dealt: bool = False
+    order: Sequence[str] = ()
 
     def is_complete(self) -> bool:
         """Whether the table has been written as a whole, and that write has finished."""
@@ -72,20 +96,29 @@ class PartitionedTable:
         Single parts are swapped only when all rows are written, so the rows may come from them.
         """
         if parts is None:
-            self.writer(rows, "static").partitionBy("part").parquet(self.path)
+            self.writer(rows, "static").parquet(self.path)
             return
         before = self._paths_by_part("/part-*")
-        self.writer(rows, "dynamic").partitionBy("part").parquet(self.path)
+        self.writer(rows, "dynamic").parquet(self.path)
         after = self._paths_by_part("/part-*")
         for part in before.keys() & parts:
             if after[part] == before[part]:
                 replace_table(empty_table(self.spark, self.schema), self._folder(part))
 
-    def writer(self, rows: DataFrame, overwrite: str) -> DataFrameWriter:
-        """A writer that replaces the folders for which it has rows if "dynamic", and else all."""
-        # Rebalancing gives a small part one file, and still splits a large one over many tasks.
-        filed = rows.withColumn("part", self.part).hint("rebalance", "part")
-        return writer(filed).mode("overwrite").option("partitionOverwriteMode", overwrite)
+    def writer(self, rows: DataFrame, overwrite: str, *folders: str) -> DataFrameWriter:
+        """A writer that replaces the folders for which it has rows if "dynamic", and else all.
+
+        Args:
+            folders: Columns that name further folders, above those of the parts.
+        """
+        filed = rows.withColumn("part", self.part)
+        if not self.is_dealt:
+            # Rebalancing gives a small part one file, and still splits a large one over many tasks.
+            filed = filed.hint("rebalance", "part")
+        if self.order:
+            filed = filed.sortWithinPartitions(*folders, "part", *self.order)
+        replacing = writer(filed).mode("overwrite").option("partitionOverwriteMode", overwrite)
+        return replacing.partitionBy(*folders, "part")
 
     def _folder(self, part: str) -> str:
         return f"{self.path}/part={part}"

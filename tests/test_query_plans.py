@@ -129,3 +129,12 @@ def test_a_hot_key_can_be_split_in_a_join_with_its_own_aggregate(spark, configur
     counts = rows.groupBy("key").count()
     assert "skew=true" not in final_plan_of(rows.join(counts, "key"))
     assert "skew=true" in final_plan_of(join_splittable(rows, counts, ["key"]))
+
+
+def test_a_refresh_shuffles_sums_once_per_chart_and_never_the_stored_chart(
+    spark, awkward_dir, stored_plans
+):
+    all_jobs()["refresh_dashboard"](spark, awkward_dir)
+    drawn = [plan for plan in stored_plans if "ucl2#" in plan]
+    assert [plan.count("Exchange ") for plan in drawn] == [1, 1, 1]
+    assert not any("/dashboard/part=" in plan for plan in drawn)
