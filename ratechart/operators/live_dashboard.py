@@ -117,9 +117,12 @@ class LiveDashboard:
         affected = materialize(affected.distinct())
 
         their_links = _among(links, affected)
-        cells = self._cells.combine(_among(cells, their_links.select("source_key").distinct()))
+        cells = sieve(cells, their_links.select("source_key"))
+        # Among feed rows alone the largest value decides, which pivoting sees to.
+        if self._cells.last_batch() > 0:
+            cells = self._cells.combine(cells)
         fresh = self._sums_of(cells.withColumn("sign", F.lit(1)), their_links)
-        stale = signed(_among(self._sums.entries(), affected), -1)
+        stale = signed(_among(sieve(self._sums.entries(), affected), affected), -1)
         leave_mark(self._spark, f"{self._links_path}/_superseded")
         self._chart.apply(without_zeros(self._sums.combine(stack(fresh, stale))))
         replace_table(links, self._links_path)
