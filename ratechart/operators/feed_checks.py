@@ -12,7 +12,8 @@ from ratechart.functions.codes import code_key, is_blank
 from ratechart.functions.dates import is_month_end
 from ratechart.functions.loads import latest_value
 from ratechart.functions.proportions import ratio
-from ratechart.operators.feeds import all_present, largest_value, unit_figure_rows
+from ratechart.operators.feeds import all_present, largest_value, stack, unit_figure_rows
+from ratechart.operators.spreading import has_busy_code, spread, task_count
 from ratechart.spec import DEFAULT_SPEC, KNOWN_MEASURES, ChartSpec
 
 PROFILE_SHARES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
@@ -39,11 +40,17 @@ def row_status(spec: ChartSpec = DEFAULT_SPEC) -> Column:
 
 
 def status_counts(checked: DataFrame) -> DataFrame:
-    """Per feed, date and status: the row_count, and how many of those rows repeat another."""
+    """Per feed, date and status: the row_count, and how many of those rows repeat another.
+
+    Few rows repeat, so combining them while they are read would only hold a whole file in memory.
+    That is left to the rows of busy reporters. All others are spread over tasks first.
+    """
     group = ["feed", "snapshot_date", "status"]
+    rows = checked.select(*group, "org_type", "org_code", "measure", "measure_value")
+    busy = has_busy_code(rows)
+    shares = rows.where(busy), spread(rows.where(~busy), task_count(rows), "org_code")
     return (
-        checked.groupBy(*group, "org_type", "org_code", "measure", "measure_value")
-        .count()
+        stack(*(share.groupBy(*rows.columns).count() for share in shares))
         .groupBy(*group)
         .agg(F.sum("count").alias("row_count"), F.sum(F.col("count") - 1).alias("repeated_rows"))
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -145,3 +146,23 @@ def test_a_reorganisation_shuffles_reports_and_not_their_cells(spark, awkward_di
     from_cells = [plan for plan in stored_plans if "/dashboard_cells/" in plan]
     assert len(from_cells) == 2
     assert not re.search(r"Exchange hashpartitioning\(.*\bmeasure#", "\n".join(from_cells))
+
+
+@pytest.fixture
+def plans_on_large_feeds(spark, awkward_dir, stored_plans, monkeypatch):
+    """Gives all plans of a job as they are when its feeds call for two tasks per core."""
+    feeds = (Path(awkward_dir, f"feed_{name}.parquet") for name in ("legacy", "current"))
+    size = sum(file.stat().st_size for feed in feeds for file in feed.iterdir())
+    per_task = size // (2 * spark.sparkContext.defaultParallelism)
+    monkeypatch.setattr("ratechart.operators.spreading._STORED_BYTES_PER_TASK", per_task)
+
+    def plans(job: str) -> str:
+        last_step = plan_of(all_jobs()[job](spark, awkward_dir))
+        return "\n".join([*stored_plans, last_step])
+
+    return plans
+
+
+def test_validation_spreads_rows_before_it_counts_their_repeats(plans_on_large_feeds):
+    plans = plans_on_large_feeds("validate_feeds")
+    assert re.search(r"partial_count.*\n.*hashpartitioning\(org_code.*REPARTITION_BY_NUM", plans)

@@ -52,3 +52,8 @@ def some_busy(spark, awkward_dir, monkeypatch) -> None:
 def test_a_refresh_is_right_with_busy_reporters_and_series(spark, awkward_dir, some_busy):
     job = "refresh_dashboard"
     assert_matches_definition(all_jobs()[job](spark, awkward_dir), job, awkward_dir)
+
+
+def test_validation_is_right_with_busy_reporters(spark, awkward_dir, some_busy):
+    job = "validate_feeds"
+    assert_matches_definition(all_jobs()[job](spark, awkward_dir), job, awkward_dir)
