@@ -57,3 +57,19 @@ def test_a_refresh_is_right_with_busy_reporters_and_series(spark, awkward_dir, s
 def test_validation_is_right_with_busy_reporters(spark, awkward_dir, some_busy):
     job = "validate_feeds"
     assert_matches_definition(all_jobs()[job](spark, awkward_dir), job, awkward_dir)
+
+
+def test_a_history_stores_working_copies_for_busy_reporters_only(
+    spark, awkward_dir, some_busy, monkeypatch
+):
+    stored = set()
+
+    def recording(rows):
+        rows = rows.localCheckpoint()
+        stored.update(rows.select("org_code").collect())
+        return rows
+
+    monkeypatch.setattr("ratechart.operators.value_history.materialize", recording)
+    history = all_jobs()["feed_value_history"](spark, awkward_dir)
+    assert_matches_definition(history, "feed_value_history", awkward_dir)
+    assert set() < stored < set(history.select("org_code").collect())
