@@ -25,6 +25,7 @@ from ratechart.operators.joins import join_nulls_equal
 from ratechart.operators.rates import Level, figures_as_doubles, roll_up, usable, with_rate
 from ratechart.operators.restatement import count_copies, restate
 from ratechart.operators.series import in_date_order
+from ratechart.operators.spreading import spread, task_count
 from ratechart.operators.trends import month_ends, months_earlier
 from ratechart.sources.tables import materialize
 from ratechart.spec import DEFAULT_SPEC, ChartSpec
@@ -61,7 +62,7 @@ def coherent_forecast(
     labels = [spec.total_level, spec.region_level, spec.board_level, spec.unit_level]
     history = materialize(_history(reports, lookup, spec, labels))
     origin = trained_until or _last_full_month(history) or spec.cutover
-    base = materialize(_base_forecasts(history, origin, months))
+    base = materialize(_base_forecasts(history, origin, months, task_count(reports)))
 
     reconciled = reconcile(base, labels)
     figures = [
@@ -146,10 +147,11 @@ def _last_full_month(history: DataFrame) -> date | None:
     return max((day for day, count in counts.items() if 2 * count >= usual), default=None)
 
 
-def _base_forecasts(history: DataFrame, origin: date, months: int) -> DataFrame:
+def _base_forecasts(history: DataFrame, origin: date, months: int, tasks: int) -> DataFrame:
     """Each node's own forecast of each figure as base, with its variance."""
     known = with_rate(history.where(F.col("snapshot_date") <= F.lit(origin)))
-    known = known.withColumn("month", months_since("snapshot_date", origin))
+    # Every median sorts a task's points once more, so a task must not get many of them.
+    known = spread(known.withColumn("month", months_since("snapshot_date", origin)), tasks, *_NODE)
     rates = project_rates(known, _NODE, shared_changes(known, _NODE), months)
 
     ahead, zero = F.col("ahead"), F.lit(0.0)

@@ -166,3 +166,8 @@ def plans_on_large_feeds(spark, awkward_dir, stored_plans, monkeypatch):
 def test_validation_spreads_rows_before_it_counts_their_repeats(plans_on_large_feeds):
     plans = plans_on_large_feeds("validate_feeds")
     assert re.search(r"partial_count.*\n.*hashpartitioning\(org_code.*REPARTITION_BY_NUM", plans)
+
+
+def test_a_coherent_forecast_sorts_its_history_in_tasks_of_bounded_size(plans_on_large_feeds):
+    plans = plans_on_large_feeds("coherent_hierarchy_forecast")
+    assert re.search(r"Sort .*\n(.*Project .*\n)?.*partitioning\(level.*REPARTITION_BY_NUM", plans)
