@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ratechart.operators.spreading import spread
+
 _SALTED_KEYS = 1000
 
 # More parts than this would not reach any more tasks.
@@ -53,6 +55,7 @@ def join_salted(
     how: str = "inner",
     sizes: DataFrame | None = None,
     rows_per_part: int = 1000,
+    tasks: int = 0,
 ) -> DataFrame:
     """Join a side with few rows per key to one in which a key may hold any share of the rows.
 
@@ -65,6 +68,7 @@ def join_salted(
         how: "inner", or "left" to keep the unmatched rows of `few`. Adaptive execution cannot
             split the right side of such a join by itself.
         sizes: The row_count of each key in `many`, if that is known already.
+        tasks: Over how many tasks to spread the join, if not as few as Spark sees fit.
     """
     if sizes is None:
         sizes = many.groupBy(*keys).agg(F.count("*").alias("row_count"))
@@ -85,7 +89,7 @@ def join_salted(
         F.lit(True).alias("_matched"),
     )
     # A hot key has matches, so a copy that meets an empty part is not an unmatched row.
-    joined = copied.join(scattered, [*keys, "_salt"], how)
+    joined = spread(copied, tasks, *keys, "_salt").join(scattered, [*keys, "_salt"], how)
     joined = joined.where(F.col("_parts").isNull() | F.col("_matched"))
     return joined.drop("_parts", "_salt", "_matched")
 

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ratechart.columns import FIGURES, UNIT_COLUMNS
 from ratechart.functions.codes import code_key
 from ratechart.operators.joins import join_salted
+from ratechart.operators.spreading import task_count
 from ratechart.spec import DEFAULT_SPEC, ChartSpec, Match
 
 
@@ -75,7 +76,10 @@ def restate(
     if how == "inner":
         paired = reports.join(lookup, list(source))
     else:
-        paired = join_salted(reports, lookup, list(source), how).fillna(1, ["copies"])
+        # Reports gain their names here and are then summed at several levels in the same task,
+        # which takes many times the memory that their shuffled size suggests.
+        paired = join_salted(reports, lookup, list(source), how, tasks=task_count(reports))
+        paired = paired.fillna(1, ["copies"])
     return paired.drop(*source)
 
 

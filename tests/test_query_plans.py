@@ -171,3 +171,13 @@ def test_validation_spreads_rows_before_it_counts_their_repeats(plans_on_large_f
 def test_a_coherent_forecast_sorts_its_history_in_tasks_of_bounded_size(plans_on_large_feeds):
     plans = plans_on_large_feeds("coherent_hierarchy_forecast")
     assert re.search(r"Sort .*\n(.*Project .*\n)?.*partitioning\(level.*REPARTITION_BY_NUM", plans)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "dashboard_release_diff",
+    ],
+)
+def test_reports_are_summed_in_as_many_tasks_as_the_feeds_call_for(plans_on_large_feeds, job):
+    assert re.search(r"hashpartitioning\(source_key.*REPARTITION_BY_NUM", plans_on_large_feeds(job))
