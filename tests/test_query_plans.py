@@ -189,6 +189,7 @@ def test_a_coherent_forecast_sorts_its_history_in_tasks_of_bounded_size(plans_on
         "dashboard_by_code",
         "multi_break_chart",
         "multilevel_rates",
+        "p_chart",
     ],
 )
 def test_reports_are_summed_in_as_many_tasks_as_the_feeds_call_for(plans_on_large_feeds, job):
