@@ -103,6 +103,7 @@ def multilevel_rates(
     lookup: DataFrame,
     spec: ChartSpec = DEFAULT_SPEC,
     figures: Sequence[str] = FIGURES,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The points of every dashboard series, with exact figures.
 
@@ -114,8 +115,9 @@ def multilevel_rates(
             organisations would get the largest of their figures instead of the sum.
         lookup: The result of `restatement.unit_lookup`.
         figures: The columns to sum, which include denominator and numerator.
+        tasks: As for `restatement.restate`.
     """
-    restated = count_copies(restate(reports, lookup, spec), figures)
+    restated = count_copies(restate(reports, lookup, spec, tasks=tasks), figures)
     return with_rate(roll_up(restated, dashboard_levels(spec), figures), spec.on_invalid)
 
 

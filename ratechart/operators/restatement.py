@@ -56,7 +56,11 @@ def unit_lookup(
 
 
 def restate(
-    reports: DataFrame, lookup: DataFrame, spec: ChartSpec = DEFAULT_SPEC, how: str = "left"
+    reports: DataFrame,
+    lookup: DataFrame,
+    spec: ChartSpec = DEFAULT_SPEC,
+    how: str = "left",
+    tasks: int | None = None,
 ) -> DataFrame:
     """Pair each unit's report with every link that leaves its org_code.
 
@@ -67,6 +71,7 @@ def restate(
     Args:
         lookup: The result of `crosswalk_links` or `unit_lookup`.
         how: "left" keeps an unlinked report, once and with null codes; "inner" drops it.
+        tasks: For a left join, the `task_count` of the feeds, if the reports were stored since.
     """
     source = {
         "source_key": code_key("org_code", spec.match),
@@ -78,7 +83,7 @@ def restate(
     else:
         # Reports gain their names here and are then summed at several levels in the same task,
         # which takes many times the memory that their shuffled size suggests.
-        paired = join_salted(reports, lookup, list(source), how, tasks=task_count(reports))
+        paired = join_salted(reports, lookup, list(source), how, tasks=tasks or task_count(reports))
         paired = paired.fillna(1, ["copies"])
     return paired.drop(*source)
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ratechart.operators.dashboard import chart_rates
 from ratechart.operators.feeds import charted_reports
 from ratechart.operators.rates import multilevel_rates
+from ratechart.operators.spreading import task_count
 from ratechart.plans.dashboard import DASHBOARD_TABLE
 from ratechart.plans.series import read_lookup
 from ratechart.sources.folders import output_folder, staging_folder
@@ -30,7 +31,8 @@ def staged_dashboard(
     with staging_folder(spark) as stages:
         lookup = create_table(lookup, f"{stages}/lookup")
         reports = create_table(charted_reports(feed, spec), f"{stages}/reports")
-        rates = create_table(multilevel_rates(reports, lookup, spec), f"{stages}/rates")
+        rates = multilevel_rates(reports, lookup, spec, tasks=task_count(feed))
+        rates = create_table(rates, f"{stages}/rates")
         return publish_table(chart_rates(rates, spec), path, spec.on_invalid)
 
 
