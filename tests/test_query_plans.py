@@ -144,7 +144,8 @@ def test_a_refresh_shuffles_sums_once_per_chart_and_never_the_stored_chart(
 def test_a_reorganisation_shuffles_reports_and_not_their_cells(spark, awkward_dir, stored_plans):
     all_jobs()["refresh_after_reorganisation"](spark, awkward_dir)
     from_cells = [plan for plan in stored_plans if "/dashboard_cells/" in plan]
-    assert len(from_cells) == 2
+    # They are read to publish, to find the affected series, and to sum those again.
+    assert len(from_cells) == 3
     assert not re.search(r"Exchange hashpartitioning\(.*\bmeasure#", "\n".join(from_cells))
 
 
