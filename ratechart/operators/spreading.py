@@ -26,10 +26,12 @@ def task_count(rows: DataFrame) -> int:
 
 
 def spread(rows: DataFrame, tasks: int, *keys: str) -> DataFrame:
-    """Partition by the keys into so many tasks, unless Spark's one task per core is enough."""
+    """Partition by the keys into at least so many tasks, unless one task per core is enough."""
     if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
         return rows
-    return rows.repartition(tasks, *keys)
+    # With fewer partitions than the session's, a join would shuffle again and then coalesce them.
+    least = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(max(tasks, least), *keys)
 
 
 def has_busy_code(rows: DataFrame, most_rows: int | None = None) -> Column:
