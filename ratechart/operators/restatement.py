@@ -73,19 +73,20 @@ def restate(
         how: "left" keeps an unlinked report, once and with null codes; "inner" drops it.
         tasks: For a left join, the `task_count` of the feeds, if the reports were stored since.
     """
-    source = {
-        "source_key": code_key("org_code", spec.match),
-        "_is_unit": F.col("org_type").isin(*spec.unit_types),
-    }
-    reports, lookup = reports.withColumns(source), lookup.withColumn("_is_unit", F.lit(True))
+    key, is_unit = code_key("org_code", spec.match), F.col("org_type").isin(*spec.unit_types)
     if how == "inner":
-        paired = reports.join(lookup, list(source))
-    else:
-        # Reports gain their names here and are then summed at several levels in the same task,
-        # which takes many times the memory that their shuffled size suggests.
-        paired = join_salted(reports, lookup, list(source), how, tasks=tasks or task_count(reports))
-        paired = paired.fillna(1, ["copies"])
-    return paired.drop(*source)
+        paired = reports.where(is_unit).withColumn("source_key", key).join(lookup, "source_key")
+        return paired.drop("source_key")
+
+    # The kind of reporter goes into the key. As a column of its own it would be constant in the
+    # lookup, so Spark would join without it, and undo the spreading with a second shuffle.
+    kind = F.when(is_unit, "unit:").otherwise("other:")
+    reports = reports.withColumn("source_key", F.concat(kind, key))
+    lookup = lookup.withColumn("source_key", F.concat(F.lit("unit:"), "source_key"))
+    # Reports gain their names here and are then summed at several levels in the same task,
+    # which takes many times the memory that their shuffled size suggests.
+    paired = join_salted(reports, lookup, ["source_key"], how, tasks=tasks or task_count(reports))
+    return paired.fillna(1, ["copies"]).drop("source_key")
 
 
 def count_copies(restated: DataFrame, figures: Sequence[str] = FIGURES) -> DataFrame:

@@ -196,3 +196,14 @@ def test_a_coherent_forecast_sorts_its_history_in_tasks_of_bounded_size(plans_on
 )
 def test_reports_are_summed_in_as_many_tasks_as_the_feeds_call_for(plans_on_large_feeds, job):
     assert re.search(r"hashpartitioning\(source_key.*REPARTITION_BY_NUM", plans_on_large_feeds(job))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "series_totals",
+    ],
+)
+def test_spread_reports_are_not_shuffled_again_before_they_are_summed(plans_on_large_feeds, job):
+    last_shuffle = r"Generate inline\((?s:.*?)Exchange .*\), (\w+), \[plan_id"
+    assert set(re.findall(last_shuffle, plans_on_large_feeds(job))) == {"REPARTITION_BY_NUM"}

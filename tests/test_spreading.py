@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from ratechart.jobs import all_jobs
+from ratechart.operators.restatement import crosswalk_links, restate
 from ratechart.operators.sieve import sieve
 from ratechart.operators.spreading import has_busy_code, task_count
 from ratechart.sources.partitioned import code_part, deal_by_code
@@ -40,6 +43,19 @@ def test_each_dealt_task_holds_one_part(spark):
     assert sorted(task for task, _ in places) == list(range(12))
 
 
+@pytest.mark.parametrize("org_type, linked", [("CCG", 1000), ("STP", 0), (None, 0)])
+def test_restated_reports_stay_spread_over_their_tasks(spark, configure, org_type, linked):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    codes = [f"U{number}" for number in range(1000)]
+    reports = frame(spark, [(org_type, code) for code in codes], "org_type string, org_code string")
+    links = frame(spark, [(code, "N") for code in codes], "source_code string, current_code string")
+    tasks = spark.sparkContext.defaultParallelism + 20
+    restated = restate(reports, crosswalk_links(links), tasks=tasks)
+    rows = restated.select("current_code", F.spark_partition_id().alias("task")).collect()
+    assert Counter(row.current_code for row in rows) == Counter({"N": linked, None: 1000 - linked})
+    assert max(Counter(row.task for row in rows).values()) < 100
+
+
 @pytest.fixture
 def some_busy(spark, awkward_dir, monkeypatch) -> None:
     """Makes about half of the reporters count as busy, and the larger series too."""
