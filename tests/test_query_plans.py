@@ -207,6 +207,7 @@ def test_reports_are_summed_in_as_many_tasks_as_the_feeds_call_for(plans_on_larg
         "target_shortfall",
         "export_dashboard_extracts",
         "point_errors",
+        "point_limits",
     ],
 )
 def test_spread_reports_are_not_shuffled_again_before_they_are_summed(plans_on_large_feeds, job):
