@@ -212,6 +212,7 @@ def test_reports_are_summed_in_as_many_tasks_as_the_feeds_call_for(plans_on_larg
         "dashboard_by_code",
         "multi_break_chart",
         "multilevel_rates",
+        "p_chart",
     ],
 )
 def test_spread_reports_are_not_shuffled_again_before_they_are_summed(plans_on_large_feeds, job):
