@@ -19,6 +19,7 @@ from ratechart.operators import (
 )
 from ratechart.operators.dashboard import PHASE_LINES
 from ratechart.operators.rates import figures_as_doubles, identified
+from ratechart.operators.spreading import spread, task_count
 from ratechart.plans.series import read_rates, read_unit_points
 from ratechart.sources import schemas
 from ratechart.sources.inputs import Inputs
@@ -150,4 +151,6 @@ def bootstrap_centre_lines(
 
 def _published_chart(spark: SparkSession, data_dir: str, spec: ChartSpec) -> DataFrame:
     points = identified(read_rates(spark, data_dir, spec))
+    # Reading a chart sorts its series again in the same task, which holds every sorted copy.
+    points = spread(points, task_count(points), *SERIES_SORT_KEY)
     return p_charts.phased_p_chart(points, SERIES_SORT_KEY, spec)

@@ -11,6 +11,8 @@ from ratechart.jobs import all_jobs
 from ratechart.operators.restatement import crosswalk_links, restate
 from ratechart.operators.sieve import sieve
 from ratechart.operators.spreading import has_busy_code, task_count
+from ratechart.sources.folders import file_bytes
+from ratechart.sources.inputs import Inputs
 from ratechart.sources.partitioned import code_part, deal_by_code
 from tests.building import frame
 from tests.comparing import assert_matches_definition
@@ -89,3 +91,27 @@ def test_a_history_stores_working_copies_for_busy_reporters_only(
     history = all_jobs()["feed_value_history"](spark, awkward_dir)
     assert_matches_definition(history, "feed_value_history", awkward_dir)
     assert set() < stored < set(history.select("org_code").collect())
+
+
+@pytest.fixture
+def many_tasks(spark, awkward_dir, configure, monkeypatch) -> int:
+    """Makes the feeds call for at least so many tasks, and every table too large to broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    tasks = spark.sparkContext.defaultParallelism + 8
+    size = file_bytes(spark, Inputs(spark, awkward_dir).feeds().inputFiles())
+    monkeypatch.setattr("ratechart.operators.spreading._STORED_BYTES_PER_TASK", size // tasks)
+    return tasks
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "special_cause_signals",
+    ],
+)
+def test_a_chart_is_made_in_as_many_tasks_as_the_feeds_call_for(
+    spark, awkward_dir, many_tasks, job
+):
+    chart = all_jobs()[job](spark, awkward_dir)
+    assert chart.rdd.getNumPartitions() >= many_tasks
+    assert_matches_definition(chart, job, awkward_dir)
