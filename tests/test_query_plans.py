@@ -218,3 +218,7 @@ def test_reports_are_summed_in_as_many_tasks_as_the_feeds_call_for(plans_on_larg
 def test_spread_reports_are_not_shuffled_again_before_they_are_summed(plans_on_large_feeds, job):
     last_shuffle = r"Generate inline\((?s:.*?)Exchange .*\), (\w+), \[plan_id"
     assert set(re.findall(last_shuffle, plans_on_large_feeds(job))) == {"REPARTITION_BY_NUM"}
+
+
+def test_pairs_by_code_are_not_gathered_in_a_hash_table(plans_on_large_feeds):
+    assert not re.search(r"HashAggregate.*ucl2#", plans_on_large_feeds("dashboard_by_code"))
